@@ -25,6 +25,6 @@ def encode_row(row: Column) -> Column:
     return F.to_json(row, {**_FORMATS, "ignoreNullFields": "true"})
 
 
-def decode_row(message: Column, schema: StructType) -> Column:
+def decode_row(message: Column, schema: StructType | str) -> Column:
     """The inverse of :func:`encode_row`. A message that does not fit the schema fails the job."""
     return F.from_json(message, schema, {**_FORMATS, "mode": "FAILFAST"})

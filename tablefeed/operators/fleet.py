@@ -1,130 +1,119 @@
-"""Sending for thousands of consumers at once, in one job instead of one stream each."""
+"""Sending for thousands of consumers at once, in one job instead of one stream each.
 
-from __future__ import annotations
+Both kinds of sending take three steps: find where the consumers stand, make the messages, and
+make the ledger puts from the messages that were published. ``rows`` is always a DataFrame from
+:func:`tablefeed.operators.rows.timed_rows`.
+"""
 
-from typing import NamedTuple
+from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablefeed.functions.grid import Grid
 from tablefeed.functions.instants import as_long, from_ms
-from tablefeed.functions.json_rows import encode_row
-from tablefeed.operators.ledger import (
-    CONSUMER,
-    RECORD,
-    current_records,
-    newest_puts,
-    offset_or_none,
-    with_commit,
-)
-from tablefeed.operators.offsets import window_ledger
-from tablefeed.operators.recovery import OFFSET, rows_in_windows
-from tablefeed.operators.windows import explode_windows, window_schedule, with_bounds, with_due_windows
-from tablefeed.plans.groups import highest_per
+from tablefeed.operators.ledger import CONSUMER, RECORD, current_records, newest_puts, offset_or_none, with_commit
+from tablefeed.operators.messages import as_messages
+from tablefeed.operators.offsets import count_per_window, with_offset_range, with_rows_before
+from tablefeed.operators.recovery import rows_in_windows
+from tablefeed.operators.windows import explode_windows, with_bounds, with_due_windows
+from tablefeed.plans.groups import count_up, highest_per
 from tablefeed.plans.joins import lookup
 from tablefeed.plans.numbering import number_within
-from tablefeed.plans.staging import pin
-
-
-class Dispatch(NamedTuple):
-    """Messages to publish, and the ledger puts to write once they are out."""
-
-    messages: DataFrame
-    puts: DataFrame
 
 
-def resume_all(consumers: DataFrame, puts: DataFrame, rows: DataFrame, clock_ms: int) -> Dispatch:
-    """Catch every consumer up from its ledger position, or from its start if it has none.
+def restart_points(consumers: DataFrame, puts: DataFrame, clock_ms: int) -> DataFrame:
+    """The consumers with ``due_windows`` to read, from ``start_ms`` on and ``after`` an offset.
 
     The next window starts one jump after the newest recorded one, so overlapping and gapped
-    windows stay on their grid across restarts.
+    windows stay on their grid across restarts. A consumer without a record begins at its own start.
     """
-    positions = newest_puts(puts).select(*CONSUMER, "window_start_ms", "end_offset").join(_last_put_ids(puts), list(CONSUMER))
-    restarted = consumers.join(positions, list(CONSUMER), "left").select(
-        *CONSUMER,
-        "topic",
-        F.coalesce(F.col("window_start_ms") + 1000 * as_long(F.col("jump_s")), "start_ms").alias("start_ms"),
-        "size_s",
-        "jump_s",
-        "delay_s",
-        offset_or_none("end_offset").alias("_after"),
-        F.coalesce("_last_put", F.lit(-1)).alias("_last_put"),
+    newest = F.max_by(F.struct("window_start_ms", "end_offset"), F.struct("end_offset", "put_id"))
+    positions = puts.groupBy(*CONSUMER).agg(newest.alias("newest"), F.max("put_id").alias("last_put_id"))
+    next_start_ms = F.col("newest.window_start_ms") + 1000 * as_long(F.col("jump_s"))
+    restarted = consumers.join(positions, list(CONSUMER), "left").withColumns(
+        {
+            "start_ms": F.coalesce(next_start_ms, "start_ms"),
+            "after": offset_or_none("newest.end_offset"),
+            "last_put_id": F.coalesce("last_put_id", F.lit(-1)),
+        }
     )
-    behind = pin(with_due_windows(restarted, clock_ms).where(F.col("due_windows") > 0))
+    return with_due_windows(restarted.drop("newest"), clock_ms).where(F.col("due_windows") > 0)
+
 
+def catch_up_messages(restarts: DataFrame, rows: DataFrame, clock_ms: int) -> DataFrame:
+    """The messages of every due window after the restart points, from which ``window_id`` counts."""
     grid = Grid.from_columns()
-    candidates = lookup(rows.where(F.col("row_time").isNotNull()), behind, ["table_name"], "row_id")
+    candidates = lookup(rows.where(F.col("row_time").isNotNull()), restarts, ["table_name"], "row_id")
     windowed = with_bounds(explode_windows(candidates, F.col("row_time"), grid, F.lit(0), F.col("due_windows")), grid)
-    numbered = number_within(
-        windowed.select(*RECORD, "window_id", "topic", "_after", "row_time", "row_id", "row"),
-        CONSUMER,
-        ["window_id", "row_time", "row_id"],
-        "_rank",
+    return _numbered_messages(windowed, ["window_id", "window_start_ms"], clock_ms)
+
+
+def catch_up_puts(restarts: DataFrame, messages: DataFrame, clock_ms: int) -> DataFrame:
+    """One put for every due window after the restart points, empty ones too."""
+    schedule = count_up(restarts.select(*CONSUMER, "due_windows"), CONSUMER, F.col("due_windows"), "window_id")
+    totals = messages.groupBy(*CONSUMER).agg(F.max("row_offset").alias("_end"))
+    batches = restarts.join(totals, list(CONSUMER), "left")
+    counts = with_rows_before(count_per_window(schedule, messages, CONSUMER), CONSUMER)
+    windows = with_bounds(lookup(counts, batches, CONSUMER, "window_id"), Grid.from_columns())
+    return (
+        with_offset_range(windows, F.col("after"))
+        .withColumns(
+            {
+                "put_id": F.col("last_put_id") + 1 + F.col("window_id"),
+                "batch_start_offset": F.col("after"),
+                "batch_end_offset": F.coalesce("_end", "after"),
+                "committed_offset": F.coalesce("_end", "after"),
+                "written_at": from_ms(clock_ms),
+            }
+        )
+        .drop("window_id")
     )
 
-    totals = numbered.groupBy(*CONSUMER).agg(F.count("*").alias("_sent"))
-    batch_end = F.col("_after") + F.coalesce("_sent", F.lit(0))
-    schedule = window_schedule(behind.join(totals, list(CONSUMER), "left"), clock_ms)
-    new_puts = window_ledger(schedule, numbered, CONSUMER, F.col("_after")).select(
-        (F.col("_last_put") + 1 + F.col("window_id")).alias("put_id"),
-        *RECORD,
-        "window_end_ms",
-        "start_offset",
-        "end_offset",
-        F.col("_after").alias("batch_start_offset"),
-        batch_end.alias("batch_end_offset"),
-        batch_end.alias("committed_offset"),
-        from_ms(clock_ms).alias("written_at"),
-        "jump_s",
-    )
-    return Dispatch(_messages(numbered, "window_start_ms"), new_puts)
+
+def repair_points(consumers: DataFrame, puts: DataFrame) -> DataFrame:
+    """Each configured consumer's ``topic`` and newest record, and the last put id that it used."""
+    last_put_ids = puts.groupBy(*CONSUMER).agg(F.max("put_id").alias("last_put_id"))
+    newest = newest_puts(current_records(puts))
+    return consumers.select(*CONSUMER, "topic").join(newest, list(CONSUMER)).join(last_put_ids, list(CONSUMER))
 
 
-def resend_missed(
-    consumers: DataFrame, puts: DataFrame, commits: DataFrame, rows: DataFrame, delivered: DataFrame, clock_ms: int
-) -> Dispatch:
-    """Send, under new offsets, the rows of committed windows that are not on the consumer's topic.
+def missed_messages(
+    points: DataFrame, puts: DataFrame, commits: DataFrame, rows: DataFrame, delivered: DataFrame, clock_ms: int
+) -> DataFrame:
+    """Under new offsets, the rows of committed windows that are not on the consumer's topic.
 
-    ``delivered`` has the ``topic`` and ``row_id`` of the messages that did arrive. The new offsets
-    are recorded by extending the consumer's newest record. That keeps its place in time, and
-    whoever continues from the ledger continues after them.
+    ``delivered`` has the ``topic`` and ``row_id`` of the messages that did arrive.
     """
-    records = current_records(puts)
-    positions = pin(
-        consumers.select(*CONSUMER, "topic").join(newest_puts(records), list(CONSUMER)).join(_last_put_ids(puts), list(CONSUMER))
-    )
+    records = current_records(puts.select(*RECORD, "window_end_ms", "end_offset", "put_id"))
     done = with_commit(records, commits, "window_start_ms").where(F.col("end_offset") <= F.col("commit"))
-    owed = lookup(
-        done.select(*RECORD, "window_end_ms"),
-        positions.select(*CONSUMER, "topic", F.col("end_offset").alias("_after")),
-        CONSUMER,
-        "window_start_ms",
-    )
-    missed = rows_in_windows(rows, owed).join(delivered.select("topic", "row_id").distinct(), ["topic", "row_id"], "left_anti")
-    once = highest_per(
-        missed.select(*RECORD, "topic", "_after", "row_time", "row_id", "row"), [*CONSUMER, "row_id"], ["window_start_ms"]
-    )
-    numbered = number_within(once, CONSUMER, ["row_time", "row_id"], "_rank")
-
-    new_end = F.col("end_offset") + F.col("count")
-    new_puts = positions.join(numbered.groupBy(*CONSUMER).count(), list(CONSUMER)).withColumns(
-        {
-            "put_id": F.col("_last_put") + 1,
-            "end_offset": new_end,
-            "batch_start_offset": F.col("end_offset"),
-            "batch_end_offset": new_end,
-            "written_at": from_ms(clock_ms),
-        }
-    )
-    return Dispatch(_messages(numbered), new_puts.select(*puts.columns))
-
+    routes = points.select(*CONSUMER, "topic", F.col("end_offset").alias("after"))
+    owed = lookup(done.select(*RECORD, "window_end_ms"), routes, CONSUMER, "window_start_ms")
+    arrived = delivered.select("topic", "row_id").distinct()
+    missed = rows_in_windows(rows, owed).join(arrived, ["topic", "row_id"], "left_anti")
+    kept = [*RECORD, "topic", "after", "row_time", "row_id", "row"]
+    once = highest_per(missed.select(*kept), [*CONSUMER, "row_id"], ["window_start_ms"])
+    return _numbered_messages(once, [], clock_ms)
 
-def _last_put_ids(puts: DataFrame) -> DataFrame:
-    return puts.groupBy(*CONSUMER).agg(F.max("put_id").alias("_last_put"))
 
+def repair_puts(points: DataFrame, messages: DataFrame, clock_ms: int) -> DataFrame:
+    """Puts that extend each repaired consumer's newest record over the offsets that were used.
 
-def _messages(numbered: DataFrame, *keep: str) -> DataFrame:
-    return numbered.withColumn("row_offset", F.col("_after") + F.col("_rank")).select(
-        *OFFSET, *keep, "row_id", "topic", F.lit(None).cast("binary").alias("key"), encode_row(F.col("row")).alias("value")
-    )
+    The record keeps its place in time, so the consumer's next run reads the same windows as it
+    would have, and continues after those offsets.
+    """
+    used = messages.groupBy(*CONSUMER).agg(F.max("row_offset").alias("_end"))
+    extended = {
+        "put_id": F.col("last_put_id") + 1,
+        "batch_start_offset": F.col("end_offset"),
+        "batch_end_offset": F.col("_end"),
+        "end_offset": F.col("_end"),
+        "written_at": from_ms(clock_ms),
+    }
+    return points.join(used, list(CONSUMER)).where(F.col("_end") > F.col("end_offset")).withColumns(extended)
+
+
+def _numbered_messages(rows: DataFrame, leading: list[str], clock_ms: int) -> DataFrame:
+    order = [*leading, "row_time", "row_id"]
+    numbered = number_within(rows.select(*CONSUMER, *order, "topic", "after", "row"), CONSUMER, order, "_rank")
+    return as_messages(numbered.withColumn("row_offset", F.col("after") + F.col("_rank")), clock_ms, *leading, "row_id")

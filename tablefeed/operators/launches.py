@@ -15,7 +15,7 @@ _MICROS_PER_HOUR = 3600 * MICROS_PER_SECOND
 
 
 def validate_launches(launches: DataFrame) -> DataFrame:
-    """Each launch with the values in force, or with the first ``bad_option`` and nulls."""
+    """Add to each launch its first ``bad_option`` or, if there is none, the values ``in_force``."""
     launched_ms = floor_div(to_micros(F.col("launched_at")), 1000)
     values = {
         "group_name": _group(),
@@ -26,22 +26,18 @@ def validate_launches(launches: DataFrame) -> DataFrame:
     checks = {
         "table_name": _matches("table_name", settings.IDENTIFIER),
         "time_column": _matches("time_column", settings.IDENTIFIER),
-        "group_name": _matches("group_name", settings.GROUP_NAME),
-        "num_partitions": F.col("rows_per_chunk") > 0,
-        "window_size": F.col("size_s") > 0,
-        "window_jump": F.col("jump_s") > 0,
-        "window_delay": F.col("delay_s").isNotNull(),
-        "start_time": F.col("start_ms").isNotNull(),
+        "group_name": _matches("in_force.group_name", settings.GROUP_NAME),
+        "num_partitions": F.col("in_force.rows_per_chunk") > 0,
+        "window_size": F.col("in_force.size_s") > 0,
+        "window_jump": F.col("in_force.jump_s") > 0,
+        "window_delay": F.col("in_force.delay_s").isNotNull(),
+        "start_time": F.col("start_time").isNull() | _matches("start_time", settings.NUMBER),
     }
     bad_option = F.coalesce(*(F.when(~passes.eqNullSafe(True), option) for option, passes in checks.items()))
     return (
-        launches.withColumns(values)
+        launches.withColumn("in_force", F.struct(*(value.alias(name) for name, value in values.items())))
         .withColumn("bad_option", bad_option)
-        .select(
-            "launch_id",
-            "bad_option",
-            *(F.when(F.col("bad_option").isNull(), F.col(name)).alias(name) for name in values),
-        )
+        .withColumn("in_force", F.when(F.col("bad_option").isNull(), F.col("in_force")))
     )
 
 

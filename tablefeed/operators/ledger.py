@@ -6,8 +6,6 @@ put with the highest ``put_id``.
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,21 +16,19 @@ from tablefeed.plans.running import with_preceding, with_previous
 
 CONSUMER = ("table_name", "group_name")
 RECORD = (*CONSUMER, "window_start_ms")
+OFFSET = (*CONSUMER, "row_offset")
 NO_OFFSET = -1
 KEY_DIGITS = 20
+PUT_SCHEMA = (
+    "put_id bigint, table_name string, group_name string, window_start_ms bigint, window_end_ms bigint, "
+    "start_offset bigint, end_offset bigint, batch_start_offset bigint, batch_end_offset bigint, "
+    "committed_offset bigint, written_at timestamp_ntz"
+)
 
 # Windows start at least a second apart, so a block of six hours has at most 21,600 records.
 _BLOCK_MS = 6 * 3600 * 1000
 
 
-class Rewind(NamedTuple):
-    """What a rewind does to each consumer, and the ledger and commits that it leaves."""
-
-    cuts: DataFrame
-    ledger: DataFrame
-    commits: DataFrame
-
-
 def offset_or_none(column: str) -> Column:
     """An offset column with -1, "nothing yet", in place of null."""
     return F.coalesce(column, as_long(NO_OFFSET))
@@ -179,12 +175,12 @@ def prune_ledger(puts: DataFrame, commits: DataFrame, keep_from_ms: int) -> Data
     )
 
 
-def rewind(puts: DataFrame, commits: DataFrame, target_ms: int) -> Rewind:
-    """Drop each consumer's records from the first window that reaches a target instant.
+def rewind_cuts(puts: DataFrame, commits: DataFrame, target_ms: int) -> DataFrame:
+    """Where a rewind to an instant cuts each consumer's ledger, and what that drops.
 
-    Commits are lowered to match, so the next start sends everything from there on again.
+    The cut is the first window that reaches the instant. A consumer that has none is left out.
     """
-    records = current_records(puts)
+    records = current_records(puts.select(*RECORD, "window_end_ms", "start_offset", "end_offset", "put_id"))
     resume_points = (
         records.where(F.col("window_end_ms") >= target_ms)
         .groupBy(*CONSUMER)
@@ -193,18 +189,28 @@ def rewind(puts: DataFrame, commits: DataFrame, target_ms: int) -> Rewind:
             F.min_by("start_offset", "window_start_ms").alias("resume_offset"),
         )
     )
-    marked = lookup(records, resume_points, CONSUMER, "window_start_ms", "left")
-    is_dropped = F.coalesce(F.col("window_start_ms") >= F.col("resume_ms"), F.lit(False))
-    positions = resume_points.join(highest_commits(commits), list(CONSUMER), "full").select(
-        *CONSUMER, F.least("resume_offset", offset_or_none("commit")).alias("committed_offset")
-    )
-    cuts = (
-        marked.where(is_dropped)
+    return (
+        lookup(records, resume_points, CONSUMER, "window_start_ms")
+        .where(F.col("window_start_ms") >= F.col("resume_ms"))
         .groupBy(*CONSUMER, "resume_ms", "resume_offset")
         .agg(
             F.count("*").alias("dropped_windows"),
             F.sum(F.greatest(F.col("end_offset") - F.col("start_offset"), F.lit(0))).alias("dropped_offsets"),
         )
-        .join(positions.withColumnRenamed("committed_offset", "new_commit"), list(CONSUMER))
+        .join(highest_commits(commits), list(CONSUMER), "left")
+        .withColumn("new_commit", F.least("resume_offset", offset_or_none("commit")))
+        .drop("commit")
     )
-    return Rewind(cuts, marked.where(~is_dropped).select(*puts.columns), positions)
+
+
+def rewound_ledger(puts: DataFrame, cuts: DataFrame) -> DataFrame:
+    """The records that start before their consumer's cut, if it has one."""
+    marked = lookup(puts, cuts.select(*CONSUMER, "resume_ms"), CONSUMER, "window_start_ms", "left")
+    kept = marked.where(F.col("resume_ms").isNull() | (F.col("window_start_ms") < F.col("resume_ms")))
+    return current_records(kept.select(*puts.columns))
+
+
+def rewound_commits(commits: DataFrame, cuts: DataFrame) -> DataFrame:
+    """Each consumer's ``committed_offset`` after the cuts."""
+    both = highest_commits(commits).join(cuts, list(CONSUMER), "full")
+    return both.select(*CONSUMER, F.coalesce("new_commit", "commit").alias("committed_offset"))

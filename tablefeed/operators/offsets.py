@@ -8,17 +8,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
+from tablefeed.functions.grid import Grid
 from tablefeed.functions.instants import floor_div
 from tablefeed.functions.json_rows import encode_row, named
 from tablefeed.operators.ledger import NO_OFFSET
+from tablefeed.operators.windows import assign_windows, list_windows, with_bounds
 from tablefeed.plans.joins import lookup
-from tablefeed.plans.numbering import Numbered, number_rows
+from tablefeed.plans.numbering import number_rows
 from tablefeed.plans.running import with_preceding
+from tablefeed.settings import Windows
 
 
 def assign_offsets(
     windowed: DataFrame, time_column: str, key_columns: Sequence[str] = (), after: int = NO_OFFSET
-) -> Numbered:
+) -> DataFrame:
     """Give each windowed row the next ``row_offset``, without gaps.
 
     The order is window, time, the key columns and then all other columns. Only identical rows
@@ -33,22 +36,35 @@ def assign_offsets(
     return number_rows(windowed, [*map(named, leading), *others], "row_offset", after + 1)
 
 
-def window_ledger(
-    schedule: DataFrame, windowed: DataFrame, by: Sequence[str] = (), after: Column | int = NO_OFFSET
-) -> DataFrame:
-    """Add to each scheduled window its ``row_count`` and the offsets it covers.
+def count_per_window(schedule: DataFrame, windowed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The ``row_count`` of each scheduled ``window_id``. ``by`` tells feeds apart when there are several."""
+    marks = schedule.select(*by, "window_id", F.lit(0).alias("row_count"))
+    return (
+        marks.union(windowed.select(*by, "window_id", F.lit(1)))
+        .groupBy(*by, "window_id")
+        .agg(F.sum("row_count").alias("row_count"))
+    )
+
+
+def with_rows_before(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Add to each counted window the ``rows_before`` it in its feed."""
+    return with_preceding(counts, by, "window_id", "rows_before", F.sum, F.col("row_count")).fillna(0, "rows_before")
+
+
+def with_offset_range(counts: DataFrame, after: Column | int = NO_OFFSET) -> DataFrame:
+    """Add the offsets that each window covers, given its ``row_count`` and the ``rows_before`` it.
 
     A window covers the offsets above ``start_offset`` up to ``end_offset``, so the two are equal
-    for an empty one. ``by`` tells feeds apart when there are several.
+    for an empty one.
     """
-    counts = windowed.groupBy(*by, "window_id").agg(F.count("*").alias("row_count"))
-    sized = schedule.join(counts, [*by, "window_id"], "left").fillna(0, "row_count")
-    return (
-        with_preceding(sized, by, "window_id", "_before", F.sum, F.col("row_count"))
-        .withColumn("start_offset", after + F.coalesce("_before", F.lit(0)))
-        .withColumn("end_offset", F.col("start_offset") + F.col("row_count"))
-        .drop("_before")
-    )
+    start = after + F.col("rows_before")
+    return counts.withColumns({"start_offset": start, "end_offset": start + F.col("row_count")}).drop("rows_before")
+
+
+def window_ledger(rows: DataFrame, time_column: str, windows: Windows, ids: range) -> DataFrame:
+    """The bounds, ``row_count`` and offsets of each of the windows ``ids``, without numbering any row."""
+    counts = count_per_window(list_windows(rows.sparkSession, ids), assign_windows(rows, time_column, windows, ids))
+    return with_offset_range(with_bounds(with_rows_before(counts), Grid.of(windows)))
 
 
 def ordered_feed(feed: DataFrame, order: Sequence[str], writers: int | None = None) -> DataFrame:

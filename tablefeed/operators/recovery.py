@@ -16,6 +16,7 @@ from tablefeed.functions.payloads import integer_member, with_body
 from tablefeed.operators.commits import last_batches
 from tablefeed.operators.ledger import (
     CONSUMER,
+    OFFSET,
     RECORD,
     current_records,
     highest_commits,
@@ -28,8 +29,6 @@ from tablefeed.plans.joins import interval_join, lookup
 from tablefeed.plans.numbering import number_within
 from tablefeed.plans.running import with_preceding
 
-OFFSET = (*CONSUMER, "row_offset")
-
 
 class Replay(NamedTuple):
     """Re-read messages, and the windows whose row count is not what the ledger recorded."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
@@ -34,9 +36,10 @@ def whole_row(rows: DataFrame) -> Column:
     return F.struct(*map(named, rows.columns))
 
 
-def rows_to_json(rows: DataFrame, *keep: str, name: str = "value") -> DataFrame:
-    """Each row of any table as one JSON object, next to the columns in ``keep``."""
-    return rows.select(*map(named, keep), encode_row(whole_row(rows)).alias(name))
+def rows_to_json(rows: DataFrame, *keep: str, columns: Sequence[str] | None = None, name: str = "value") -> DataFrame:
+    """Each row of any table, or some of its ``columns``, as one JSON object next to those in ``keep``."""
+    row = whole_row(rows) if columns is None else F.struct(*map(named, columns))
+    return rows.select(*map(named, keep), encode_row(row).alias(name))
 
 
 def timed_rows(rows: DataFrame, time_column: str, key_column: str, inserted_column: str) -> DataFrame:

@@ -12,6 +12,8 @@ from tablefeed.operators.rows import time_of, time_range_filter
 from tablefeed.plans.groups import count_up
 from tablefeed.settings import Windows
 
+_WINDOWS_PER_TASK = 1_000_000
+
 
 def assign_windows(rows: DataFrame, time_column: str, windows: Windows, ids: range) -> DataFrame:
     """One row for each of the windows ``ids`` that holds it, with that window's ``window_id``.
@@ -44,9 +46,10 @@ def with_bounds(rows: DataFrame, grid: Grid) -> DataFrame:
     return rows.withColumns({"window_start_ms": grid.start_of(window_id), "window_end_ms": grid.end_of(window_id)})
 
 
-def list_windows(spark: SparkSession, windows: Windows, ids: range) -> DataFrame:
-    """One row for each of the windows ``ids``, with its bounds."""
-    return with_bounds(spark.range(ids.start, ids.stop).toDF("window_id"), Grid.of(windows))
+def list_windows(spark: SparkSession, ids: range) -> DataFrame:
+    """One row for each ``window_id`` in a range."""
+    tasks = 1 + len(ids) // _WINDOWS_PER_TASK
+    return spark.range(ids.start, ids.stop, numPartitions=tasks).toDF("window_id")
 
 
 def can_run() -> Column:

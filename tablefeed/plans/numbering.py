@@ -9,7 +9,6 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 from itertools import accumulate
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,22 +19,14 @@ from tablefeed.plans.staging import pin
 _POSITION_BITS = 33
 
 
-class Numbered(NamedTuple):
-    """Numbered rows, whose partitions are in order, and how many there are."""
-
-    rows: DataFrame
-    total: int
-
-
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, first: int = 0) -> Numbered:
-    """Number all rows from ``first`` in an ascending order."""
+def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, first: int = 0) -> DataFrame:
+    """Number all rows from ``first`` in an ascending order, in which the result's partitions lie too."""
     placed = _place(rows, order)
     sizes = dict(placed.groupBy("_piece").count().collect())
     starts = list(accumulate((sizes.get(piece, 0) for piece in range(max(sizes, default=0) + 1)), initial=first))
     # One literal with an entry per partition is cheaper than a join, and keeps the rows in place.
     start = F.get(F.from_json(F.lit(json.dumps(starts)), "array<long>"), F.col("_piece"))
-    numbered = placed.withColumn(name, start + F.col("_position")).drop("_piece", "_position")
-    return Numbered(numbered, starts[-1] - first)
+    return placed.withColumn(name, start + F.col("_position")).drop("_piece", "_position")
 
 
 def number_within(rows: DataFrame, by: Sequence[str], order: Sequence[str], name: str) -> DataFrame:

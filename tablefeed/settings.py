@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 import time
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
+from typing import NamedTuple
 
 # What an option may look like. The patterns are valid in both Python and Spark SQL.
 IDENTIFIER = "[A-Za-z_][A-Za-z0-9_]*"
+QUALIFIED_NAME = f"{IDENTIFIER}(?:[.]{IDENTIFIER}){{0,2}}"
 GROUP_NAME = "[^|]+"
-TOPIC_NAME = "[A-Za-z0-9._-]{1,249}"
+TOPIC_NAME = "(?![.]{1,2}$)[A-Za-z0-9._-]{1,249}"
 NUMBER = "[0-9]{1,15}"
 UNIT_SECONDS = {"second": 1, "minute": 60, "hour": 3600}
 DURATION = f"(?i) *({NUMBER}) ({'|'.join(UNIT_SECONDS)})s? *"
@@ -81,19 +84,25 @@ class Options:
 
     def __init__(self, options: Mapping[str, object]):
         aliases = {old.lower(): new.lower() for old, new in OPTION_ALIASES.items()}
-        self._texts = {
-            aliases.get(name.lower(), name.lower()): str(value)
-            for name, value in options.items()
-            if value is not None
+        self._values = {
+            aliases.get(name.lower(), name.lower()): value for name, value in options.items() if value is not None
         }
 
     def text(self, name: str, default: str | None = None) -> str | None:
-        return self._texts.get(name.lower(), default)
+        value = self._values.get(name.lower())
+        return default if value is None else str(value)
+
+    def required(self, name: str) -> str:
+        return checked(name, self.text(name), ".+")[0]
 
     def names(self, name: str) -> tuple[str, ...]:
-        """A comma-separated list."""
-        text = self.text(name)
-        return tuple(part.strip() for part in text.split(",")) if text else ()
+        """A list, or names separated by commas."""
+        value = self._values.get(name.lower()) or ()
+        return tuple(part.strip() for part in (value.split(",") if isinstance(value, str) else value))
+
+    def section(self, name: str) -> dict[str, str]:
+        """Nested options that are handed on as they are."""
+        return {key: str(value) for key, value in self._values.get(name.lower(), {}).items()}
 
     def number(self, name: str, default: int | None = None) -> int | None:
         text = self.text(name)
@@ -141,6 +150,16 @@ class Windows:
             half_open=bounds == "half_open",
         )
 
+    def as_options(self) -> dict[str, object]:
+        """The inverse of :meth:`from_options`."""
+        return {
+            "startTime": self.start_ms,
+            "windowSize": f"{self.size_s} seconds",
+            "windowJump": f"{self.jump_s} seconds",
+            "delay": f"{self.delay_s} seconds",
+            "bounds": "half_open" if self.half_open else "closed",
+        }
+
     def start_of(self, window_id: int) -> int:
         """The unfloored start of a window, in epoch ms."""
         return self.start_ms + 1000 * self.jump_s * window_id
@@ -157,17 +176,35 @@ class Windows:
         """The ids of all windows that are due at a clock."""
         return range(max(0, (clock_ms - self.release_of(0)) // (1000 * self.jump_s) + 1))
 
+    def first_from(self, instant_ms: int) -> int:
+        """The first window that does not start before an instant."""
+        return max(0, -((self.start_ms - instant_ms) // (1000 * self.jump_s)))
+
     def span(self, ids: range) -> tuple[int, int]:
         """The start of the first of some windows and the end of the last."""
         return self.start_of(ids.start), self.end_of(max(ids.start, ids.stop - 1))
 
-    def check_continues(self, size_s: int, jump_s: int) -> None:
-        """Refuse to continue from a position that was reached with another size or jump."""
-        if (size_s, jump_s) != (self.size_s, self.jump_s):
-            raise SettingsChanged(
-                f"the saved position has size {size_s}s and jump {jump_s}s, not {self.size_s}s "
-                f"and {self.jump_s}s; use a new group and checkpoint to change the windows"
-            )
+    def check_continues(self, size_s: int, jump_s: int, half_open: bool) -> None:
+        """Refuse to continue from a position that was reached with other windows."""
+        saved = Windows(self.start_ms, size_s, jump_s, self.delay_s, half_open).as_options()
+        for option, value in self.as_options().items():
+            if value != saved[option]:
+                raise SettingsChanged(
+                    f"the saved position has {option} {saved[option]}, not {value}; "
+                    "use a new group and checkpoint to change the windows"
+                )
+
+
+class Consumer(NamedTuple):
+    """A reader of a table with offsets and a position of its own."""
+
+    table: str
+    group: str
+
+    @property
+    def label(self) -> str:
+        """A folder name that no other consumer has, whatever its group's letters and case."""
+        return f"t.{self.table}.{hashlib.sha256('|'.join(self).encode()).hexdigest()[:16]}"
 
 
 @dataclass(frozen=True)
@@ -184,7 +221,6 @@ class FeedSpec:
     key_columns: tuple[str, ...] = ()
     group: str = DEFAULT_GROUP
     topic: str | None = None
-    rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK
     windows_per_batch: int = DEFAULT_WINDOWS_PER_BATCH
 
     def __post_init__(self) -> None:
@@ -196,9 +232,12 @@ class FeedSpec:
             checked("keyColumns", column, IDENTIFIER)
         checked("groupName", self.group, GROUP_NAME)
         checked("topic", self.topic, TOPIC_NAME)
-        check_at_least("rowsPerChunk", self.rows_per_chunk, 1)
         check_at_least("windowsPerBatch", self.windows_per_batch, 1)
 
+    @property
+    def consumer(self) -> Consumer:
+        return Consumer(self.table, self.group)
+
     @classmethod
     def from_options(cls, texts: Mapping[str, object]) -> FeedSpec:
         """Build a spec from text options, as a configuration file or command line gives them."""
@@ -210,6 +249,5 @@ class FeedSpec:
             key_columns=options.names("keyColumns"),
             group=options.text("groupName", DEFAULT_GROUP),
             topic=options.text("topic"),
-            rows_per_chunk=options.number("rowsPerChunk", DEFAULT_ROWS_PER_CHUNK),
             windows_per_batch=options.number("windowsPerBatch", DEFAULT_WINDOWS_PER_BATCH),
         )
