@@ -25,7 +25,8 @@ def as_long(value: Column | int) -> Column:
 
 def floor_div(value: Column, divisor: Column | int) -> Column:
     """Integer division by a positive number, rounding down also below zero."""
-    return F.call_function("div", value - F.pmod(value, as_long(divisor)), as_long(divisor))
+    divisor = F.lit(divisor)
+    return F.call_function("div", value - F.pmod(value, divisor), divisor)
 
 
 def ceil_div(value: Column, divisor: Column | int) -> Column:

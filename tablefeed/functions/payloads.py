@@ -32,12 +32,18 @@ def with_body(records: DataFrame, payload: str = "payload") -> DataFrame:
     wrapped = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
     parsed = F.when(text.rlike(_OPENS_OBJECT), F.try_parse_json(wrapped))
     is_whole = F.try_variant_get("_parsed", "$[1]", "long") == seal
-    # The generator keeps the optimizer from copying the parse into every later filter.
-    return (
-        records.withColumn("_parsed", F.explode(F.array(parsed)))
-        .withColumn("body", F.when(is_whole, F.try_variant_get("_parsed", "$[0]", "variant")))
-        .drop("_parsed")
-    )
+    body = F.when(is_whole, F.try_variant_get("_parsed", "$[0]", "variant"))
+    return computed_once(records, _parsed=parsed).withColumn("body", body).drop("_parsed")
+
+
+def with_members(records: DataFrame, **members: Column) -> DataFrame:
+    """Add columns that are read from the payload by the ``*_member`` functions."""
+    return computed_once(with_body(records), **members).drop("body")
+
+
+def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns through a generator, which keeps Spark from repeating them in every filter."""
+    return rows.select("*", F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items())))))
 
 
 def json_kind(value: Column) -> Column:
@@ -73,8 +79,7 @@ def decimal_member(name: str, data_type: DecimalType) -> Column:
 
 def time_member(name: str) -> Column:
     """A member ``yyyy-MM-dd HH:mm:ss``, with up to 6 fraction digits, that names a real instant."""
-    text = string_member(name)
-    return F.when(text.rlike(_TIME), text.try_cast("timestamp_ntz"))
+    return F.regexp_extract(_member(name).try_cast("string"), _TIME, 0).try_cast("timestamp_ntz")
 
 
 def typed_member(name: str, data_type: DataType) -> Column:

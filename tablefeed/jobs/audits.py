@@ -13,9 +13,10 @@ from tablefeed.sources.folders import save
 
 def validate_feed_options(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Check every job start and fill in its defaults. Bad ones go to ``quarantine`` with the reason."""
-    checked = launches.validate_launches(Carrier(spark, data_dir).read("feed_launches"))
-    rejected = checked.where(F.col("bad_option").isNotNull()).drop("in_force")
-    save(rejected, f"{output_folder(spark, out_dir, 'validate_feed_options')}/quarantine")
+    starts = Carrier(spark, data_dir).read("feed_launches")
+    out_dir = output_folder(spark, out_dir, "validate_feed_options")
+    checked = save(launches.validate_launches(starts), f"{out_dir}/checked")
+    save(checked.where(F.col("bad_option").isNotNull()).drop("in_force"), f"{out_dir}/quarantine")
     return checked.select("launch_id", "bad_option", "in_force.*")
 
 

@@ -10,9 +10,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablefeed.functions.json_rows import decode_row
 from tablefeed.jobs.carrier import CLOCK_MS, HOURS, WEEK_END_MS, WEEK_START_MS, Carrier, output_folder
-from tablefeed.operators.messages import MESSAGE_SCHEMA, feed_messages
+from tablefeed.operators.messages import feed_messages
 from tablefeed.operators.offsets import slice_feed
 from tablefeed.operators.topics import readable
 from tablefeed.operators.windows import can_run
@@ -61,10 +60,13 @@ def carrier_feeds(spark: SparkSession, data_dir: str, out_dir: str, *entries: Ma
 
 
 def sent_messages(feed: Feed) -> DataFrame:
-    """What a feed has put into its topic folder, with the ``row_id`` and ``row_time`` that each message carries."""
-    key, time = feed.spec.key_columns[0], feed.spec.time_column
-    row = decode_row(F.col("value"), f"{key} bigint, {time} timestamp_ntz")
-    return feed.sink.read(feed.spark, MESSAGE_SCHEMA).withColumns({"row_id": row[key], "row_time": row[time]})
+    """What one of the carrier's feeds has put into its topic folder, with each message's ``row_id``."""
+    (key,) = feed.spec.key_columns
+    schema = (
+        "group_name string, row_offset bigint, window_id bigint, row_time timestamp_ntz, "
+        f"row_key struct<{key}: bigint>, topic string, key binary, value string, sent_at timestamp_ntz"
+    )
+    return feed.sink.read(feed.spark, schema).withColumn("row_id", F.col("row_key")[key])
 
 
 def table_to_topic(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

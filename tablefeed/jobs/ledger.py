@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tablefeed.jobs.carrier import Carrier, output_folder
 from tablefeed.operators import cells, ledger
 from tablefeed.operators.ledger import RECORD
-from tablefeed.operators.offsets import ordered_feed
 from tablefeed.plans.tasks import together
 from tablefeed.settings import epoch_ms
 from tablefeed.sources.folders import list_names, load, save
@@ -48,7 +47,7 @@ def ledger_import(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 def ledger_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the ledger as key-value cells in key order, ready for a bulk load."""
-    in_key_order = ordered_feed(cells.to_cells(Carrier(spark, data_dir).puts), ["row_key", "qualifier"])
+    in_key_order = cells.to_cells(Carrier(spark, data_dir).puts)
     return save(in_key_order, f"{output_folder(spark, out_dir, 'ledger_export')}/cells")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tablefeed.functions.instants import from_ms
 from tablefeed.operators.ledger import CONSUMER, KEY_DIGITS, ledger_key
+from tablefeed.operators.offsets import ordered_feed
 from tablefeed.plans.joins import lookup
 
 # The column family, and the qualifier under which the store keeps each ledger column.
@@ -28,7 +29,7 @@ _LAST_CALENDAR_MS = 253_402_300_799_999
 
 
 def to_cells(puts: DataFrame) -> DataFrame:
-    """The cells that a store keyed by end offset holds after these puts.
+    """The cells that a store keyed by end offset holds after these puts, in key and qualifier order.
 
     An empty window ends at the same offset as the one before it and so replaces it there;
     ``overwritten_windows`` counts the windows that each key has lost that way.
@@ -37,8 +38,11 @@ def to_cells(puts: DataFrame) -> DataFrame:
         (F.count_distinct("window_start_ms") - 1).alias("overwritten_windows"),
         *(F.max_by(column, "put_id").cast("string").alias(qualifier) for column, qualifier in QUALIFIERS.items()),
     )
-    return winners.unpivot(["row_key", "overwritten_windows"], list(QUALIFIERS.values()), "qualifier", "cell_value").select(
-        "row_key", "qualifier", F.lit(COLUMN_FAMILY).alias("column_family"), "cell_value", "overwritten_windows"
+    return (
+        ordered_feed(winners, ["row_key"])
+        .unpivot(["row_key", "overwritten_windows"], sorted(QUALIFIERS.values()), "qualifier", "cell_value")
+        .withColumn("column_family", F.lit(COLUMN_FAMILY))
+        .select("row_key", "qualifier", "column_family", "cell_value", "overwritten_windows")
     )
 
 

@@ -14,12 +14,12 @@ from tablefeed.functions.grid import Grid
 from tablefeed.functions.instants import as_long, from_ms
 from tablefeed.operators.ledger import CONSUMER, RECORD, current_records, newest_puts, offset_or_none, with_commit
 from tablefeed.operators.messages import as_messages
-from tablefeed.operators.offsets import count_per_window, with_offset_range, with_rows_before
 from tablefeed.operators.recovery import rows_in_windows
 from tablefeed.operators.windows import explode_windows, with_bounds, with_due_windows
 from tablefeed.plans.groups import count_up, highest_per
 from tablefeed.plans.joins import lookup
 from tablefeed.plans.numbering import number_within
+from tablefeed.plans.running import with_previous
 
 
 def restart_points(consumers: DataFrame, puts: DataFrame, clock_ms: int) -> DataFrame:
@@ -50,25 +50,34 @@ def catch_up_messages(restarts: DataFrame, rows: DataFrame, clock_ms: int) -> Da
 
 
 def catch_up_puts(restarts: DataFrame, messages: DataFrame, clock_ms: int) -> DataFrame:
-    """One put for every due window after the restart points, empty ones too."""
-    schedule = count_up(restarts.select(*CONSUMER, "due_windows"), CONSUMER, F.col("due_windows"), "window_id")
-    totals = messages.groupBy(*CONSUMER).agg(F.max("row_offset").alias("_end"))
+    """One put for every due window after the restart points, empty ones too.
+
+    Only the windows with rows are put in order. The empty ones before each of them, and those
+    after the last, share its start offset and are filled in at the end.
+    """
+    filled = messages.groupBy(*CONSUMER, "window_id").agg(F.max("row_offset").alias("end_offset"))
+    past_the_last = restarts.select(*CONSUMER, F.col("due_windows").alias("window_id"))
+    marks = filled.unionByName(past_the_last, allowMissingColumns=True)
+    totals = messages.groupBy(*CONSUMER).agg(F.max("row_offset").alias("_batch_end"))
     batches = restarts.join(totals, list(CONSUMER), "left")
-    counts = with_rows_before(count_per_window(schedule, messages, CONSUMER), CONSUMER)
-    windows = with_bounds(lookup(counts, batches, CONSUMER, "window_id"), Grid.from_columns())
-    return (
-        with_offset_range(windows, F.col("after"))
-        .withColumns(
-            {
-                "put_id": F.col("last_put_id") + 1 + F.col("window_id"),
-                "batch_start_offset": F.col("after"),
-                "batch_end_offset": F.coalesce("_end", "after"),
-                "committed_offset": F.coalesce("_end", "after"),
-                "written_at": from_ms(clock_ms),
-            }
-        )
-        .drop("window_id")
+    runs = lookup(with_previous(marks, CONSUMER, "window_id", ["end_offset"]), batches, CONSUMER, "window_id")
+
+    first, window_id = F.coalesce(F.col("previous.window_id") + 1, F.lit(0)), F.col("window_id")
+    length = F.least(window_id + 1, "due_windows") - first
+    start_offset, batch_end = F.coalesce("previous.end_offset", "after"), F.coalesce("_batch_end", "after")
+    puts = count_up(runs, [*CONSUMER, "window_id"], length, "_step").withColumns(
+        {
+            "window_id": first + F.col("_step"),
+            "put_id": F.col("last_put_id") + 1 + first + F.col("_step"),
+            "start_offset": start_offset,
+            "end_offset": F.when(first + F.col("_step") == window_id, F.col("end_offset")).otherwise(start_offset),
+            "batch_start_offset": F.col("after"),
+            "batch_end_offset": batch_end,
+            "committed_offset": batch_end,
+            "written_at": from_ms(clock_ms),
+        }
     )
+    return with_bounds(puts, Grid.from_columns()).drop("window_id")
 
 
 def repair_points(consumers: DataFrame, puts: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,27 +20,23 @@ def validate_launches(launches: DataFrame) -> DataFrame:
     """Add to each launch its first ``bad_option`` or, if there is none, the values ``in_force``."""
     launched_ms = floor_div(to_micros(F.col("launched_at")), 1000)
     values = {
-        "group_name": _group(),
         "rows_per_chunk": _given_or("num_partitions", _number, settings.DEFAULT_ROWS_PER_CHUNK),
         **_durations(),
         "start_ms": _given_or("start_time", _number, launched_ms),
     }
     checks = {
-        "table_name": _matches("table_name", settings.IDENTIFIER),
-        "time_column": _matches("time_column", settings.IDENTIFIER),
-        "group_name": _matches("in_force.group_name", settings.GROUP_NAME),
-        "num_partitions": F.col("in_force.rows_per_chunk") > 0,
-        "window_size": F.col("in_force.size_s") > 0,
-        "window_jump": F.col("in_force.jump_s") > 0,
-        "window_delay": F.col("in_force.delay_s").isNotNull(),
-        "start_time": F.col("start_time").isNull() | _matches("start_time", settings.NUMBER),
+        "table_name": _matches(F.col("table_name"), settings.IDENTIFIER),
+        "time_column": _matches(F.col("time_column"), settings.IDENTIFIER),
+        "group_name": _matches(_group(), settings.GROUP_NAME),
+        "num_partitions": F.col("rows_per_chunk") > 0,
+        "window_size": F.col("size_s") > 0,
+        "window_jump": F.col("jump_s") > 0,
+        "window_delay": F.col("delay_s").isNotNull(),
+        "start_time": F.col("start_ms").isNotNull(),
     }
     bad_option = F.coalesce(*(F.when(~passes.eqNullSafe(True), option) for option, passes in checks.items()))
-    return (
-        launches.withColumn("in_force", F.struct(*(value.alias(name) for name, value in values.items())))
-        .withColumn("bad_option", bad_option)
-        .withColumn("in_force", F.when(F.col("bad_option").isNull(), F.col("in_force")))
-    )
+    in_force = F.when(F.col("bad_option").isNull(), F.struct(_group().alias("group_name"), *values))
+    return launches.withColumns(values).withColumn("bad_option", bad_option).withColumn("in_force", in_force).drop(*values)
 
 
 def check_restarts(launches: DataFrame, consumers: DataFrame, puts: DataFrame) -> DataFrame:
@@ -83,24 +81,24 @@ def _durations() -> dict[str, Column]:
     }
 
 
-def _given_or(option: str, parse, default: Column | int) -> Column:
+def _given_or(option: str, parse: Callable[[Column], Column], default: Column | int) -> Column:
     """The default for an absent option, and null for one that cannot be parsed."""
-    return F.when(F.col(option).isNull(), as_long(default)).otherwise(parse(option))
+    return F.when(F.col(option).isNull(), as_long(default)).otherwise(parse(F.col(option)))
 
 
 def _whole(pattern: str) -> str:
     return rf"\A(?:{pattern})\z"
 
 
-def _matches(option: str, pattern: str) -> Column:
-    return F.col(option).rlike(_whole(pattern))
+def _matches(text: Column, pattern: str) -> Column:
+    return text.rlike(_whole(pattern))
 
 
-def _number(option: str) -> Column:
-    return F.when(_matches(option, settings.NUMBER), F.col(option).try_cast("long"))
+def _number(text: Column) -> Column:
+    return F.when(_matches(text, settings.NUMBER), text.try_cast("long"))
 
 
-def _seconds(option: str) -> Column:
-    count, unit = (F.regexp_extract(option, _whole(settings.DURATION), group) for group in (1, 2))
-    unit_s = F.coalesce(*(F.when(F.lower(unit) == name, seconds) for name, seconds in settings.UNIT_SECONDS.items()))
-    return count.try_cast("long") * unit_s
+def _seconds(text: Column) -> Column:
+    count, unit = (F.regexp_extract(text, _whole(settings.DURATION), group) for group in (1, 2))
+    unit_seconds = F.create_map(*(F.lit(part) for entry in settings.UNIT_SECONDS.items() for part in entry))
+    return count.try_cast("long") * F.try_element_at(unit_seconds, F.lower(unit))

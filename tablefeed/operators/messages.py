@@ -11,14 +11,9 @@ from tablefeed.functions.json_rows import encode_row, named
 from tablefeed.operators.ledger import CONSUMER, NO_OFFSET, OFFSET
 from tablefeed.operators.offsets import assign_offsets, count_per_window, with_offset_range
 from tablefeed.operators.rows import whole_row
-from tablefeed.operators.windows import assign_windows, list_windows, with_bounds
+from tablefeed.operators.windows import assign_windows, with_bounds
 from tablefeed.settings import FeedSpec
 
-MESSAGE_SCHEMA = (
-    "table_name string, group_name string, row_offset bigint, window_id bigint, "
-    "topic string, key binary, value string, sent_at timestamp_ntz"
-)
-
 
 def as_messages(numbered: DataFrame, clock_ms: int, *keep: str) -> DataFrame:
     """Keyless JSON messages from rows with a consumer, ``row_offset``, ``topic`` and the struct ``row``."""
@@ -35,17 +30,19 @@ def as_messages(numbered: DataFrame, clock_ms: int, *keep: str) -> DataFrame:
 def feed_messages(rows: DataFrame, spec: FeedSpec, ids: range, clock_ms: int, after: int = NO_OFFSET) -> DataFrame:
     """The messages of the windows ``ids``, in offset order, continuing after an offset.
 
+    A message also has its row's ``row_time`` and, if there are key columns, the struct ``row_key``.
     The table's columns travel as one struct, so their names cannot clash with the feed's own. They
     become JSON last, which keeps the member names out of the shuffle.
     """
-    keys = {f"key_{position}": named(column) for position, column in enumerate(spec.key_columns)}
+    keys = {"row_key": F.struct(*map(named, spec.key_columns))} if spec.key_columns else {}
     packed = rows.select(
         named(spec.time_column).alias("row_time"),
         *(key.alias(name) for name, key in keys.items()),
         whole_row(rows).alias("row"),
     )
     numbered = assign_offsets(assign_windows(packed, "row_time", spec.windows, ids), "row_time", list(keys), after)
-    return as_messages(numbered.withColumns({**_consumer(spec), "topic": F.lit(spec.topic)}), clock_ms, "window_id")
+    addressed = numbered.withColumns({**_consumer(spec), "topic": F.lit(spec.topic)})
+    return as_messages(addressed, clock_ms, "window_id", "row_time", *keys)
 
 
 def batch_puts(
@@ -55,7 +52,7 @@ def batch_puts(
 
     One task adds up the windows' counts, of which a batch has at most ``windows_per_batch``.
     """
-    counts = count_per_window(list_windows(messages.sparkSession, ids), messages).coalesce(1)
+    counts = count_per_window(messages, ids).coalesce(1)
     batch = Window.partitionBy(*CONSUMER)
     batch_end = after + F.sum("row_count").over(batch)
     puts = counts.withColumns(_consumer(spec)).withColumns(

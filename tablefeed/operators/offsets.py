@@ -12,12 +12,14 @@ from tablefeed.functions.grid import Grid
 from tablefeed.functions.instants import floor_div
 from tablefeed.functions.json_rows import encode_row, named
 from tablefeed.operators.ledger import NO_OFFSET
-from tablefeed.operators.windows import assign_windows, list_windows, with_bounds
+from tablefeed.operators.windows import assign_windows, with_bounds
 from tablefeed.plans.joins import lookup
 from tablefeed.plans.numbering import number_rows
 from tablefeed.plans.running import with_preceding
 from tablefeed.settings import Windows
 
+_WINDOWS_PER_TASK = 1_000_000
+
 
 def assign_offsets(
     windowed: DataFrame, time_column: str, key_columns: Sequence[str] = (), after: int = NO_OFFSET
@@ -36,22 +38,24 @@ def assign_offsets(
     return number_rows(windowed, [*map(named, leading), *others], "row_offset", after + 1)
 
 
-def count_per_window(schedule: DataFrame, windowed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The ``row_count`` of each scheduled ``window_id``. ``by`` tells feeds apart when there are several."""
-    marks = schedule.select(*by, "window_id", F.lit(0).alias("row_count"))
+def count_per_window(windowed: DataFrame, ids: range) -> DataFrame:
+    """The ``row_count`` of each of the windows ``ids``, empty ones too."""
+    tasks = 1 + len(ids) // _WINDOWS_PER_TASK
+    listed = windowed.sparkSession.range(ids.start, ids.stop, numPartitions=tasks).select("id", F.lit(0))
     return (
-        marks.union(windowed.select(*by, "window_id", F.lit(1)))
-        .groupBy(*by, "window_id")
+        windowed.select("window_id", F.lit(1).alias("row_count"))
+        .union(listed)
+        .groupBy("window_id")
         .agg(F.sum("row_count").alias("row_count"))
     )
 
 
-def with_rows_before(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add to each counted window the ``rows_before`` it in its feed."""
-    return with_preceding(counts, by, "window_id", "rows_before", F.sum, F.col("row_count")).fillna(0, "rows_before")
+def with_rows_before(counts: DataFrame) -> DataFrame:
+    """Add to each counted window the number of ``rows_before`` it."""
+    return with_preceding(counts, [], "window_id", "rows_before", F.sum, F.col("row_count")).fillna(0, "rows_before")
 
 
-def with_offset_range(counts: DataFrame, after: Column | int = NO_OFFSET) -> DataFrame:
+def with_offset_range(counts: DataFrame, after: int = NO_OFFSET) -> DataFrame:
     """Add the offsets that each window covers, given its ``row_count`` and the ``rows_before`` it.
 
     A window covers the offsets above ``start_offset`` up to ``end_offset``, so the two are equal
@@ -63,7 +67,7 @@ def with_offset_range(counts: DataFrame, after: Column | int = NO_OFFSET) -> Dat
 
 def window_ledger(rows: DataFrame, time_column: str, windows: Windows, ids: range) -> DataFrame:
     """The bounds, ``row_count`` and offsets of each of the windows ``ids``, without numbering any row."""
-    counts = count_per_window(list_windows(rows.sparkSession, ids), assign_windows(rows, time_column, windows, ids))
+    counts = count_per_window(assign_windows(rows, time_column, windows, ids), ids)
     return with_offset_range(with_bounds(with_rows_before(counts), Grid.of(windows)))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tablefeed.functions.instants import bound_slot, time_slot
 from tablefeed.functions.json_rows import encode_row
-from tablefeed.functions.payloads import integer_member, with_body
+from tablefeed.functions.payloads import integer_member, with_members
 from tablefeed.operators.commits import last_batches
 from tablefeed.operators.ledger import (
     CONSUMER,
@@ -149,7 +149,7 @@ def merge_replayed(held: DataFrame, replayed: DataFrame, key_member: str) -> Dat
     """
     recorded = replayed.where(F.col("row_offset") <= F.col("end_offset"))
     refills = highest_per(recorded.select(*OFFSET, "put_id", "row_id", "value"), OFFSET, ["put_id"])
-    buffers = with_body(held).select(*OFFSET, "payload", integer_member(key_member).alias("held_id"))
+    buffers = with_members(held, held_id=integer_member(key_member)).select(*OFFSET, "payload", "held_id")
     origin = F.when(F.col("payload").isNull(), "replayed").when(F.col("row_id").isNull(), "held").otherwise("both")
     return buffers.join(refills, list(OFFSET), "full").select(
         *OFFSET,

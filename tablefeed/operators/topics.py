@@ -7,13 +7,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from tablefeed.functions.instants import to_micros
 from tablefeed.functions.payloads import (
+    computed_once,
     has_member,
     integer_member,
     json_kind,
@@ -21,6 +23,7 @@ from tablefeed.functions.payloads import (
     time_member,
     typed_member,
     with_body,
+    with_members,
 )
 from tablefeed.operators.ledger import CONSUMER, RECORD, current_records
 from tablefeed.operators.recovery import rows_in_windows
@@ -36,21 +39,14 @@ ARRIVAL_ORDER = ("appended_at", "topic_partition", "topic_offset")
 _SKETCH_BITS = 14
 
 
-def with_row_id(records: DataFrame, key_member: str) -> DataFrame:
-    """Add the parsed ``body``, and ``row_id`` if the payload is an object with an integer key."""
-    return with_body(records).withColumn("row_id", integer_member(key_member))
-
-
-def readable(records: DataFrame, key_member: str) -> DataFrame:
-    """The records that have a ``row_id``."""
-    return with_row_id(records, key_member).where(F.col("row_id").isNotNull())
+def readable(records: DataFrame, key_member: str, **members: Column) -> DataFrame:
+    """The records whose payload is an object with an integer key, with that ``row_id`` and other members."""
+    return with_members(records, row_id=integer_member(key_member), **members).where(F.col("row_id").isNotNull())
 
 
 def decode_records(records: DataFrame, schema: StructType, key_member: str) -> DataFrame:
     """Each record with a ``verdict``, and with the typed ``row`` that it carries if that is 'ok'."""
-    typed = with_body(records).withColumn(
-        "row", F.struct(*(typed_member(field.name, field.dataType).alias(field.name) for field in schema))
-    )
+    row = F.struct(*(typed_member(field.name, field.dataType).alias(field.name) for field in schema))
     mistyped = F.array(*(F.col("row")[name].isNull() & has_member(name) for name in schema.names))
     verdict = (
         F.when(F.col("payload").isNull(), "null_payload")
@@ -59,7 +55,7 @@ def decode_records(records: DataFrame, schema: StructType, key_member: str) -> D
         .when(F.array_contains(mistyped, True), "bad_field")
         .otherwise("ok")
     )
-    return typed.withColumn("verdict", verdict).select(
+    return computed_once(computed_once(with_body(records), row=row), verdict=verdict).select(
         *records.columns, "verdict", F.when(F.col("verdict") == "ok", F.col("row")).alias("row")
     )
 
@@ -85,11 +81,8 @@ def schema_drift(records: DataFrame) -> DataFrame:
 def order_audit(records: DataFrame, time_name: str) -> DataFrame:
     """How often, and how far, each source table's times step back within a topic partition."""
     lane = ["topic", "topic_partition", "table_name"]
-    timed = pin(
-        with_body(records)
-        .select(*BROKER_POSITION, string_member("table_name").alias("table_name"), to_micros(time_member(time_name)).alias("_at"))
-        .dropna()
-    )
+    parsed = with_members(records, table_name=string_member("table_name"), _time=time_member(time_name))
+    timed = pin(parsed.select(*lane, "topic_offset", to_micros(F.col("_time")).alias("_at")).dropna())
     step_back = F.greatest(F.col("_latest") - F.col("_at"), F.lit(0))
     return (
         with_preceding(timed, lane, "topic_offset", "_latest", F.max, F.col("_at"))
@@ -127,11 +120,12 @@ def reconcile_deliveries(
 ) -> DataFrame:
     """The rows that reached a consumer's topic more or less often than its ledger windows hold them."""
     routes = consumers.select(*CONSUMER, "topic")
-    windows = lookup(current_records(puts.select(*RECORD, "window_end_ms", "put_id")), routes, CONSUMER, "window_start_ms")
+    recorded = current_records(puts.select(*RECORD, "window_end_ms", "put_id"))
+    windows = lookup(recorded, routes, CONSUMER, "window_start_ms")
     expected = rows_in_windows(rows, windows).select(*CONSUMER, "row_id", F.lit(1).alias("expected"))
     arrivals = (
-        readable(records, key_member)
-        .groupBy("topic", string_member("table_name").alias("table_name"), "row_id")
+        readable(records, key_member, table_name=string_member("table_name"))
+        .groupBy("topic", "table_name", "row_id")
         .agg(F.count("*").alias("delivered"))
     )
     delivered = lookup(arrivals, routes, ["topic", "table_name"], "row_id").drop("topic")
@@ -150,29 +144,27 @@ def reconcile_deliveries(
     )
 
 
-def changed_after_delivery(records: DataFrame, source: DataFrame, key_column: str, compared: Sequence[str]) -> DataFrame:
+def changed_after_delivery(
+    records: DataFrame, source: DataFrame, key_column: str, compared: Sequence[str]
+) -> DataFrame:
     """The rows whose last message on a topic no longer matches the source.
 
     A time-window feed sends a row when its time passes, so it never reports a later update or
     delete. Each compared column comes back as ``sent_<name>`` and ``current_<name>``.
     """
-    fields: list[StructField] = [source.schema[name] for name in compared]
-    messages = readable(records, key_column).select(
-        "topic",
-        "row_id",
-        *ARRIVAL_ORDER,
-        *(typed_member(field.name, field.dataType).alias(f"sent_{field.name}") for field in fields),
-    )
+    sent = {f"sent_{name}": typed_member(name, source.schema[name].dataType) for name in compared}
+    messages = readable(records, key_column, **sent).select("topic", "row_id", *ARRIVAL_ORDER, *sent)
     current = source.select(
         F.col(key_column).alias("row_id"),
         F.lit(True).alias("_exists"),
         *(F.col(name).alias(f"current_{name}") for name in compared),
     )
-    sent, now = (F.struct(*(F.col(f"{side}_{name}").alias(name) for name in compared)) for side in ("sent", "current"))
-    change = F.when(F.col("_exists").isNull(), "deleted").when(sent != now, "updated")
+    pairs = [(f"sent_{name}", f"current_{name}") for name in compared]
+    differs = F.array_contains(F.array(*(~F.col(then).eqNullSafe(F.col(now)) for then, now in pairs)), True)
+    change = F.when(F.col("_exists").isNull(), "deleted").when(differs, "updated")
     return (
         highest_per(messages, ["topic", "row_id"], ARRIVAL_ORDER)
         .join(current, "row_id", "left")
-        .select("topic", "row_id", change.alias("change"), *(f"{side}_{name}" for name in compared for side in ("sent", "current")))
+        .select("topic", "row_id", change.alias("change"), *chain.from_iterable(pairs))
         .where(F.col("change").isNotNull())
     )

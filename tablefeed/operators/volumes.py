@@ -17,7 +17,7 @@ from tablefeed.functions.instants import as_long, floor_div, from_ms, to_micros
 from tablefeed.operators.ledger import NO_OFFSET
 from tablefeed.operators.offsets import count_per_window, with_rows_before
 from tablefeed.operators.rows import timed_between
-from tablefeed.operators.windows import assign_windows, list_windows
+from tablefeed.operators.windows import assign_windows
 from tablefeed.plans.staging import pin
 from tablefeed.plans.tasks import ship_package
 from tablefeed.settings import Windows
@@ -77,8 +77,7 @@ def balanced_slices(rows: DataFrame, windows: Windows, ids: range, slices: int)
     A slice exceeds the even share by less than its last window. ``windows`` should be half-open
     and back to back, so that every row counts once.
     """
-    windowed = assign_windows(rows, "row_time", windows, ids)
-    counts = pin(count_per_window(list_windows(rows.sparkSession, ids), windowed))
+    counts = pin(count_per_window(assign_windows(rows, "row_time", windows, ids), ids))
     total = counts.agg(F.sum("row_count")).first()[0] or 1
     share = F.least(floor_div(F.col("rows_before") * slices, total), F.lit(slices - 1))
     return (

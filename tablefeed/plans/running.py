@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tablefeed.functions.instants import floor_div
@@ -36,19 +36,7 @@ def with_preceding(
     ``block_width`` rows.
     """
     values = rows.withColumns({name: value, "_block": floor_div(F.col(order), block_width)})
-    # A seed is an extra first row in a block, which stands for all the blocks before it.
-    seeds = (
-        values.groupBy(*by, "_block")
-        .agg(fold(name).alias(name))
-        .withColumn(name, fold(name).over(_earlier(by, "_block")))
-        .where(F.col(name).isNotNull())
-    )
-    return (
-        values.unionByName(seeds, allowMissingColumns=True)
-        .withColumn(name, fold(name).over(_earlier([*by, "_block"], order)))
-        .where(F.col(order).isNotNull())
-        .drop("_block")
-    )
+    return _fold_in_blocks(values, _blocks_before(values, by, name, fold), by, order, name, fold)
 
 
 def with_previous(
@@ -64,17 +52,44 @@ def with_history(
     """Add to each probe the fold of column ``name`` over its group's events strictly before it.
 
     Probes and events share the integer column ``at``, which may repeat. They are laid on one
-    timeline instead of being paired, so the work is linear in both.
+    timeline instead of being paired, so the work is linear in both. Only the events in a block
+    with a probe are put in order; the others count through their block's summary.
     """
+    block = floor_div(F.col(at), block_width).alias("_block")
+    asked = probes.select(*by, at, block, F.lit(True).alias("_asked"))
+    happened = events.select(*by, at, block, name)
+    nearby = happened.join(asked.select(*by, "_block").distinct(), [*by, "_block"], "left_semi")
     timeline = (
-        probes.select(*by, at, F.lit(True).alias("_asked"))
-        .unionByName(events.select(*by, at, name), allowMissingColumns=True)
-        .groupBy(*by, at)
+        asked.unionByName(nearby, allowMissingColumns=True)
+        .groupBy(*by, "_block", at)
         .agg(fold(name).alias(name), F.max("_asked").alias("_asked"))
     )
-    answers = with_preceding(timeline, by, at, name, fold, F.col(name), block_width)
+    seeds = _blocks_before(asked.unionByName(happened, allowMissingColumns=True), by, name, fold)
+    answers = _fold_in_blocks(timeline, seeds, by, at, name, fold)
     return probes.join(answers.where("_asked").drop("_asked"), [*by, at], "left")
 
 
-def _earlier(by: Sequence[str], order: str):
+def _blocks_before(values: DataFrame, by: Sequence[str], name: str, fold: Fold) -> DataFrame:
+    """A seed for each block: one row that stands for all the blocks before it."""
+    return (
+        values.groupBy(*by, "_block")
+        .agg(fold(name).alias(name))
+        .withColumn(name, fold(name).over(_earlier(by, "_block")))
+        .where(F.col(name).isNotNull())
+    )
+
+
+def _fold_in_blocks(
+    values: DataFrame, seeds: DataFrame, by: Sequence[str], order: str, name: str, fold: Fold
+) -> DataFrame:
+    """Fold each block on its own. Its seed has no order, which puts it first."""
+    return (
+        values.unionByName(seeds, allowMissingColumns=True)
+        .withColumn(name, fold(name).over(_earlier([*by, "_block"], order)))
+        .where(F.col(order).isNotNull())
+        .drop("_block")
+    )
+
+
+def _earlier(by: Sequence[str], order: str) -> WindowSpec:
     return Window.partitionBy(*by).orderBy(F.asc_nulls_first(order)).rowsBetween(Window.unboundedPreceding, -1)

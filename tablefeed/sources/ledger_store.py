@@ -6,7 +6,7 @@ import uuid
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tablefeed.operators.ledger import PUT_SCHEMA, current_records, ledger_key
@@ -55,10 +55,11 @@ class Ledger:
 
         Two copies of a job would both use the same ``first_put_id``, and the second is refused.
         """
-        folder = f"{self.path}/{consumer.label}/{first_put_id:020d}"
-        if not publish_once(self._stored_form(puts), folder):
+        written = Observation()
+        observed = self._stored_form(puts).observe(written, *_position_aggregates())
+        if not publish_once(observed, f"{self.path}/{consumer.label}/{first_put_id:020d}"):
             raise LedgerConflict(f"another job has moved {consumer} on in {self.path}")
-        return _position(load(self.spark, [folder], _SCHEMA))
+        return Position(*written.get["newest"], written.get["last_put_id"])
 
     def puts(self) -> DataFrame:
         """Every put, the replaced ones too."""
@@ -74,7 +75,8 @@ class Ledger:
         if not any(exists(self.spark, folder) for folder in folders):
             return None
         own = (F.col("table_name") == consumer.table) & (F.col("group_name") == consumer.group)
-        return _position(self._load(*folders).where(own))
+        newest, last_put_id = self._load(*folders).where(own).agg(*_position_aggregates()).first()
+        return None if newest is None else Position(*newest, last_put_id)
 
     def _load(self, *folders: str) -> DataFrame:
         return load(self.spark, [folder for folder in folders if exists(self.spark, folder)], _SCHEMA)
@@ -84,7 +86,6 @@ class Ledger:
         return puts.withColumns({**absent, "ledger_key": ledger_key()}).to(self._load().schema)
 
 
-def _position(puts: DataFrame) -> Position | None:
+def _position_aggregates() -> tuple[Column, Column]:
     newest = F.max_by(F.struct(*Position._fields[:-1]), F.struct("end_offset", "put_id"))
-    record, last_put_id = puts.agg(newest, F.max("put_id")).first()
-    return None if record is None else Position(*record, last_put_id)
+    return newest.alias("newest"), F.max("put_id").alias("last_put_id")

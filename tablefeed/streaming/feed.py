@@ -107,14 +107,13 @@ class _Run:
         self.clock_ms = clock_ms
 
     def send(self, batch: DataFrame, batch_id: int) -> None:
-        planned = batch.first()
-        if planned is None:
-            return
-        spec = replace(self.feed.spec, windows=replace(self.feed.spec.windows, start_ms=planned.start_ms))
-        ids = self._unrecorded(spec, range(planned.first_window, planned.stop_window))
-        if not ids:
-            return
+        """Take a batch of :class:`DueWindowsSource`, which is one row or none."""
+        for start_ms, first_window, stop_window in batch.collect():
+            spec = replace(self.feed.spec, windows=replace(self.feed.spec.windows, start_ms=start_ms))
+            if ids := self._unrecorded(spec, range(first_window, stop_window)):
+                self._deliver(spec, ids)
 
+    def _deliver(self, spec: FeedSpec, ids: range) -> None:
         feed, clock_ms = self.feed, now_ms() if self.clock_ms is None else self.clock_ms
         after, put_id = (self.position.end_offset, self.position.last_put_id + 1) if self.position else (NO_OFFSET, 0)
         low_ms, high_ms = spec.windows.span(ids)

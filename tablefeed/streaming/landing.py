@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablefeed.functions.json_rows import decode_row, named
-from tablefeed.functions.payloads import integer_member, string_member, time_member
-from tablefeed.operators.topics import ARRIVAL_ORDER, readable, with_row_id
+from tablefeed.functions.payloads import integer_member, string_member, time_member, with_members
+from tablefeed.operators.topics import ARRIVAL_ORDER
 from tablefeed.plans.groups import highest_per
 from tablefeed.plans.tasks import together
 from tablefeed.sources.folders import publish_once
@@ -37,7 +37,7 @@ def first_copies(records: DataFrame, key_member: str, path: str) -> LiveTable:
         merged = rows.groupBy("topic", "row_id").agg(first, F.sum("copies").alias("copies"))
         return merged.select("topic", "row_id", "_first.*", "copies")
 
-    keyed = with_row_id(records, key_member).drop("body")
+    keyed = with_members(records, row_id=integer_member(key_member))
     table = UpsertTable(spark, path, copies(keyed).schema, merge)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -62,18 +62,14 @@ def latest_states(
 
     An older message that arrives later never replaces a newer one.
     """
-    states = (
-        readable(records, key_member)
-        .select(
-            "topic",
-            integer_member(entity_member).alias(entity_member),
-            F.col("row_id").alias(key_member),
-            time_member(time_name).alias(time_name),
-            *(string_member(name).alias(name) for name in text_members),
-            *ARRIVAL_ORDER,
-        )
-        .dropna(subset=[entity_member, time_name])
-    )
+    members = {
+        entity_member: integer_member(entity_member),
+        key_member: integer_member(key_member),
+        time_name: time_member(time_name),
+        **{name: string_member(name) for name in text_members},
+    }
+    parsed = with_members(records, **members).select("topic", *members, *ARRIVAL_ORDER)
+    states = parsed.dropna(subset=[entity_member, key_member, time_name])
     key, order = ["topic", entity_member], [time_name, key_member, *ARRIVAL_ORDER]
     table = UpsertTable(records.sparkSession, path, states.schema, lambda rows: highest_per(rows, key, order))
     writer = each_batch(states, path, lambda batch, batch_id: apply_load(table, batch, batch_id))
