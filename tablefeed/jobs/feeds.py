@@ -66,7 +66,7 @@ def sent_messages(feed: Feed) -> DataFrame:
         "group_name string, row_offset bigint, window_id bigint, row_time timestamp_ntz, "
         f"row_key struct<{key}: bigint>, topic string, key binary, value string, sent_at timestamp_ntz"
     )
-    return feed.sink.read(feed.spark, schema).withColumn("row_id", F.col("row_key")[key])
+    return feed.sink.read(feed.spark, schema).withColumn("row_id", F.col("row_key")[key]).drop("row_key")
 
 
 def table_to_topic(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -10,6 +10,6 @@ replayed AS (
 )
 SELECT table_name, group_name, row_offset,
     CASE WHEN payload IS NULL THEN 'replayed' WHEN scan_id IS NULL THEN 'held' ELSE 'both' END AS origin,
-    list_transform([if(json_valid(payload), payload, '{}')::JSON -> 'scan_id'], ${json_integer})[1] AS held_scan_id,
+    list_transform([(${json_body}) -> 'scan_id'], ${json_integer})[1] AS held_scan_id,
     scan_id AS replayed_scan_id, coalesce(payload, value) AS value
 FROM held_rows FULL JOIN replayed USING (table_name, group_name, row_offset)

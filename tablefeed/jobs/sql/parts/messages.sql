@@ -1,10 +1,6 @@
 -- The topic records with those members of a strictly well-formed payload that have their column's type.
 bodies AS (
-    SELECT *, CASE WHEN json_valid(payload) THEN CASE
-        WHEN json_type(payload) = 'OBJECT'
-            AND NOT regexp_matches(regexp_replace(payload, '"(\\.|[^"\\])*"', '0', 'g'), '(?i),\s*[}\]]|nan|inf')
-        THEN payload::JSON
-    END END AS body
+    SELECT *, ${json_body} AS body
     FROM topic_records
 ),
 messages AS (

@@ -36,7 +36,8 @@ def validate_launches(launches: DataFrame) -> DataFrame:
     }
     bad_option = F.coalesce(*(F.when(~passes.eqNullSafe(True), option) for option, passes in checks.items()))
     in_force = F.when(F.col("bad_option").isNull(), F.struct(_group().alias("group_name"), *values))
-    return launches.withColumns(values).withColumn("bad_option", bad_option).withColumn("in_force", in_force).drop(*values)
+    judged = launches.withColumns(values).withColumn("bad_option", bad_option)
+    return judged.withColumn("in_force", in_force).drop(*values)
 
 
 def check_restarts(launches: DataFrame, consumers: DataFrame, puts: DataFrame) -> DataFrame:

@@ -69,5 +69,17 @@ def batch_puts(
     return with_offset_range(with_bounds(puts, Grid.of(spec.windows)), after)
 
 
+def renumbered_windows(messages: DataFrame, records: DataFrame) -> DataFrame:
+    """The recorded windows whose re-read messages do not have the offsets that they had at first."""
+    found = messages.groupBy("window_id").agg(F.count("*").alias("present_rows"), F.max("row_offset").alias("_last"))
+    return (
+        records.withColumn("recorded_rows", F.col("end_offset") - F.col("start_offset"))
+        .join(found, "window_id", "full")
+        .fillna(0, ["recorded_rows", "present_rows"])
+        .where((F.col("present_rows") != F.col("recorded_rows")) | (F.col("_last") != F.col("end_offset")))
+        .select("window_id", "recorded_rows", "present_rows")
+    )
+
+
 def _consumer(spec: FeedSpec) -> dict[str, Column]:
     return dict(zip(CONSUMER, map(F.lit, spec.consumer)))

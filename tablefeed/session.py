@@ -6,11 +6,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Intermediate results are removed once no DataFrame uses them, which a feed without end relies on.
 _SETTINGS = {
+    # Intermediate results are removed once no DataFrame uses them, which a feed without end relies on.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The monitors drop nothing as late, so their state is kept on disk and not in the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -11,12 +13,14 @@ from pyspark.sql import functions as F
 
 from tablefeed.operators.ledger import PUT_SCHEMA, current_records, ledger_key
 from tablefeed.settings import Consumer
-from tablefeed.sources.folders import exists, load, publish_once
+from tablefeed.sources.folders import exists, list_names, load, publish_once
 
 # Only a feed knows its window numbers and its jump. Both are null in puts from elsewhere.
 _FEED_COLUMNS = {"window_id": "bigint", "jump_s": "bigint"}
 _SCHEMA = ", ".join([PUT_SCHEMA, *map(" ".join, _FEED_COLUMNS.items()), "ledger_key string"])
 _SHARED = "shared"
+# A feed adds a load for each batch, without end, so its loads are filed on shelves of this many puts.
+_PUTS_PER_SHELF = 10_000
 
 
 class LedgerConflict(RuntimeError):
@@ -40,7 +44,7 @@ class Ledger:
 
     An upsert adds a load and rewrites nothing, so it costs the same however large the ledger is,
     and loads may come in any order or twice. A feed's loads lie in its consumer's own subfolder,
-    and loads for many consumers in a shared one. A starting feed reads only those two.
+    and loads for many consumers in a shared one.
     """
 
     spark: SparkSession
@@ -57,7 +61,8 @@ class Ledger:
         """
         written = Observation()
         observed = self._stored_form(puts).observe(written, *_position_aggregates())
-        if not publish_once(observed, f"{self.path}/{consumer.label}/{first_put_id:020d}"):
+        shelf = first_put_id // _PUTS_PER_SHELF
+        if not publish_once(observed, f"{self.path}/{consumer.label}/{shelf:016d}/{first_put_id:020d}"):
             raise LedgerConflict(f"another job has moved {consumer} on in {self.path}")
         return Position(*written.get["newest"], written.get["last_put_id"])
 
@@ -65,19 +70,31 @@ class Ledger:
         """Every put, the replaced ones too."""
         return self._load(self.path)
 
-    def records(self) -> DataFrame:
-        """One row for each consumer and window."""
-        return current_records(self.puts())
+    def records(self, consumer: Consumer | None = None) -> DataFrame:
+        """One row for each window, of one consumer or of all."""
+        return current_records(self._puts_of(consumer, f"{self.path}/{consumer.label}") if consumer else self.puts())
 
     def position(self, consumer: Consumer) -> Position | None:
-        """Where a consumer stands, or None if it never ran."""
-        folders = [f"{self.path}/{name}" for name in (consumer.label, _SHARED)]
-        if not any(exists(self.spark, folder) for folder in folders):
+        """Where a consumer stands, or None if it never ran.
+
+        A feed's batch continues from the position before it, so of its own loads only the last is read.
+        """
+        last_load = list(islice(self._newest_loads(consumer), 1))
+        if not last_load and not exists(self.spark, f"{self.path}/{_SHARED}"):
             return None
-        own = (F.col("table_name") == consumer.table) & (F.col("group_name") == consumer.group)
-        newest, last_put_id = self._load(*folders).where(own).agg(*_position_aggregates()).first()
+        newest, last_put_id = self._puts_of(consumer, *last_load).agg(*_position_aggregates()).first()
         return None if newest is None else Position(*newest, last_put_id)
 
+    def _newest_loads(self, consumer: Consumer) -> Iterator[str]:
+        folder = f"{self.path}/{consumer.label}"
+        for shelf in reversed(list_names(self.spark, folder)):
+            for name in reversed(list_names(self.spark, f"{folder}/{shelf}")):
+                yield f"{folder}/{shelf}/{name}"
+
+    def _puts_of(self, consumer: Consumer, *own_folders: str) -> DataFrame:
+        is_own = (F.col("table_name") == consumer.table) & (F.col("group_name") == consumer.group)
+        return self._load(*own_folders, f"{self.path}/{_SHARED}").where(is_own)
+
     def _load(self, *folders: str) -> DataFrame:
         return load(self.spark, [folder for folder in folders if exists(self.spark, folder)], _SCHEMA)
 

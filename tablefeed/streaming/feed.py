@@ -13,10 +13,13 @@ from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tablefeed.functions.instants import floor_div
 from tablefeed.operators.ledger import NO_OFFSET
-from tablefeed.operators.messages import batch_puts, feed_messages
+from tablefeed.operators.messages import batch_puts, feed_messages, renumbered_windows
+from tablefeed.operators.offsets import slice_feed
 from tablefeed.plans.tasks import together
 from tablefeed.settings import FeedSpec, Windows, now_ms
 from tablefeed.sources.ledger_store import Ledger, LedgerConflict, Position
@@ -27,6 +30,10 @@ from tablefeed.sources.tables import Table
 log = logging.getLogger(__name__)
 
 
+class SourceChanged(RuntimeError):
+    """A window has gained or lost rows since it was sent, so its offsets cannot be restored."""
+
+
 @dataclass(frozen=True)
 class Feed:
     """One consumer's way from a table to a sink. ``on_batch`` hears of each new position.
@@ -68,6 +75,28 @@ class Feed:
         """Send all windows that are due at a clock, by default now, without pausing. Then stop."""
         drain(self.start(now_ms() if clock_ms is None else clock_ms, poll="0 seconds"))
 
+    def replay(self, start: int, end: int) -> DataFrame:
+        """The messages that were sent with ``start < row_offset <= end``, read again from the table.
+
+        Raises :class:`SourceChanged` rather than give an offset to another row than it had.
+        """
+        covers = F.least("end_offset", F.lit(end)) > F.greatest("start_offset", F.lit(start))
+        records = self.ledger.records(self.spec.consumer).where(covers)
+        first = F.min_by(F.struct("window_start_ms", "start_offset", "window_id"), "window_start_ms")
+        oldest, last_start_ms = records.agg(first, F.max("window_start_ms")).first()
+        if oldest is None:
+            raise LedgerConflict(f"{self.spec.consumer} has sent no offset above {start} and up to {end}")
+        spec = replace(self.spec, windows=_series(self.spec.windows, oldest.window_start_ms, oldest.window_id or 0))
+        ids = range(oldest.window_id or 0, spec.windows.first_from(last_start_ms) + 1)
+        rows = self.table.scan(self.spark, spec.time_column, *spec.windows.span(ids))
+        messages = feed_messages(rows, spec, ids, now_ms(), oldest.start_offset)
+
+        window_id = floor_div(F.col("window_start_ms") - spec.windows.start_ms, 1000 * spec.windows.jump_s)
+        changed = renumbered_windows(messages, records.withColumn("window_id", window_id)).orderBy("window_id").first()
+        if changed:
+            raise SourceChanged("window {} had {} rows when it was sent and has {} now".format(*changed))
+        return slice_feed(messages, start, end)
+
 
 def drain(query: StreamingQuery) -> None:
     """Let a query work until its sources have nothing new, and stop it. Its failure is raised."""
@@ -148,4 +177,9 @@ def _continued(windows: Windows, position: Position) -> Windows:
     size_s = (position.window_end_ms - position.window_start_ms) // 1000
     windows.check_continues(size_s, position.jump_s or windows.jump_s, windows.half_open)
     recorded = 0 if position.window_id is None else position.window_id + 1
-    return replace(windows, start_ms=_next_start(windows, position) - 1000 * windows.jump_s * recorded)
+    return _series(windows, _next_start(windows, position), recorded)
+
+
+def _series(windows: Windows, window_start_ms: int, window_id: int) -> Windows:
+    """Windows of the same shape, in which the one with a given start has a given number."""
+    return replace(windows, start_ms=window_start_ms - 1000 * windows.jump_s * window_id)
