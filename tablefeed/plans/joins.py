@@ -1,15 +1,21 @@
 """Joins that tolerate hot keys, and range joins that Spark can run as equi-joins.
 
-Nothing here forces a broadcast. Spark broadcasts a side that is below its size threshold, and
-otherwise shuffles on keys that are made to spread.
+Spark cannot tell how small an aggregate is before it has begun to shuffle the other side, which
+here may be a whole source table. So the smaller side is computed and measured first. Within the
+session's broadcast threshold it is broadcast, and beyond it both sides are shuffled on keys that
+are made to spread.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+from tablefeed.plans.staging import pin_with_totals
 
 SALTS = 8
 
@@ -17,15 +23,16 @@ SALTS = 8
 def lookup(rows: DataFrame, facts: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
     """Join many rows to the few facts that each key has, such as a consumer's settings.
 
-    Each key's rows are salted by ``spread_by``, a column that varies within the key. Salting
-    also puts a shuffle right under both sides of the join, which adaptive execution needs in
-    order to split a partition that is still too large.
+    If the facts are too many to broadcast, each key's rows are salted by ``spread_by``, a column
+    that varies within the key. Salting also puts a shuffle right under both sides of the join,
+    which adaptive execution needs in order to split a partition that is still too large.
     """
-    salts = {f"_salt{salt}": F.lit(salt) for salt in range(SALTS)}
-    # Spark counts the copies that unpivot makes, unlike explode's, when it sizes a broadcast.
-    copies = facts.withColumns(salts).unpivot(facts.columns, list(salts), "_copy", "_salt").drop("_copy")
+    facts, are_small = _measured(facts)
+    if are_small:
+        return rows.join(F.broadcast(facts), list(on), how)
+    copies = facts.withColumn("_salt", F.explode(F.lit(list(range(SALTS)))))
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+    return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
 def interval_join(
@@ -39,24 +46,39 @@ def interval_join(
     leave before the second join, whose crowded bins adaptive execution splits.
     """
     length = F.col("_high").cast("double") - F.col("_low") + 1
-    spans = (
+    bins, are_small = _measured(
         intervals.withColumns({"_low": low, "_high": high})
         .where(F.col("_low") <= F.col("_high"))
         .withColumn("_bits", F.least(2 * F.round(F.log(4.0, length)), F.lit(62)).cast("int"))
+        .withColumn("_bin", F.explode(F.sequence(_bin_of("_low"), _bin_of("_high"))))
     )
-    widths = spans.groupBy(*on, "_bits").agg(F.min("_low").alias("_from"), F.max("_high").alias("_to"))
+    widths = bins.groupBy(*on, "_bits").agg(F.min("_low").alias("_from"), F.max("_high").alias("_to"))
     visits = (
         lookup(points.withColumn("_at", at), widths, on, spread_by)
         .where(F.col("_at").between(F.col("_from"), F.col("_to")))
         .withColumn("_bin", _bin_of("_at"))
     )
-    bins = spans.withColumn("_bin", F.explode(F.sequence(_bin_of("_low"), _bin_of("_high"))))
     return (
-        visits.join(bins, [*on, "_bits", "_bin"])
+        visits.join(F.broadcast(bins) if are_small else bins.hint("merge"), [*on, "_bits", "_bin"])
         .where(F.col("_at").between(F.col("_low"), F.col("_high")))
         .drop("_at", "_low", "_high", "_from", "_to", "_bits", "_bin")
     )
 
 
+def _measured(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """Pin rows of numbers, times and text, and tell whether they are small enough to broadcast."""
+    texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
+    row_bytes = 8 * (1 + len(rows.columns)) + F.octet_length(F.concat_ws("", *texts))
+    pinned, totals = pin_with_totals(rows, bytes=F.sum(row_bytes))
+    return pinned, totals["bytes"] <= _broadcast_threshold(rows.sparkSession)
+
+
 def _bin_of(column: str) -> Column:
     return F.call_function("shiftright", F.col(column), F.col("_bits"))
+
+
+def _broadcast_threshold(spark: SparkSession) -> int:
+    """The session's threshold in bytes, from a setting such as ``10MB`` or ``-1``."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    count, unit = re.search(r"(-?\d+)([kmgt]?)", setting.lower()).groups()
+    return int(count) * 1024 ** ["", "k", "m", "g", "t"].index(unit)

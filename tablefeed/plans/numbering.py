@@ -13,7 +13,10 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablefeed.plans.staging import pin
+from tablefeed.plans.staging import pin, pin_with_totals
+
+# A group of up to this many rows is not worth cutting, however few the other rows are.
+SMALL_GROUP = 100_000
 
 # ``monotonically_increasing_id`` keeps the position within a partition in this many low bits.
 _POSITION_BITS = 33
@@ -29,23 +32,41 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, first
     return placed.withColumn(name, start + F.col("_position")).drop("_piece", "_position")
 
 
-def number_within(rows: DataFrame, by: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+def number_within(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], name: str, small_group: int = SMALL_GROUP
+) -> DataFrame:
     """Number the rows of each group from 1, and add the group's size as ``group_size``.
 
-    The columns in ``by`` must not be null.
+    A group that fits one task's even share of the rows is numbered by a plain window, and only
+    the crowded ones are cut. The columns in ``by`` must not be null.
     """
+    rows = pin(rows)
+    sizes, totals = pin_with_totals(rows.groupBy(*by).count(), rows=F.sum("count"), largest=F.max("count"))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = max(totals["rows"] // tasks, small_group)
+    if totals["largest"] <= share:
+        return _number_whole_groups(rows, by, order, name)
+    # Each of these groups has more than a task's share, so there are fewer of them than tasks.
+    crowded = F.broadcast(sizes.where(F.col("count") > share).select(*by))
+    whole = _number_whole_groups(rows.join(crowded, list(by), "left_anti"), by, order, name)
+    return whole.unionByName(_number_cut_groups(rows.join(crowded, list(by), "left_semi"), by, order, name))
+
+
+def _number_whole_groups(rows: DataFrame, by: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    in_order = Window.partitionBy(*by).orderBy(*order)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return rows.withColumns({name: F.row_number().over(in_order).cast("long"), "group_size": F.count("*").over(whole)})
+
+
+def _number_cut_groups(rows: DataFrame, by: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """Each cut adds one piece, so the pieces that are broadcast are fewer than groups and tasks together."""
     placed = _place(rows, [*by, *order])
     pieces = placed.groupBy(*by, "_piece").agg(F.count("*").alias("_size"), F.max("_position").alias("_last"))
-    # A group has at most one piece in each partition, which bounds these windows.
     group = Window.partitionBy(*by)
-    shifts = pieces.select(
-        *by,
-        "_piece",
-        (F.sum("_size").over(group.orderBy("_piece")) - F.col("_last")).alias("_shift"),
-        F.sum("_size").over(group).alias("group_size"),
-    )
+    shift = F.sum("_size").over(group.orderBy("_piece")) - F.col("_last")
+    shifts = pieces.select(*by, "_piece", shift.alias("_shift"), F.sum("_size").over(group).alias("group_size"))
     return (
-        placed.join(shifts, [*by, "_piece"])
+        placed.join(F.broadcast(shifts), [*by, "_piece"])
         .withColumn(name, F.col("_position") + F.col("_shift"))
         .drop("_piece", "_position", "_shift")
     )

@@ -5,7 +5,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,3 +35,10 @@ def pin(rows: DataFrame) -> DataFrame:
     """Compute rows once and keep them, with their partitions and order, in the shared folder."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def pin_with_totals(rows: DataFrame, /, **totals: Column) -> tuple[DataFrame, dict[str, int]]:
+    """Pin rows and take some integer aggregates in the same pass. An aggregate of no rows is 0."""
+    seen = Observation()
+    pinned = pin(rows.observe(seen, *(F.coalesce(total, F.lit(0)).alias(name) for name, total in totals.items())))
+    return pinned, seen.get

@@ -8,10 +8,12 @@ from __future__ import annotations
 
 import importlib
 import json
+import re
 from collections.abc import Iterator
 from contextlib import closing
 from dataclasses import dataclass, field
 from itertools import pairwise
+from typing import NamedTuple
 
 import pyarrow as pa
 
@@ -19,14 +21,23 @@ from tablefeed.settings import IDENTIFIER, QUALIFIED_NAME, InvalidOption, Option
 
 DEFAULT_SPLIT_BYTES = 128 * 2**20
 DEFAULT_CONNECTIONS = 8
+_SMALLEST_SPLIT_BYTES = 2**19
 _FETCH_ROWS = 10_000
+# The modules whose cursors load a whole result before they give its first row. Their databases all know LIMIT.
+_BUFFERING_MODULES = "(?i)mysql|mariadb|psycopg|pg8000"
 
 
 def scan_from_options(options: Options) -> ParquetScan | DatabaseScan:
     """The scan that the options of a stream describe."""
     time_column = checked("timeColumn", options.text("timeColumn"), IDENTIFIER)[0]
     if options.text("path"):
-        return ParquetScan(options.text("path"), time_column, options.number("splitBytes", DEFAULT_SPLIT_BYTES))
+        return ParquetScan(
+            path=options.text("path"),
+            time_column=time_column,
+            date_column=options.text("dateColumn"),
+            split_bytes=options.number("splitBytes", DEFAULT_SPLIT_BYTES),
+            min_tasks=options.number("minTasks", 1),
+        )
     if options.text("module"):
         return DatabaseScan(
             module=options.text("module"),
@@ -38,42 +49,66 @@ def scan_from_options(options: Options) -> ParquetScan | DatabaseScan:
     raise InvalidOption("give either path, for Parquet files, or module and connect, for a database")
 
 
+class FileShare(NamedTuple):
+    """Every ``step``-th row group of a file from ``first``, and the column values in its folders' names."""
+
+    path: str
+    partition: dict[str, object]
+    first: int
+    step: int
+
+
 @dataclass(frozen=True)
 class ParquetScan:
-    """A Parquet file or folder. Each task skips the row groups whose statistics rule them out."""
+    """A Parquet file or folder. Each task skips the row groups whose statistics rule them out.
+
+    ``date_column`` names a partition column that holds the UTC date of each row's time, so that a
+    batch opens only the files of its own days.
+    """
 
     path: str
     time_column: str
+    date_column: str | None
     split_bytes: int
+    min_tasks: int
 
     def __post_init__(self) -> None:
         check_at_least("splitBytes", self.split_bytes, 1)
+        check_at_least("minTasks", self.min_tasks, 1)
 
     def schema(self) -> pa.Schema:
         return self._dataset().schema
 
-    def splits(self, low_s: int, high_s: int) -> list[list[tuple[str, int, int]]]:
-        """Tasks of about ``split_bytes``. A share ``(file, i, n)`` is every n-th row group from i."""
+    def splits(self, low_s: int, high_s: int) -> list[list[FileShare]]:
+        """Tasks of about ``split_bytes``, or smaller ones if these would be fewer than ``min_tasks``."""
+        from pyarrow.dataset import get_partition_keys
+
         dataset = self._dataset()
+        fragments = list(dataset.get_fragments(self._on_days(low_s, high_s)))
+        files = dataset.filesystem.get_file_info([fragment.path for fragment in fragments])
+        even_bytes = -(-sum(file.size for file in files) // self.min_tasks)
+        task_bytes = min(self.split_bytes, max(even_bytes, _SMALLEST_SPLIT_BYTES))
         tasks, room = [], 0
-        for file in dataset.filesystem.get_file_info(dataset.files):
-            shares = -(-file.size // self.split_bytes)
+        for fragment, file in zip(fragments, files):
+            shares = -(-file.size // task_bytes)
             for share in range(shares):
                 if room < file.size // shares:
                     tasks.append([])
-                    room = self.split_bytes
-                tasks[-1].append((file.path, share, shares))
+                    room = task_bytes
+                tasks[-1].append(FileShare(file.path, get_partition_keys(fragment.partition_expression), share, shares))
                 room -= file.size // shares
         return tasks
 
-    def read(self, split: list[tuple[str, int, int]], low_s: int, high_s: int, schema: pa.Schema) -> Iterator[pa.Table]:
-        for file, share, shares in split:
-            dataset = self._dataset([file])
-            in_range = self._between(low_s, high_s, dataset.schema.field(self.time_column).type)
-            for row_group in next(dataset.get_fragments()).split_by_row_group(in_range, dataset.schema):
-                if row_group.row_groups[0].id % shares == share:
-                    for batch in row_group.to_batches(schema=dataset.schema, filter=in_range):
-                        yield _conform(dict(zip(batch.schema.names, batch.columns)), batch.num_rows, schema)
+    def read(self, split: list[FileShare], low_s: int, high_s: int, schema: pa.Schema) -> Iterator[pa.Table]:
+        parquet, filesystem, _ = self._locate()
+        for share in split:
+            file = parquet.make_fragment(share.path, filesystem)
+            in_range = self._between(low_s, high_s, file.physical_schema.field(self.time_column).type)
+            for row_group in file.split_by_row_group(in_range):
+                if row_group.row_groups[0].id % share.step == share.first:
+                    for batch in row_group.to_batches(filter=in_range):
+                        columns = {name: pa.repeat(value, len(batch)) for name, value in share.partition.items()}
+                        yield _conform(columns | dict(zip(batch.schema.names, batch.columns)), len(batch), schema)
 
     def _between(self, low_s: int, high_s: int, time_type: pa.DataType):
         from pyarrow import compute
@@ -81,12 +116,25 @@ class ParquetScan:
         low, high = (pa.scalar(second, pa.timestamp("s")).cast(time_type) for second in (low_s, high_s))
         return (compute.field(self.time_column) >= low) & (compute.field(self.time_column) <= high)
 
-    def _dataset(self, files: list[str] | None = None):
+    def _on_days(self, low_s: int, high_s: int):
+        from pyarrow import compute
+
+        if self.date_column is None:
+            return None
+        first, last = (second_text(1000 * second).split()[0] for second in (low_s, high_s))
+        day = compute.field(self.date_column).cast(pa.string())
+        return (day >= first) & (day <= last)
+
+    def _dataset(self):
+        from pyarrow import dataset
+
+        parquet, filesystem, root = self._locate()
+        return dataset.dataset(root, format=parquet, filesystem=filesystem, partitioning="hive")
+
+    def _locate(self):
         from pyarrow import dataset, fs
 
-        filesystem, root = fs.FileSystem.from_uri(self.path)
-        parquet = dataset.ParquetFileFormat(coerce_int96_timestamp_unit="us")
-        return dataset.dataset(files or root, None, parquet, filesystem, "hive", partition_base_dir=root)
+        return dataset.ParquetFileFormat(coerce_int96_timestamp_unit="us"), *fs.FileSystem.from_uri(self.path)
 
 
 @dataclass(frozen=True)
@@ -130,15 +178,17 @@ class DatabaseScan:
     def _column_type(self, connection, name: str) -> pa.DataType:
         if name == self.time_column:
             return pa.timestamp("us")
+        column = self._quoted(name)
+        limit = f" LIMIT {_FETCH_ROWS}" if re.search(_BUFFERING_MODULES, self.module) else ""
         with closing(connection.cursor()) as cursor:
-            cursor.execute(f"SELECT {self._quoted(name)} FROM {self.table} WHERE {self._quoted(name)} IS NOT NULL")
+            cursor.execute(f"SELECT {column} FROM {self.table} WHERE {column} IS NOT NULL{limit}")
             found = pa.array([row[0] for row in cursor.fetchmany(_FETCH_ROWS)]).type
         if pa.types.is_decimal(found):
             return pa.decimal128(38, found.scale)
         return pa.string() if pa.types.is_null(found) else found
 
     def _quoted(self, name: str) -> str:
-        quote = "`" if "mysql" in self.module.lower() else '"'
+        quote = "`" if re.search("(?i)mysql|mariadb", self.module) else '"'
         return quote + name.replace(quote, 2 * quote) + quote
 
     def _connection(self):

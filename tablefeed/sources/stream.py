@@ -32,7 +32,8 @@ def table_stream(
 
     The columns come from the table unless ``schema`` gives them. :class:`TableSource` lists the options.
     """
-    reader = spark.readStream.format(register(spark, TableSource)).options(**options)
+    reader = spark.readStream.format(register(spark, TableSource))
+    reader = reader.option("minTasks", spark.sparkContext.defaultParallelism).options(**options)
     if schema is not None:
         columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         reader = reader.schema(StructType([_WINDOW_ID, *columns]))
@@ -50,9 +51,10 @@ def register(spark: SparkSession, source: type[DataSource]) -> str:
 class TableSource(DataSource):
     """The rows of each due window, read by the executors.
 
-    The table is ``path`` (Parquet), or ``module``, ``connect`` and ``tableName`` (DB-API), timed by
-    ``timeColumn``. The windows are ``startTime``, ``windowSize``, ``windowJump``, ``delay`` and
-    ``bounds``. ``windowsPerBatch`` limits a batch, and ``asOf`` stops the clock at an epoch ms.
+    The table is ``path`` with an optional ``dateColumn`` (Parquet), or ``module``, ``connect`` and
+    ``tableName`` (DB-API), timed by ``timeColumn``. The windows are ``startTime``, ``windowSize``,
+    ``windowJump``, ``delay`` and ``bounds``. ``windowsPerBatch`` limits a batch, and ``asOf`` stops
+    the clock at an epoch ms. ``splitBytes`` and ``minTasks``, or ``connections``, divide the reading.
     """
 
     @classmethod

@@ -20,12 +20,13 @@ from tablefeed.functions.instants import floor_div
 from tablefeed.operators.ledger import NO_OFFSET
 from tablefeed.operators.messages import batch_puts, feed_messages, renumbered_windows
 from tablefeed.operators.offsets import slice_feed
+from tablefeed.plans.staging import pin
 from tablefeed.plans.tasks import together
 from tablefeed.settings import FeedSpec, Windows, now_ms
 from tablefeed.sources.ledger_store import Ledger, LedgerConflict, Position
 from tablefeed.sources.sinks import Sink
 from tablefeed.sources.stream import DueWindowsSource, register
-from tablefeed.sources.tables import Table
+from tablefeed.sources.tables import JdbcTable, Table
 
 log = logging.getLogger(__name__)
 
@@ -75,6 +76,11 @@ class Feed:
         """Send all windows that are due at a clock, by default now, without pausing. Then stop."""
         drain(self.start(now_ms() if clock_ms is None else clock_ms, poll="0 seconds"))
 
+    def read(self, low_ms: int, high_ms: int) -> DataFrame:
+        """The table's rows in a time range. Sorting reads its input twice, which a database is spared."""
+        rows = self.table.scan(self.spark, self.spec.time_column, low_ms, high_ms)
+        return pin(rows) if isinstance(self.table, JdbcTable) else rows
+
     def replay(self, start: int, end: int) -> DataFrame:
         """The messages that were sent with ``start < row_offset <= end``, read again from the table.
 
@@ -88,8 +94,7 @@ class Feed:
             raise LedgerConflict(f"{self.spec.consumer} has sent no offset above {start} and up to {end}")
         spec = replace(self.spec, windows=_series(self.spec.windows, oldest.window_start_ms, oldest.window_id or 0))
         ids = range(oldest.window_id or 0, spec.windows.first_from(last_start_ms) + 1)
-        rows = self.table.scan(self.spark, spec.time_column, *spec.windows.span(ids))
-        messages = feed_messages(rows, spec, ids, now_ms(), oldest.start_offset)
+        messages = feed_messages(self.read(*spec.windows.span(ids)), spec, ids, now_ms(), oldest.start_offset)
 
         window_id = floor_div(F.col("window_start_ms") - spec.windows.start_ms, 1000 * spec.windows.jump_s)
         changed = renumbered_windows(messages, records.withColumn("window_id", window_id)).orderBy("window_id").first()
@@ -146,9 +151,8 @@ class _Run:
         feed, clock_ms = self.feed, now_ms() if self.clock_ms is None else self.clock_ms
         after, put_id = (self.position.end_offset, self.position.last_put_id + 1) if self.position else (NO_OFFSET, 0)
         low_ms, high_ms = spec.windows.span(ids)
-        rows = feed.table.scan(feed.spark, spec.time_column, low_ms, high_ms)
         name = f"{spec.consumer.label}-{after + 1:020d}-{low_ms}-{high_ms}"
-        published = feed.sink.publish(feed_messages(rows, spec, ids, clock_ms, after), name)
+        published = feed.sink.publish(feed_messages(feed.read(low_ms, high_ms), spec, ids, clock_ms, after), name)
         puts = batch_puts(published, spec, ids, clock_ms, after, put_id)
         self.position = feed.ledger.advance(spec.consumer, puts, put_id)
 

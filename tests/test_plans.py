@@ -1,5 +1,6 @@
 """The building blocks give what the plain, single-task way gives, and keep a hot key spread out."""
 
+import re
 from collections import Counter
 from random import Random
 from types import SimpleNamespace
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from tablefeed.plans import staging
 from tablefeed.plans.groups import highest_per
 from tablefeed.plans.joins import SALTS, interval_join, lookup
-from tablefeed.plans.numbering import number_rows, number_within
+from tablefeed.plans.numbering import SMALL_GROUP, number_rows, number_within
 from tablefeed.plans.running import with_history, with_preceding, with_previous
 from tablefeed.plans.tasks import together
 from tests.support import configured, frame, in_order, plan_of, rows_of
@@ -43,7 +44,8 @@ def test_no_rows_get_no_numbers(spark):
     assert rows_of(number_within(spark.range(0).withColumn("key", F.lit(1)), ["key"], ["id"], "n")) == []
 
 
-def test_numbers_within_groups_that_span_partitions(spark):
+@pytest.mark.parametrize("small_group", [0, SMALL_GROUP])
+def test_numbers_within_groups_whether_they_are_cut_or_whole(spark, small_group):
     random = Random(1)
     rows = sorted((random.choice(KEYS), position) for position in range(600))
     sizes, seen = Counter(key for key, _ in rows), Counter()
@@ -52,7 +54,19 @@ def test_numbers_within_groups_that_span_partitions(spark):
         seen[key] += 1
         expected.append((key, position, seen[key], sizes[key]))
     table = frame(spark, "key string, position int", random.sample(rows, len(rows)))
-    assert rows_of(number_within(table, ["key"], ["position"], "n"), "key", "position", "n", "group_size") == expected
+    numbered = number_within(table, ["key"], ["position"], "n", small_group)
+    assert rows_of(numbered, "key", "position", "n", "group_size") == expected
+
+
+def test_crowded_groups_are_cut_across_tasks_even_if_their_rows_tie(spark):
+    key = F.when(F.col("id") % 5 < 4, -(F.col("id") % 2) - 1).otherwise(F.col("id") % 100)
+    rows = spark.range(0, 10_000, 1, 16).select(key.alias("key"), F.lit("same").alias("time"))
+    with configured(spark, {"spark.sql.shuffle.partitions": "16"}):
+        numbered = number_within(rows, ["key"], ["time"], "n", small_group=100)
+        sizes = Counter(key for (key,) in rows_of(rows, "key"))
+        expected = [(key, n, size) for key, size in sizes.items() for n in range(1, size + 1)]
+        assert rows_of(numbered, "key", "n", "group_size") == expected
+        assert largest_share(numbered) < 0.15
 
 
 @pytest.mark.parametrize("block_width", [1, 16, 10**6])
@@ -88,7 +102,9 @@ def test_history_counts_the_events_strictly_before_each_probe(spark):
     assert rows_of(with_history(asked, happened, ["key"], "at", "size", F.sum, 8)) == in_order(expected)
 
 
-def test_an_interval_join_finds_every_pair_once_without_a_nested_loop(spark):
+@pytest.mark.parametrize(("threshold", "join"), [("-1", "SortMergeJoin"), ("1MB", "BroadcastHashJoin")])
+def test_an_interval_join_finds_every_pair_once_without_a_nested_loop(spark, threshold, join):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     random = Random(4)
     points = [(n, random.choice(KEYS), random.choice([random.randint(-99, 99), 7, 2**62])) for n in range(200)]
     lows = [random.randint(-99, 99) for _ in range(80)]
@@ -106,6 +122,16 @@ def test_an_interval_join_finds_every_pair_once_without_a_nested_loop(spark):
     ]
     assert rows_of(joined, "n", "low", "high") == sorted(pairs)
     assert "NestedLoop" not in plan_of(joined)
+    assert set(re.findall(r"\w+Join", plan_of(joined))) == {join}
+
+
+@pytest.mark.parametrize(("text_bytes", "is_broadcast"), [(10, True), (1000, False)])
+def test_a_lookup_broadcasts_facts_only_if_their_measured_size_allows(spark, text_bytes, is_broadcast):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "16k")
+    facts = spark.range(100).groupBy(F.col("id").alias("key")).agg(F.max(F.repeat(F.lit("x"), text_bytes)))
+    joined = lookup(spark.range(10_000).withColumn("key", F.col("id") % 200), facts, ["key"], "id")
+    assert ("Broadcast" in plan_of(joined)) == is_broadcast
+    assert joined.count() == 5000
 
 
 def test_a_lookup_spreads_a_hot_key_beyond_its_salts_and_keeps_rows_without_facts(spark):

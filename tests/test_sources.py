@@ -2,16 +2,22 @@
 
 import json
 import sqlite3
+import sys
 import uuid
 from contextlib import closing
+from dataclasses import replace
+from pathlib import Path
+from types import SimpleNamespace
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException, StreamingQueryException
 from pyspark.sql import functions as F
 
-from tablefeed.settings import InvalidOption
+from tablefeed.settings import InvalidOption, Options
+from tablefeed.sources.arrow_scans import scan_from_options
 from tablefeed.sources.stream import table_stream
 from tablefeed.sources.tables import CatalogTable, FileTable, JdbcTable
 from tablefeed.streaming.config import feed_from_options
@@ -58,6 +64,25 @@ def test_a_feed_follows_a_database_table_that_grows_and_gains_a_column(spark, de
     assert sent[6] == {"ID": 10, "TS": "2024-01-01 00:02:30.000000", "NOTE": "new"}
 
 
+def test_a_feed_reads_each_database_row_once(spark, derby, tmp_path):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    class CountedTable(JdbcTable):
+        def scan(self, *arguments):
+            rows = super().scan(*arguments)
+            return rows.mapInArrow(counted, rows.schema)
+
+    places = {name: str(tmp_path / name) for name in ("topicFolder", "ledger", "checkpoints")}
+    feed = feed_from_options(spark, {"tableName": "ticks", "timeColumn": "ts", "startTime": START_MS, **places})
+    replace(feed, table=CountedTable(derby[0], "ticks")).catch_up(ms(600))
+    assert rows_read.value == len({row for _, row in WINDOWED})
+
+
 def test_unsafe_names_and_negative_bounds_never_reach_a_database(spark):
     # Injection attempts and credentials, made up for the test.
     url, properties = "jdbc:none:secret", {"password": "secret"}
@@ -105,6 +130,32 @@ def test_a_stream_of_files_continues_from_its_checkpoint(spark, tmp_path):
         run_stream(spark, tmp_path, {**options, "windowSize": "2 minutes"}, 900)
 
 
+@pytest.mark.parametrize("pruning", [{}, {"dateColumn": "day"}])
+def test_a_stream_of_files_partitioned_by_date_has_the_date_column(spark, tmp_path, pruning):
+    dated = frame(spark, TICK_SCHEMA, TICKS).withColumn("day", F.to_date("ts"))
+    dated.write.parquet(f"{tmp_path}/t", partitionBy="day")
+    delivered = run_stream(spark, tmp_path, {"path": f"{tmp_path}/t", **pruning}, 600)
+    assert rows_of(delivered, "window_id", "id", "day") == [(*pair, "2024-01-01") for pair in WINDOWED]
+
+
+def test_a_stream_plans_only_the_files_of_the_days_in_range(spark, tmp_path):
+    dated = frame(spark, TICK_SCHEMA, TICKS).withColumn("day", F.to_date("ts"))
+    dated.write.parquet(f"{tmp_path}/t", partitionBy="day")
+    scan = scan_from_options(Options({"path": f"{tmp_path}/t", "timeColumn": "ts", "dateColumn": "day"}))
+    planned = [share for split in scan.splits(ms(0) // 1000, ms(300) // 1000) for share in split]
+    assert {Path(share.path).parent.name for share in planned} == {"day=2024-01-01"}
+
+
+def test_one_file_is_shared_between_tasks_that_read_each_row_once(tmp_path):
+    ids = np.arange(400_000)
+    table = pa.table({"id": ids, "ts": pa.array(ids, pa.timestamp("us"))})
+    pq.write_table(table, tmp_path / "t.parquet", row_group_size=50_000)
+    scan = scan_from_options(Options({"path": str(tmp_path / "t.parquet"), "timeColumn": "ts", "minTasks": 4}))
+    tasks = [pa.concat_tables(scan.read(split, 0, 1, table.schema)) for split in scan.splits(0, 1)]
+    assert [len(rows) for rows in tasks] == [100_000] * 4
+    assert pa.concat_tables(tasks).sort_by("id") == table
+
+
 def test_a_stream_of_a_database_table_takes_its_columns_from_the_table(spark, tmp_path):
     with closing(sqlite3.connect(tmp_path / "ticks.db", autocommit=True)) as connection:
         connection.execute('CREATE TABLE ticks (id INTEGER, ts TEXT, "odd name" REAL, unused TEXT)')
@@ -115,6 +166,21 @@ def test_a_stream_of_a_database_table_takes_its_columns_from_the_table(spark, tm
     assert rows_of(delivered, "id", "value")[0] == (2, '{"id":2,"ts":"2024-01-01 00:00:00.000000","odd name":0.5}')
 
 
+def test_a_module_that_buffers_whole_results_is_not_asked_for_a_whole_column(monkeypatch):
+    statements = []
+
+    def connect():
+        connection = sqlite3.connect(":memory:")
+        connection.executescript("CREATE TABLE ticks (id INTEGER, ts TEXT); INSERT INTO ticks VALUES (1, NULL)")
+        connection.set_trace_callback(statements.append)
+        return connection
+
+    monkeypatch.setitem(sys.modules, "psycopg", SimpleNamespace(connect=connect))
+    scan = scan_from_options(Options({"module": "psycopg", "tableName": "ticks", "timeColumn": "ts"}))
+    assert scan.schema() == pa.schema({"id": pa.int64(), "ts": pa.timestamp("us")})
+    assert all("1 = 0" in statement or "LIMIT" in statement for statement in statements)
+
+
 def test_a_stream_with_a_bad_option_does_not_load(spark, sample_tables):
     options = {"path": f"{sample_tables}/gate_readings.parquet", "timeColumn": "read_at", "windowSize": "1 day"}
     with pytest.raises(PySparkException, match="windowSize"):
