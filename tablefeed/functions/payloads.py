@@ -19,7 +19,7 @@ _KINDS = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "ARRAY": "ar
 
 
 def with_body(records: DataFrame, payload: str = "payload") -> DataFrame:
-    """Add ``body``: the parsed payload if that is one well-formed JSON object, else null.
+    """Add ``body``, for the functions below to read. It is null unless the payload is one JSON object.
 
     JSON allows a member name to repeat, so this switches on the session setting that lets
     variants accept it. The last such member counts.
@@ -32,7 +32,8 @@ def with_body(records: DataFrame, payload: str = "payload") -> DataFrame:
     wrapped = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
     parsed = F.when(text.rlike(_OPENS_OBJECT), F.try_parse_json(wrapped))
     is_whole = F.try_variant_get("_parsed", "$[1]", "long") == seal
-    body = F.when(is_whole, F.try_variant_get("_parsed", "$[0]", "variant"))
+    # The object stays in its array, since taking it out would encode all of it again.
+    body = F.when(is_whole, F.col("_parsed"))
     return computed_once(records, _parsed=parsed).withColumn("body", body).drop("_parsed")
 
 
@@ -53,6 +54,11 @@ def json_kind(value: Column) -> Column:
     return F.coalesce(*cases, F.when(value.isNotNull(), "number"))
 
 
+def all_members() -> Column:
+    """The top-level members of ``body``, as a map from names to variants."""
+    return F.variant_get("body", "$[0]", "map<string,variant>")
+
+
 def has_member(name: str) -> Column:
     """Whether ``body`` has this member with a value other than JSON null."""
     value = _member(name)
@@ -93,4 +99,4 @@ def typed_member(name: str, data_type: DataType) -> Column:
 
 
 def _member(name: str) -> Column:
-    return F.try_variant_get("body", f'$["{name}"]', "variant")
+    return F.try_variant_get("body", f'$[0]["{name}"]', "variant")

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from tablefeed.functions.instants import to_micros
 from tablefeed.functions.payloads import (
+    all_members,
     computed_once,
     has_member,
     integer_member,
@@ -63,7 +64,7 @@ def decode_records(records: DataFrame, schema: StructType, key_member: str) -> D
 def schema_drift(records: DataFrame) -> DataFrame:
     """How many of a topic's objects of each day have each top-level member, by its JSON kind."""
     day = ["topic", "append_date"]
-    members = F.map_entries(F.col("body").cast("map<string,variant>"))
+    members = F.map_entries(all_members())
     # One extra null member for each object lets the same aggregation count the objects.
     counts = pin(
         with_body(records)

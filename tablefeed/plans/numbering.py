@@ -32,9 +32,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, first
     return placed.withColumn(name, start + F.col("_position")).drop("_piece", "_position")
 
 
-def number_within(
-    rows: DataFrame, by: Sequence[str], order: Sequence[str], name: str, small_group: int = SMALL_GROUP
-) -> DataFrame:
+def number_within(rows: DataFrame, by: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Number the rows of each group from 1, and add the group's size as ``group_size``.
 
     A group that fits one task's even share of the rows is numbered by a plain window, and only
@@ -43,7 +41,7 @@ def number_within(
     rows = pin(rows)
     sizes, totals = pin_with_totals(rows.groupBy(*by).count(), rows=F.sum("count"), largest=F.max("count"))
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    share = max(totals["rows"] // tasks, small_group)
+    share = max(totals["rows"] // tasks, SMALL_GROUP)
     if totals["largest"] <= share:
         return _number_whole_groups(rows, by, order, name)
     # Each of these groups has more than a task's share, so there are fewer of them than tasks.

@@ -22,8 +22,6 @@ from tablefeed.plans.tasks import ship_package
 from tablefeed.settings import DEFAULT_WINDOWS_PER_BATCH, InvalidOption, Options, Windows, check_at_least, now_ms
 from tablefeed.sources.arrow_scans import scan_from_options
 
-_WINDOW_ID = StructField("window_id", LongType())
-
 
 def table_stream(
     spark: SparkSession, options: Mapping[str, object], schema: StructType | str | None = None, name: str = "value"
@@ -36,7 +34,7 @@ def table_stream(
     reader = reader.option("minTasks", spark.sparkContext.defaultParallelism).options(**options)
     if schema is not None:
         columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        reader = reader.schema(StructType([_WINDOW_ID, *columns]))
+        reader = reader.schema(_with_window_id(columns, Options(options)))
     rows = reader.load()
     return rows.withColumn(name, encode_row(F.struct(*map(named, rows.columns[1:]))))
 
@@ -55,6 +53,7 @@ class TableSource(DataSource):
     ``tableName`` (DB-API), timed by ``timeColumn``. The windows are ``startTime``, ``windowSize``,
     ``windowJump``, ``delay`` and ``bounds``. ``windowsPerBatch`` limits a batch, and ``asOf`` stops
     the clock at an epoch ms. ``splitBytes`` and ``minTasks``, or ``connections``, divide the reading.
+    ``windowColumn`` renames ``window_id``, for a table that has a column of that name.
     """
 
     @classmethod
@@ -67,7 +66,7 @@ class TableSource(DataSource):
         columns = from_arrow_schema(scan_from_options(options).schema(), prefer_timestamp_ntz=True)
         if options.text("timeColumn") not in columns.names:
             raise InvalidOption(f"timeColumn must be one of {columns.names}")
-        return StructType([_WINDOW_ID, *columns])
+        return _with_window_id(columns, options)
 
     def streamReader(self, schema: StructType) -> DataSourceStreamReader:
         return _RowReader(Options(self.options), schema)
@@ -138,6 +137,7 @@ class _RowReader(_WindowReader):
     def __init__(self, options: Options, schema: StructType):
         super().__init__(options)
         self.scan = scan_from_options(options)
+        self.window_column = schema.names[0]
         self.columns = StructType(schema.fields[1:])
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
@@ -147,7 +147,7 @@ class _RowReader(_WindowReader):
         for rows in self.scan.read(split, *_span_s(windows, ids), to_arrow_schema(self.columns)):
             micros = rows[self.scan.time_column].cast(pa.timestamp("us")).cast(pa.int64()).to_numpy()
             positions, window_ids = memberships(micros, windows, ids)
-            yield from rows.take(positions).add_column(0, _WINDOW_ID.name, pa.array(window_ids)).to_batches()
+            yield from rows.take(positions).add_column(0, self.window_column, pa.array(window_ids)).to_batches()
 
     def _splits(self, ids: range) -> list:
         return self.scan.splits(*_span_s(self.windows, ids))
@@ -163,6 +163,13 @@ def memberships(micros: np.ndarray, windows: Windows, ids: range) -> tuple[np.nd
     return positions, (first - counts.cumsum() + counts)[positions] + np.arange(len(positions))
 
 
+def _with_window_id(columns: StructType, options: Options) -> StructType:
+    name = options.text("windowColumn", "window_id")
+    if name.lower() in map(str.lower, columns.names):
+        raise InvalidOption(f"the table has a column {name}; give the window's number another name with windowColumn")
+    return StructType([StructField(name, LongType()), *columns])
+
+
 def _span_s(windows: Windows, ids: range) -> tuple[int, int]:
     low_ms, high_ms = windows.span(ids)
     return low_ms // 1000, high_ms // 1000

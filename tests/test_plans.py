@@ -8,15 +8,21 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tablefeed.plans import staging
+from tablefeed.plans import numbering, staging
 from tablefeed.plans.groups import highest_per
 from tablefeed.plans.joins import SALTS, interval_join, lookup
-from tablefeed.plans.numbering import SMALL_GROUP, number_rows, number_within
+from tablefeed.plans.numbering import number_rows, number_within
 from tablefeed.plans.running import with_history, with_preceding, with_previous
 from tablefeed.plans.tasks import together
 from tests.support import configured, frame, in_order, plan_of, rows_of
 
 KEYS = ["hot", "hot", "hot", "Hot", "cold"]
+# Limits at which adaptive execution treats a few thousand rows as it would a few gigabytes.
+SCALED_DOWN = {
+    "spark.sql.shuffle.partitions": "64",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4KB",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4KB",
+}
 
 
 @pytest.fixture(autouse=True)
@@ -44,8 +50,9 @@ def test_no_rows_get_no_numbers(spark):
     assert rows_of(number_within(spark.range(0).withColumn("key", F.lit(1)), ["key"], ["id"], "n")) == []
 
 
-@pytest.mark.parametrize("small_group", [0, SMALL_GROUP])
-def test_numbers_within_groups_whether_they_are_cut_or_whole(spark, small_group):
+@pytest.mark.parametrize("small_group", [0, numbering.SMALL_GROUP])
+def test_numbers_within_groups_whether_they_are_cut_or_whole(spark, monkeypatch, small_group):
+    monkeypatch.setattr(numbering, "SMALL_GROUP", small_group)
     random = Random(1)
     rows = sorted((random.choice(KEYS), position) for position in range(600))
     sizes, seen = Counter(key for key, _ in rows), Counter()
@@ -54,15 +61,16 @@ def test_numbers_within_groups_whether_they_are_cut_or_whole(spark, small_group)
         seen[key] += 1
         expected.append((key, position, seen[key], sizes[key]))
     table = frame(spark, "key string, position int", random.sample(rows, len(rows)))
-    numbered = number_within(table, ["key"], ["position"], "n", small_group)
+    numbered = number_within(table, ["key"], ["position"], "n")
     assert rows_of(numbered, "key", "position", "n", "group_size") == expected
 
 
-def test_crowded_groups_are_cut_across_tasks_even_if_their_rows_tie(spark):
+def test_crowded_groups_are_cut_across_tasks_even_if_their_rows_tie(spark, monkeypatch):
+    monkeypatch.setattr(numbering, "SMALL_GROUP", 100)
     key = F.when(F.col("id") % 5 < 4, -(F.col("id") % 2) - 1).otherwise(F.col("id") % 100)
     rows = spark.range(0, 10_000, 1, 16).select(key.alias("key"), F.lit("same").alias("time"))
     with configured(spark, {"spark.sql.shuffle.partitions": "16"}):
-        numbered = number_within(rows, ["key"], ["time"], "n", small_group=100)
+        numbered = number_within(rows, ["key"], ["time"], "n")
         sizes = Counter(key for (key,) in rows_of(rows, "key"))
         expected = [(key, n, size) for key, size in sizes.items() for n in range(1, size + 1)]
         assert rows_of(numbered, "key", "n", "group_size") == expected
@@ -136,17 +144,21 @@ def test_a_lookup_broadcasts_facts_only_if_their_measured_size_allows(spark, tex
 
 def test_a_lookup_spreads_a_hot_key_beyond_its_salts_and_keeps_rows_without_facts(spark):
     rows = spark.range(0, 30_000, 1, 16).withColumn("key", F.when(F.col("id") > 0, "hot").otherwise("unknown"))
-    scaled_down = {
-        "spark.sql.shuffle.partitions": "64",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4KB",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4KB",
-    }
-    with configured(spark, scaled_down):
+    with configured(spark, SCALED_DOWN):
         joined = lookup(rows, frame(spark, "key string, fact int", [("hot", 1), ("unused", 2)]), ["key"], "id", "left")
         assert Counter(rows_of(joined, "key", "fact")) == {("hot", 1): 29_999, ("unknown", None): 1}
         assert largest_share(joined) < 0.5 / SALTS
 
 
+def test_an_interval_join_spreads_the_points_of_one_instant(spark):
+    points = spark.range(0, 30_000, 1, 16).withColumns({"key": F.lit("hot"), "at": F.least("id", F.lit(7))})
+    intervals = frame(spark, "key string, low bigint, high bigint", [("hot", 0, 3), ("hot", 4, 7)])
+    with configured(spark, SCALED_DOWN):
+        joined = interval_join(points, intervals, ["key"], *map(F.col, ["at", "low", "high"]), spread_by="id")
+        assert Counter(rows_of(joined, "low")) == {(0,): 4, (4,): 29_996}
+        assert largest_share(joined) < 0.2
+
+
 def test_the_highest_row_is_taken_whole(spark):
     rows = [("k", 1, 9, "old"), ("k", 2, 0, "x"), ("k", 2, 1, None)]
     table = frame(spark, "key string, a int, b int, note string", rows)

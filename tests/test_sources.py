@@ -181,6 +181,14 @@ def test_a_module_that_buffers_whole_results_is_not_asked_for_a_whole_column(mon
     assert all("1 = 0" in statement or "LIMIT" in statement for statement in statements)
 
 
+def test_a_stream_takes_a_table_that_has_its_own_window_id(spark, tmp_path):
+    frame(spark, TICK_SCHEMA, TICKS).withColumnRenamed("id", "window_id").write.parquet(f"{tmp_path}/t")
+    with pytest.raises(PySparkException, match="windowColumn"):
+        run_stream(spark, tmp_path, {"path": f"{tmp_path}/t"}, 600)
+    delivered = run_stream(spark, tmp_path, {"path": f"{tmp_path}/t", "windowColumn": "minute"}, 600)
+    assert rows_of(delivered, "minute", "window_id") == WINDOWED
+
+
 def test_a_stream_with_a_bad_option_does_not_load(spark, sample_tables):
     options = {"path": f"{sample_tables}/gate_readings.parquet", "timeColumn": "read_at", "windowSize": "1 day"}
     with pytest.raises(PySparkException, match="windowSize"):

@@ -4,7 +4,22 @@ import pytest
 
 from tablefeed.cli import known_jobs
 from tablefeed.jobs.statements import stated_jobs, statement
-from tests.support import assert_matches_sql
+from tablefeed.plans import numbering
+from tests.support import assert_matches_sql, configured
+
+# Between them, these jobs use every kind of join and numbering that chooses its way by size.
+SIZE_DEPENDENT_JOBS = [
+    "batch_window_spans",
+    "commit_latency",
+    "delivery_reconciliation",
+    "feed_coverage",
+    "ledger_continuity_audit",
+    "offset_lookup",
+    "recover_open_batch",
+    "replay",
+    "resend_missed_rows",
+    "resume_from_ledger",
+]
 
 
 @pytest.mark.parametrize("job", stated_jobs())
@@ -12,6 +27,13 @@ def test_job_matches_its_statement(spark, tables, job):
     assert assert_matches_sql(known_jobs()[job](spark, tables), statement(job), tables) > 0
 
 
+@pytest.mark.parametrize("job", SIZE_DEPENDENT_JOBS)
+def test_job_matches_its_statement_when_nothing_counts_as_small(spark, monkeypatch, odd_tables, job):
+    monkeypatch.setattr(numbering, "SMALL_GROUP", 0)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "16"}):
+        assert assert_matches_sql(known_jobs()[job](spark, odd_tables), statement(job), odd_tables) > 0
+
+
 def test_only_estimates_and_open_cuts_have_no_statement():
     assert set(known_jobs()) - set(stated_jobs()) == {
         "balanced_backfill_slices",
