@@ -2,8 +2,8 @@
 
 Spark cannot tell how small an aggregate is before it has begun to shuffle the other side, which
 here may be a whole source table. So the smaller side is computed and measured first. Within the
-session's broadcast threshold it is broadcast, and beyond it both sides are shuffled on keys that
-are made to spread.
+session's broadcast threshold it is broadcast, and beyond it both sides are shuffled, with each
+crowded key salted over as many tasks as its rows call for.
 """
 
 from __future__ import annotations
@@ -11,28 +11,45 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
-from tablefeed.plans.staging import pin_with_totals
+from tablefeed.plans.staging import pin, pin_with_totals, shuffle_tasks
 
-SALTS = 8
+# A key with up to this many rows is not worth salting, however few the other rows are.
+SMALL_KEY = 64
 
 
 def lookup(rows: DataFrame, facts: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
     """Join many rows to the few facts that each key has, such as a consumer's settings.
 
-    If the facts are too many to broadcast, each key's rows are salted by ``spread_by``, a column
-    that varies within the key. Salting also puts a shuffle right under both sides of the join,
-    which adaptive execution needs in order to split a partition that is still too large.
+    If the facts are too many to broadcast, this is a :func:`salted_join`.
     """
-    facts, are_small = _measured(facts)
-    if are_small:
-        return rows.join(F.broadcast(facts), list(on), how)
-    copies = facts.withColumn("_salt", F.explode(F.lit(list(range(SALTS)))))
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
-    return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+    facts, are_small = measured(facts)
+    return rows.join(F.broadcast(facts), list(on), how) if are_small else salted_join(rows, facts, on, spread_by, how)
+
+
+def salted_join(
+    rows: DataFrame,
+    others: DataFrame,
+    on: Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+    sizes: DataFrame | None = None,
+) -> DataFrame:
+    """A shuffle join in which no key of ``rows`` gives a task much more than an even share.
+
+    The rows of a crowded key are dealt to several salts by ``spread_by``, a column that varies
+    within the key, and only that key's ``others`` are repeated. Finding such keys takes a pass over
+    the key columns, unless ``sizes`` has each key's ``count``. ``how`` must not be a right or full join.
+    """
+    on = list(on)
+    crowded = F.broadcast(pin(_crowded_keys(rows.groupBy(*on).count() if sizes is None else sizes, on)))
+    salts = F.coalesce("_salts", F.lit(1))
+    salted = rows.join(crowded, on, "left").withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+    copies = others.join(crowded, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.drop("_salts").join(copies.drop("_salts").hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
 def interval_join(
@@ -43,10 +60,10 @@ def interval_join(
     Every interval is filed in at most three bins of about its own length, the nearest power of
     four. A point visits one bin for each width that its key uses, so minute-long and year-long
     intervals mix without either multiplying the other. Points outside all of a key's intervals
-    leave before the second join, whose crowded bins adaptive execution splits.
+    leave before the second join, whose crowded bins are salted by ``spread_by``.
     """
     length = F.col("_high").cast("double") - F.col("_low") + 1
-    bins, are_small = _measured(
+    bins, are_small = measured(
         intervals.withColumns({"_low": low, "_high": high})
         .where(F.col("_low") <= F.col("_high"))
         .withColumn("_bits", F.least(2 * F.round(F.log(4.0, length)), F.lit(62)).cast("int"))
@@ -58,21 +75,47 @@ def interval_join(
         .where(F.col("_at").between(F.col("_from"), F.col("_to")))
         .withColumn("_bin", _bin_of("_at"))
     )
-    return (
-        visits.join(F.broadcast(bins) if are_small else bins.hint("merge"), [*on, "_bits", "_bin"])
-        .where(F.col("_at").between(F.col("_low"), F.col("_high")))
-        .drop("_at", "_low", "_high", "_from", "_to", "_bits", "_bin")
+    key = [*on, "_bits", "_bin"]
+    pairs = visits.join(F.broadcast(bins), key) if are_small else salted_join(visits, bins, key, spread_by)
+    return pairs.where(F.col("_at").between(F.col("_low"), F.col("_high"))).drop(
+        "_at", "_low", "_high", "_from", "_to", "_bits", "_bin"
     )
 
 
-def _measured(rows: DataFrame) -> tuple[DataFrame, bool]:
-    """Pin rows of numbers, times and text, and tell whether they are small enough to broadcast."""
-    texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
-    row_bytes = 8 * (1 + len(rows.columns)) + F.octet_length(F.concat_ws("", *texts))
-    pinned, totals = pin_with_totals(rows, bytes=F.sum(row_bytes))
+def measured(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """Pin rows, and tell whether they are small enough to broadcast."""
+    pinned, totals = pin_with_totals(rows, bytes=F.sum(sum(map(_bytes_of, rows.schema), F.lit(8))))
     return pinned, totals["bytes"] <= _broadcast_threshold(rows.sparkSession)
 
 
+def _bytes_of(field: StructField) -> Column:
+    """About the room that a value takes. A nested one counts as its JSON text and as much again."""
+    value = F.col(field.name)
+    if isinstance(field.dataType, (ArrayType, MapType, StructType)):
+        return 8 + 2 * F.coalesce(F.octet_length(F.to_json(value)), F.lit(0)).cast("long")
+    if isinstance(field.dataType, (StringType, BinaryType)):
+        return 8 + F.coalesce(F.octet_length(value), F.lit(0)).cast("long")
+    return F.lit(8)
+
+
+def _crowded_keys(sizes: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The keys with more than half a task's share of the rows, so at most twice as many as there are tasks."""
+    shares = 2 * shuffle_tasks(sizes.sparkSession)
+    # The grand total comes along as the largest row, which spares a second pass.
+    largest = (
+        sizes.groupingSets([list(on), []], *on)
+        .agg(F.sum("count").alias("_rows"), F.grouping_id().alias("_is_total"))
+        .orderBy(F.desc("_rows"))
+        .limit(shares + 1)
+    )
+    share = F.greatest(F.max("_rows").over(Window.partitionBy()) / shares, F.lit(SMALL_KEY))
+    return (
+        largest.withColumn("_salts", F.ceil(F.col("_rows") / share).cast("int"))
+        .where((F.col("_is_total") == 0) & (F.col("_salts") > 1))
+        .select(*on, "_salts")
+    )
+
+
 def _bin_of(column: str) -> Column:
     return F.call_function("shiftright", F.col(column), F.col("_bits"))
 

@@ -42,3 +42,8 @@ def pin_with_totals(rows: DataFrame, /, **totals: Column) -> tuple[DataFrame, di
     seen = Observation()
     pinned = pin(rows.observe(seen, *(F.coalesce(total, F.lit(0)).alias(name) for name, total in totals.items())))
     return pinned, seen.get
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of tasks that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
