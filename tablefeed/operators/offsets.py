@@ -27,7 +27,8 @@ def assign_offsets(
     """Give each windowed row the next ``row_offset``, without gaps.
 
     The order is window, time, the key columns and then all other columns. Only identical rows
-    tie, so a re-read gives the same offsets even when the table has no key.
+    tie, so a re-read gives the same offsets even when the table has no key. With a key, rows are
+    divided among tasks by window, time and key alone, so no whole row is sampled to the driver.
     """
     leading = ["window_id", time_column, *key_columns]
     others = [
@@ -35,7 +36,10 @@ def assign_offsets(
         for field in windowed.schema
         if field.name not in leading
     ]
-    return number_rows(windowed, [*map(named, leading), *others], "row_offset", after + 1)
+    order = list(map(named, leading))
+    if key_columns:
+        return number_rows(windowed, order, "row_offset", after + 1, ties=others)
+    return number_rows(windowed, [*order, *others], "row_offset", after + 1)
 
 
 def count_per_window(windowed: DataFrame, ids: range) -> DataFrame:

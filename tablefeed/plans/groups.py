@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablefeed.functions.json_rows import named
+from tablefeed.plans.staging import shuffle_tasks
 
 _NUMBERS_PER_PIECE = 4096
 
@@ -22,7 +23,7 @@ def highest_per(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Da
 def count_up(rows: DataFrame, key: Sequence[str], count: Column, name: str) -> DataFrame:
     """Repeat each row ``count`` times, numbered from 0. A long series is spread over tasks."""
     # The number of tasks is explicit, since the shuffled pieces are tiny compared to their output.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(rows.sparkSession)
     last = F.least(F.col("_first") + _NUMBERS_PER_PIECE, F.col("_count")) - 1
     return (
         rows.withColumn("_count", count.cast("long"))

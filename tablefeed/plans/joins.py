@@ -11,14 +11,17 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
-from tablefeed.plans.staging import pin, pin_with_totals, shuffle_tasks
+from tablefeed.plans.numbering import number_at
+from tablefeed.plans.staging import pin_with_totals, shuffle_tasks
 
 # A key with up to this many rows is not worth salting, however few the other rows are.
 SMALL_KEY = 64
+# With more buckets, fewer innocent keys are salted along with a crowded one.
+_BUCKETS_PER_SHARE = 16
 
 
 def lookup(rows: DataFrame, facts: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
@@ -40,16 +43,23 @@ def salted_join(
 ) -> DataFrame:
     """A shuffle join in which no key of ``rows`` gives a task much more than an even share.
 
-    The rows of a crowded key are dealt to several salts by ``spread_by``, a column that varies
-    within the key, and only that key's ``others`` are repeated. Finding such keys takes a pass over
-    the key columns, unless ``sizes`` has each key's ``count``. ``how`` must not be a right or full join.
+    Rows are counted in a bounded number of buckets of keys. Those of a crowded bucket are dealt to
+    several salts by ``spread_by``, a column that varies within a key, and only that bucket's ``others``
+    are repeated. Counting takes a pass over the key columns, unless ``sizes`` has each key's ``count``.
+    ``how`` must not be a right or full join.
     """
-    on = list(on)
-    crowded = F.broadcast(pin(_crowded_keys(rows.groupBy(*on).count() if sizes is None else sizes, on)))
-    salts = F.coalesce("_salts", F.lit(1))
-    salted = rows.join(crowded, on, "left").withColumn("_salt", F.pmod(F.hash(spread_by), salts))
-    copies = others.join(crowded, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.drop("_salts").join(copies.drop("_salts").hint("merge"), [*on, "_salt"], how).drop("_salt")
+    shares = 2 * shuffle_tasks(rows.sparkSession)
+    buckets = _BUCKETS_PER_SHARE * shares
+    bucket = F.pmod(F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in on)), F.lit(buckets))
+    sizes = rows.select(*on, F.lit(1).alias("count")) if sizes is None else sizes
+    counts = dict(sizes.groupBy(bucket).agg(F.sum("count")).collect())
+    share = max(sum(counts.values()) // shares, SMALL_KEY)
+    if max(counts.values(), default=0) <= share:
+        return rows.join(others.hint("merge"), list(on), how)
+    salts = number_at([-(-counts.get(each, 1) // share) for each in range(buckets)], bucket)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
+    copies = others.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
 def interval_join(
@@ -98,24 +108,6 @@ def _bytes_of(field: StructField) -> Column:
     return F.lit(8)
 
 
-def _crowded_keys(sizes: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The keys with more than half a task's share of the rows, so at most twice as many as there are tasks."""
-    shares = 2 * shuffle_tasks(sizes.sparkSession)
-    # The grand total comes along as the largest row, which spares a second pass.
-    largest = (
-        sizes.groupingSets([list(on), []], *on)
-        .agg(F.sum("count").alias("_rows"), F.grouping_id().alias("_is_total"))
-        .orderBy(F.desc("_rows"))
-        .limit(shares + 1)
-    )
-    share = F.greatest(F.max("_rows").over(Window.partitionBy()) / shares, F.lit(SMALL_KEY))
-    return (
-        largest.withColumn("_salts", F.ceil(F.col("_rows") / share).cast("int"))
-        .where((F.col("_is_total") == 0) & (F.col("_salts") > 1))
-        .select(*on, "_salts")
-    )
-
-
 def _bin_of(column: str) -> Column:
     return F.call_function("shiftright", F.col(column), F.col("_bits"))
 

@@ -13,7 +13,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablefeed.plans.staging import pin, pin_with_totals
+from tablefeed.plans.staging import pin, pin_with_totals, shuffle_tasks
 
 # A group of up to this many rows is not worth cutting, however few the other rows are.
 SMALL_GROUP = 100_000
@@ -22,14 +22,22 @@ SMALL_GROUP = 100_000
 _POSITION_BITS = 33
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, first: int = 0) -> DataFrame:
-    """Number all rows from ``first`` in an ascending order, in which the result's partitions lie too."""
-    placed = _place(rows, order)
+def number_rows(
+    rows: DataFrame, order: Sequence[Column | str], name: str, first: int = 0, ties: Sequence[Column] = ()
+) -> DataFrame:
+    """Number all rows from ``first`` in an ascending order, in which the result's partitions lie too.
+
+    ``ties`` orders the rows that are equal in ``order``. These stay in one task, so they should be few.
+    """
+    placed = _place(rows, order, ties)
     sizes = dict(placed.groupBy("_piece").count().collect())
     starts = list(accumulate((sizes.get(piece, 0) for piece in range(max(sizes, default=0) + 1)), initial=first))
-    # One literal with an entry per partition is cheaper than a join, and keeps the rows in place.
-    start = F.get(F.from_json(F.lit(json.dumps(starts)), "array<long>"), F.col("_piece"))
-    return placed.withColumn(name, start + F.col("_position")).drop("_piece", "_position")
+    return placed.withColumn(name, number_at(starts, F.col("_piece")) + F.col("_position")).drop("_piece", "_position")
+
+
+def number_at(numbers: Sequence[int], index: Column) -> Column:
+    """An entry of a list with a few numbers for each task. One literal is cheaper than a join, and moves no row."""
+    return F.get(F.from_json(F.lit(json.dumps(numbers)), "array<long>"), index.cast("int"))
 
 
 def number_within(rows: DataFrame, by: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
@@ -40,8 +48,7 @@ def number_within(rows: DataFrame, by: Sequence[str], order: Sequence[str], name
     """
     rows = pin(rows)
     sizes, totals = pin_with_totals(rows.groupBy(*by).count(), rows=F.sum("count"), largest=F.max("count"))
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    share = max(totals["rows"] // tasks, SMALL_GROUP)
+    share = max(totals["rows"] // shuffle_tasks(rows.sparkSession), SMALL_GROUP)
     if totals["largest"] <= share:
         return _number_whole_groups(rows, by, order, name)
     # Each of these groups has more than a task's share, so there are fewer of them than tasks.
@@ -70,18 +77,18 @@ def _number_cut_groups(rows: DataFrame, by: Sequence[str], order: Sequence[str],
     )
 
 
-def _place(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def _place(rows: DataFrame, order: Sequence[Column | str], ties: Sequence[Column] = ()) -> DataFrame:
     """Sort rows into partitions and record where each one landed.
 
     The result is pinned because range bounds are sampled: a second evaluation would cut the rows
-    differently from the one that was counted. Rows that tie on the whole order are spread by the
-    partition they came from, which is the same when a lost task runs again.
+    differently from the one that was counted. Without ``ties``, rows that are equal in the order are
+    spread by the partition they came from, which is the same when a lost task runs again.
     """
     return pin(
         rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*order, "_origin")
+        .repartitionByRange(*order, *([] if ties else ["_origin"]))
         .drop("_origin")
-        .sortWithinPartitions(*order)
+        .sortWithinPartitions(*order, *ties)
         .withColumns(
             {
                 "_piece": F.spark_partition_id(),

@@ -3,26 +3,25 @@
 import re
 from collections import Counter
 from random import Random
+from statistics import median
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from tablefeed.operators.offsets import assign_offsets
 from tablefeed.plans import numbering, staging
 from tablefeed.plans.groups import highest_per
-from tablefeed.plans.joins import SALTS, interval_join, lookup
+from tablefeed.plans.joins import interval_join, lookup
 from tablefeed.plans.numbering import number_rows, number_within
 from tablefeed.plans.running import with_history, with_preceding, with_previous
+from tablefeed.plans.spans import MOST_SPANS, covering_spans
 from tablefeed.plans.tasks import together
-from tests.support import configured, frame, in_order, plan_of, rows_of
+from tests.support import at, configured, frame, in_order, plan_of, rows_of
 
 KEYS = ["hot", "hot", "hot", "Hot", "cold"]
-# Limits at which adaptive execution treats a few thousand rows as it would a few gigabytes.
-SCALED_DOWN = {
-    "spark.sql.shuffle.partitions": "64",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4KB",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4KB",
-}
+# Many tasks, and no help from adaptive execution in splitting them.
+WITHOUT_SKEW_JOINS = {"spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.skewJoin.enabled": "false"}
 
 
 @pytest.fixture(autouse=True)
@@ -142,23 +141,57 @@ def test_a_lookup_broadcasts_facts_only_if_their_measured_size_allows(spark, tex
     assert joined.count() == 5000
 
 
-def test_a_lookup_spreads_a_hot_key_beyond_its_salts_and_keeps_rows_without_facts(spark):
+def test_a_lookup_spreads_a_hot_key_and_keeps_rows_without_facts(spark):
     rows = spark.range(0, 30_000, 1, 16).withColumn("key", F.when(F.col("id") > 0, "hot").otherwise("unknown"))
-    with configured(spark, SCALED_DOWN):
+    with configured(spark, WITHOUT_SKEW_JOINS):
         joined = lookup(rows, frame(spark, "key string, fact int", [("hot", 1), ("unused", 2)]), ["key"], "id", "left")
         assert Counter(rows_of(joined, "key", "fact")) == {("hot", 1): 29_999, ("unknown", None): 1}
-        assert largest_share(joined) < 0.5 / SALTS
+        assert largest_share(joined) < 1 / 16
 
 
 def test_an_interval_join_spreads_the_points_of_one_instant(spark):
     points = spark.range(0, 30_000, 1, 16).withColumns({"key": F.lit("hot"), "at": F.least("id", F.lit(7))})
     intervals = frame(spark, "key string, low bigint, high bigint", [("hot", 0, 3), ("hot", 4, 7)])
-    with configured(spark, SCALED_DOWN):
+    with configured(spark, WITHOUT_SKEW_JOINS):
         joined = interval_join(points, intervals, ["key"], *map(F.col, ["at", "low", "high"]), spread_by="id")
         assert Counter(rows_of(joined, "low")) == {(0,): 4, (4,): 29_996}
         assert largest_share(joined) < 0.2
 
 
+def test_no_task_of_an_interval_join_is_crowded_when_a_third_of_the_points_share_an_instant(spark):
+    instant = F.when(F.col("id") % 3 == 0, 500).otherwise(F.col("id") % 1000)
+    points = spark.range(0, 60_000, 1, 16).withColumns({"key": F.lit("hot"), "at": instant})
+    intervals = spark.range(1000).select(F.lit("hot").alias("key"), F.col("id").alias("low"), F.col("id").alias("high"))
+    with configured(spark, WITHOUT_SKEW_JOINS):
+        joined = interval_join(points, intervals, ["key"], *map(F.col, ["at", "low", "high"]), spread_by="id")
+        sizes = Counter(rows_of(joined.select(F.spark_partition_id()))).values()
+    assert sum(sizes) == 60_000 and max(sizes) < 4 * median(sizes)
+
+
+@pytest.mark.parametrize("value", ["CAST(repeat('x', 1000) AS BINARY)", "sequence(id, id + 500)"])
+def test_binary_and_nested_facts_count_with_their_size(spark, value):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "16k")
+    facts = spark.range(100).select("id", F.expr(value).alias("fact"))
+    assert "Broadcast" not in plan_of(lookup(spark.range(1000), facts, ["id"], "id"))
+
+
+def test_a_few_spans_cover_any_ranges_and_leave_the_widest_gaps_out(spark):
+    day = 24 * 3600
+    ranges = [(2 * day * n * n, 2 * day * n * n + 60) for n in range(50)] + [(5, 90), (9, 1), (-(10**15), -5)]
+    spans = covering_spans(frame(spark, "low bigint, high bigint", ranges), F.col("low"), F.col("high"))
+    assert len(spans) == MOST_SPANS and spans[1:] == ranges[19:50]
+    assert spans[0] == (-62_135_596_800, ranges[18][1])
+
+
+def test_ties_are_ordered_within_tasks_and_stay_out_of_the_range_key(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(numbering, "pin", lambda rows: plans.append(plan_of(rows)) or staging.pin(rows))
+    rows = [(n % 3, at(n % 2), 0, f"note {99 - n}") for n in range(60)]
+    table = frame(spark, "window_id bigint, ts timestamp_ntz, id int, note string", rows).repartition(5)
+    assert rows_of(assign_offsets(table, "ts", ["id"])) == [(*row, n) for n, row in enumerate(sorted(rows))]
+    assert "note" not in re.search(r"rangepartitioning\(.*", plans[0])[0]
+
+
 def test_the_highest_row_is_taken_whole(spark):
     rows = [("k", 1, 9, "old"), ("k", 2, 0, "x"), ("k", 2, 1, None)]
     table = frame(spark, "key string, a int, b int, note string", rows)
