@@ -6,12 +6,17 @@ any DB-API module. Planning looks at file sizes or at the range alone; only task
 
 from __future__ import annotations
 
+import base64
 import importlib
 import json
+import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 from dataclasses import dataclass, field
+from datetime import UTC, datetime
+from decimal import Decimal
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -23,8 +28,20 @@ DEFAULT_SPLIT_BYTES = 128 * 2**20
 DEFAULT_CONNECTIONS = 8
 _SMALLEST_SPLIT_BYTES = 2**19
 _FETCH_ROWS = 10_000
-# The modules whose cursors load a whole result before they give its first row. Their databases all know LIMIT.
-_BUFFERING_MODULES = "(?i)mysql|mariadb|psycopg|pg8000"
+# The column in which a stream gets, as a JSON object, the values of columns that its schema lacks.
+GAINED = "_gained_columns"
+
+# What the names of SQL types stand for. The first pattern that matches counts.
+_DECLARED_TYPES = {
+    r"(tiny|small|medium|big)?int(eger|[248])?\b": pa.int64(),
+    r"bool|bit\b": pa.bool_(),
+    r"real|float|double": pa.float64(),
+    r"(n|national )?(var)?char|(n|tiny|medium|long)?text|n?clob|uuid|uniqueidentifier|json|xml|enum": pa.string(),
+    r"(tiny|medium|long)?blob|(var)?binary|bytea|image": pa.binary(),
+    r"date\b": pa.date32(),
+    r"timestamp|(small)?datetime": pa.timestamp("us"),
+}
+_DECIMAL = r"(?:dec|decimal|numeric|number|money)\b *(?:\( *(\d+) *(?:, *(\d+) *)?\))?"
 
 
 def scan_from_options(options: Options) -> ParquetScan | DatabaseScan:
@@ -77,7 +94,11 @@ class ParquetScan:
         check_at_least("minTasks", self.min_tasks, 1)
 
     def schema(self) -> pa.Schema:
-        return self._dataset().schema
+        """The columns of all files, from their footers."""
+        dataset = self._dataset()
+        with ThreadPoolExecutor() as pool:
+            schemas = set(pool.map(lambda file: file.physical_schema.remove_metadata(), dataset.get_fragments()))
+        return pa.unify_schemas([dataset.schema, *sorted(schemas, key=str)], promote_options="permissive")
 
     def splits(self, low_s: int, high_s: int) -> list[list[FileShare]]:
         """Tasks of about ``split_bytes``, or smaller ones if these would be fewer than ``min_tasks``."""
@@ -154,12 +175,13 @@ class DatabaseScan:
         check_at_least("connections", self.connections, 1)
 
     def schema(self) -> pa.Schema:
-        """The table's columns, typed by their first values, as DB-API has no portable type codes."""
+        """The table's columns with the types that the database declares, as DB-API has no portable type codes."""
         with closing(self._connection()) as connection:
             cursor = connection.cursor()
             cursor.execute(f"SELECT * FROM {self.table} WHERE 1 = 0")
             names = [column[0] for column in cursor.description]
-            return pa.schema([(name, self._column_type(connection, name)) for name in names])
+            declared = self._declared_types(cursor)
+        return pa.schema([(name, self._column_type(name, declared.get(name, ""))) for name in names])
 
     def splits(self, low_s: int, high_s: int) -> list[tuple[int, int]]:
         seconds = high_s + 1 - low_s
@@ -172,20 +194,36 @@ class DatabaseScan:
             cursor = connection.cursor()
             cursor.execute(f"SELECT * FROM {self.table} WHERE {time} >= '{start}' AND {time} < '{end}'")
             while rows := cursor.fetchmany(_FETCH_ROWS):
-                columns = {column[0]: pa.array(values) for column, values in zip(cursor.description, zip(*rows))}
+                columns = {column[0]: values for column, values in zip(cursor.description, zip(*rows))}
                 yield _conform(columns, len(rows), schema)
 
-    def _column_type(self, connection, name: str) -> pa.DataType:
+    def _declared_types(self, cursor) -> dict[str, str]:
+        *qualifiers, table = self.table.split(".")
+        if "sqlite" in self.module:
+            cursor.execute(f"SELECT name, type FROM pragma_table_xinfo({', '.join(map(repr, [table, *qualifiers]))})")
+            return dict(cursor.fetchall())
+        in_schema = f" AND LOWER(table_schema) = '{qualifiers[-1].lower()}'" if qualifiers else ""
+        cursor.execute(
+            "SELECT DISTINCT column_name, data_type, numeric_precision, numeric_scale "
+            f"FROM information_schema.columns WHERE LOWER(table_name) = '{table.lower()}'{in_schema}"
+        )
+        found = cursor.fetchall()
+        if len({row[0] for row in found}) < len(found):
+            raise InvalidOption(f"several schemas have a table {table}; name one in tableName")
+        return {name: f"{kind}({digits},{scale or 0})" if digits else kind for name, kind, digits, scale in found}
+
+    def _column_type(self, name: str, declared: str) -> pa.DataType:
         if name == self.time_column:
             return pa.timestamp("us")
-        column = self._quoted(name)
-        limit = f" LIMIT {_FETCH_ROWS}" if re.search(_BUFFERING_MODULES, self.module) else ""
-        with closing(connection.cursor()) as cursor:
-            cursor.execute(f"SELECT {column} FROM {self.table} WHERE {column} IS NOT NULL{limit}")
-            found = pa.array([row[0] for row in cursor.fetchmany(_FETCH_ROWS)]).type
-        if pa.types.is_decimal(found):
-            return pa.decimal128(38, found.scale)
-        return pa.string() if pa.types.is_null(found) else found
+        if decimal := re.match(_DECIMAL, declared, re.IGNORECASE):
+            if decimal[1]:
+                return pa.decimal128(min(int(decimal[1]), 38), int(decimal[2] or 0))
+            # SQLite keeps such numbers as doubles. For the others, this is what Spark's JDBC reader takes.
+            return pa.float64() if "sqlite" in self.module else pa.decimal128(38, 18)
+        for pattern, data_type in _DECLARED_TYPES.items():
+            if re.match(pattern, declared, re.IGNORECASE):
+                return data_type
+        raise InvalidOption(f"column {name} is declared as {declared!r}, which names no known type; give a schema")
 
     def _quoted(self, name: str) -> str:
         quote = "`" if re.search("(?i)mysql|mariadb", self.module) else '"'
@@ -196,7 +234,42 @@ class DatabaseScan:
         return connect(**self.connect) if isinstance(self.connect, dict) else connect(*self.connect)
 
 
-def _conform(columns: dict[str, pa.Array], length: int, schema: pa.Schema) -> pa.Table:
-    """Columns in the stream's types, with nulls for those that the table has lost. A lossy cast fails."""
-    arrays = [columns.get(column.name, pa.nulls(length)).cast(column.type) for column in schema]
-    return pa.Table.from_arrays(arrays, schema=schema)
+def _conform(columns: dict[str, pa.Array | Sequence], length: int, schema: pa.Schema) -> pa.Table:
+    """Columns in the stream's types. Those that the table has lost are null, and new ones go to :data:`GAINED`."""
+    if gained := {name: values for name, values in columns.items() if name not in schema.names}:
+        lists = [values.to_pylist() if isinstance(values, pa.Array) else values for values in gained.values()]
+        columns = {**columns, GAINED: [_json_object(dict(zip(gained, row))) for row in zip(*lists)]}
+    return pa.Table.from_arrays([_typed(columns.get(f.name, pa.nulls(length)), f.type) for f in schema], schema=schema)
+
+
+def _typed(values: pa.Array | Sequence, data_type: pa.DataType) -> pa.Array:
+    """A lossy cast fails."""
+    if isinstance(values, pa.Array):
+        return values.cast(data_type)
+    if pa.types.is_decimal(data_type):
+        return pa.array([value if value is None else Decimal(str(value)) for value in values], data_type)
+    if pa.types.is_string(data_type):
+        return pa.array([value if value is None else str(value) for value in values], data_type)
+    return pa.array(values).cast(data_type)
+
+
+def _json_object(row: dict) -> str | None:
+    members = [f"{_json(str(name))}:{_json(value)}" for name, value in row.items() if value is not None]
+    return f"{{{','.join(members)}}}" if members else None
+
+
+def _json(value: object) -> str:
+    """A value as :func:`tablefeed.functions.json_rows.encode_row` writes it."""
+    if isinstance(value, dict):
+        return _json_object(value) or "{}"
+    if isinstance(value, (list, tuple)):
+        return f"[{','.join(map(_json, value))}]"
+    if isinstance(value, Decimal) and value.is_finite():
+        return str(value)
+    if isinstance(value, float) and not math.isfinite(value):
+        value = json.dumps(value)
+    elif isinstance(value, datetime):
+        value = f"{value.astimezone(UTC) if value.tzinfo else value:%Y-%m-%d %H:%M:%S.%f}"
+    elif isinstance(value, (bytes, memoryview)):
+        value = base64.b64encode(value).decode()
+    return json.dumps(value, ensure_ascii=False, default=str)

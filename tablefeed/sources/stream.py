@@ -6,6 +6,7 @@ planning a batch reads no rows, and a batch always consists of whole windows.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import replace
 
@@ -15,12 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tablefeed.functions.json_rows import encode_row, named
 from tablefeed.plans.tasks import ship_package
 from tablefeed.settings import DEFAULT_WINDOWS_PER_BATCH, InvalidOption, Options, Windows, check_at_least, now_ms
-from tablefeed.sources.arrow_scans import scan_from_options
+from tablefeed.sources.arrow_scans import GAINED, scan_from_options
 
 
 def table_stream(
@@ -28,22 +29,31 @@ def table_stream(
 ) -> DataFrame:
     """A table as an append stream of ``window_id``, its columns, and the row as JSON under ``name``.
 
-    The columns come from the table unless ``schema`` gives them. :class:`TableSource` lists the options.
+    The columns come from the table unless ``schema`` gives them. A stream's columns are fixed, so one
+    that the table gains later appears in the JSON alone. :class:`TableSource` lists the options.
     """
     reader = spark.readStream.format(register(spark, TableSource))
     reader = reader.option("minTasks", spark.sparkContext.defaultParallelism).options(**options)
     if schema is not None:
         columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        reader = reader.schema(_with_window_id(columns, Options(options)))
+        reader = reader.schema(_stream_columns(columns, Options(options)))
     rows = reader.load()
-    return rows.withColumn(name, encode_row(F.struct(*map(named, rows.columns[1:]))))
+    known = encode_row(F.struct(*map(named, rows.columns[1:-1])))
+    # The time is never null, so there is always a member to put a comma after.
+    widened = F.concat(F.left(known, F.length(known) - 1), F.lit(","), F.substr(GAINED, F.lit(2)))
+    return rows.withColumn(name, F.when(F.col(GAINED).isNull(), known).otherwise(widened)).drop(GAINED)
 
 
 def register(spark: SparkSession, source: type[DataSource]) -> str:
-    """Make a source known to a session, and return its format name."""
+    """Make a source known to a session under a new format name, for one query, and return that name.
+
+    Queries must not share a registration. When one starts, Spark adds to the registration's map of
+    environment variables without a lock, which corrupts a task that another is serialising just then.
+    """
+    name = f"{source.name()}_{uuid.uuid4().hex}"
     ship_package()
-    spark.dataSource.register(source)
-    return source.name()
+    spark.dataSource.register(type(source.__name__, (source,), {"name": classmethod(lambda _: name)}))
+    return name
 
 
 class TableSource(DataSource):
@@ -66,7 +76,7 @@ class TableSource(DataSource):
         columns = from_arrow_schema(scan_from_options(options).schema(), prefer_timestamp_ntz=True)
         if options.text("timeColumn") not in columns.names:
             raise InvalidOption(f"timeColumn must be one of {columns.names}")
-        return _with_window_id(columns, options)
+        return _stream_columns(columns, options)
 
     def streamReader(self, schema: StructType) -> DataSourceStreamReader:
         return _RowReader(Options(self.options), schema)
@@ -163,11 +173,11 @@ def memberships(micros: np.ndarray, windows: Windows, ids: range) -> tuple[np.nd
     return positions, (first - counts.cumsum() + counts)[positions] + np.arange(len(positions))
 
 
-def _with_window_id(columns: StructType, options: Options) -> StructType:
+def _stream_columns(columns: StructType, options: Options) -> StructType:
     name = options.text("windowColumn", "window_id")
     if name.lower() in map(str.lower, columns.names):
         raise InvalidOption(f"the table has a column {name}; give the window's number another name with windowColumn")
-    return StructType([StructField(name, LongType()), *columns])
+    return StructType([StructField(name, LongType()), *columns, StructField(GAINED, StringType())])
 
 
 def _span_s(windows: Windows, ids: range) -> tuple[int, int]:

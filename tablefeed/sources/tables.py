@@ -5,6 +5,7 @@ A table is looked up anew for every scan, so new files and changed columns are s
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from itertools import pairwise
@@ -12,10 +13,12 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
 from tablefeed.functions.instants import from_ms
 from tablefeed.operators.rows import time_range_filter
 from tablefeed.settings import IDENTIFIER, QUALIFIED_NAME, check_at_least, checked, second_text
+from tablefeed.sources.folders import list_names
 
 
 class Table(Protocol):
@@ -36,9 +39,9 @@ def check_scan(time_column: str, low_ms: int, high_ms: int) -> None:
 class FileTable:
     """A file or folder in any format that Spark reads.
 
-    ``date_column`` names a partition column that holds the UTC date of each row's time, so that a
-    scan opens only the days it needs. Set it for a large table: Spark skips Parquet row groups by
-    ``timestamp`` statistics, but not by ``timestamp_ntz`` statistics.
+    A scan has the columns of all files that it lists, and skips the Parquet row groups and pages
+    that are out of range. ``date_column`` names a partition column that holds the UTC date of each
+    row's time. Set it for a large table, so that a scan lists only the folders of its own days.
     """
 
     path: str
@@ -48,11 +51,26 @@ class FileTable:
 
     def scan(self, spark: SparkSession, time_column: str, low_ms: int, high_ms: int) -> DataFrame:
         check_scan(time_column, low_ms, high_ms)
-        rows = spark.read.format(self.format).options(**self.options).load(self.path)
+        reader = spark.read.format(self.format).options(**{"mergeSchema": "true", **self.options})
+        if paths := self._day_folders(spark, low_ms, high_ms):
+            reader.option("basePath", self.path)
+        rows = reader.load(paths or self.path)
+        time = next((each for each in rows.schema if each.name.lower() == time_column.lower()), None)
+        if self.format == "parquet" and time and isinstance(time.dataType, TimestampNTZType):
+            skipping = _parquet_range(spark, time.name, low_ms // 1000, high_ms // 1000)
+            rows = reader.schema(rows.schema).options(**skipping).load(paths or self.path)
         if self.date_column:
             rows = rows.where(F.col(self.date_column).between(*(F.to_date(from_ms(ms)) for ms in (low_ms, high_ms))))
         return time_range_filter(rows, time_column, low_ms, high_ms)
 
+    def _day_folders(self, spark: SparkSession, low_ms: int, high_ms: int) -> list[str]:
+        """The top-level folders of the days in range. If there are none, the newest one still gives the columns."""
+        if not self.date_column:
+            return []
+        days = [name for name in list_names(spark, self.path) if re.fullmatch(f"{self.date_column}=[0-9-]+", name)]
+        first, last = (f"{self.date_column}={second_text(ms)[:10]}" for ms in (low_ms, high_ms))
+        return [f"{self.path}/{name}" for name in [name for name in days if first <= name <= last] or days[-1:]]
+
 
 @dataclass(frozen=True)
 class CatalogTable:
@@ -120,6 +138,29 @@ class JdbcTable:
         return f"{quote}{spelled}{quote}"
 
 
+def _parquet_range(spark: SparkSession, column: str, low_s: int, high_s: int) -> dict[str, str]:
+    """Reader options with which Parquet itself skips what lies outside a range of a ``timestamp_ntz`` column.
+
+    Spark hands Parquet no filter on that type. A file may count in milli- or microseconds, so both
+    ranges are let through, and Spark's own filter decides on the rows.
+    """
+    parquet = spark._jvm.org.apache.parquet
+    filters = parquet.filter2.predicate.FilterApi
+    times = filters.longColumn(column)
+
+    def within(per_second: int):
+        # Py4J would send a smaller number as a Java Integer, which a column of longs cannot take.
+        before_end = filters.ltEq(times, max(high_s * per_second, 2**31))
+        if low_s * per_second < 2**31:
+            return before_end
+        return getattr(filters, "and")(filters.gtEq(times, low_s * per_second), before_end)
+
+    settings = spark._jvm.org.apache.hadoop.conf.Configuration(False)
+    parquet.hadoop.ParquetInputFormat.setFilterPredicate(settings, getattr(filters, "or")(within(10**3), within(10**6)))
+    name = parquet.hadoop.ParquetInputFormat.FILTER_PREDICATE
+    return {name: settings.get(name)}
+
+
 def _slices(column: str, cuts: list[str]) -> list[str] | None:
     """Conditions of which every row meets exactly one."""
     if not cuts:
