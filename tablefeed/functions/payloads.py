@@ -21,10 +21,10 @@ _KINDS = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "ARRAY": "ar
 def with_body(records: DataFrame, payload: str = "payload") -> DataFrame:
     """Add ``body``, for the functions below to read. It is null unless the payload is one JSON object.
 
-    JSON allows a member name to repeat, so this switches on the session setting that lets
-    variants accept it. The last such member counts.
+    If a member name repeats, the last one counts, provided that the session allows it; see
+    :func:`tablefeed.session.accept_repeated_members`. A payload that nests more than 1,000 deep or
+    has a number of more than 1,000 digits is beyond Spark's parser, and counts as no object.
     """
-    records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = F.col(payload)
     # The parser stops after one value. Wrapping the payload in an array that ends with the
     # payload's own hash proves that nothing else follows the object.

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablefeed.operators.ledger import PUT_SCHEMA
 from tablefeed.operators.rows import timed_rows
 from tablefeed.plans.staging import new_folder
+from tablefeed.session import accept_repeated_members
 from tablefeed.settings import Windows, epoch_ms
 
 MINUTE_S = 60
@@ -23,6 +24,8 @@ CLOCK_MS = epoch_ms("2019-04-25 00:05")
 MINUTES = Windows(WEEK_START_MS)
 HOURS = Windows(WEEK_START_MS, HOUR_S, HOUR_S)
 
+SCAN_DATE = "scan_date"
+
 # The tables whose columns are agreed. All others are read with the columns they have.
 SCHEMAS = {
     "parcel_scans": (
@@ -59,11 +62,17 @@ _BYTES_PER_TRIGGER = 256 * 2**30
 
 @dataclass(frozen=True)
 class Carrier:
-    """A folder with one Parquet file or subfolder, ``<name>.parquet``, for each table."""
+    """A folder with one Parquet file or subfolder, ``<name>.parquet``, for each table.
+
+    The carrier's payloads may repeat a member name, so the session is set to accept that.
+    """
 
     spark: SparkSession
     folder: str
 
+    def __post_init__(self) -> None:
+        accept_repeated_members(self.spark)
+
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
@@ -114,8 +123,8 @@ class Carrier:
 
 
 def timed_scans(scans: DataFrame) -> DataFrame:
-    """Parcel scans, or a stream of them, as timed rows."""
-    return timed_rows(scans, "scanned_at", "scan_id", "inserted_at")
+    """Parcel scans, or a stream of them, as timed rows. Their folder may be partitioned by ``scan_date``."""
+    return timed_rows(scans, "scanned_at", "scan_id", "inserted_at", SCAN_DATE if SCAN_DATE in scans.columns else None)
 
 
 def output_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:

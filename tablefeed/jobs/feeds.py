@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from dataclasses import replace
 from functools import partial, reduce
 
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,12 +14,11 @@ from tablefeed.operators.messages import feed_messages
 from tablefeed.operators.offsets import slice_feed
 from tablefeed.operators.topics import readable
 from tablefeed.operators.windows import can_run
-from tablefeed.plans.joins import lookup
 from tablefeed.plans.tasks import together
-from tablefeed.settings import Consumer, FeedSpec, epoch_ms
+from tablefeed.settings import FeedSpec, epoch_ms
 from tablefeed.sources import stream
 from tablefeed.sources.folders import publish_once
-from tablefeed.sources.ledger_store import Ledger, Position
+from tablefeed.sources.ledger_store import Ledger
 from tablefeed.sources.sinks import KafkaTopics, TopicFolder
 from tablefeed.streaming import fleet
 from tablefeed.streaming.config import feeds_from_config
@@ -130,25 +128,6 @@ def multi_table_feed(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return _run_side_by_side(spark, runs).select("topic", "row_offset", "window_id", "row_id", "row_time", "value")
 
 
-def retry_failed_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """A drill: the ledger is out when the second batch of invoices has been published, and the feed restarts.
-
-    Returns the topic folder's rows with their windows' recorded offsets, which show no trace of it.
-    """
-    options = {"tableName": "freight_invoices", "windowsPerBatch": 48, **HOURLY}
-    (feed,) = carrier_feeds(spark, data_dir, output_folder(spark, out_dir, "retry_failed_batch"), options)
-    try:
-        replace(feed, ledger=_LedgerWithOutage(spark, feed.ledger.path)).catch_up(CLOCK_MS)
-    except StreamingQueryException as failure:
-        if _OUTAGE not in str(failure):
-            raise
-    feed.catch_up(CLOCK_MS)
-    records = feed.ledger.records().select("window_id", "start_offset", "end_offset")
-    return lookup(sent_messages(feed), records, ["window_id"], "row_offset").select(
-        "row_offset", "window_id", F.col("row_id").alias("invoice_id"), "start_offset", "end_offset"
-    )
-
-
 def resume_without_checkpoint(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Move a feed of overlapping windows to a new checkpoint in mid-week. The ledger carries it on.
 
@@ -164,12 +143,14 @@ def resume_without_checkpoint(spark: SparkSession, data_dir: str, out_dir: str |
     return sent_messages(feed).select("row_offset", "window_id", F.col("row_id").alias("invoice_id"), "sent_at")
 
 
-def kafka_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records that the hourly feed of parcel scans hands to a Kafka topic with twelve partitions."""
-    spec = FeedSpec("parcel_scans", "scanned_at", HOURS, ("scan_id",), topic="scans")
-    messages = feed_messages(Carrier(spark, data_dir).read("parcel_scans"), spec, HOURS.due(CLOCK_MS), CLOCK_MS)
+def kafka_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the parcel scans hourly as Kafka records for twelve partitions, to a folder in place of the broker."""
+    out_dir = output_folder(spark, out_dir, "kafka_records")
+    (feed,) = carrier_feeds(spark, data_dir, out_dir, {"tableName": "parcel_scans", "topic": "scans", **HOURLY})
+    broker = KafkaTopics({"path": f"{out_dir}/broker"}, partitions=12, outbox=f"{out_dir}/outbox", format="parquet")
+    replace(feed, sink=broker).catch_up(CLOCK_MS)
     row_offset = F.map_from_entries("headers")["row_offset"].cast("string").cast("long").alias("row_offset")
-    return KafkaTopics({}, partitions=12).records(messages).select("topic", "partition", row_offset, "key", "value")
+    return spark.read.parquet(f"{out_dir}/broker").select("topic", "partition", row_offset, "key", "value")
 
 
 def resume_from_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -178,7 +159,7 @@ def resume_from_ledger(spark: SparkSession, data_dir: str, out_dir: str | None =
     New records go to a ledger under ``out_dir``, and the consumers that cannot run to ``skipped``.
     """
     carrier, out_dir = Carrier(spark, data_dir), output_folder(spark, out_dir, "resume_from_ledger")
-    sink, ledger = TopicFolder(f"{out_dir}/topics"), Ledger(spark, f"{out_dir}/ledger")
+    sink, ledger = TopicFolder(f"{out_dir}/topics", keep_first=True), Ledger(spark, f"{out_dir}/ledger")
     sent, _ = together(
         spark,
         lambda: fleet.resume_all(carrier.consumers, _all_puts(carrier, ledger), carrier.scans, sink, ledger, CLOCK_MS),
@@ -191,7 +172,7 @@ def resume_from_ledger(spark: SparkSession, data_dir: str, out_dir: str | None =
 def resend_missed_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Send the scans of committed windows that never reached the topic, and record their new offsets."""
     carrier, out_dir = Carrier(spark, data_dir), output_folder(spark, out_dir, "resend_missed_rows")
-    sink, ledger = TopicFolder(f"{out_dir}/topics"), Ledger(spark, f"{out_dir}/ledger")
+    sink, ledger = TopicFolder(f"{out_dir}/topics", keep_first=True), Ledger(spark, f"{out_dir}/ledger")
     delivered = readable(carrier.records, "scan_id")
     sent = fleet.resend_missed(
         carrier.consumers, _all_puts(carrier, ledger), carrier.commits, carrier.scans, delivered, sink, ledger, CLOCK_MS
@@ -205,7 +186,7 @@ def replicate_table(spark: SparkSession, data_dir: str, out_dir: str | None = No
     invoices = Carrier(spark, data_dir).read("freight_invoices")
     spec = FeedSpec("freight_invoices", "modified_at", HOURS, ("invoice_id",))
     messages = feed_messages(invoices, spec, HOURS.due(CLOCK_MS), CLOCK_MS)
-    published = TopicFolder(f"{out_dir}/topic").publish(messages, "week")
+    published = TopicFolder(f"{out_dir}/topic", keep_first=True).publish(messages, "week")
 
     replica = Replica(invoices, spec.key_columns, f"{out_dir}/replica")
     middle = published.count() // 2
@@ -228,16 +209,3 @@ def _run_side_by_side(spark: SparkSession, runs: list[tuple[Feed, list[int]]]) -
 def _all_puts(carrier: Carrier, ledger: Ledger) -> DataFrame:
     """The carrier's ledger, continued by what earlier runs of a job have added."""
     return carrier.puts.unionByName(ledger.puts().select(*carrier.puts.columns))
-
-
-_OUTAGE = "the ledger is out for a drill"
-
-
-@dataclass(frozen=True)
-class _LedgerWithOutage(Ledger):
-    """A ledger that takes a consumer's first batch and no more."""
-
-    def advance(self, consumer: Consumer, puts: DataFrame, first_put_id: int) -> Position:
-        if first_put_id > 0:
-            raise OSError(_OUTAGE)
-        return super().advance(consumer, puts, first_put_id)

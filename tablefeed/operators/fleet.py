@@ -1,7 +1,7 @@
 """Sending for thousands of consumers at once, in one job instead of one stream each.
 
 Both kinds of sending take three steps: find where the consumers stand, make the messages, and
-make the ledger puts from the messages that were published. ``rows`` is always a DataFrame from
+record the messages that were published. ``rows`` is always a DataFrame from
 :func:`tablefeed.operators.rows.timed_rows`.
 """
 
@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from tablefeed.functions.grid import Grid
 from tablefeed.functions.instants import as_long, from_ms
-from tablefeed.operators.ledger import CONSUMER, RECORD, current_records, newest_puts, offset_or_none, with_commit
+from tablefeed.operators.ledger import CONSUMER, RECORD, current_records, offset_or_none, with_commit
 from tablefeed.operators.messages import as_messages
-from tablefeed.operators.recovery import rows_in_windows
+from tablefeed.operators.recovery import rows_in_windows, rows_near
 from tablefeed.operators.windows import explode_windows, with_bounds, with_due_windows
 from tablefeed.plans.groups import count_up, highest_per
 from tablefeed.plans.joins import lookup
@@ -22,7 +22,7 @@ from tablefeed.plans.numbering import number_within
 from tablefeed.plans.running import with_previous
 
 
-def restart_points(consumers: DataFrame, puts: DataFrame, clock_ms: int) -> DataFrame:
+def restart_points(consumers: DataFrame, puts: DataFrame, repairs: DataFrame, clock_ms: int) -> DataFrame:
     """The consumers with ``due_windows`` to read, from ``start_ms`` on and ``after`` an offset.
 
     The next window starts one jump after the newest recorded one, so overlapping and gapped
@@ -31,20 +31,22 @@ def restart_points(consumers: DataFrame, puts: DataFrame, clock_ms: int) -> Data
     newest = F.max_by(F.struct("window_start_ms", "end_offset"), F.struct("end_offset", "put_id"))
     positions = puts.groupBy(*CONSUMER).agg(newest.alias("newest"), F.max("put_id").alias("last_put_id"))
     next_start_ms = F.col("newest.window_start_ms") + 1000 * as_long(F.col("jump_s"))
-    restarted = consumers.join(positions, list(CONSUMER), "left").withColumns(
+    restarted = _with_repaired(consumers.join(positions, list(CONSUMER), "left"), repairs).withColumns(
         {
             "start_ms": F.coalesce(next_start_ms, "start_ms"),
-            "after": offset_or_none("newest.end_offset"),
+            "after": F.greatest(offset_or_none("newest.end_offset"), "_repaired"),
             "last_put_id": F.coalesce("last_put_id", F.lit(-1)),
         }
     )
-    return with_due_windows(restarted.drop("newest"), clock_ms).where(F.col("due_windows") > 0)
+    return with_due_windows(restarted.drop("newest", "_repaired"), clock_ms).where(F.col("due_windows") > 0)
 
 
 def catch_up_messages(restarts: DataFrame, rows: DataFrame, clock_ms: int) -> DataFrame:
     """The messages of every due window after the restart points, from which ``window_id`` counts."""
     grid = Grid.from_columns()
-    candidates = lookup(rows.where(F.col("row_time").isNotNull()), restarts, ["table_name"], "row_id")
+    span_end = grid.end_of(F.col("due_windows") - 1).alias("window_end_ms")
+    due = rows_near(rows, restarts.select("table_name", F.col("start_ms").alias("window_start_ms"), span_end))
+    candidates = lookup(due, restarts, ["table_name"], "row_id")
     windowed = with_bounds(explode_windows(candidates, F.col("row_time"), grid, F.lit(0), F.col("due_windows")), grid)
     return _numbered_messages(windowed, ["window_id", "window_start_ms"], clock_ms)
 
@@ -80,46 +82,37 @@ def catch_up_puts(restarts: DataFrame, messages: DataFrame, clock_ms: int) -> Da
     return with_bounds(puts, Grid.from_columns()).drop("window_id")
 
 
-def repair_points(consumers: DataFrame, puts: DataFrame) -> DataFrame:
-    """Each configured consumer's ``topic`` and newest record, and the last put id that it used."""
-    last_put_ids = puts.groupBy(*CONSUMER).agg(F.max("put_id").alias("last_put_id"))
-    newest = newest_puts(current_records(puts))
-    return consumers.select(*CONSUMER, "topic").join(newest, list(CONSUMER)).join(last_put_ids, list(CONSUMER))
+def repair_points(consumers: DataFrame, puts: DataFrame, repairs: DataFrame) -> DataFrame:
+    """Each configured consumer's ``topic``, and the highest offset that it has used as ``after``."""
+    ends = current_records(puts).groupBy(*CONSUMER).agg(F.max("end_offset").alias("_end"))
+    points = _with_repaired(consumers.join(ends, list(CONSUMER)), repairs)
+    return points.select(*CONSUMER, "topic", F.greatest("_end", "_repaired").alias("after"))
 
 
-def missed_messages(
-    points: DataFrame, puts: DataFrame, commits: DataFrame, rows: DataFrame, delivered: DataFrame, clock_ms: int
+def missed_rows(
+    points: DataFrame, puts: DataFrame, commits: DataFrame, rows: DataFrame, delivered: DataFrame
 ) -> DataFrame:
-    """Under new offsets, the rows of committed windows that are not on the consumer's topic.
+    """Once for each consumer, the rows of its committed windows that are not on its topic.
 
     ``delivered`` has the ``topic`` and ``row_id`` of the messages that did arrive.
     """
     records = current_records(puts.select(*RECORD, "window_end_ms", "end_offset", "put_id"))
     done = with_commit(records, commits, "window_start_ms").where(F.col("end_offset") <= F.col("commit"))
-    routes = points.select(*CONSUMER, "topic", F.col("end_offset").alias("after"))
-    owed = lookup(done.select(*RECORD, "window_end_ms"), routes, CONSUMER, "window_start_ms")
+    owed = lookup(done.select(*RECORD, "window_end_ms"), points, CONSUMER, "window_start_ms")
     arrived = delivered.select("topic", "row_id").distinct()
     missed = rows_in_windows(rows, owed).join(arrived, ["topic", "row_id"], "left_anti")
     kept = [*RECORD, "topic", "after", "row_time", "row_id", "row"]
-    once = highest_per(missed.select(*kept), [*CONSUMER, "row_id"], ["window_start_ms"])
-    return _numbered_messages(once, [], clock_ms)
+    return highest_per(missed.select(*kept), [*CONSUMER, "row_id"], ["window_start_ms"])
 
 
-def repair_puts(points: DataFrame, messages: DataFrame, clock_ms: int) -> DataFrame:
-    """Puts that extend each repaired consumer's newest record over the offsets that were used.
+def repair_messages(missed: DataFrame, repairs: DataFrame, clock_ms: int) -> DataFrame:
+    """Under new offsets, the missed rows that no earlier repair has sent."""
+    return _numbered_messages(missed.join(repairs, [*CONSUMER, "row_id"], "left_anti"), [], clock_ms)
 
-    The record keeps its place in time, so the consumer's next run reads the same windows as it
-    would have, and continues after those offsets.
-    """
-    used = messages.groupBy(*CONSUMER).agg(F.max("row_offset").alias("_end"))
-    extended = {
-        "put_id": F.col("last_put_id") + 1,
-        "batch_start_offset": F.col("end_offset"),
-        "batch_end_offset": F.col("_end"),
-        "end_offset": F.col("_end"),
-        "written_at": from_ms(clock_ms),
-    }
-    return points.join(used, list(CONSUMER)).where(F.col("_end") > F.col("end_offset")).withColumns(extended)
+
+def _with_repaired(consumers: DataFrame, repairs: DataFrame) -> DataFrame:
+    ends = repairs.groupBy(*CONSUMER).agg(F.max("row_offset").alias("_repaired"))
+    return consumers.join(ends, list(CONSUMER), "left")
 
 
 def _numbered_messages(rows: DataFrame, leading: list[str], clock_ms: int) -> DataFrame:

@@ -12,6 +12,7 @@ from tablefeed.operators.ledger import CONSUMER, NO_OFFSET, OFFSET
 from tablefeed.operators.offsets import assign_offsets, count_per_window, with_offset_range
 from tablefeed.operators.rows import whole_row
 from tablefeed.operators.windows import assign_windows, with_bounds
+from tablefeed.plans.joins import lookup
 from tablefeed.settings import FeedSpec
 
 
@@ -69,14 +70,22 @@ def batch_puts(
     return with_offset_range(with_bounds(puts, Grid.of(spec.windows)), after)
 
 
+def with_recorded_offsets(messages: DataFrame, records: DataFrame) -> DataFrame:
+    """Re-read messages, with each window's offsets moved to where its record starts. Repairs may lie in between."""
+    firsts = messages.groupBy("window_id").agg(F.min("row_offset").alias("_first")).join(records, "window_id")
+    shifts = firsts.select("window_id", (F.col("start_offset") + 1 - F.col("_first")).alias("_shift"))
+    moved = lookup(messages, shifts, ["window_id"], "row_offset", "left")
+    return moved.withColumn("row_offset", F.col("row_offset") + F.col("_shift")).select(*messages.columns)
+
+
 def renumbered_windows(messages: DataFrame, records: DataFrame) -> DataFrame:
-    """The recorded windows whose re-read messages do not have the offsets that they had at first."""
-    found = messages.groupBy("window_id").agg(F.count("*").alias("present_rows"), F.max("row_offset").alias("_last"))
+    """The windows that have another number of re-read messages than their records say."""
+    found = messages.groupBy("window_id").agg(F.count("*").alias("present_rows"))
     return (
         records.withColumn("recorded_rows", F.col("end_offset") - F.col("start_offset"))
         .join(found, "window_id", "full")
         .fillna(0, ["recorded_rows", "present_rows"])
-        .where((F.col("present_rows") != F.col("recorded_rows")) | (F.col("_last") != F.col("end_offset")))
+        .where(F.col("present_rows") != F.col("recorded_rows"))
         .select("window_id", "recorded_rows", "present_rows")
     )
 

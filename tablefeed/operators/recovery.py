@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablefeed.functions.instants import bound_slot, time_slot
+from tablefeed.functions.instants import bound_slot, floor_div, from_ms, time_slot
 from tablefeed.functions.json_rows import encode_row
 from tablefeed.functions.payloads import integer_member, with_members
 from tablefeed.operators.commits import last_batches
@@ -28,6 +28,11 @@ from tablefeed.plans.groups import highest_per
 from tablefeed.plans.joins import interval_join, lookup
 from tablefeed.plans.numbering import number_within
 from tablefeed.plans.running import with_preceding
+from tablefeed.plans.spans import any_of, covering_spans
+from tablefeed.plans.staging import pin
+
+# A scan is told the names of the wanted tables if there are at most this many. Otherwise the join drops the rest.
+NAMED_TABLES = 200
 
 
 class Replay(NamedTuple):
@@ -45,10 +50,25 @@ class OpenBatch(NamedTuple):
     wanted: DataFrame
 
 
+def rows_near(rows: DataFrame, windows: DataFrame) -> DataFrame:
+    """The timed rows without most of those that no window holds, by a filter that reaches the scan.
+
+    It names the windows' time spans, their dates, and their tables if these are few.
+    """
+    spans = covering_spans(windows, floor_div(F.col("window_start_ms"), 1000), floor_div(F.col("window_end_ms"), 1000))
+    bounds = [(from_ms(1000 * low), from_ms(1000 * high)) for low, high in spans]
+    rows = rows.where(any_of(F.col("row_time").between(low, high) for low, high in bounds))
+    if "row_date" in rows.columns:
+        rows = rows.where(any_of(F.col("row_date").between(F.to_date(low), F.to_date(high)) for low, high in bounds))
+    tables = [name for (name,) in windows.select("table_name").distinct().limit(NAMED_TABLES + 1).collect()]
+    return (rows.where(F.col("table_name").isin(tables)) if len(tables) <= NAMED_TABLES else rows).drop("row_date")
+
+
 def rows_in_windows(rows: DataFrame, records: DataFrame) -> DataFrame:
     """Pair each ledger record with the source rows that its window holds today."""
+    records = pin(records)
     return interval_join(
-        rows.where(F.col("row_time").isNotNull()),
+        rows_near(rows, records),
         records,
         ["table_name"],
         at=time_slot(F.col("row_time")),

@@ -42,19 +42,24 @@ def rows_to_json(rows: DataFrame, *keep: str, columns: Sequence[str] | None = No
     return rows.select(*map(named, keep), encode_row(row).alias(name))
 
 
-def timed_rows(rows: DataFrame, time_column: str, key_column: str, inserted_column: str) -> DataFrame:
+def timed_rows(
+    rows: DataFrame, time_column: str, key_column: str, inserted_column: str, date_column: str | None = None
+) -> DataFrame:
     """Describe source tables of one shape, told apart by ``table_name``, to the operators.
 
     The result has ``table_name``, ``row_id`` (the primary key), ``row_time`` (the window column),
     ``inserted_at`` (when the row became visible) and ``row`` (all columns). Scans read only what
-    an operator goes on to use.
+    an operator goes on to use. ``date_column`` names a partition column with the UTC date of each
+    row's time. It becomes ``row_date``, by which recovery opens only the days that it needs.
     """
+    dates = [named(date_column).alias("row_date")] if date_column else []
     return rows.select(
         "table_name",
         named(key_column).alias("row_id"),
         time_of(rows, time_column).alias("row_time"),
         time_of(rows, inserted_column).alias("inserted_at"),
-        whole_row(rows).alias("row"),
+        whole_row(rows.drop(date_column) if date_column else rows).alias("row"),
+        *dates,
     )
 
 

@@ -6,7 +6,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_REPEATED_MEMBERS = "spark.sql.variant.allowDuplicateKeys"
 _SETTINGS = {
+    _REPEATED_MEMBERS: "true",
     # Intermediate results are removed once no DataFrame uses them, which a feed without end relies on.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",
@@ -23,3 +25,8 @@ _SETTINGS = {
 def build_session(name: str = "tablefeed", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session set up for feeds. The master and the cluster's size come from ``spark-submit``."""
     return SparkSession.builder.appName(name).config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def accept_repeated_members(spark: SparkSession) -> None:
+    """Let a session of your own read JSON objects that repeat a member name, as :func:`build_session`'s does."""
+    spark.conf.set(_REPEATED_MEMBERS, "true")

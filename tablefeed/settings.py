@@ -212,7 +212,8 @@ class FeedSpec:
     """What one consumer, a pair of table and group, reads and where it publishes.
 
     Rows of equal time are ordered by ``key_columns`` and then by all other columns, so offsets
-    are the same on every re-read. ``topic`` defaults to the table's name.
+    are the same on every re-read. ``topic`` defaults to the table's name. A batch has at most
+    ``windows_per_batch`` windows, and is cut between windows to stay within ``rows_per_batch``.
     """
 
     table: str
@@ -222,6 +223,7 @@ class FeedSpec:
     group: str = DEFAULT_GROUP
     topic: str | None = None
     windows_per_batch: int = DEFAULT_WINDOWS_PER_BATCH
+    rows_per_batch: int | None = None
 
     def __post_init__(self) -> None:
         if self.topic is None:
@@ -233,6 +235,8 @@ class FeedSpec:
         checked("groupName", self.group, GROUP_NAME)
         checked("topic", self.topic, TOPIC_NAME)
         check_at_least("windowsPerBatch", self.windows_per_batch, 1)
+        if self.rows_per_batch is not None:
+            check_at_least("rowsPerBatch", self.rows_per_batch, 1)
 
     @property
     def consumer(self) -> Consumer:
@@ -250,4 +254,5 @@ class FeedSpec:
             group=options.text("groupName", DEFAULT_GROUP),
             topic=options.text("topic"),
             windows_per_batch=options.number("windowsPerBatch", DEFAULT_WINDOWS_PER_BATCH),
+            rows_per_batch=options.number("rowsPerBatch"),
         )

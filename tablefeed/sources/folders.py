@@ -30,6 +30,12 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make an empty folder, unless it is there."""
+    files, location = _locate(spark, path)
+    files.mkdirs(location)
+
+
 def load(spark: SparkSession, paths: Sequence[str], schema: StructType | str) -> DataFrame:
     """All rows under some folders, at any depth. No folders give an empty table."""
     return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)

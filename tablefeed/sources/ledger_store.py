@@ -2,23 +2,27 @@
 
 from __future__ import annotations
 
+import math
 import uuid
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import islice
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablefeed.operators.ledger import PUT_SCHEMA, current_records, ledger_key
+from tablefeed.operators.ledger import CONSUMER, NO_OFFSET, PUT_SCHEMA, REPAIR_SCHEMA, current_records, ledger_key
 from tablefeed.settings import Consumer
-from tablefeed.sources.folders import exists, list_names, load, publish_once
+from tablefeed.sources.folders import exists, list_names, load, make_folder, publish_once
 
 # Only a feed knows its window numbers and its jump. Both are null in puts from elsewhere.
 _FEED_COLUMNS = {"window_id": "bigint", "jump_s": "bigint"}
 _SCHEMA = ", ".join([PUT_SCHEMA, *map(" ".join, _FEED_COLUMNS.items()), "ledger_key string"])
-_SHARED = "shared"
+_SHARED, _MERGED, _REPAIRS = "shared", "_merged", "_repairs"
+# How many shared loads a reader may have to open before an upsert merges them.
+OPEN_LOADS = 16
 # A feed adds a load for each batch, without end, so its loads are filed on shelves of this many puts.
 _PUTS_PER_SHELF = 10_000
 
@@ -42,9 +46,10 @@ class Position(NamedTuple):
 class Ledger:
     """A Parquet table of puts, in which a window's put with the highest ``put_id`` is its record.
 
-    An upsert adds a load and rewrites nothing, so it costs the same however large the ledger is,
-    and loads may come in any order or twice. A feed's loads lie in its consumer's own subfolder,
-    and loads for many consumers in a shared one.
+    An upsert adds a load and rewrites nothing, so loads may come in any order or twice. A feed's
+    loads lie in its consumer's own subfolder, named for their first put and offset. Loads for many
+    consumers lie in a shared one, and are merged from time to time. Offsets that were given to rows
+    outside of any window's turn are *repairs*, which lie apart from the puts.
     """
 
     spark: SparkSession
@@ -52,38 +57,75 @@ class Ledger:
 
     def upsert(self, puts: DataFrame) -> None:
         """Store puts of any consumers. Each replaces a record with a lower ``put_id``."""
-        publish_once(self._stored_form(puts), f"{self.path}/{_SHARED}/{uuid.uuid4().hex}")
+        self._add_shared(self._stored_form(puts))
+        if len(self._shared_loads()) > OPEN_LOADS:
+            self.compact()
 
-    def advance(self, consumer: Consumer, puts: DataFrame, first_put_id: int) -> Position:
-        """Store the puts of one batch of a feed, and return its new position.
+    def compact(self) -> None:
+        """Merge the shared loads into one. They are marked as merged, and may be removed once nobody reads them."""
+        loads = self._shared_loads()
+        self._add_shared(self._load(*loads).distinct())
+        for folder in loads:
+            make_folder(self.spark, f"{self.path}/{_MERGED}/{folder.rpartition('/')[2]}")
+
+    def advance(self, consumer: Consumer, puts: DataFrame, first_put_id: int, after: int = NO_OFFSET) -> Position:
+        """Store the puts of one batch of a feed, which continues ``after`` an offset, and return its new position.
 
         Two copies of a job would both use the same ``first_put_id``, and the second is refused.
         """
-        written = Observation()
-        observed = self._stored_form(puts).observe(written, *_position_aggregates())
-        shelf = first_put_id // _PUTS_PER_SHELF
-        if not publish_once(observed, f"{self.path}/{consumer.label}/{shelf:016d}/{first_put_id:020d}"):
+        shelf = f"{self.path}/{consumer.label}/{first_put_id // _PUTS_PER_SHELF:016d}"
+        folder = f"{shelf}/{first_put_id:020d}-{after + 1:020d}"
+        if not publish_once(self._stored_form(puts), folder):
             raise LedgerConflict(f"another job has moved {consumer} on in {self.path}")
-        return Position(*written.get["newest"], written.get["last_put_id"])
+        return _position(self._load(folder))
+
+    def add_repairs(self, repairs: DataFrame, name: str) -> None:
+        """Store the ``row_offset`` and ``row_id`` of resent rows. A name that was stored before changes nothing."""
+        publish_once(repairs.to(self.repairs().schema), f"{self.path}/{_REPAIRS}/{name}")
+
+    def repairs(self) -> DataFrame:
+        """Every offset that a repair has used."""
+        folder = f"{self.path}/{_REPAIRS}"
+        return load(self.spark, [f"{folder}/{name}" for name in list_names(self.spark, folder)], REPAIR_SCHEMA)
 
     def puts(self) -> DataFrame:
         """Every put, the replaced ones too."""
-        return self._load(self.path)
+        own = [f"{self.path}/{name}" for name in list_names(self.spark, self.path) if name != _SHARED]
+        return self._load(*own, *self._shared_loads())
 
     def records(self, consumer: Consumer | None = None) -> DataFrame:
         """One row for each window, of one consumer or of all."""
         return current_records(self._puts_of(consumer, f"{self.path}/{consumer.label}") if consumer else self.puts())
 
+    def records_between(self, consumer: Consumer, start: int, end: int) -> DataFrame:
+        """A consumer's records, from only those of its loads that can hold offsets above ``start`` up to ``end``."""
+        folder = f"{self.path}/{consumer.label}"
+        shelves = [f"{folder}/{name}" for name in list_names(self.spark, folder)]
+
+        def loads_on(shelf: str) -> list[str]:
+            return [f"{shelf}/{name}" for name in list_names(self.spark, shelf)]
+
+        def covering(places: list[str], first_offset: Callable[[str], float]) -> list[str]:
+            first = bisect_right(places, start + 1, key=first_offset)
+            return places[max(first - 1, 0) : bisect_right(places, end, key=first_offset)]
+
+        shelves = covering(shelves, lambda shelf: min(map(_first_offset, loads_on(shelf)), default=math.inf))
+        loads = covering([each for shelf in shelves for each in loads_on(shelf)], _first_offset)
+        return current_records(self._puts_of(consumer, *loads))
+
     def position(self, consumer: Consumer) -> Position | None:
-        """Where a consumer stands, or None if it never ran.
+        """Where a consumer stands, or None if it never ran. Its ``end_offset`` is past any repairs.
 
         A feed's batch continues from the position before it, so of its own loads only the last is read.
         """
         last_load = list(islice(self._newest_loads(consumer), 1))
         if not last_load and not exists(self.spark, f"{self.path}/{_SHARED}"):
             return None
-        newest, last_put_id = self._puts_of(consumer, *last_load).agg(*_position_aggregates()).first()
-        return None if newest is None else Position(*newest, last_put_id)
+        position = _position(self._puts_of(consumer, *last_load))
+        if position is None or not exists(self.spark, f"{self.path}/{_REPAIRS}"):
+            return position
+        used = self.repairs().where(_is_of(consumer)).agg(F.greatest(F.max("row_offset"), F.lit(position.end_offset)))
+        return position._replace(end_offset=used.first()[0])
 
     def _newest_loads(self, consumer: Consumer) -> Iterator[str]:
         folder = f"{self.path}/{consumer.label}"
@@ -91,9 +133,17 @@ class Ledger:
             for name in reversed(list_names(self.spark, f"{folder}/{shelf}")):
                 yield f"{folder}/{shelf}/{name}"
 
+    def _shared_loads(self) -> list[str]:
+        merged = set(list_names(self.spark, f"{self.path}/{_MERGED}"))
+        folder = f"{self.path}/{_SHARED}"
+        return [f"{folder}/{name}" for name in list_names(self.spark, folder) if name not in merged]
+
+    def _add_shared(self, puts: DataFrame) -> None:
+        """Sorting lets a reader of one consumer skip the others' pages."""
+        publish_once(puts.sortWithinPartitions(*CONSUMER), f"{self.path}/{_SHARED}/{uuid.uuid4().hex}")
+
     def _puts_of(self, consumer: Consumer, *own_folders: str) -> DataFrame:
-        is_own = (F.col("table_name") == consumer.table) & (F.col("group_name") == consumer.group)
-        return self._load(*own_folders, f"{self.path}/{_SHARED}").where(is_own)
+        return self._load(*own_folders, *self._shared_loads()).where(_is_of(consumer))
 
     def _load(self, *folders: str) -> DataFrame:
         return load(self.spark, [folder for folder in folders if exists(self.spark, folder)], _SCHEMA)
@@ -103,6 +153,15 @@ class Ledger:
         return puts.withColumns({**absent, "ledger_key": ledger_key()}).to(self._load().schema)
 
 
-def _position_aggregates() -> tuple[Column, Column]:
+def _is_of(consumer: Consumer) -> Column:
+    return (F.col("table_name") == consumer.table) & (F.col("group_name") == consumer.group)
+
+
+def _first_offset(folder: str) -> int:
+    return int(folder.rpartition("-")[2])
+
+
+def _position(puts: DataFrame) -> Position | None:
     newest = F.max_by(F.struct(*Position._fields[:-1]), F.struct("end_offset", "put_id"))
-    return newest.alias("newest"), F.max("put_id").alias("last_put_id")
+    found, last_put_id = puts.agg(newest, F.max("put_id")).first()
+    return None if found is None else Position(*found, last_put_id)

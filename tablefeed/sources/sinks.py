@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from tablefeed.operators.ledger import OFFSET
 from tablefeed.operators.offsets import chunk_of
 from tablefeed.settings import DEFAULT_ROWS_PER_CHUNK, check_at_least
-from tablefeed.sources.folders import load, publish_once
+from tablefeed.sources.folders import list_names, load, publish_once
+
+_RETRY = ".retry-"
 
 
 class Sink(Protocol):
@@ -27,21 +29,27 @@ class Sink(Protocol):
 
 @dataclass(frozen=True)
 class TopicFolder:
-    """A folder with one Parquet subfolder for each batch, which holds every message exactly once.
+    """A folder with one Parquet subfolder for each attempt at a batch. :meth:`read` takes the newest of each.
 
-    Sorted messages stay sorted: a batch's files, in name order, give them by offset. A retried
-    batch keeps what its first attempt published, since readers may have seen those offsets.
+    So a retried batch replaces its own rows, and nothing is deleted. With ``keep_first`` a retry adds
+    nothing, which is safer for readers that follow the folder and may have seen the first attempt.
+    Sorted messages stay sorted: an attempt's files, in name order, give them by offset.
     """
 
     path: str
+    keep_first: bool = False
 
     def publish(self, messages: DataFrame, batch: str) -> DataFrame:
-        publish_once(messages, f"{self.path}/{batch}")
-        return load(messages.sparkSession, [f"{self.path}/{batch}"], messages.schema)
+        folder, retries = f"{self.path}/{batch}", 0
+        while not publish_once(messages, folder) and not self.keep_first:
+            retries += 1
+            folder = f"{self.path}/{batch}{_RETRY}{retries:06d}"
+        return load(messages.sparkSession, [folder], messages.schema)
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
-        """All messages that were published, with the columns in ``schema``."""
-        return load(spark, [self.path], schema)
+        """All messages that were published and not replaced, with the columns in ``schema``."""
+        newest = {name.partition(_RETRY)[0]: name for name in list_names(spark, self.path)}
+        return load(spark, [f"{self.path}/{name}" for name in newest.values()], schema)
 
 
 @dataclass(frozen=True)
@@ -51,11 +59,14 @@ class KafkaTopics:
     Blocks of ``rows_per_chunk`` consecutive offsets go to the partitions in turn. Each partition
     has one writer, so its messages are in offset order; with one partition the whole topic is.
     Headers carry the consumer and the offset, by which readers can drop the repeats of a retry.
+    A batch is sent from a copy in the folder ``outbox``, so a retry gives each offset the same row
+    even if the table has changed. A copy is not needed once the ledger has its batch.
     ``options`` go to Spark's Kafka writer; they may hold credentials, so they are never shown.
     """
 
     options: Mapping[str, str] = field(repr=False)
     partitions: int
+    outbox: str
     rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK
     format: str = "kafka"
 
@@ -78,5 +89,6 @@ class KafkaTopics:
         )
 
     def publish(self, messages: DataFrame, batch: str) -> DataFrame:
-        self.records(messages).write.format(self.format).options(**self.options).mode("append").save()
-        return messages
+        staged = TopicFolder(self.outbox, keep_first=True).publish(messages, batch)
+        self.records(staged).write.format(self.format).options(**self.options).mode("append").save()
+        return staged

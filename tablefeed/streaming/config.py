@@ -8,7 +8,7 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from tablefeed.settings import DEFAULT_ROWS_PER_CHUNK, FeedSpec, InvalidOption, Options
+from tablefeed.settings import DEFAULT_ROWS_PER_CHUNK, FeedSpec, InvalidOption, Options, checked
 from tablefeed.sources.ledger_store import Ledger
 from tablefeed.sources.sinks import KafkaTopics, Sink, TopicFolder
 from tablefeed.sources.tables import CatalogTable, FileTable, JdbcTable, Table
@@ -28,12 +28,12 @@ def feeds_from_config(spark: SparkSession, config: Mapping[str, Any]) -> list[Fe
     return feeds
 
 
-def feed_from_options(spark: SparkSession, texts: Mapping[str, Any]) -> Feed:
-    """A feed from its table, group, columns, windows, topic, sink, ledger and checkpoint."""
+def feed_from_options(spark: SparkSession, texts: Mapping[str, Any], sink: Sink | None = None) -> Feed:
+    """A feed from its table, group, columns, windows, topic, ledger and checkpoint, and its sink unless given."""
     options, spec = Options(texts), FeedSpec.from_options(texts)
     checkpoint = options.text("checkpointLocation") or f"{options.required('checkpoints')}/{spec.consumer.label}"
     ledger = Ledger(spark, options.required("ledger"))
-    return Feed(spark, spec, _table(options, spec), _sink(options, spec), ledger, checkpoint)
+    return Feed(spark, spec, _table(options, spec), sink or _sink(options, spec, checkpoint), ledger, checkpoint)
 
 
 def _table(options: Options, spec: FeedSpec) -> Table:
@@ -47,13 +47,17 @@ def _table(options: Options, spec: FeedSpec) -> Table:
     return CatalogTable(name)
 
 
-def _sink(options: Options, spec: FeedSpec) -> Sink:
+def _sink(options: Options, spec: FeedSpec, checkpoint: str) -> Sink:
     if options.text("topicFolder"):
-        return TopicFolder(f"{options.text('topicFolder')}/{spec.topic}")
+        retries = checked("retries", options.text("retries", "replace"), "replace|keep_first")[0]
+        return TopicFolder(f"{options.text('topicFolder')}/{spec.topic}", keep_first=retries == "keep_first")
     if not options.section("kafka"):
         raise InvalidOption("give either topicFolder or a kafka section")
+    # Each partition has one writer, so no default would suit both a small table and a backfill.
+    options.required("topicPartitions")
     return KafkaTopics(
         {f"kafka.{name}": value for name, value in options.section("kafka").items()},
-        options.number("topicPartitions", 1),
+        options.number("topicPartitions"),
+        options.text("outbox", f"{checkpoint}/outbox"),
         options.number("rowsPerChunk", DEFAULT_ROWS_PER_CHUNK),
     )

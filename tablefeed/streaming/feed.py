@@ -11,18 +11,22 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablefeed.functions.instants import floor_div
+from tablefeed.functions.json_rows import named
 from tablefeed.operators.ledger import NO_OFFSET
-from tablefeed.operators.messages import batch_puts, feed_messages, renumbered_windows
-from tablefeed.operators.offsets import slice_feed
+from tablefeed.operators.messages import batch_puts, feed_messages, renumbered_windows, with_recorded_offsets
+from tablefeed.operators.offsets import count_per_window, slice_feed
+from tablefeed.operators.windows import assign_windows
 from tablefeed.plans.staging import pin
 from tablefeed.plans.tasks import together
 from tablefeed.settings import FeedSpec, Windows, now_ms
+from tablefeed.sources.folders import publish_once
 from tablefeed.sources.ledger_store import Ledger, LedgerConflict, Position
 from tablefeed.sources.sinks import Sink
 from tablefeed.sources.stream import DueWindowsSource, register
@@ -87,17 +91,19 @@ class Feed:
         Raises :class:`SourceChanged` rather than give an offset to another row than it had.
         """
         covers = F.least("end_offset", F.lit(end)) > F.greatest("start_offset", F.lit(start))
-        records = self.ledger.records(self.spec.consumer).where(covers)
-        first = F.min_by(F.struct("window_start_ms", "start_offset", "window_id"), "window_start_ms")
+        records = pin(self.ledger.records_between(self.spec.consumer, start, end).where(covers))
+        first = F.min_by(F.struct("window_start_ms", "window_id"), "window_start_ms")
         oldest, last_start_ms = records.agg(first, F.max("window_start_ms")).first()
         if oldest is None:
             raise LedgerConflict(f"{self.spec.consumer} has sent no offset above {start} and up to {end}")
         spec = replace(self.spec, windows=_series(self.spec.windows, oldest.window_start_ms, oldest.window_id or 0))
         ids = range(oldest.window_id or 0, spec.windows.first_from(last_start_ms) + 1)
-        messages = feed_messages(self.read(*spec.windows.span(ids)), spec, ids, now_ms(), oldest.start_offset)
-
         window_id = floor_div(F.col("window_start_ms") - spec.windows.start_ms, 1000 * spec.windows.jump_s)
-        changed = renumbered_windows(messages, records.withColumn("window_id", window_id)).orderBy("window_id").first()
+        records = records.withColumn("window_id", window_id)
+        reread = feed_messages(self.read(*spec.windows.span(ids)), spec, ids, now_ms())
+        messages = with_recorded_offsets(reread, records)
+
+        changed = renumbered_windows(messages, records).orderBy("window_id").first()
         if changed:
             raise SourceChanged("window {} had {} rows when it was sent and has {} now".format(*changed))
         return slice_feed(messages, start, end)
@@ -144,8 +150,24 @@ class _Run:
         """Take a batch of :class:`DueWindowsSource`, which is one row or none."""
         for start_ms, first_window, stop_window in batch.collect():
             spec = replace(self.feed.spec, windows=replace(self.feed.spec.windows, start_ms=start_ms))
-            if ids := self._unrecorded(spec, range(first_window, stop_window)):
-                self._deliver(spec, ids)
+            for part in self._parts(spec, range(first_window, stop_window), batch_id):
+                if ids := self._unrecorded(spec, part):
+                    self._deliver(spec, ids)
+
+    def _parts(self, spec: FeedSpec, ids: range, batch_id: int) -> list[range]:
+        """A batch's windows, cut by their rows. The cuts are stored, since a retry must make the same ones."""
+        if spec.rows_per_batch is None or len(ids) == 1:
+            return [ids]
+        spark, path = self.feed.spark, f"{self.feed.checkpoint}/row_counts/{batch_id}"
+        rows = self.feed.table.scan(spark, spec.time_column, *spec.windows.span(ids)).select(named(spec.time_column))
+        publish_once(count_per_window(assign_windows(rows, spec.time_column, spec.windows, ids), ids), path)
+        cuts, taken = [ids.start], 0
+        for window_id, count in sorted(spark.read.parquet(path).collect()):
+            if taken and count and taken + count > spec.rows_per_batch:
+                cuts.append(window_id)
+                taken = 0
+            taken += count
+        return [range(*bounds) for bounds in pairwise([*cuts, ids.stop])]
 
     def _deliver(self, spec: FeedSpec, ids: range) -> None:
         feed, clock_ms = self.feed, now_ms() if self.clock_ms is None else self.clock_ms
@@ -154,7 +176,7 @@ class _Run:
         name = f"{spec.consumer.label}-{after + 1:020d}-{low_ms}-{high_ms}"
         published = feed.sink.publish(feed_messages(feed.read(low_ms, high_ms), spec, ids, clock_ms, after), name)
         puts = batch_puts(published, spec, ids, clock_ms, after, put_id)
-        self.position = feed.ledger.advance(spec.consumer, puts, put_id)
+        self.position = feed.ledger.advance(spec.consumer, puts, put_id, after)
 
         log.info("%s sent windows %d to %d, up to offset %d", spec.consumer, ids[0], ids[-1], self.position.end_offset)
         if feed.on_batch:

@@ -1,7 +1,8 @@
 """Restarting and repairing all configured consumers together, from the ledger alone.
 
 As in a single feed, messages go out first and the ledger follows. After a failure in between, run
-again with the same clock: a folder then keeps the messages it has, and a broker gets them again.
+again with the same clock: a broker then gets the same messages again, and a folder, which must be
+set to ``keep_first``, keeps those it has.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ def resume_all(
     consumers: DataFrame, puts: DataFrame, rows: DataFrame, sink: Sink, ledger: Ledger, clock_ms: int
 ) -> DataFrame:
     """Catch every consumer up from its position in ``puts``, and return the messages sent."""
-    restarts = pin(fleet.restart_points(consumers, puts, clock_ms))
+    restarts = pin(fleet.restart_points(consumers, puts, ledger.repairs(), clock_ms))
     published = sink.publish(fleet.catch_up_messages(restarts, rows, clock_ms), f"resume-{clock_ms}")
     ledger.upsert(fleet.catch_up_puts(restarts, published, clock_ms))
     return published
@@ -34,9 +35,13 @@ def resend_missed(
     ledger: Ledger,
     clock_ms: int,
 ) -> DataFrame:
-    """Send the rows of committed windows that were never ``delivered``, and return the messages sent."""
-    points = pin(fleet.repair_points(consumers, puts))
-    messages = fleet.missed_messages(points, puts, commits, rows, delivered, clock_ms)
-    published = sink.publish(messages, f"resend-{clock_ms}")
-    ledger.upsert(fleet.repair_puts(points, published, clock_ms))
+    """Send the rows of committed windows that were never ``delivered``, and return the messages sent.
+
+    Their offsets are stored as repairs, so every window's record stays as it was. A feed that is
+    running does not see them, so stop the consumers first.
+    """
+    repairs, name = ledger.repairs(), f"resend-{clock_ms}"
+    missed = fleet.missed_rows(pin(fleet.repair_points(consumers, puts, repairs)), puts, commits, rows, delivered)
+    published = sink.publish(fleet.repair_messages(missed, repairs, clock_ms), name)
+    ledger.add_repairs(published, name)
     return published

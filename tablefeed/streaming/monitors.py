@@ -13,10 +13,14 @@ from tablefeed.functions.instants import MICROS_PER_SECOND, as_long, floor_div,
 from tablefeed.operators.ledger import CONSUMER, RECORD, offset_or_none
 from tablefeed.operators.topics import readable
 from tablefeed.plans.joins import lookup
+from tablefeed.plans.spans import any_of, covering_spans
 from tablefeed.sources.upsert_table import UpsertTable
 from tablefeed.streaming.live_table import LiveTable, apply_load, each_batch, store_aggregate
 
 _DAY = (*CONSUMER, "row_date")
+_EVENT_SCHEMA = (
+    "table_name string, group_name string, topic string, row_id bigint, at_us bigint, wait_us bigint, batch_id bigint"
+)
 _TALLY_SCHEMA = "table_name string, group_name string, row_date date, owed_rows bigint, on_time_rows bigint"
 
 
@@ -71,30 +75,37 @@ def delivery_watch(
     their windows are not owed every row, and are left out.
 
     Either stream may be any time ahead. Both are landed in a table, which a state store could not
-    hold for long, and each batch is matched only with the part of it that is recent enough to matter.
+    hold for long, and each batch is matched only with the days of it that are near enough to matter.
     """
     spark = rows.sparkSession
     wait_s = as_long(F.col("size_s")) + F.col("delay_s") + grace_s
     watched = consumers.where(F.col("jump_s").between(1, F.col("size_s"))).select(
         *CONSUMER, "topic", "start_ms", (wait_s * MICROS_PER_SECOND).alias("wait_us")
     )
-    longest_wait_us = max(watched.agg(F.max("wait_us")).first()[0] or 0, 0)
+    longest_wait_s = max(watched.agg(F.max("wait_us")).first()[0] or 0, 0) // MICROS_PER_SECOND
     time = to_micros(F.col("row_time"))
     events = rows.select("table_name", "row_id", time.alias("at_us")).unionByName(
         readable(records, key_member).select("topic", "row_id", to_micros(F.col("appended_at")).alias("at_us")),
         allowMissingColumns=True,
     )
-    history = UpsertTable(spark, f"{path}/_events", _owed_and_arrived(events, watched, 0).schema, lambda rows: rows)
+    # Events are stored in time order, so that a reader of some days skips the row groups of all others.
+    schema = StructType.fromDDL(_EVENT_SCHEMA)
+    history = UpsertTable(spark, f"{path}/_events", schema, lambda rows: rows.to(schema).sortWithinPartitions("at_us"))
     tallies = UpsertTable(spark, path, StructType.fromDDL(_TALLY_SCHEMA), _add_up)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        apply_load(history, _owed_and_arrived(batch, watched, batch_id), batch_id)
+        batch.persist()
+        try:
+            apply_load(history, _owed_and_arrived(batch, watched, batch_id), batch_id)
+        finally:
+            batch.unpersist()
         known = history.unmerged()
         if batch_id > 0:
             new = known.where(F.col("batch_id") == batch_id)
-            earliest_us = new.agg(F.min("at_us")).first()[0]
-            recent = known.where(F.col("at_us") >= as_long(earliest_us) - longest_wait_us)
-            known = recent.join(new.select("row_id").distinct(), "row_id", "left_semi")
+            second = floor_div(F.col("at_us"), MICROS_PER_SECOND)
+            spans = covering_spans(new, second - longest_wait_s, second + longest_wait_s + 1)
+            near = any_of(F.col("at_us").between(*(bound * MICROS_PER_SECOND for bound in span)) for span in spans)
+            known = known.where(near).join(new.select("row_id").distinct(), "row_id", "left_semi")
         apply_load(tallies, _new_outcomes(known, batch_id), batch_id)
 
     return LiveTable(each_batch(events, path, apply), tallies.read)

@@ -76,13 +76,16 @@ def test_a_database_and_a_broker_are_set_up_from_options_alone(spark):
         "reader": {"password": "secret"},
         "kafka": {"bootstrap.servers": "broker.invalid:9092"},
         "numPartitions": 50,
+        "topicPartitions": 6,
         "ledger": "ledger",
-        "checkpoints": "checkpoints",
+        "checkpointLocation": "checkpoint",
     }
     (feed,) = feeds_from_config(spark, options)
     assert feed.table == JdbcTable(options["url"], "dbo.ticks", properties={"password": "secret"})
-    assert feed.sink == KafkaTopics({"kafka.bootstrap.servers": "broker.invalid:9092"}, 1, rows_per_chunk=50)
+    assert feed.sink == KafkaTopics({"kafka.bootstrap.servers": "broker.invalid:9092"}, 6, "checkpoint/outbox", 50)
     assert "secret" not in repr(feed)
+    with pytest.raises(InvalidOption, match="topicPartitions is required"):
+        feeds_from_config(spark, {**options, "topicPartitions": None})
     with pytest.raises(InvalidOption, match="configured 2 times"):
         feeds_from_config(spark, {**options, "feeds": [{"topic": "a"}, {"topic": "b"}]})
 

@@ -7,9 +7,11 @@ from datetime import UTC, datetime, timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tablefeed.operators.ledger import REPAIR_SCHEMA
 from tablefeed.settings import FeedSpec, SettingsChanged, Windows, now_ms
 from tablefeed.sources.ledger_store import Ledger, LedgerConflict
-from tablefeed.sources.sinks import TopicFolder
+from tablefeed.sources.sinks import KafkaTopics, TopicFolder
+from tablefeed.sources.stream import DueWindowsSource, register
 from tablefeed.sources.tables import FileTable
 from tablefeed.streaming.feed import Feed, SourceChanged, catch_up_all, follow
 from tests.support import START_MS, TICK_FEED, TICK_SCHEMA, TICKS, at, frame, ms, rows_of
@@ -60,7 +62,7 @@ def recorded(feed: Feed) -> list[tuple]:
 
 @dataclass(frozen=True)
 class BrokenLedger(Ledger):
-    def advance(self, consumer, puts, first_put_id):
+    def advance(self, *arguments):
         raise OSError("the ledger is out")
 
 
@@ -97,9 +99,55 @@ def test_without_its_checkpoint_a_sliding_feed_goes_on_one_jump_after_its_last_w
     assert recorded(feed) == [(0, -1, 4), (1, 4, 6), (2, 6, 7), (3, 7, 9)]
 
 
-def test_a_retried_batch_keeps_the_offsets_that_readers_may_have_seen(feed):
+def fail_before_the_ledger(feed: Feed, clock_ms: int) -> None:
     with pytest.raises(StreamingQueryException, match="the ledger is out"):
-        replace(feed, ledger=BrokenLedger(feed.spark, feed.ledger.path)).catch_up(ms(420))
+        replace(feed, ledger=BrokenLedger(feed.spark, feed.ledger.path)).catch_up(clock_ms)
+
+
+def test_a_retried_batch_replaces_its_rows(feed):
+    fail_before_the_ledger(feed, ms(420))
+    insert(feed, (10, at(45)))
+    feed.catch_up(ms(420))
+    assert sent(feed) == [(0, 0, 2), (1, 0, 3), (2, 0, 4), (3, 0, 10), (4, 0, 5), (5, 1, 5), (6, 1, 6)]
+    assert recorded(feed) == [(0, -1, 4), (1, 4, 6)]
+
+
+def test_a_broker_never_gets_two_rows_under_one_offset(feed, tmp_path):
+    broker = KafkaTopics({"path": f"{tmp_path}/broker"}, 2, f"{tmp_path}/outbox", format="parquet")
+    feed = replace(with_spec(feed, rows_per_batch=6), sink=broker)
+    fail_before_the_ledger(feed, ms(600))
+    insert(feed, (10, at(45)))
+    feed.catch_up(ms(600))
+    records = feed.spark.read.parquet(f"{tmp_path}/broker").select("value", "headers.value").collect()
+    received = [(int(headers[-1]), json.loads(value)["id"]) for value, headers in records]
+    assert sorted(received) == sorted((offset, row) for offset, _, row in TICK_FEED + TICK_FEED[:6])
+    assert recorded(feed) == LEDGER
+
+
+def test_a_batch_is_cut_between_windows_to_keep_its_row_limit(feed):
+    positions = []
+    replace(with_spec(feed, rows_per_batch=3), on_batch=positions.append).catch_up(ms(600))
+    assert (sent(feed), recorded(feed)) == (TICK_FEED, LEDGER)
+    assert [(position.window_id, position.end_offset) for position in positions] == [(0, 3), (3, 6), (4, 7)]
+
+
+def test_a_feed_goes_on_after_repaired_offsets_and_can_replay_across_them(feed):
+    feed.catch_up(ms(420))
+    feed.ledger.add_repairs(frame(feed.spark, REPAIR_SCHEMA, [(*feed.spec.consumer, 6, 99, at(430))]), "repair")
+    feed.catch_up(ms(600))
+    assert sent(feed) == summary(feed.replay(-1, 99)) == [*TICK_FEED[:6], (7, 3, 7), (8, 4, 9)]
+
+
+def test_many_feeds_start_side_by_side_and_share_no_source(feed):
+    assert register(feed.spark, DueWindowsSource) != register(feed.spark, DueWindowsSource)
+    feeds = [replace(with_spec(feed, group=f"g{n}"), checkpoint=f"{feed.checkpoint}-{n}") for n in range(8)]
+    catch_up_all(feeds, ms(600))
+    assert [sent(each) for each in feeds] == [TICK_FEED] * 8
+
+
+def test_a_folder_can_keep_the_offsets_of_a_first_attempt_that_readers_may_have_seen(feed):
+    feed = replace(feed, sink=replace(feed.sink, keep_first=True))
+    fail_before_the_ledger(feed, ms(420))
     assert (sent(feed), recorded(feed)) == (TICK_FEED[:6], [])
     insert(feed, (10, at(45)))
     feed.catch_up(ms(600))

@@ -2,11 +2,16 @@
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tablefeed.jobs import audits, feeds, ledger, recovery, topics
+from tablefeed.jobs.carrier import CLOCK_MS, Carrier
 from tablefeed.jobs.statements import expand, statement
 from tablefeed.operators.ledger import CONSUMER, RECORD
+from tablefeed.operators.topics import readable
 from tablefeed.sources.ledger_store import Ledger
+from tablefeed.sources.sinks import TopicFolder
+from tablefeed.streaming import fleet
 from tests.support import assert_matches_sql, rows_of
 
 
@@ -78,15 +83,25 @@ def test_resuming_records_every_new_window_so_that_a_second_run_has_nothing_to_a
     assert rows_of(stored("skipped"), "group_name") == [("backwards",), ("no jump",), ("no size",)]
 
 
-def test_resent_offsets_are_recorded_so_that_they_are_not_given_out_again(run, new_puts, check):
+def test_resent_rows_are_recorded_apart_from_the_windows_and_a_resume_goes_on_after_them(
+    spark, odd_tables, tmp_path, run, new_puts, check
+):
     run(feeds.resend_missed_rows)
+    store, carrier = Ledger(spark, str(tmp_path / "ledger")), Carrier(spark, odd_tables)
     check(
-        new_puts().select(*CONSUMER, "end_offset"),
-        f"""
-        SELECT table_name, group_name, max(row_offset) AS end_offset
-        FROM ({statement("resend_missed_rows")}) GROUP BY ALL
-        """,
+        store.repairs().select(*CONSUMER, "row_offset", "row_id"),
+        f"SELECT table_name, group_name, row_offset, scan_id AS row_id FROM ({statement('resend_missed_rows')})",
     )
+    # No window's record has changed, so the count audit and a replay find what they found before.
+    assert new_puts().count() == 0
+
+    sink, delivered = TopicFolder(str(tmp_path / "again")), readable(carrier.records, "scan_id")
+    tables = carrier.consumers, carrier.puts, carrier.commits, carrier.scans
+    assert fleet.resend_missed(*tables, delivered, sink, store, CLOCK_MS + 1).count() == 0
+    repaired = store.repairs().groupBy(*CONSUMER).agg(F.max("row_offset").alias("repaired"))
+    resumed = run(feeds.resume_from_ledger).groupBy(*CONSUMER).agg(F.min("row_offset").alias("resumed"))
+    pairs = rows_of(repaired.join(resumed, list(CONSUMER)), "repaired", "resumed")
+    assert pairs and all(last + 1 == first for last, first in pairs)
 
 
 def test_an_import_stores_the_sound_writes_and_sets_the_cells_of_the_others_aside(run, new_puts, stored, check):

@@ -1,5 +1,7 @@
 """The stored ledger, and what is worked out from it, on the five minutes of the ticks."""
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from tablefeed.operators import cells, commits, ledger, recovery
 from tablefeed.operators.ledger import PUT_SCHEMA
 from tablefeed.operators.rows import timed_rows
 from tablefeed.settings import Consumer
+from tablefeed.sources import ledger_store
 from tablefeed.sources.ledger_store import Ledger, LedgerConflict
 from tests.support import START, TICK_FEED, TICK_SCHEMA, TICKS, at, frame, ms, rows_of
 
@@ -75,6 +78,43 @@ def test_a_load_that_was_cut_off_is_not_seen(store, puts, tmp_path):
     assert store.puts().count() == 2
 
 
+def test_a_restart_and_a_replay_read_few_loads_after_thousands_of_batches(store, puts, tmp_path):
+    store.advance(G1, puts.limit(1), 0)
+    (template,) = (tmp_path / "ledger").glob("*/*/*/*.parquet")
+    first = pq.read_table(template)
+    for batch in range(1, 2500):
+        changes = {"put_id": 10 * batch, "window_start_ms": ms(60 * batch), "end_offset": 4 * batch + 3}
+        row = {**first.to_pylist()[0], **changes, "start_offset": 4 * batch - 1}
+        folder = template.parents[2] / f"{batch // 1000:016d}" / f"{10 * batch:020d}-{4 * batch:020d}"
+        folder.mkdir(parents=True)
+        pq.write_table(pa.Table.from_pylist([row], first.schema), folder / "part.parquet")
+    assert store.position(G1).end_offset == 9999
+    records = store.records_between(G1, 3997, 4004)
+    assert rows_of(records, "end_offset") == [(3999,), (4003,), (4007,)]
+    assert len(records.inputFiles()) == 3
+
+
+def test_shared_loads_are_merged_before_they_are_many(monkeypatch, store, puts):
+    monkeypatch.setattr(ledger_store, "OPEN_LOADS", 2)
+    for put_id in [*range(5), 0]:
+        store.upsert(puts.where(F.col("put_id") == put_id).coalesce(1))
+        assert len({file.rpartition("/")[0] for file in store.puts().inputFiles()}) <= 2
+    assert rows_of(store.records().select(*puts.columns)) == rows_of(puts)
+
+
+def test_a_replay_opens_only_the_files_of_its_days(spark, puts, tmp_path):
+    days = frame(spark, TICK_SCHEMA, [*TICKS, (20, at(-86_400)), (21, at(86_400))]).withColumn("day", F.to_date("ts"))
+    days.withColumn("table_name", F.lit("ticks")).write.parquet(f"{tmp_path}/t", partitionBy="day")
+    rows = timed_rows(spark.read.parquet(f"{tmp_path}/t"), "ts", "id", "ts", date_column="day")
+    # These files are ruined on purpose, so that opening one would fail.
+    for file in tmp_path.glob("t/day=*/*.parquet"):
+        if file.parent.name != "day=2024-01-01":
+            file.write_bytes(b"ruined")
+    replayed = recovery.replay(puts, commit_log(spark, 3), rows).messages
+    assert rows_of(replayed, "row_offset", "row_id") == [(4, 5), (5, 6), (6, 7), (7, 9)]
+    assert rows_of(recovery.rows_near(rows, puts.withColumn("table_name", F.lit("other")))) == []
+
+
 def test_the_second_copy_of_a_job_is_refused(store, puts):
     store.advance(G1, puts, 0)
     with pytest.raises(LedgerConflict):

@@ -27,7 +27,7 @@ def in_files(folder) -> list[list[dict]]:
 
 
 def test_a_folder_holds_a_batch_once_and_in_offset_order(messages, tmp_path):
-    topic = TopicFolder(str(tmp_path))
+    topic = TopicFolder(str(tmp_path), keep_first=True)
     topic.publish(messages, "batch")
     assert topic.publish(messages.limit(1), "batch").count() == 8
     files = in_files(tmp_path / "batch")
@@ -35,9 +35,16 @@ def test_a_folder_holds_a_batch_once_and_in_offset_order(messages, tmp_path):
     assert [row["row_offset"] for rows in files for row in rows] == list(range(8))
 
 
+def test_the_newest_attempt_at_a_batch_replaces_the_earlier_ones(spark, messages, tmp_path):
+    topic = TopicFolder(str(tmp_path))
+    for batch, rows in [("a", 8), ("b", 1), ("a", 5), ("a", 2)]:
+        assert topic.publish(messages.where(F.col("row_offset") < rows), batch).count() == rows
+    assert rows_of(topic.read(spark, "row_offset bigint")) == [(0,), (0,), (1,)]
+
+
 @pytest.mark.parametrize(("partitions", "expected"), [(1, [list(range(8))]), (2, [[0, 1, 2, 6, 7], [3, 4, 5]])])
 def test_each_broker_partition_has_one_writer_that_sends_in_offset_order(messages, tmp_path, partitions, expected):
-    broker = KafkaTopics({"path": str(tmp_path)}, partitions, rows_per_chunk=3, format="parquet")
+    broker = KafkaTopics({"path": str(tmp_path)}, partitions, f"{tmp_path}/_outbox", rows_per_chunk=3, format="parquet")
     broker.publish(messages.orderBy(F.desc("row_offset")), "batch")
     writers = in_files(tmp_path)
     assert [[int(record["headers"][-1]["value"]) for record in records] for records in writers] == expected

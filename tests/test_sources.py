@@ -2,13 +2,12 @@
 
 import json
 import sqlite3
-import sys
 import uuid
 from contextlib import closing
 from dataclasses import replace
 from pathlib import Path
-from types import SimpleNamespace
 
+import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -16,11 +15,13 @@ import pytest
 from pyspark.errors import PySparkException, StreamingQueryException
 from pyspark.sql import functions as F
 
+from tablefeed.operators.rows import rows_to_json
 from tablefeed.settings import InvalidOption, Options
 from tablefeed.sources.arrow_scans import scan_from_options
 from tablefeed.sources.stream import table_stream
 from tablefeed.sources.tables import CatalogTable, FileTable, JdbcTable
 from tablefeed.streaming.config import feed_from_options
+from tablefeed.streaming.consumer_stream import consumer_stream
 from tablefeed.streaming.feed import drain
 from tests.support import START_MS, TICK_FEED, TICK_SCHEMA, TICKS, at, frame, ms, plan_of, rows_of
 
@@ -101,7 +102,8 @@ def test_files_partitioned_by_date_are_opened_only_for_the_days_in_range(spark,
     dated.write.parquet(f"{tmp_path}/t", partitionBy="day")
     scan = FileTable(f"{tmp_path}/t", date_column="day").scan(spark, "ts", ms(0), ms(60))
     assert rows_of(scan, "id", "ts") == FIRST_MINUTE
-    assert "PartitionFilters: [isnotnull(day" in plan_of(scan)
+    assert {Path(file).parent.name for file in scan.inputFiles()} == {"day=2024-01-01"}
+    assert rows_of(FileTable(f"{tmp_path}/t", date_column="day").scan(spark, "ts", ms(10**6), ms(10**6))) == []
 
 
 def test_a_catalog_table_is_read_by_name(spark):
@@ -166,19 +168,79 @@ def test_a_stream_of_a_database_table_takes_its_columns_from_the_table(spark, tm
     assert rows_of(delivered, "id", "value")[0] == (2, '{"id":2,"ts":"2024-01-01 00:00:00.000000","odd name":0.5}')
 
 
-def test_a_module_that_buffers_whole_results_is_not_asked_for_a_whole_column(monkeypatch):
-    statements = []
-
-    def connect():
-        connection = sqlite3.connect(":memory:")
-        connection.executescript("CREATE TABLE ticks (id INTEGER, ts TEXT); INSERT INTO ticks VALUES (1, NULL)")
-        connection.set_trace_callback(statements.append)
-        return connection
-
-    monkeypatch.setitem(sys.modules, "psycopg", SimpleNamespace(connect=connect))
-    scan = scan_from_options(Options({"module": "psycopg", "tableName": "ticks", "timeColumn": "ts"}))
-    assert scan.schema() == pa.schema({"id": pa.int64(), "ts": pa.timestamp("us")})
-    assert all("1 = 0" in statement or "LIMIT" in statement for statement in statements)
+def test_a_database_stream_has_the_declared_types_whatever_its_first_rows_hold(spark, tmp_path):
+    options = {"module": "sqlite3", "connect": json.dumps([str(tmp_path / "t.db")]), "tableName": "t"}
+    with closing(sqlite3.connect(tmp_path / "t.db", autocommit=True)) as connection:
+        connection.execute("CREATE TABLE t (ts DATETIME, n INTEGER, x NUMERIC, price DECIMAL(9, 2), day DATE)")
+        stream = table_stream(spark, {"timeColumn": "ts", "startTime": START_MS, "asOf": ms(360), **options})
+        rows = [(str(at(1)), None, whole, 3, None) for whole in range(10_001)]
+        connection.execute("BEGIN")
+        connection.executemany("INSERT INTO t VALUES (?, ?, ?, ?, ?)", [*rows, (str(at(2)), 7, 1.5, 0.1, "2024-01-01")])
+        connection.execute("COMMIT")
+        connection.execute("ALTER TABLE t ADD COLUMN seal BLOB")
+        connection.execute("UPDATE t SET seal = x'0102' WHERE n = 7")
+    drain(stream.writeStream.option("checkpointLocation", f"{tmp_path}/checkpoint").start(f"{tmp_path}/out"))
+    values = [value for _, value in rows_of(spark.read.parquet(f"{tmp_path}/out"), "ts", "value")]
+    assert len(values) == 10_002 and values[0] == '{"ts":"2024-01-01 00:00:01.000000","x":0.0,"price":3.00}'
+    last = '{"ts":"2024-01-01 00:00:02.000000","n":7,"x":1.5,"price":0.10,"day":"2024-01-01","seal":"AQI="}'
+    assert values[-1] == last
+
+
+def test_types_come_from_the_information_schema_and_unknown_ones_are_refused(tmp_path):
+    options = {"module": "duckdb", "connect": json.dumps([str(tmp_path / "t.db")]), "timeColumn": "ts"}
+    with duckdb.connect(tmp_path / "t.db") as connection:
+        connection.execute("CREATE TABLE t (ts TIMESTAMP, n INT, price DECIMAL(9, 3), paid BOOL, note TEXT, x REAL)")
+        connection.execute("CREATE TABLE odd (ts TIMESTAMP, span INTERVAL)")
+    types = [pa.timestamp("us"), pa.int64(), pa.decimal128(9, 3), pa.bool_(), pa.string(), pa.float64()]
+    assert scan_from_options(Options({**options, "tableName": "main.t"})).schema().types == types
+    with pytest.raises(InvalidOption, match="give a schema"):
+        scan_from_options(Options({**options, "tableName": "odd"})).schema()
+
+
+def test_a_column_that_a_later_file_brings_is_sent(spark, tmp_path):
+    (tmp_path / "t").mkdir()
+    pq.write_table(pa.table({"id": [1], "ts": [at(1)]}), tmp_path / "t" / "a.parquet")
+    options = {"path": f"{tmp_path}/t", "timeColumn": "ts", "startTime": START_MS, "asOf": ms(360)}
+    running = table_stream(spark, options)
+    added = {"memo": ["é"], "rate": [float("nan")], "seen": [at(0.5)], "tags": [[1, None]]}
+    pq.write_table(pa.table({"id": [2], "ts": [at(2)], **added}), tmp_path / "t" / "b.parquet")
+
+    scan = FileTable(f"{tmp_path}/t").scan(spark, "ts", ms(0), ms(60))
+    assert rows_of(scan, "id", "memo") == [(1, None), (2, "é")]
+    assert "memo" in table_stream(spark, options).columns
+    drain(running.writeStream.option("checkpointLocation", f"{tmp_path}/checkpoint").start(f"{tmp_path}/out"))
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out"), "value") == rows_of(rows_to_json(scan))
+
+
+@pytest.mark.parametrize("unit", ["us", "ms"])
+def test_a_minute_of_a_sorted_file_without_zones_costs_about_its_own_rows(spark, tmp_path, unit):
+    seconds = pa.array(START_MS // 1000 + np.arange(500_000), pa.timestamp("s"))
+    pq.write_table(pa.table({"ts": seconds.cast(pa.timestamp(unit))}), tmp_path / "t.parquet", row_group_size=10_000)
+    scan = FileTable(f"{tmp_path}/t.parquet").scan(spark, "ts", ms(123_000), ms(123_060))
+    assert len(scan.collect()) == 61
+    leaf = scan._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert leaf.metrics().apply("numOutputRows").value() == 10_000
+
+
+def test_a_query_of_your_own_on_a_database_goes_on_from_the_ledger_and_gets_a_new_column(spark, derby, tmp_path):
+    url, execute = derby
+    options = {"url": url, "tableName": "ticks", "timeColumn": "ts", "startTime": START_MS, "windowsPerBatch": 2}
+
+    def run(group: str, checkpoint: str, clock_s: int, check: str = "true") -> list[tuple]:
+        places = {"ledger": f"{tmp_path}/ledger", "checkpointLocation": f"{tmp_path}/{checkpoint}"}
+        stream = consumer_stream(spark, {**options, **places, "groupName": group})
+        chosen = stream.rows.where(F.assert_true(F.expr(check)).isNull())
+        out = f"{tmp_path}/{checkpoint}-out"
+        stream.catch_up(chosen.writeStream.option("path", out), ms(clock_s))
+        return rows_of(spark.read.parquet(out), "row_offset", "window_id", "row.id", "value")
+
+    assert [row[:3] for row in run("a", "first", 420)] == TICK_FEED[:6]
+    execute("ALTER TABLE ticks ADD COLUMN note VARCHAR(9) DEFAULT 'new'")
+    with pytest.raises(StreamingQueryException):
+        run("a", "failing", 600, check="row.id < 0")
+    resumed = run("a", "second", 600)
+    assert [row[:3] for row in resumed] == TICK_FEED[6:] and json.loads(resumed[0][3])["NOTE"] == "new"
+    assert [row[:3] for row in run("b", "other", 600)] == TICK_FEED
 
 
 def test_a_stream_takes_a_table_that_has_its_own_window_id(spark, tmp_path):
