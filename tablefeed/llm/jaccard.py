@@ -36,7 +36,7 @@ LIGHTEST_DOCUMENT = 2**11
 
 # The screen counts shingles in buckets of about this many, and a task sends them after gathering this many.
 _BUCKET_SHINGLES = 2**16
-_GATHERED_SHINGLES = 2**21
+_GATHERED_SHINGLES = 2**19
 _CELLS = ["family", "pieces"]
 _COMPARED = ["doc_id", "side", "matches", "shingles", "prefix"]
 _TILE = ["family_0", "piece_0", "family_1", "piece_1"]

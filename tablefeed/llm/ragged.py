@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Tasks work on this much text at a time, or on one text if that is longer.
-SLICE_BYTES = 2**21
+SLICE_BYTES = 2**20
 
 
 class Ragged(NamedTuple):
@@ -92,17 +92,17 @@ def numbers(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return column.to_numpy(zero_copy_only=False)
 
 
-def slices(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive ranges of rows with about :data:`SLICE_BYTES` of text each."""
+def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
+    """Consecutive ranges of rows with about ``size`` bytes of text each."""
     ends = np.cumsum(numbers(pc.binary_length(texts).fill_null(0)), dtype=np.int64)
     start = 0
-    for stop in [*np.flatnonzero(np.diff(ends // SLICE_BYTES)) + 1, len(texts)]:
+    for stop in [*np.flatnonzero(np.diff(ends // size)) + 1, len(texts)]:
         yield slice(start, int(stop))
         start = int(stop)
 
 
-def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def in_slices(batches: Iterator[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Batches with a ``text`` column, cut by :func:`slices`."""
     for batch in batches:
-        for rows in slices(batch["text"]) if len(batch) else ():
+        for rows in slices(batch["text"], size) if len(batch) else ():
             yield batch[rows]
