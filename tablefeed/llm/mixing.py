@@ -74,7 +74,7 @@ def fit_mix(
     )
     descent = _Descent(min(1.0, max_rate), max_rate, ())
     available = _totals(memberships, _Descent(1.0, 1.0, ()), len(domains))
-    shares = np.array([weights.get(domain, 0.0) for domain in domains]) * (available > 0)
+    shares = np.array([weights.get(domain, 0) for domain in domains], float) * (available > 0)
     targets = expected = descent.start * available
     if shares.any():
         shares /= shares.sum()
