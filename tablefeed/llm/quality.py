@@ -20,7 +20,7 @@ HELD_OUT = 5
 # A language with fewer held-out documents gets the limit of all languages together, if that is higher.
 FEWEST_HELD_OUT = 50
 # Quantiles are read from a histogram of the log perplexities with this many bins for each unit.
-_BINS = 1000
+_BINS = 100
 
 
 def judge_quality(
@@ -28,7 +28,7 @@ def judge_quality(
     trusted_ids: DataFrame,
     order: int = 5,
     quantile: float = 0.99,
-    tolerance: float = 1.1,
+    tolerance: float = 1.5,
     max_repeats: int | None = 3,
     id_column: str = "doc_id",
     text_column: str = "text",
