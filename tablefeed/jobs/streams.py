@@ -1,7 +1,7 @@
 """Tables that streams keep up to date.
 
-Each job takes in the files that have appeared since its last run with the same ``out_dir``, stops,
-and returns the whole table.
+Each job takes in the files or windows that have appeared since its last run with the same
+``out_dir``, stops, and returns the whole table.
 """
 
 from __future__ import annotations
@@ -10,8 +10,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablefeed.functions.instants import from_ms
-from tablefeed.jobs.carrier import MINUTE_S, WEEK_END_MS, Carrier, output_folder, timed_scans
+from tablefeed.jobs.carrier import (
+    CLOCK_MS,
+    DAY_S,
+    HOURS,
+    MINUTE_S,
+    MINUTES,
+    WEEK_END_MS,
+    Carrier,
+    output_folder,
+    timed_scans,
+)
+from tablefeed.settings import Windows
+from tablefeed.sources.stream import table_stream
 from tablefeed.streaming import landing, monitors
+from tablefeed.streaming.enrich import Side, latest_matches
+from tablefeed.streaming.feed import drain
 
 
 def stream_topic_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -50,3 +64,20 @@ def stream_delivery_watch(spark: SparkSession, data_dir: str, out_dir: str | Non
     watch = monitors.delivery_watch(scans, records, carrier.consumers, "scan_id", 10 * MINUTE_S, out_dir)
     names = {"row_date": "scan_date", "owed_rows": "owed_scans", "on_time_rows": "on_time_scans"}
     return watch.catch_up().withColumnsRenamed(names)
+
+
+def stream_table_enrich(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, clocks_ms: tuple[int, int] = (CLOCK_MS, CLOCK_MS)
+) -> DataFrame:
+    """Give each invoice the latest scan of its parcel in the day before, from two streams with a clock each."""
+
+    def side(table: str, windows: Windows, clock_ms: int, key: str, time: str, *more: str) -> Side:
+        options = {"path": Carrier(spark, data_dir).path(table), "timeColumn": time, "asOf": clock_ms}
+        return Side(table_stream(spark, {**options, **windows.as_options()}).select(key, time, *more), key, time)
+
+    invoices = side("freight_invoices", HOURS, clocks_ms[0], "invoice_id", "modified_at", "parcel_id")
+    scans = side("parcel_scans", MINUTES, clocks_ms[1], "scan_id", "scanned_at", "parcel_id", "status")
+    table = latest_matches(invoices, scans, "parcel_id", DAY_S, output_folder(spark, out_dir, "stream_table_enrich"))
+    drain(table.start("0 seconds"))
+    latest = [f"latest.{name}" for name in ("scan_id", "scanned_at", "status")]
+    return table.read().select("probe.*", F.col("matches").alias("scans"), *latest)

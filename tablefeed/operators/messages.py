@@ -13,6 +13,7 @@ from tablefeed.operators.offsets import assign_offsets, count_per_window, with_o
 from tablefeed.operators.rows import whole_row
 from tablefeed.operators.windows import assign_windows, with_bounds
 from tablefeed.plans.joins import lookup
+from tablefeed.plans.staging import pin
 from tablefeed.settings import FeedSpec
 
 
@@ -28,12 +29,15 @@ def as_messages(numbered: DataFrame, clock_ms: int, *keep: str) -> DataFrame:
     )
 
 
-def feed_messages(rows: DataFrame, spec: FeedSpec, ids: range, clock_ms: int, after: int = NO_OFFSET) -> DataFrame:
+def feed_messages(
+    rows: DataFrame, spec: FeedSpec, ids: range, clock_ms: int, after: int = NO_OFFSET, sent: DataFrame | None = None
+) -> DataFrame:
     """The messages of the windows ``ids``, in offset order, continuing after an offset.
 
     A message also has its row's ``row_time`` and, if there are key columns, the struct ``row_key``.
     The table's columns travel as one struct, so their names cannot clash with the feed's own. They
-    become JSON last, which keeps the member names out of the shuffle.
+    become JSON last, which keeps the member names out of the shuffle. If ``sent`` gives the ``row_key``
+    of earlier messages, those keys are left out, and every other key goes with its first window alone.
     """
     keys = {"row_key": F.struct(*map(named, spec.key_columns))} if spec.key_columns else {}
     packed = rows.select(
@@ -41,7 +45,12 @@ def feed_messages(rows: DataFrame, spec: FeedSpec, ids: range, clock_ms: int, af
         *(key.alias(name) for name, key in keys.items()),
         whole_row(rows).alias("row"),
     )
-    numbered = assign_offsets(assign_windows(packed, "row_time", spec.windows, ids), "row_time", list(keys), after)
+    windowed = assign_windows(packed, "row_time", spec.windows, ids)
+    if sent is not None:
+        first = F.min_by(F.struct("window_id", "row_time", "row"), F.struct("window_id", "row_time")).alias("first")
+        windowed = pin(windowed.groupBy("row_key").agg(first).join(sent, "row_key", "left_anti"))
+        windowed = windowed.select("row_key", "first.*")
+    numbered = assign_offsets(windowed, "row_time", list(keys), after)
     addressed = numbered.withColumns({**_consumer(spec), "topic": F.lit(spec.topic)})
     return as_messages(addressed, clock_ms, "window_id", "row_time", *keys)
 

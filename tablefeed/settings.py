@@ -108,6 +108,9 @@ class Options:
         text = self.text(name)
         return default if text is None else int(checked(name, text, NUMBER)[0])
 
+    def flag(self, name: str) -> bool:
+        return checked(name, self.text(name, "false"), "(?i)true|false")[0].lower() == "true"
+
     def seconds(self, name: str, default: int) -> int:
         """A duration such as ``5 minutes``."""
         text = self.text(name)
@@ -213,7 +216,9 @@ class FeedSpec:
 
     Rows of equal time are ordered by ``key_columns`` and then by all other columns, so offsets
     are the same on every re-read. ``topic`` defaults to the table's name. A batch has at most
-    ``windows_per_batch`` windows, and is cut between windows to stay within ``rows_per_batch``.
+    ``windows_per_batch`` windows, and is cut between windows to stay within ``rows_per_batch``. With
+    ``once_per_key``, only the first window that sees a key sends it, so overlapping windows catch late
+    inserts without repeating anything.
     """
 
     table: str
@@ -224,6 +229,7 @@ class FeedSpec:
     topic: str | None = None
     windows_per_batch: int = DEFAULT_WINDOWS_PER_BATCH
     rows_per_batch: int | None = None
+    once_per_key: bool = False
 
     def __post_init__(self) -> None:
         if self.topic is None:
@@ -237,6 +243,8 @@ class FeedSpec:
         check_at_least("windowsPerBatch", self.windows_per_batch, 1)
         if self.rows_per_batch is not None:
             check_at_least("rowsPerBatch", self.rows_per_batch, 1)
+        if self.once_per_key and not self.key_columns:
+            raise InvalidOption("oncePerKey needs keyColumns")
 
     @property
     def consumer(self) -> Consumer:
@@ -255,4 +263,5 @@ class FeedSpec:
             topic=options.text("topic"),
             windows_per_batch=options.number("windowsPerBatch", DEFAULT_WINDOWS_PER_BATCH),
             rows_per_batch=options.number("rowsPerBatch"),
+            once_per_key=options.flag("oncePerKey"),
         )

@@ -11,6 +11,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablefeed.operators.ledger import OFFSET
 from tablefeed.operators.offsets import chunk_of
@@ -46,10 +47,10 @@ class TopicFolder:
             folder = f"{self.path}/{batch}{_RETRY}{retries:06d}"
         return load(messages.sparkSession, [folder], messages.schema)
 
-    def read(self, spark: SparkSession, schema: str) -> DataFrame:
-        """All messages that were published and not replaced, with the columns in ``schema``."""
+    def read(self, spark: SparkSession, schema: StructType | str, batch: str | None = None) -> DataFrame:
+        """The messages that were published and not replaced, of all batches or one, with the columns in ``schema``."""
         newest = {name.partition(_RETRY)[0]: name for name in list_names(spark, self.path)}
-        return load(spark, [f"{self.path}/{name}" for name in newest.values()], schema)
+        return load(spark, [f"{self.path}/{name}" for each, name in newest.items() if batch in (None, each)], schema)
 
 
 @dataclass(frozen=True)

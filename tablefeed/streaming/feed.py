@@ -17,18 +17,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tablefeed.functions.instants import floor_div
+from tablefeed.functions.instants import floor_div, from_ms
 from tablefeed.functions.json_rows import named
 from tablefeed.operators.ledger import NO_OFFSET
 from tablefeed.operators.messages import batch_puts, feed_messages, renumbered_windows, with_recorded_offsets
 from tablefeed.operators.offsets import count_per_window, slice_feed
+from tablefeed.operators.rows import time_of
 from tablefeed.operators.windows import assign_windows
 from tablefeed.plans.staging import pin
 from tablefeed.plans.tasks import together
-from tablefeed.settings import FeedSpec, Windows, now_ms
+from tablefeed.settings import FeedSpec, InvalidOption, Windows, now_ms
 from tablefeed.sources.folders import publish_once
 from tablefeed.sources.ledger_store import Ledger, LedgerConflict, Position
-from tablefeed.sources.sinks import Sink
+from tablefeed.sources.sinks import Sink, TopicFolder
 from tablefeed.sources.stream import DueWindowsSource, register
 from tablefeed.sources.tables import JdbcTable, Table
 
@@ -90,6 +91,8 @@ class Feed:
 
         Raises :class:`SourceChanged` rather than give an offset to another row than it had.
         """
+        if self.spec.once_per_key:
+            raise InvalidOption("a feed with oncePerKey cannot be replayed, as the table does not tell when a row came")
         covers = F.least("end_offset", F.lit(end)) > F.greatest("start_offset", F.lit(start))
         records = pin(self.ledger.records_between(self.spec.consumer, start, end).where(covers))
         first = F.min_by(F.struct("window_start_ms", "window_id"), "window_start_ms")
@@ -174,7 +177,11 @@ class _Run:
         after, put_id = (self.position.end_offset, self.position.last_put_id + 1) if self.position else (NO_OFFSET, 0)
         low_ms, high_ms = spec.windows.span(ids)
         name = f"{spec.consumer.label}-{after + 1:020d}-{low_ms}-{high_ms}"
-        published = feed.sink.publish(feed_messages(feed.read(low_ms, high_ms), spec, ids, clock_ms, after), name)
+        rows = feed.read(low_ms, high_ms)
+        sent = self._sent_keys(spec, rows, low_ms) if spec.once_per_key else None
+        published = feed.sink.publish(feed_messages(rows, spec, ids, clock_ms, after, sent), name)
+        if sent is not None:
+            self._keep_keys(sent.unionByName(published.select(*sent.columns)), spec.windows.start_of(ids.stop))
         puts = batch_puts(published, spec, ids, clock_ms, after, put_id)
         self.position = feed.ledger.advance(spec.consumer, puts, put_id, after)
 
@@ -182,6 +189,20 @@ class _Run:
         if feed.on_batch:
             feed.on_batch(self.position)
 
+    def _sent_keys(self, spec: FeedSpec, rows: DataFrame, start_ms: int) -> DataFrame:
+        """The keys that were sent before the window with a given start, and that it or a later one can hold."""
+        key, time = F.struct(*map(named, spec.key_columns)), named(spec.time_column)
+        schema = rows.select(key.alias("row_key"), time.alias("row_time")).schema
+        return self._key_store().read(self.feed.spark, schema, f"{start_ms:020d}")
+
+    def _keep_keys(self, sent: DataFrame, start_ms: int) -> None:
+        """Leave the next batch the keys that it needs. The others are forgotten."""
+        can_return = time_of(sent, "row_time") >= from_ms(start_ms // 1000 * 1000)
+        self._key_store().publish(sent.where(can_return), f"{start_ms:020d}")
+
+    def _key_store(self) -> TopicFolder:
+        return TopicFolder(f"{self.feed.ledger.path}/_sent_keys/{self.feed.spec.consumer.label}")
+
     def _unrecorded(self, spec: FeedSpec, ids: range) -> range:
         """The windows of a batch that the ledger lacks. A crash may have come after the ledger write."""
         next_start_ms = _next_start(spec.windows, self.position) if self.position else spec.windows.start_ms

@@ -138,6 +138,20 @@ def test_a_feed_goes_on_after_repaired_offsets_and_can_replay_across_them(feed):
     assert sent(feed) == summary(feed.replay(-1, 99)) == [*TICK_FEED[:6], (7, 3, 7), (8, 4, 9)]
 
 
+def test_overlapping_windows_catch_a_late_row_and_send_each_key_once_across_a_crash(feed):
+    lookback = with_spec(with_windows(feed, size_s=120), once_per_key=True)
+    lookback.catch_up(ms(420))
+    insert(feed, (10, at(45)), (11, at(100)))
+    fail_before_the_ledger(lookback, ms(540))
+    without_checkpoint(lookback).catch_up(ms(540))
+    lookback = replace(lookback, checkpoint=f"{feed.checkpoint}-third")
+    lookback.catch_up(ms(600))
+    first_seen = [(0, 2), (0, 3), (0, 4), (0, 5), (0, 6), (1, 11), (2, 7), (3, 9)]
+    assert sent(feed) == [(offset, *message) for offset, message in enumerate(first_seen)]
+    remembered = feed.spark.read.parquet(f"{feed.ledger.path}/_sent_keys/{feed.spec.consumer.label}/{ms(240):020d}")
+    assert rows_of(remembered, "row_key.id") == [(9,)]
+
+
 def test_many_feeds_start_side_by_side_and_share_no_source(feed):
     assert register(feed.spark, DueWindowsSource) != register(feed.spark, DueWindowsSource)
     feeds = [replace(with_spec(feed, group=f"g{n}"), checkpoint=f"{feed.checkpoint}-{n}") for n in range(8)]

@@ -6,7 +6,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from tablefeed.jobs import streams
+from tablefeed.jobs.carrier import CLOCK_MS
 from tablefeed.jobs.statements import statement
+from tablefeed.settings import epoch_ms
 from tests.support import assert_matches_sql, connect
 
 STREAMED = ["parcel_scans", "topic_records", "ledger_puts", "offset_commits"]
@@ -50,6 +52,14 @@ def test_three_runs_with_a_retry_give_what_one_run_gives(spark, odd_tables, tmp_
     assert_matches_sql(table, statement(job.__name__), odd_tables)
 
 
+def test_enriched_invoices_do_not_depend_on_which_stream_runs_ahead(spark, odd_tables, tmp_path):
+    early = epoch_ms("2019-04-20 00:05")
+    streams.stream_table_enrich(spark, odd_tables, str(tmp_path), (CLOCK_MS, early))
+    forget_last_commit(tmp_path)
+    table = streams.stream_table_enrich(spark, odd_tables, str(tmp_path))
+    assert_matches_sql(table, statement("stream_table_enrich"), odd_tables)
+
+
 def test_every_record_is_either_landed_or_set_aside(spark, odd_tables, tmp_path):
     landed = streams.stream_topic_dedup(spark, odd_tables, str(tmp_path)).groupBy().sum("copies").first()[0]
     with connect(odd_tables) as connection:
