@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablefeed.llm.frames import array_function, per_worker, read_vocabulary, text_function
-from tablefeed.llm.pretokens import ChunkEncoder, Splitter, id_rows
+from tablefeed.llm.pretokens import ENCODED_BYTES, ChunkEncoder, Splitter, id_rows
 from tablefeed.llm.ragged import Ragged
 
 _TO_LETTERS = {byte: 0x100 + byte for byte in range(256)}
@@ -40,7 +40,7 @@ def encode(docs: DataFrame, rank_file: str, text_column: str = "text", ids_colum
     the result's name is replaced. Nothing is shuffled.
     """
     codec = _shared_codec(docs, rank_file)
-    to_ids = text_function(lambda texts: codec().encode(texts).to_lists(), "array<int>")
+    to_ids = text_function(lambda texts: codec().encode(texts).to_lists(), "array<int>", ENCODED_BYTES)
     return docs.withColumn(ids_column, to_ids(F.col(text_column)))
 
 

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablefeed.llm.ragged import slices
+from tablefeed.llm.ragged import SLICE_BYTES, slices
 from tablefeed.plans.staging import new_folder, pin_with_totals, shuffle_tasks
 from tablefeed.plans.tasks import ship_package
 
@@ -71,11 +71,13 @@ def map_groups(rows: DataFrame, key: list[str], function: Callable[[pa.Table], p
     return rows.repartition(shuffle_tasks(rows.sparkSession), *key).groupBy(*key).applyInArrow(apply, schema)
 
 
-def text_function(function: Callable[[pa.Array], pa.Array], returns: str) -> Callable[[Column], Column]:
-    """A column function that gets texts a few megabytes at a time, however large Spark's batches are."""
+def text_function(
+    function: Callable[[pa.Array], pa.Array], returns: str, slice_bytes: int = SLICE_BYTES
+) -> Callable[[Column], Column]:
+    """A column function that gets texts a slice at a time, however large Spark's batches are."""
 
     def sliced(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[rows]) for rows in slices(texts)])
+        return pa.concat_arrays([function(texts[rows]) for rows in slices(texts, slice_bytes)])
 
     return array_function(sliced, returns)
 

@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablefeed.llm.frames import map_batches, per_worker, stage, texts_of
-from tablefeed.llm.pretokens import chunks
 from tablefeed.llm.ragged import Ragged, in_slices, numbers
 from tablefeed.llm.tallies import Tally
 
@@ -138,14 +137,19 @@ def ngrams(texts: pa.Array, order: int, max_repeats: int | None) -> Ragged:
 
 
 def _mask_repeats(texts: Ragged, max_repeats: int) -> Ragged:
-    pieces, bounds = chunks(texts)
+    """Overwrite each word, with the white space before it, that comes after ``max_repeats`` equal ones."""
+    is_cut = np.append(texts.values <= 0x20, True)
+    is_cut[1:-1] &= texts.values[:-1] > 0x20
+    is_cut[texts.offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    pieces, bounds = Ragged(texts.values, cuts).to_binary(), np.searchsorted(cuts, texts.offsets)
     index = np.arange(len(pieces))
     starts_run = np.ones(len(pieces) + 1, bool)
     starts_run[1:-1] = numbers(pc.not_equal(pieces[1:], pieces[:-1]))
     starts_run[bounds] = True
     is_excess = index - np.maximum.accumulate(index * starts_run[:-1]) >= max_repeats
     masked = texts.values.copy()
-    masked[np.repeat(is_excess, numbers(pc.binary_length(pieces)))] = REPEAT
+    masked[np.repeat(is_excess, np.diff(cuts))] = REPEAT
     return Ragged(masked, texts.offsets)
 
 

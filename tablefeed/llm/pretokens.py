@@ -1,17 +1,19 @@
 """What the byte-level tokenizers share: cutting texts into pre-tokens, and encoding each only once.
 
-Texts are first cut into chunks, before every white space character that follows another kind of
-character. No match of the split pattern spans such a place or looks across it, so chunks can be
-encoded on their own. Most of them are words that the worker has seen before.
+Texts are first cut into chunks: before white space that follows another kind of character, and
+before punctuation that follows a letter. No match of the split pattern spans such a place or looks
+across it, so chunks can be encoded on their own. Most are words that the worker has seen before.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from itertools import chain
+from string import ascii_letters, whitespace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Regex, pre_tokenizers
 
 from tablefeed.llm.ragged import Ragged, numbers
@@ -19,22 +21,25 @@ from tablefeed.llm.ragged import Ragged, numbers
 # The split pattern that byte-level BPE vocabularies are trained with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# A worker remembers the ids of this many chunks of up to this many bytes, in about 100 MB.
-CACHED_CHUNKS = 650_000
-CACHED_CHUNK_BYTES = 48
+# A worker remembers the ids of recent chunks in this many bytes, which hold over a million words.
+CACHE_BYTES = 64 * 2**20
+# Each call runs through the whole cache, so an encoder should get this much text at a time.
+ENCODED_BYTES = 2**22
+
+_IS_SPACE, _IS_PUNCTUATION, _IS_LETTER = (
+    np.isin(np.arange(256), list(members.encode())) for members in (whitespace, "!\"#$%&'()*+,-./:;?", ascii_letters)
+)
 
 
 def chunks(texts: Ragged) -> tuple[pa.Array, np.ndarray]:
     """The chunks of all texts, and the bounds of each text among them."""
     data = texts.values
-    low = np.flatnonzero(data <= 0x20)
-    found = data[low]
-    spaces = low[(found == 0x20) | ((found >= 0x09) & (found <= 0x0D))]
-    last, second_last, third_last = (data[np.maximum(spaces - back, 0)] for back in (1, 2, 3))
+    places = np.flatnonzero(data < ord("@"))
+    here, last, second_last, third_last = (data.take(places - back, mode="clip") for back in range(4))
     # White space beyond ASCII starts with C2, E1, E2 or E3. Leaving out a cut is always safe.
     after_solid = (last > 0x20) & (second_last != 0xC2) & ((third_last < 0xE1) | (third_last > 0xE3))
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[after_solid]] = True
+    is_cut[places] = (_IS_SPACE.take(here) & after_solid) | (_IS_PUNCTUATION.take(here) & _IS_LETTER.take(last))
     is_cut[texts.offsets] = True
     cuts = np.flatnonzero(is_cut)
     return Ragged(data, cuts).to_binary(), np.searchsorted(cuts, texts.offsets)
@@ -44,7 +49,9 @@ def splits_by_pattern(tokenizer: dict) -> bool:
     """Whether a ``tokenizers`` configuration cuts raw text by :data:`SPLIT_PATTERN` and by plain added tokens."""
     splitter = tokenizer.get("pre_tokenizer") or {}
     plain = [
-        token["content"].split() == [token["content"]] and not any(map(token.get, ("lstrip", "rstrip", "single_word")))
+        token["content"].split() == [token["content"]]
+        and len(chunks(Ragged.of_bytes(pa.array([token["content"]])))[0]) == 1
+        and not any(map(token.get, ("lstrip", "rstrip", "single_word")))
         for token in tokenizer.get("added_tokens", [])
     ]
     return (
@@ -79,7 +86,10 @@ class ChunkEncoder:
 
     def __init__(self, encode_chunks: Callable[[list[str]], Ragged]):
         self.encode_chunks = encode_chunks
-        self.known: dict[bytes, bytes] = {}
+        self.known = pa.array([], pa.large_binary())
+        self.ids = id_rows([])
+        self.last_used = np.zeros(0, np.int64)
+        self.calls = 0
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text. A null text has none."""
@@ -95,16 +105,27 @@ class ChunkEncoder:
         """The ids of each distinct chunk, and which of these chunks each text consists of."""
         pieces, bounds = chunks(Ragged.of_bytes(texts))
         coded = pieces.dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        packed = list(map(self.known.get, distinct))
-        if new := [index for index, ids in enumerate(packed) if ids is None]:
-            if len(self.known) + len(new) > CACHED_CHUNKS:
-                self.known.clear()
-            encoded = self.encode_chunks([distinct[index].decode(errors="replace") for index in new])
-            for index, ids in zip(new, encoded.to_binary().to_pylist()):
-                packed[index] = ids
-                if len(distinct[index]) <= CACHED_CHUNK_BYTES:
-                    self.known[distinct[index]] = ids
-        lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
-        ids = Ragged.of_lengths(np.frombuffer(b"".join(packed), np.int32), lengths)
-        return ids, Ragged(numbers(coded.indices), bounds)
+        self._make_room()
+        # The few chunks at hand make the hash table, and the many known ones run past it.
+        matches = numbers(pc.index_in(self.known, coded.dictionary).fill_null(-1))
+        hits, slots = np.flatnonzero(matches >= 0), np.full(len(coded.dictionary), -1)
+        slots[matches[hits]] = hits
+        if len(new := coded.dictionary.filter(slots < 0)):
+            slots[slots < 0] = len(self.known) + np.arange(len(new))
+            self._learn(new)
+        self.calls += 1
+        self.last_used[slots] = self.calls
+        return self.ids.take(slots), Ragged(numbers(coded.indices).astype(np.intp), bounds)
+
+    def _learn(self, new: pa.Array) -> None:
+        ids = self.encode_chunks([chunk.decode("utf-8", "replace") for chunk in numbers(new)])
+        offsets = np.append(self.ids.offsets, len(self.ids.values) + ids.offsets[1:])
+        self.known = pa.concat_arrays([self.known, new])
+        self.ids = Ragged(np.append(self.ids.values, ids.values), offsets)
+        self.last_used = np.append(self.last_used, np.zeros(len(new), np.int64))
+
+    def _make_room(self) -> None:
+        """If the cache is full, keep the half that was used last."""
+        while self.known.nbytes + self.ids.values.nbytes + 2 * self.last_used.nbytes > CACHE_BYTES:
+            kept = np.argsort(-self.last_used)[: len(self.known) // 2]
+            self.known, self.ids, self.last_used = self.known.take(kept), self.ids.take(kept), self.last_used[kept]

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablefeed.llm.frames import per_worker, read_vocabulary, text_function
-from tablefeed.llm.pretokens import ChunkEncoder, Splitter, splits_by_pattern
+from tablefeed.llm.pretokens import ENCODED_BYTES, ChunkEncoder, Splitter, splits_by_pattern
 from tablefeed.llm.ragged import Ragged
 
 _NO_MERGE = np.iinfo(np.int32).max
@@ -32,7 +32,7 @@ def with_token_counts(docs: DataFrame, tokenizer_file: str, text_column: str = "
     vocabulary = read_vocabulary(tokenizer_file)
     _check(json.loads(vocabulary))
     encoder = per_worker(docs.sparkSession, lambda data: ChunkEncoder(ArrayMerger(json.loads(data)).encode), vocabulary)
-    count = text_function(lambda texts: pa.array(encoder().count(texts)), "long")
+    count = text_function(lambda texts: pa.array(encoder().count(texts)), "long", ENCODED_BYTES)
     return docs.withColumn("n_tokens", count(F.col(text_column)))
 
 

@@ -20,9 +20,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tablefeed.llm.frames import map_batches, per_worker, read_vocabulary, texts_of
-from tablefeed.llm.pretokens import ChunkEncoder, id_rows, splits_by_pattern
+from tablefeed.llm.pretokens import ENCODED_BYTES, ChunkEncoder, id_rows, splits_by_pattern
 from tablefeed.llm.ragged import Ragged, in_slices, numbers
 from tablefeed.llm.wavelet import WaveletMatrix
 from tablefeed.plans.staging import shuffle_tasks
@@ -31,7 +32,7 @@ SHARD_TOKENS = 2**21
 
 _SHARD = "writer int, start long, n_tokens long, doc_ids array<long>, ends array<long>, planes array<binary>"
 _STARTS = "writer int, writer_start long"
-_ROWS_PER_BATCH = 1024
+_CHUNKS_PER_CALL = 256
 
 
 class Shard(NamedTuple):
@@ -76,7 +77,7 @@ def write_tokens(
     encoder = per_worker(spark, _library_encoder, read_vocabulary(tokenizer_file))
 
     def to_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoded = ((numbers(batch["doc_id"]), encoder()(batch["text"])) for batch in in_slices(batches))
+        encoded = ((numbers(batch["doc_id"]), encoder()(batch["text"])) for batch in in_slices(batches, ENCODED_BYTES))
         start = 0
         for doc_ids, rows in _fill_shards(encoded, end_id, shard_tokens):
             yield _shard_row(TaskContext.get().partitionId(), start, doc_ids, rows)
@@ -165,14 +166,26 @@ def _library_encoder(vocabulary: bytes) -> Callable[[pa.Array], Ragged]:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode(texts: list[str]) -> Ragged:
-        parts = (texts[start : start + _ROWS_PER_BATCH] for start in range(0, len(texts), _ROWS_PER_BATCH))
-        encoded = (tokenizer.encode_batch_fast(part, add_special_tokens=False) for part in parts)
-        return id_rows(encoding.ids for part in encoded for encoding in part)
-
-    if splits_by_pattern(json.loads(vocabulary)):
-        return ChunkEncoder(encode).encode
-    return lambda texts: encode(texts.fill_null("").to_pylist())
+    def encode_whole(texts: pa.Array) -> Ragged:
+        encoded = tokenizer.encode_batch_fast(texts.fill_null("").to_pylist(), add_special_tokens=False)
+        return id_rows(encoding.ids for encoding in encoded)
+
+    symbols = tokenizer.get_vocab(with_added_tokens=False)
+    if not splits_by_pattern(json.loads(vocabulary)) or not all(map(symbols.__contains__, ByteLevel.alphabet())):
+        return encode_whole
+    sizes = {index: len(symbol) for symbol, index in symbols.items()}
+    sizes |= {index: len(token.content.encode()) for index, token in tokenizer.get_added_tokens_decoder().items()}
+    token_bytes = np.array([sizes.get(index, 0) for index in range(max(sizes) + 1)])
+
+    def encode_chunks(chunks: list[str]) -> Ragged:
+        """One call for many chunks is far cheaper than one each. The tokens' bytes tell where a chunk ends."""
+        calls = ([chunks[start : start + _CHUNKS_PER_CALL]] for start in range(0, len(chunks), _CHUNKS_PER_CALL))
+        encoded = (tokenizer.encode_batch_fast(call, is_pretokenized=True, add_special_tokens=False) for call in calls)
+        ids = id_rows(encoding.ids for (encoding,) in encoded).values
+        chunk_offsets = Ragged.of_bytes(pa.array(chunks, pa.large_string())).offsets
+        return Ragged(ids, np.searchsorted(token_bytes[ids].cumsum(), chunk_offsets, "right"))
+
+    return ChunkEncoder(encode_chunks).encode
 
 
 def _fill_shards(

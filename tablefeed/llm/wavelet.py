@@ -7,7 +7,7 @@ position can be followed from plane to plane by counting bits.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +15,8 @@ import numpy as np
 # The rank directory has one count for each block of this many 64-bit words, which adds 1/16 to a plane.
 BLOCK_WORDS = 8
 _BLOCK_BITS = 64 * BLOCK_WORDS
+# Ids are moved so many at a time, which keeps their indices in the processor's cache.
+_MOVED_IDS = 2**15
 
 
 class BitPlane(NamedTuple):
@@ -84,7 +86,10 @@ class WaveletMatrix(NamedTuple):
             bits = (ids & (1 << shift)) != 0
             planes.append(BitPlane.of_bits(bits))
             if shift:
-                ids = np.concatenate([ids.compress(~bits), ids.compress(bits)])
+                ordered = np.empty_like(ids)
+                for block, picked, place in _moves(bits):
+                    ids[block].take(picked, out=ordered[place], mode="clip")
+                ids = ordered
         return cls(planes, len(ids))
 
     @classmethod
@@ -95,9 +100,10 @@ class WaveletMatrix(NamedTuple):
         """The whole sequence, by undoing the sorts from the last plane up."""
         ids = np.zeros(self.length, np.min_scalar_type(2 ** len(self.planes) - 1))
         for shift, plane in enumerate(reversed(self.planes)):
-            bits, zeros, unsorted = plane.bits(self.length), self.length - plane.ones, np.empty_like(ids)
-            unsorted[np.flatnonzero(~bits)] = ids[:zeros]
-            unsorted[np.flatnonzero(bits)] = ids[zeros:] | (1 << shift)
+            ids[self.length - plane.ones :] |= 1 << shift
+            unsorted = np.empty_like(ids)
+            for block, picked, place in _moves(plane.bits(self.length)):
+                unsorted[block][picked] = ids[place]
             ids = unsorted
         return ids
 
@@ -137,3 +143,14 @@ class WaveletMatrix(NamedTuple):
     def _descend(self, plane: BitPlane, positions: np.ndarray, bits: np.ndarray | int) -> np.ndarray:
         ones = plane.rank(positions)
         return np.where(bits, self.length - plane.ones + ones, positions - ones)
+
+
+def _moves(bits: np.ndarray) -> Iterator[tuple[slice, np.ndarray, slice]]:
+    """A stable sort by some bits, as blocks, indices within them, and the places that these go to."""
+    place = 0
+    for is_picked in (~bits, bits):
+        for start in range(0, len(bits), _MOVED_IDS):
+            block = slice(start, start + _MOVED_IDS)
+            (picked,) = is_picked[block].nonzero()
+            yield block, picked, slice(place, place + len(picked))
+            place += len(picked)
