@@ -28,7 +28,7 @@ def assign_offsets(
 
     The order is window, time, the key columns and then all other columns. Only identical rows
     tie, so a re-read gives the same offsets even when the table has no key. With a key, rows are
-    divided among tasks by window, time and key alone, so no whole row is sampled to the driver.
+    divided among tasks by window, time and key alone, so the range sample holds no whole row.
     """
     leading = ["window_id", time_column, *key_columns]
     others = [

@@ -26,7 +26,7 @@ from tablefeed.operators.ledger import (
 )
 from tablefeed.plans.groups import highest_per
 from tablefeed.plans.joins import interval_join, lookup
-from tablefeed.plans.numbering import number_within
+from tablefeed.plans.numbering import Groups
 from tablefeed.plans.running import with_preceding
 from tablefeed.plans.spans import any_of, covering_spans
 from tablefeed.plans.staging import pin
@@ -137,18 +137,17 @@ def reread(records: DataFrame, rows: DataFrame) -> Replay:
     whether the window still has its recorded number of rows.
     """
     recorded_rows = F.col("end_offset") - F.col("start_offset")
-    matched = rows_in_windows(rows.drop("inserted_at"), records)
-    messages = number_within(matched, RECORD, ["row_time", "row_id"], "_rank").withColumns(
+    windows = Groups.of(rows_in_windows(rows.drop("inserted_at"), records), RECORD)
+    messages = windows.numbered(["row_time", "row_id"], "_rank").withColumns(
         {
             "row_offset": F.col("start_offset") + F.col("_rank"),
             "intact": F.col("group_size") == recorded_rows,
             "value": encode_row(F.col("row")),
         }
     )
-    present = messages.groupBy(*RECORD).agg(F.count("*").alias("present_rows"))
     changed = (
         records.select(*RECORD, recorded_rows.alias("recorded_rows"))
-        .join(present, list(RECORD), "left")
+        .join(windows.sizes.withColumnRenamed("count", "present_rows"), list(RECORD), "left")
         .fillna(0, "present_rows")
         .where(F.col("present_rows") != F.col("recorded_rows"))
     )

@@ -9,6 +9,7 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,21 +41,41 @@ def number_at(numbers: Sequence[int], index: Column) -> Column:
     return F.get(F.from_json(F.lit(json.dumps(numbers)), "array<long>"), index.cast("int"))
 
 
-def number_within(rows: DataFrame, by: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Number the rows of each group from 1, and add the group's size as ``group_size``.
+class Groups(NamedTuple):
+    """Pinned rows, the ``count`` of each of their groups, and the most that one task should number."""
 
-    A group that fits one task's even share of the rows is numbered by a plain window, and only
-    the crowded ones are cut. The columns in ``by`` must not be null.
-    """
-    rows = pin(rows)
-    sizes, totals = pin_with_totals(rows.groupBy(*by).count(), rows=F.sum("count"), largest=F.max("count"))
-    share = max(totals["rows"] // shuffle_tasks(rows.sparkSession), SMALL_GROUP)
-    if totals["largest"] <= share:
-        return _number_whole_groups(rows, by, order, name)
-    # Each of these groups has more than a task's share, so there are fewer of them than tasks.
-    crowded = F.broadcast(sizes.where(F.col("count") > share).select(*by))
-    whole = _number_whole_groups(rows.join(crowded, list(by), "left_anti"), by, order, name)
-    return whole.unionByName(_number_cut_groups(rows.join(crowded, list(by), "left_semi"), by, order, name))
+    rows: DataFrame
+    by: Sequence[str]
+    sizes: DataFrame
+    share: int
+    is_crowded: bool
+
+    @classmethod
+    def of(cls, rows: DataFrame, by: Sequence[str]) -> Groups:
+        """The columns in ``by`` must not be null."""
+        rows = pin(rows)
+        sizes, totals = pin_with_totals(rows.groupBy(*by).count(), rows=F.sum("count"), largest=F.max("count"))
+        share = max(totals["rows"] // shuffle_tasks(rows.sparkSession), SMALL_GROUP)
+        return cls(rows, by, sizes, share, totals["largest"] > share)
+
+    def numbered(self, order: Sequence[str], name: str) -> DataFrame:
+        """Number the rows of each group from 1, and add the group's size as ``group_size``.
+
+        A group that fits one task's even share of the rows is numbered by a plain window, and only
+        the crowded ones are cut.
+        """
+        rows, by = self.rows, list(self.by)
+        if not self.is_crowded:
+            return _number_whole_groups(rows, by, order, name)
+        # Each of these groups has more than a task's share, so there are fewer of them than tasks.
+        crowded = F.broadcast(self.sizes.where(F.col("count") > self.share).select(*by))
+        whole = _number_whole_groups(rows.join(crowded, by, "left_anti"), by, order, name)
+        return whole.unionByName(_number_cut_groups(rows.join(crowded, by, "left_semi"), by, order, name))
+
+
+def number_within(rows: DataFrame, by: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """:meth:`Groups.numbered`, for a caller that does not need the sizes on their own."""
+    return Groups.of(rows, by).numbered(order, name)
 
 
 def _number_whole_groups(rows: DataFrame, by: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
