@@ -18,7 +18,7 @@ from tablefeed.llm.frames import join_by_id, spare_name
 from tablefeed.llm.jaccard import drop_near_duplicates
 from tablefeed.llm.language import language_of, train_profiles
 from tablefeed.llm.mixing import apply_mix, fit_mix
-from tablefeed.llm.quality import judge_quality
+from tablefeed.llm.quality import assess_quality
 from tablefeed.llm.queries import MIX_WEIGHTS, MULTILINGUAL_RANKS, domain_classifier, table, trusted_ids
 from tablefeed.plans.staging import new_folder
 from tablefeed.session import build_session
@@ -41,8 +41,8 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents whose perplexity is within their language's limit. Empty texts and null ids go."""
-    verdicts = judge_quality(docs, trusted_ids(spark, sf_dir))
-    return join_by_id(docs, verdicts.where("kept").select("doc_id"))
+    decisions = assess_quality(docs, trusted_ids(spark, sf_dir))
+    return join_by_id(docs, decisions.where("kept").select("doc_id"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

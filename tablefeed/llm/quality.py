@@ -23,7 +23,7 @@ FEWEST_HELD_OUT = 50
 _BINS = 100
 
 
-def judge_quality(
+def assess_quality(
     docs: DataFrame,
     trusted_ids: DataFrame,
     order: int = 5,
@@ -39,7 +39,7 @@ def judge_quality(
     ``trusted_ids`` has the ids of good documents in ``id_column``. A limit is ``tolerance`` times the
     quantile. A null language, or one without held-out text, gets the limit of all languages, and with
     no held-out text at all there is no limit. A null or empty text is never kept, and the former has
-    no perplexity. Rows that share an id are judged together under their first language in sort order.
+    no perplexity. Rows that share an id are assessed together under their first language in sort order.
     Rows without an id are left out, and other columns are ignored.
     """
     texts = texts_of(docs, id_column, text_column, F.col(lang_column).cast("string").alias("lang"))
@@ -61,8 +61,8 @@ def judge_quality(
     is_sure = F.col("documents") >= FEWEST_HELD_OUT
     limit = tolerance * F.when(is_sure, F.col("quantile")).otherwise(F.greatest("quantile", overall))
     kept = F.col("has_text") & F.coalesce(F.col("perplexity") <= limit, F.lit(True))
-    judged = lookup(scored, quantiles.where(~F.col("is_overall")), ["lang"], "doc_id", "left")
-    return judged.select("doc_id", "lang", "perplexity", limit.alias("limit"), kept.alias("kept"))
+    assessed = lookup(scored, quantiles.where(~F.col("is_overall")), ["lang"], "doc_id", "left")
+    return assessed.select("doc_id", "lang", "perplexity", limit.alias("limit"), kept.alias("kept"))
 
 
 def _quantiles(scored: DataFrame, quantile: float) -> DataFrame:

@@ -18,7 +18,7 @@ from tablefeed.llm.jaccard import similar_groups
 from tablefeed.llm.language import train_profiles, with_language
 from tablefeed.llm.mixing import fit_mix
 from tablefeed.llm.neighbours import nearest_neighbours
-from tablefeed.llm.quality import judge_quality
+from tablefeed.llm.quality import assess_quality
 from tablefeed.llm.ragged import Ragged
 from tablefeed.llm.sharding import shuffle_into_shards
 from tablefeed.llm.token_counts import with_token_counts
@@ -98,9 +98,9 @@ def stored_tokens(spark: SparkSession, data_dir: str, out: str | None = None) ->
     )
 
 
-def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's perplexity under a model of the trusted ones, and whether it is within its language's limit."""
-    return judge_quality(table(spark, data_dir, "documents"), trusted_ids(spark, data_dir))
+    return assess_quality(table(spark, data_dir, "documents"), trusted_ids(spark, data_dir))
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

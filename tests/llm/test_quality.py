@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tablefeed.llm import kneser_ney, queries
 from tablefeed.llm.kneser_ney import BEGIN, END, FALLBACK_DISCOUNTS, KneserNey
-from tablefeed.llm.quality import judge_quality
+from tablefeed.llm.quality import assess_quality
 from tests.llm.corpora import NOTHING_IS_SMALL, ODD_TEXTS, documents, long_text, prose
 from tests.support import configured, frame, rows_of
 
@@ -69,22 +69,22 @@ def test_junk_goes_and_good_text_stays_whatever_is_odd_about_its_row(spark):
     rows = [(index, *row) for index, row in enumerate([*good, *unlabelled, *junk, ("", "ka"), (None, "ka")])]
     docs = frame(spark, "doc_id long, text string, lang string", [*rows, rows[0], (None, "ka", "ka")])
     trusted = frame(spark, "doc_id long", [(index,) for index in [*range(len(good)), 0, None, 9999]])
-    judged = rows_of(judge_quality(docs.withColumn("kept", F.lit("other")), trusted), "doc_id", "kept", "perplexity")
-    assert [row[:2] for row in judged] == [(index, index < len(good) + len(unlabelled)) for index in range(len(rows))]
-    assert judged[-1][2] is None
+    assessed = rows_of(assess_quality(docs.withColumn("kept", F.lit("other")), trusted), "doc_id", "kept", "perplexity")
+    assert [row[:2] for row in assessed] == [(index, index < len(good) + len(unlabelled)) for index in range(len(rows))]
+    assert assessed[-1][2] is None
 
 
 def test_without_trusted_text_there_is_no_limit(spark):
     docs, nobody = documents(spark, ["a text", None]).withColumn("lang", F.lit("ka")), frame(spark, "doc_id long", [])
-    assert rows_of(judge_quality(docs, nobody, order=2)) == [
+    assert rows_of(assess_quality(docs, nobody, order=2)) == [
         (0, "ka", pytest.approx(256), None, True),
         (1, "ka", None, None, False),
     ]
-    assert rows_of(judge_quality(docs.limit(0), nobody, order=2)) == []
+    assert rows_of(assess_quality(docs.limit(0), nobody, order=2)) == []
 
 
 def test_the_query_agrees_with_the_labels(spark, sample_tables):
     labels = queries.table(spark, sample_tables, "labels")
-    rows = queries.quality_verdicts(spark, sample_tables).join(labels, "doc_id").collect()
+    rows = queries.quality_decisions(spark, sample_tables).join(labels, "doc_id").collect()
     assert not any(row.kept for row in rows if row.quality == 0)
     assert sum(row.kept for row in rows) >= 0.95 * sum(row.quality for row in rows)
