@@ -37,17 +37,13 @@ def shuffle_into_shards(
     if not 0 < shards <= MATRIX_CELLS:
         raise ValueError(f"shards must be from 1 to {MATRIX_CELLS}")
     spark = rows.sparkSession
-    rows = (rows if is_scan else pin(rows)).coalesce(MATRIX_CELLS // shards)
-    sizes = dict(rows.groupBy(F.spark_partition_id()).count().collect())
-    matrix = communication_matrix(np.array(list(map(sizes.get, sorted(sizes))), np.int64), shards, seed)
-    ends = matrix.cumsum(axis=1)
-    lines = [
-        (partition << _POSITION_BITS) + np.array([ends[line] - matrix[line], ends[line]])
-        for line, partition in enumerate(sorted(sizes))
-    ]
-    routes = [[int(low), int(high), shard] for line in lines for shard, (low, high) in enumerate(line.T) if low < high]
-
-    # The working columns share one struct, and the rows' own columns another, so no name can clash.
+    rows = rows if is_scan else pin(rows)
+    if len(sizes := _partition_sizes(rows)) * shards > MATRIX_CELLS:
+        rows = rows.coalesce(MATRIX_CELLS // shards)
+        sizes = _partition_sizes(rows)
+    routes = _routes(list(sizes), communication_matrix(np.array(list(sizes.values()), np.int64), shards, seed))
+
+    # The rows' own columns travel as one struct, so their names cannot clash with the working columns.
     own = spare_name()
     dealt = _deal(rows.select(F.struct("*").alias(own), F.col(id_column).alias("id")), routes, seed)
     # A shard is permuted in pieces, chosen by the second random key, so it needs no single task.
@@ -94,6 +90,17 @@ def _draw(random: np.random.Generator, urn: np.ndarray, wanted: int) -> np.ndarr
     return drawn
 
 
+def _partition_sizes(rows: DataFrame) -> dict[int, int]:
+    return dict(sorted(rows.groupBy(F.spark_partition_id()).count().collect()))
+
+
+def _routes(partitions: list[int], matrix: np.ndarray) -> list[list[int]]:
+    """For each cell with rows: its first ticket, the ticket after its last, and its shard."""
+    ends = (np.array(partitions, np.int64)[:, None] << _POSITION_BITS) + matrix.cumsum(axis=1)
+    cells = np.nonzero(matrix)
+    return np.column_stack([(ends - matrix)[cells], ends[cells], cells[1]]).tolist()
+
+
 def _deal(rows: DataFrame, routes: list[list[int]], seed: int) -> DataFrame:
     """Permute each partition, give its rows consecutive tickets, and send ranges of tickets to the shards."""
     permuted = rows.sortWithinPartitions(F.xxhash64(F.lit(~seed), "id"), "id")
