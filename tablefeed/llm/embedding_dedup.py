@@ -26,6 +26,8 @@ from tablefeed.plans.staging import pin
 BUCKET_VECTORS = 128
 # A fuller bucket is cut into pieces of about this many vectors, and a tile compares two pieces.
 PIECE_VECTORS = 256
+# A vector is sent to as many tiles as its bucket has pieces. Beyond this many, the pieces grow up to fourfold.
+FEW_PIECES = 16
 
 _FEWEST_BITS, _MOST_BITS = 4, 30
 _BUCKET = ["group", "table", "signs"]
@@ -101,7 +103,9 @@ def _compare_buckets(originals: DataFrame, bits: int, tables: int, threshold: fl
     hash_all = array_function(lambda vectors: _sign_hashes(vectors, bits, tables, seed), "array<int>")
     hashed = stage(originals.drop("digest").withColumn("hashes", hash_all("vector")), "hashes")
     entries = hashed.select("*", F.posexplode("hashes").alias("table", "signs"))
-    crowded = entries.groupBy(*_BUCKET).agg(F.ceil(F.count("*") / PIECE_VECTORS).cast("int").alias("pieces"))
+    small_pieces = F.count("*") / PIECE_VECTORS
+    wanted = F.least(small_pieces, F.greatest(small_pieces / 4, F.lit(FEW_PIECES)))
+    crowded = entries.groupBy(*_BUCKET).agg(F.ceil(wanted).cast("int").alias("pieces"))
     pieces = F.coalesce("pieces", F.lit(1))
     tiles = (
         lookup(entries, crowded.where(F.col("pieces") > 1), _BUCKET, "original", "left")
