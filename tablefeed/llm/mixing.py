@@ -53,28 +53,22 @@ def fit_mix(
     """Fit a rate from 0 to ``max_rate`` for each id, and round it at random to a number of ``copies``.
 
     ``budget`` is the mix's size in words. By default it is the corpus's own, or less if a domain would
-    run out. The weights of the classifier's domains are scaled to add up to 1, and a domain without
-    one counts as 0. The fit stops once every total is within ``tolerance`` of the budget from its target,
-    or after ``max_steps``; targets that cannot be met get the nearest totals, which ``expected`` shows.
+    run out. A domain that has no weight, or is no document's likeliest, counts as 0, and the other
+    weights are scaled to add up to 1. The fit stops once every total is within ``tolerance`` of the
+    budget from its target, or after ``max_steps``. Targets that cannot be met get the nearest totals.
 
     A null text, or one without words, has rate 0. Rows that share an id count as one document with
-    the tokens of all, and rows without an id are left out. Other columns are ignored. If the
-    classifier knows no domain with a weight, there is nothing to aim at and all other rates are 1.
+    the tokens of all, and rows without an id are left out. Other columns are ignored. If no
+    domain is left with a weight, there is nothing to aim at and all other rates are 1.
     """
     if max_rate <= 0 or min(weights.values(), default=0) < 0 or (budget or 0) < 0:
         raise ValueError("max_rate must be positive, and no weight or budget negative")
     domains = classifier.domains
-    parts = [F.sum(F.col("tokens") * F.col("posteriors")[index]) for index in range(len(domains))]
-    means = F.array(*(part / F.greatest(F.sum("tokens"), F.lit(1)) for part in parts)).cast("array<double>")
-    memberships = stage(
-        with_posteriors(texts_of(docs, id_column, text_column), classifier)
-        .groupBy("doc_id")
-        .agg(F.sum("tokens").alias("tokens"), means.alias("posteriors")),
-        "memberships",
-    )
+    memberships = _memberships(texts_of(docs, id_column, text_column), classifier)
+    present = {domain for (domain,) in memberships.select("domain").distinct().collect()}
     descent = _Descent(min(1.0, max_rate), max_rate, ())
     available = _totals(memberships, _Descent(1.0, 1.0, ()), len(domains))
-    shares = np.array([weights.get(domain, 0) for domain in domains], float) * (available > 0)
+    shares = np.array([weights.get(domain, 0) * (domain in present) for domain in domains], float)
     targets = expected = descent.start * available
     if shares.any():
         shares /= shares.sum()
@@ -85,14 +79,8 @@ def fit_mix(
 
     to_rates = array_function(lambda posteriors: pa.array(descent.rates(matrix(posteriors))), "double")
     chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) / 2.0**53
-    highest = F.array_position("posteriors", F.array_max("posteriors")).cast("int") - 1
-    likeliest = F.get(F.lit(domains).cast("array<string>"), highest)
-    has_words = F.col("tokens") > 0
-    rates = (
-        memberships.withColumn("rate", to_rates("posteriors") * has_words.cast("int"))
-        .withColumns({"domain": F.when(has_words, likeliest), "copies": F.floor(F.col("rate") + chance).cast("int")})
-        .select("doc_id", "tokens", "domain", "posteriors", "rate", "copies")
-    )
+    rates = memberships.withColumn("rate", to_rates("posteriors") * (F.col("tokens") > 0).cast("int"))
+    rates = rates.withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))
     return Mix(rates, dict(zip(domains, targets.tolist())), dict(zip(domains, expected.tolist())))
 
 
@@ -104,6 +92,16 @@ def apply_mix(docs: DataFrame, mix: Mix, id_column: str = "doc_id") -> DataFrame
     return repeated.select(*docs.columns)
 
 
+def _memberships(texts: DataFrame, classifier: DomainClassifier) -> DataFrame:
+    parts = [F.sum(F.col("tokens") * F.col("posteriors")[index]) for index in range(len(classifier.domains))]
+    means = F.array(*(part / F.greatest(F.sum("tokens"), F.lit(1)) for part in parts)).cast("array<double>")
+    by_id = with_posteriors(texts, classifier).groupBy("doc_id")
+    documents = by_id.agg(F.sum("tokens").alias("tokens"), means.alias("posteriors"))
+    highest = F.array_position("posteriors", F.array_max("posteriors")).cast("int") - 1
+    likeliest = F.when(F.col("tokens") > 0, F.get(F.lit(classifier.domains).cast("array<string>"), highest))
+    return stage(documents.select("doc_id", "tokens", likeliest.alias("domain"), "posteriors"), "memberships")
+
+
 class _Descent(NamedTuple):
     """A common starting rate, the upper bound, and each step's residuals and momentum."""
 

@@ -63,6 +63,11 @@ def test_the_default_budget_is_what_the_scarcest_domain_allows(spark, classifier
     assert mix.expected == pytest.approx(dict.fromkeys(LANGUAGES, 0.95 * 6000), abs=30)
 
 
+def test_a_domain_that_the_corpus_lacks_does_not_shrink_the_mix(spark, classifier):
+    mix = fit_mix(documents(spark, TEXTS[:750]), classifier, dict.fromkeys(LANGUAGES, 1), max_rate=1)
+    assert mix.expected == pytest.approx({"ka": 0.95 * 6000, "ol": 0.95 * 6000, "zu": 0}, abs=30)
+
+
 def test_odd_rows_and_tables(spark, classifier):
     rows = [(1, None), (2, " "), (3, "ka ki"), (3, "ka ki"), (4, long_text()), (None, "ka")]
     docs = frame(spark, "doc_id long, text string", rows).withColumns({"copies": F.lit("own"), "tokens": F.lit("own")})
