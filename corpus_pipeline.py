@@ -57,10 +57,10 @@ def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its ``ids``, with ``n_tokens`` and whether decoding them gives the text back."""
-    encoded = byte_bpe.encode(docs.select("doc_id", "lang", "source", "text"), MULTILINGUAL_RANKS)
-    round_trips = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
-    checked = byte_bpe.decode(encoded, MULTILINGUAL_RANKS).withColumn("round_trips", round_trips)
-    return checked.drop("text", "decoded").withColumn("n_tokens", F.size("ids").cast("long"))
+    texts = docs.select("doc_id", "lang", "source", "text", F.sha2(F.coalesce("text", F.lit("")), 256).alias("sha256"))
+    encoded = byte_bpe.encode(texts, MULTILINGUAL_RANKS, round_trip=True)
+    checks = {"n_tokens": F.size("ids").cast("long"), "round_trips": F.sha2("decoded", 256) == F.col("sha256")}
+    return encoded.withColumns(checks).drop("decoded")
 
 
 STAGES = [

@@ -15,15 +15,14 @@ import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tablefeed.llm.frames import array_function, per_worker, read_vocabulary, text_function
+from tablefeed.llm.frames import per_worker, read_vocabulary, replace_column
 from tablefeed.llm.pretokens import ENCODED_BYTES, ChunkEncoder, Splitter, id_rows
-from tablefeed.llm.ragged import Ragged
+from tablefeed.llm.ragged import SLICE_BYTES, Ragged
 
 _TO_LETTERS = {byte: 0x100 + byte for byte in range(256)}
 _TO_BYTES = {letter: byte for byte, letter in _TO_LETTERS.items()}
-_DECODED_ROWS = 256
 
 # Field numbers and enum values of SentencePiece's model format.
 _MODEL_PIECES, _MODEL_TRAINER, _MODEL_NORMALIZER = 1, 2, 3
@@ -33,29 +32,37 @@ _NORMALIZER_NAME, _ADD_DUMMY_PREFIX, _REMOVE_EXTRA_WHITESPACES, _ESCAPE_WHITESPA
 _UNKNOWN_PIECE, _BPE_MODEL = 2, 2
 
 
-def encode(docs: DataFrame, rank_file: str, text_column: str = "text", ids_column: str = "ids") -> DataFrame:
-    """Add the ids of each whole text, as ``tiktoken`` gives them for a rank file without special tokens.
+def encode(
+    docs: DataFrame, rank_file: str, text_column: str = "text", packed: bool = False, round_trip: bool = False
+) -> DataFrame:
+    """Replace each whole text by its ``ids``, as ``tiktoken`` gives them for a rank file without special tokens.
 
-    A null or empty text has no ids. Every row stays, repeated ones too, and an earlier column of
-    the result's name is replaced. Nothing is shuffled.
+    ``packed`` gives them as little-endian 32-bit integers in a binary. ``round_trip`` adds ``decoded``,
+    as :func:`decode` would but in the same pass. A null or empty text has no ids. Every row stays,
+    repeated ones too, and earlier columns of these names are replaced. Nothing is shuffled.
     """
     codec = _shared_codec(docs, rank_file)
-    to_ids = text_function(lambda texts: codec().encode(texts).to_lists(), "array<int>", ENCODED_BYTES)
-    return docs.withColumn(ids_column, to_ids(F.col(text_column)))
 
+    def to_ids(texts: pa.Array) -> list[pa.Array]:
+        ids = codec().encode(texts)
+        encoded = _binary(ids) if packed else ids.to_lists()
+        return [encoded, _binary(codec().decode(ids))] if round_trip else [encoded]
 
-def decode(docs: DataFrame, rank_file: str, ids_column: str = "ids", bytes_column: str = "decoded") -> DataFrame:
-    """Add the bytes that each row's ids stand for. They are UTF-8 if the ids are those of a whole text.
+    results = f"ids {'binary' if packed else 'array<int>'}{', decoded binary' if round_trip else ''}"
+    return replace_column(docs, text_column, to_ids, StructType.fromDDL(results), ENCODED_BYTES)
+
+
+def decode(docs: DataFrame, rank_file: str, ids_column: str = "ids") -> DataFrame:
+    """Replace each array of ids by the ``decoded`` bytes. They are UTF-8 if the ids are those of a whole text.
 
     Null or no ids give no bytes, and an id that the vocabulary lacks fails the job.
     """
     codec = _shared_codec(docs, rank_file)
 
-    def to_bytes(ids: pa.Array) -> pa.Array:
-        parts = (ids[start : start + _DECODED_ROWS] for start in range(0, max(len(ids), 1), _DECODED_ROWS))
-        return pa.concat_arrays([codec().decode(Ragged.of_lists(part)).to_binary().cast(pa.binary()) for part in parts])
+    def to_bytes(ids: pa.Array) -> list[pa.Array]:
+        return [_binary(codec().decode(Ragged.of_lists(ids)))]
 
-    return docs.withColumn(bytes_column, array_function(to_bytes, "binary")(F.col(ids_column)))
+    return replace_column(docs, ids_column, to_bytes, StructType.fromDDL("decoded binary"), SLICE_BYTES)
 
 
 def read_ranks(data: bytes) -> dict[bytes, int]:
@@ -94,7 +101,7 @@ class PieceCodec:
         self.pieces_by_rank[piece_ranks] = np.arange(len(piece_ranks))
         pieces = self.processor.id_to_piece(list(range(len(piece_ranks))))
         self.whole = {piece: [index] for index, piece in enumerate(pieces)}
-        self.piece_bytes = Ragged.of_bytes(pa.array([piece.translate(_TO_BYTES).encode("latin-1") for piece in pieces]))
+        self.piece_bytes = pa.array([_bytes(piece) for piece in pieces], pa.large_binary())
         self.split = Splitter()
         self.encode = ChunkEncoder(self._encode_chunks).encode
 
@@ -102,7 +109,7 @@ class PieceCodec:
         is_known = (ids.values >= 0) & (ids.values < len(self.pieces_by_rank))
         if not is_known.all() or ((pieces := self.pieces_by_rank[ids.values]) < 0).any():
             raise ValueError("an id is null or not in the vocabulary")
-        return self.piece_bytes.take(pieces).merged(ids.offsets)
+        return Ragged.of_bytes(self.piece_bytes.take(pieces)).merged(ids.offsets)
 
     def _encode_chunks(self, chunks: list[str]) -> Ragged:
         split = list(map(self.split, chunks))
@@ -120,10 +127,18 @@ def _shared_codec(docs: DataFrame, rank_file: str) -> Callable[[], PieceCodec]:
     return per_worker(docs.sparkSession, PieceCodec, sentencepiece_model(ranks), piece_ranks)
 
 
+def _binary(rows: Ragged) -> pa.Array:
+    return rows.to_binary().cast(pa.binary())
+
+
 def _letters(token: bytes) -> str:
     return token.decode("latin-1").translate(_TO_LETTERS)
 
 
+def _bytes(piece: str) -> bytes:
+    return piece.translate(_TO_BYTES).encode("latin-1")
+
+
 def _field(number: int, value: bytes | float | int) -> bytes:
     """One field in the protocol buffer wire format."""
     if isinstance(value, bytes):

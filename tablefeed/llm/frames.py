@@ -11,12 +11,15 @@ from typing import TypeVar
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tablefeed.functions.json_rows import named
 from tablefeed.llm.ragged import SLICE_BYTES, slices
 from tablefeed.plans.staging import new_folder, pin_with_totals, shuffle_tasks
 from tablefeed.plans.tasks import ship_package
 
 Built = TypeVar("Built")
+Batches = Iterator[pa.RecordBatch]
 
 # Up to this many ids, with a few numbers each, are broadcast. That is some tens of megabytes.
 BROADCAST_IDS = 1_000_000
@@ -53,12 +56,37 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def map_batches(
-    rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
-) -> DataFrame:
-    """``mapInArrow`` with this package's code sent along."""
+def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` with this package's code sent along.
+
+    Each Python step of a stage takes a worker process of its own, so operators keep to one step a stage.
+    """
+
+    def apply(batches: Batches) -> Batches:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+
     ship_package()
-    return rows.mapInArrow(function, schema)
+    return rows.mapInArrow(apply, schema)
+
+
+def replace_column(
+    rows: DataFrame, column: str, function: Callable[[pa.Array], list[pa.Array]], results: StructType, size: int
+) -> DataFrame:
+    """Replace a column by some bulky results of it, which go back to Spark a slice at a time.
+
+    The results also replace other columns of their names.
+    """
+    gone = {name.lower() for name in (column, *results.names)}
+    kept = [field for field in rows.schema if field.name.lower() not in gone]
+    schema = StructType([*kept, *results])
+
+    def apply(batches: Batches) -> Batches:
+        for batch in batches:
+            for part in (batch[some] for some in slices(batch.column(0), size)):
+                yield pa.record_batch([*part.columns[1:], *function(part.column(0))], schema.names)
+
+    return map_batches(rows.select(named(column), *(named(field.name) for field in kept)), apply, schema)
 
 
 def map_groups(rows: DataFrame, key: list[str], function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:

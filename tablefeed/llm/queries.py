@@ -6,20 +6,18 @@ Vocabulary files are looked up in the folder that ``TOKENIZER_DIR`` names.
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablefeed.llm import byte_bpe
 from tablefeed.llm.domains import DomainClassifier, train_classifier
 from tablefeed.llm.embedding_dedup import near_duplicate_vectors
-from tablefeed.llm.frames import array_function, join_by_id
+from tablefeed.llm.frames import join_by_id
 from tablefeed.llm.jaccard import similar_groups
 from tablefeed.llm.language import train_profiles, with_language
 from tablefeed.llm.mixing import fit_mix
 from tablefeed.llm.neighbours import nearest_neighbours
 from tablefeed.llm.quality import assess_quality
-from tablefeed.llm.ragged import Ragged
 from tablefeed.llm.sharding import shuffle_into_shards
 from tablefeed.llm.token_counts import with_token_counts
 from tablefeed.llm.token_files import write_tokens
@@ -94,7 +92,7 @@ def stored_tokens(spark: SparkSession, data_dir: str, out: str | None = None) ->
     """Write the documents' ids as wavelet matrix files, and tell from those files where each document lies."""
     store = write_tokens(table(spark, data_dir, "documents"), out or new_folder(spark, "tokens"), TOKENIZER, END_ID)
     return store.documents(packed=True).select(
-        "doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+        "doc_id", "start", _packed_count("ids").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )
 
 
@@ -112,15 +110,18 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode each document, with checksums of its ids and of the decoded bytes."""
-    encoded = byte_bpe.encode(table(spark, data_dir, "documents").select("doc_id", "text"), MULTILINGUAL_RANKS)
-    packed = array_function(lambda ids: Ragged.of_lists(ids).to_binary().cast(pa.binary()), "binary")
-    return byte_bpe.decode(encoded.drop("text"), MULTILINGUAL_RANKS).select(
+    texts = table(spark, data_dir, "documents").select("doc_id", "text")
+    return byte_bpe.encode(texts, MULTILINGUAL_RANKS, packed=True, round_trip=True).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(packed("ids"), 256).alias("ids_sha256"),
+        _packed_count("ids").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
+def _packed_count(ids: str) -> Column:
+    return (F.length(ids) / 4).cast("long")
+
+
 def _text_bytes() -> Column:
     return F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")

@@ -93,8 +93,9 @@ def numbers(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
-    """Consecutive ranges of rows with about ``size`` bytes of text each."""
-    ends = np.cumsum(numbers(pc.binary_length(texts).fill_null(0)), dtype=np.int64)
+    """Consecutive ranges of rows with about ``size`` bytes of text each, or as many entries of lists."""
+    lengths = pc.list_value_length(texts) if pa.types.is_list(texts.type) else pc.binary_length(texts)
+    ends = np.cumsum(numbers(lengths.fill_null(0)), dtype=np.int64)
     start = 0
     for stop in [*np.flatnonzero(np.diff(ends // size)) + 1, len(texts)]:
         yield slice(start, int(stop))

@@ -101,9 +101,11 @@ def test_counts_and_ids_of_odd_and_long_texts(spark, library, by_ranks):
     docs = documents(spark, texts).withColumns({"n_tokens": F.lit("earlier"), "ids": F.lit("earlier")})
     counted = with_token_counts(docs, queries.TOKENIZER)
     assert rows_of(counted, "doc_id", "n_tokens") == list(enumerate(len(library(text)) for text in texts))
-    decoded = byte_bpe.decode(byte_bpe.encode(docs, queries.MULTILINGUAL_RANKS), queries.MULTILINGUAL_RANKS)
+    encoded = byte_bpe.encode(docs, queries.MULTILINGUAL_RANKS, round_trip=True)
     expected = [(index, by_ranks(text), (text or "").encode()) for index, text in enumerate(texts)]
-    assert rows_of(decoded, "doc_id", "ids", "decoded") == expected
+    assert rows_of(encoded, "doc_id", "ids", "decoded") == expected
+    decoded = byte_bpe.decode(encoded, queries.MULTILINGUAL_RANKS)
+    assert rows_of(decoded) == [(index, "earlier", data) for index, _, data in expected]
 
 
 def test_repeated_rows_stay_and_empty_tables_stay_empty(spark):
