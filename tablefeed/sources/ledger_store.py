@@ -105,6 +105,10 @@ class Ledger:
         def loads_on(shelf: str) -> list[str]:
             return [f"{shelf}/{name}" for name in list_names(self.spark, shelf)]
 
+        # Loads that are named for their first put alone, as they once were, all have to be read.
+        if shelves and not all("-" in name for name in list_names(self.spark, shelves[0])):
+            return self.records(consumer)
+
         def covering(places: list[str], first_offset: Callable[[str], float]) -> list[str]:
             first = bisect_right(places, start + 1, key=first_offset)
             return places[max(first - 1, 0) : bisect_right(places, end, key=first_offset)]

@@ -94,6 +94,13 @@ def test_a_restart_and_a_replay_read_few_loads_after_thousands_of_batches(store,
     assert len(records.inputFiles()) == 3
 
 
+def test_loads_without_an_offset_in_their_names_are_still_read(store, puts, tmp_path):
+    store.advance(G1, puts, 0)
+    (folder,) = (tmp_path / "ledger").glob("*/*/*")
+    folder.rename(folder.with_name(f"{0:020d}"))
+    assert store.records_between(G1, 2, 4).count() == puts.count()
+
+
 def test_shared_loads_are_merged_before_they_are_many(monkeypatch, store, puts):
     monkeypatch.setattr(ledger_store, "OPEN_LOADS", 2)
     for put_id in [*range(5), 0]:
