@@ -1,7 +1,8 @@
 """From raw documents to token ids: language, quality, near duplicates, mix and encoding.
 
 Each stage takes the documents that the one before it kept. Its result is written as Parquet and
-read again, so a lost executor costs a few tasks of one stage and never an earlier stage.
+read again, so a lost executor costs a few tasks of one stage and never an earlier stage. Every
+stage sets the session to small Arrow batches, so that it fits small executors even when run alone.
 
     spark-submit --conf spark.checkpoint.dir=hdfs:///scratch corpus_pipeline.py DATA_DIR OUT_DIR
 """
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablefeed.llm import byte_bpe
-from tablefeed.llm.frames import join_by_id, spare_name
+from tablefeed.llm.frames import join_by_id, spare_name, use_small_batches
 from tablefeed.llm.jaccard import drop_near_duplicates
 from tablefeed.llm.language import language_of, train_profiles
 from tablefeed.llm.mixing import apply_mix, fit_mix
@@ -33,6 +34,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     The profiles are learned from the documents' own ``lang``. Null texts and those without a letter
     go, and so does everything if no document has a language.
     """
+    use_small_batches(spark)
     name = spare_name()
     predicted = docs.withColumn(name, language_of(spark, train_profiles(docs))(F.col("text")))
     known = predicted.where(F.col(name).score >= LOWEST_LANGUAGE_SCORE)
@@ -41,22 +43,26 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents whose perplexity is within their language's limit. Empty texts and null ids go."""
+    use_small_batches(spark)
     decisions = assess_quality(docs, trusted_ids(spark, sf_dir))
     return join_by_id(docs, decisions.where("kept").select("doc_id"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group whose 5-word shingles are at least 80% alike. Texts without words stay."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs, words=5, percent=80)
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin the documents out to the target weights. None is repeated, and texts without words go."""
+    use_small_batches(spark)
     return apply_mix(docs, fit_mix(docs, domain_classifier(spark, sf_dir), MIX_WEIGHTS, max_rate=1.0))
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its ``ids``, with ``n_tokens`` and whether decoding them gives the text back."""
+    use_small_batches(spark)
     texts = docs.select("doc_id", "lang", "source", "text", F.sha2(F.coalesce("text", F.lit("")), 256).alias("sha256"))
     encoded = byte_bpe.encode(texts, MULTILINGUAL_RANKS, round_trip=True)
     checks = {"n_tokens": F.size("ids").cast("long"), "round_trips": F.sha2("decoded", 256) == F.col("sha256")}

@@ -26,7 +26,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has two columns of ids, in any order and with any repeats. Each pass is checkpointed.
     """
-    links = links.toDF("node", "parent")
+    links = pin(links.toDF("node", "parent"))
     while True:
         # The first contraction leaves a node one link from each task, so a hub cannot crowd the second.
         links = pin(map_batches(map_batches(links, _contract, LINKS).repartition("node"), _contract, LINKS))

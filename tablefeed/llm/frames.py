@@ -56,6 +56,16 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark remove the shuffle files of finished steps now. It waits for their plans to be garbage-collected."""
+    spark._jvm.System.gc()
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Set a session to hand Python 4 MB at a time and not 64. Large batches leave executors with native memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "3840KB")
+
+
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
     """``mapInArrow`` with this package's code sent along.
 
