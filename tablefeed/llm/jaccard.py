@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablefeed.llm.components import LINKS, connected_components
-from tablefeed.llm.frames import join_by_id, map_batches, map_groups, stage, texts_of
+from tablefeed.llm.frames import join_by_id, map_batches, map_groups, release_shuffles, stage, texts_of
 from tablefeed.llm.ragged import Ragged, in_slices, numbers
 from tablefeed.llm.words import shingle_sets
 from tablefeed.plans.joins import lookup, salted_join
@@ -50,33 +50,37 @@ def similar_groups(
     Two documents link if their sets of shingles of ``words`` words have a Jaccard similarity of at
     least ``percent``. A shorter text is one shingle. A null text, or one without words, links with
     nothing. Of rows that share an id one text counts, the same in every run, and rows without an id
-    are left out. Other columns are ignored. Shingles are compared by their 64-bit hashes.
+    are left out. Other columns are ignored. Shingles and sets are compared by hashes of 64 bits or more.
     """
     if words < 1 or not 0 < percent <= 100:
         raise ValueError("words must be positive, and percent from 1 to 100")
     texts, rule = texts_of(docs, id_column, text_column), _Rule(words, percent)
     summaries = pin(
-        map_batches(texts, rule.summarise, "doc_id long, fingerprint binary, size long")
+        map_batches(texts, rule.summarise, "doc_id long, fingerprint binary, tag long, size long")
         .groupBy("doc_id")
-        .agg(F.min(F.struct("fingerprint", "size")).alias("first"), F.count("*").alias("texts"))
+        .agg(F.min(F.struct("fingerprint", "tag", "size")).alias("first"), F.count("*").alias("texts"))
         .select("doc_id", "first.*", "texts")
     )
     filled = summaries.where(F.col("size") > 0)
-    originals = filled.groupBy("fingerprint").agg(F.min("doc_id").alias("original"), F.count("*").alias("copies"))
-    copies = pin(
-        lookup(filled, originals.where(F.col("copies") > 1), ["fingerprint"], "doc_id")
-        .where(F.col("doc_id") != F.col("original"))
-        .select("doc_id", "original")
+    originals = pin(
+        filled.groupBy("fingerprint", "tag", "size").agg(
+            F.min("doc_id").alias("original"), F.min_by("texts", "doc_id").alias("texts"), F.count("*").alias("copies")
+        )
     )
-    # A document whose whole prefix is its own has no candidates. That is most of them.
+    copied = originals.where(F.col("copies") > 1).select("fingerprint", "original")
+    copies = lookup(filled, copied, ["fingerprint"], "doc_id").select("doc_id", "original")
+
+    # A set whose whole prefix is its own has no candidates. That is most of them.
     suspects = (
-        filled.join(copies, "doc_id", "left_anti")
-        .join(_own_shingles(texts, rule, filled), "doc_id", "left")
-        .where((F.coalesce("own", F.lit(0)) <= rule.slack(F.col("size"))) | (F.col("texts") > 1))
-        .select("doc_id", "fingerprint")
+        originals.join(_own_shingles(texts, rule, filled), "tag", "left")
+        .where(F.coalesce("own", F.lit(0)) <= rule.slack(F.col("size")))
+        .select(F.col("original").alias("doc_id"), "tag", "texts")
     )
-    sets = map_batches(join_by_id(texts, suspects, how="inner"), rule.sets, "doc_id long, shingles array<long>")
-    links = _links(_with_prefixes(stage(sets.dropDuplicates(["doc_id"]), "shingles"), rule), rule)
+    schema = "doc_id long, shingles array<long>, texts long"
+    sets = stage(map_batches(join_by_id(texts, suspects, how="inner"), rule.sets, schema), "shingles")
+    sets = sets.where(F.col("texts") == 1).union(sets.where(F.col("texts") > 1).dropDuplicates(["doc_id"]))
+    release_shuffles(docs.sparkSession)
+    links = _links(_with_prefixes(sets, rule), rule)
     components = connected_components(links.union(copies)).withColumnRenamed("node", "doc_id")
     return summaries.join(components, "doc_id", "left").select(
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
@@ -110,14 +114,16 @@ class _Rule:
     def summarise(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
             sets = shingle_sets(batch["text"], self.words)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "fingerprint": _fingerprints(sets), "size": sets.lengths})
+            fingerprints = pa.array([xxhash.xxh3_128_digest(row.tobytes()) for row in sets.rows()], pa.binary())
+            summary = {"fingerprint": fingerprints, "tag": _tags(sets), "size": sets.lengths}
+            yield pa.record_batch({"doc_id": batch["doc_id"], **summary})
 
     def sets(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The sets that have the wanted ``fingerprint``."""
+        """The sets that have the wanted ``tag``."""
         for batch in in_slices(batches):
             sets = shingle_sets(batch["text"], self.words)
-            is_wanted = numbers(_fingerprints(sets)) == numbers(batch["fingerprint"])
-            yield pa.record_batch({"doc_id": batch["doc_id"], "shingles": sets.to_lists()}).filter(is_wanted)
+            found = pa.record_batch({"doc_id": batch["doc_id"], "shingles": sets.to_lists(), "texts": batch["texts"]})
+            yield found.filter(_tags(sets) == numbers(batch["tag"]))
 
     def link(self, tile: pa.Table) -> pa.Table:
         """Enough links to connect all similar documents of two sides, or of a tile's only side."""
@@ -149,12 +155,13 @@ class _Rule:
         return pa.table({"node": ids[is_linked], "parent": ids[group][is_linked]})
 
 
-def _fingerprints(sets: Ragged) -> pa.Array:
-    return pa.array([xxhash.xxh3_128_digest(row.tobytes()) for row in sets.rows()], pa.binary())
+def _tags(sets: Ragged) -> np.ndarray:
+    """A 64-bit hash of each set, under which exact copies own their shingles together."""
+    return sets.sums(sets.values)
 
 
 def _own_shingles(texts: DataFrame, rule: _Rule, summaries: DataFrame) -> DataFrame:
-    """For each document, ``own`` shingles that no other has. This lower bound spares most of the full count.
+    """For each ``tag``, ``own`` shingles that no other set has. This lower bound spares most of the full count.
 
     Only one range of hashes is counted, twice as wide as a prefix needs. A document that falls short
     in that range is not lost, but goes on to the full count.
@@ -166,9 +173,9 @@ def _own_shingles(texts: DataFrame, rule: _Rule, summaries: DataFrame) -> DataFr
         shingles, owners = [], []
         for batch in in_slices(batches):
             sets = shingle_sets(batch["text"], rule.words)
-            sets = sets.where(sets.values & 0xFFFF < share * 0x10000)
+            tags, sets = _tags(sets), sets.where(sets.values & 0xFFFF < share * 0x10000)
             shingles.append(sets.values)
-            owners.append(np.repeat(numbers(batch["doc_id"]), sets.lengths))
+            owners.append(np.repeat(tags, sets.lengths))
             if sum(map(len, shingles)) >= _GATHERED_SHINGLES:
                 yield _parcels(np.concatenate(shingles), np.concatenate(owners), buckets)
                 shingles, owners = [], []
@@ -178,19 +185,18 @@ def _own_shingles(texts: DataFrame, rule: _Rule, summaries: DataFrame) -> DataFr
     def count(parcels: pa.Table) -> pa.Table:
         packed = (Ragged.of_bytes(parcels[name].combine_chunks()) for name in ("lone", "owners", "repeated"))
         lone, owners, repeated = (column.values.view(np.int64) for column in packed)
-        is_own = _is_single(np.concatenate([lone, repeated]))[: len(lone)]
-        return pa.table({"owners": Ragged(owners[is_own], np.array([0, is_own.sum()])).to_lists()})
+        _, owners, _ = _by_owners(lone, owners, repeated)
+        return pa.table({"tag": owners}).group_by("tag", use_threads=False).aggregate([([], "count_all")])
 
     parcels = map_batches(texts, deal, "bucket long, lone binary, owners binary, repeated binary")
-    owners = map_groups(parcels, ["bucket"], count, "owners array<long>").select(F.explode("owners").alias("doc_id"))
-    return owners.groupBy("doc_id").agg(F.count("*").alias("own"))
+    counts = map_groups(parcels, ["bucket"], count, "tag long, count_all long")
+    return counts.groupBy("tag").agg(F.sum("count_all").alias("own"))
 
 
 def _parcels(shingles: np.ndarray, owners: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """A row for each bucket. A shingle that repeats already here is sent once and without owners, so none is hot."""
-    is_lone = _is_single(shingles)
-    repeated = np.unique(shingles[~is_lone])
-    shingles, owners = np.concatenate([shingles[is_lone], repeated]), owners[is_lone]
+    """A row for each bucket. Every shingle is sent once, without owners if it has several, so none is hot."""
+    lone, owners, repeated = _by_owners(shingles, owners, shingles[:0])
+    shingles = np.concatenate([lone, repeated])
     bucket_of = (shingles >> 16) % buckets
     order = np.argsort(bucket_of.astype(np.min_scalar_type(buckets)), kind="stable")
     starts = np.flatnonzero(np.diff(bucket_of[order], prepend=-1))
@@ -204,9 +210,14 @@ def _parcels(shingles: np.ndarray, owners: np.ndarray, buckets: int) -> pa.Recor
     return pa.record_batch({"bucket": bucket_of[order[starts]], **packed})
 
 
-def _is_single(values: np.ndarray) -> np.ndarray:
-    codes = numbers(pa.array(values).dictionary_encode().indices)
-    return np.bincount(codes)[codes] == 1
+def _by_owners(shingles: np.ndarray, owners: np.ndarray, repeated: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct shingles that have one owner, these owners, and the others, to which ``repeated`` belongs."""
+    coded = pa.array(np.concatenate([shingles, repeated])).dictionary_encode()
+    distinct, (codes, repeated_codes) = numbers(coded.dictionary), np.split(numbers(coded.indices), [len(shingles)])
+    owner, is_lone = np.zeros(len(distinct), np.int64), np.ones(len(distinct), bool)
+    owner[codes] = owners
+    is_lone[codes[owner[codes] != owners]] = is_lone[repeated_codes] = False
+    return distinct[is_lone], owner[is_lone], distinct[~is_lone]
 
 
 def _with_prefixes(sets: DataFrame, rule: _Rule) -> DataFrame:
@@ -217,11 +228,17 @@ def _with_prefixes(sets: DataFrame, rule: _Rule) -> DataFrame:
     """
     entries = sets.select("doc_id", F.explode("shingles").alias("shingle"))
     frequencies = stage(entries.groupBy("shingle").count().where(F.col("count") > 1), "frequencies")
-    shared = (
-        salted_join(entries, frequencies, ["shingle"], "doc_id", sizes=frequencies)
+    # Shingles without a count are a document's own, and sort first.
+    sharing = F.count("count").cast("int").alias("sharing")
+    ordered = (
+        salted_join(entries, frequencies, ["shingle"], "doc_id", "left", sizes=frequencies)
         .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("shared"))
-        .withColumn("anchor", F.array_min("shared.shingle"))
+        .agg(F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("all"), sharing)
+        .select(
+            "doc_id",
+            F.col("all.shingle").alias("shingles"),
+            F.slice("all", F.size("all") - F.col("sharing") + 1, F.col("sharing")).alias("shared"),
+        )
     )
     size, own = F.size("shingles").cast("long"), F.size("shingles") - F.size("shared")
 
@@ -235,15 +252,13 @@ def _with_prefixes(sets: DataFrame, rule: _Rule) -> DataFrame:
         return F.struct((visits + VERIFY_COST * size * visits / matches).alias("cost"), matches.alias("matches"))
 
     choices = F.sequence(F.lit(1), F.least(F.lit(MAX_MATCHES), size - rule.slack(size)).cast("int"))
-    chosen = (
-        sets.join(shared, "doc_id")
-        .where(own <= rule.slack(size))
-        .withColumn("matches", F.array_min(F.transform(choices, cost))["matches"])
-    )
+    cheapest = F.array_min(F.transform(choices, cost))["matches"]
+    chosen = ordered.where(own <= rule.slack(size)).withColumn("matches", cheapest)
     prefix = F.slice(F.col("shared.shingle"), 1, length(rule.slack(size), F.col("matches")))
     core = F.when(own <= rule.core_slack(size), length(rule.core_slack(size), F.col("matches"))).otherwise(0)
     columns = {"prefix": prefix, "core": core, "own": own, "weight": F.greatest(size, F.lit(LIGHTEST_DOCUMENT))}
-    return stage(chosen.withColumns(columns).drop("shared"), "prefixes")
+    anchored = chosen.withColumn("anchor", F.array_min("shared.shingle"))
+    return stage(anchored.withColumns(columns).drop("shared"), "prefixes")
 
 
 def _links(docs: DataFrame, rule: _Rule) -> DataFrame:
@@ -254,7 +269,7 @@ def _links(docs: DataFrame, rule: _Rule) -> DataFrame:
     """
     known = _links_to_hubs(docs, rule)
     is_linked = F.col("hub").isNotNull()
-    keyed = docs.join(known, "doc_id", "left").withColumns(
+    keyed = join_by_id(docs, known, how="left").withColumns(
         {
             "kind": F.when(is_linked, "linked").when(F.col("core") > 0, "core").otherwise("loose"),
             "key": F.coalesce("hub", "anchor"),

@@ -19,7 +19,7 @@ _MIXER = np.uint64(0xBF58476D1CE4E5B9)
 def distinct_words(texts: pa.Array) -> tuple[list[str], np.ndarray]:
     """The words of some texts, and how often each occurs."""
     counted = pc.value_counts(pc.list_flatten(_split(texts)).cast(pa.binary()))
-    words = [word.decode(errors="replace") for word in counted.field("values").to_pylist()]
+    words = [word.decode(errors="replace") for word in numbers(counted.field("values"))]
     return words, numbers(counted.field("counts"))
 
 
@@ -27,7 +27,7 @@ def word_hashes(texts: pa.Array) -> Ragged:
     """The words of each text. A null text has none."""
     lists = _split(texts)
     coded = pc.list_flatten(lists).cast(pa.binary()).dictionary_encode()
-    distinct, codes = coded.dictionary.to_pylist(), numbers(coded.indices)
+    distinct, codes = numbers(coded.dictionary), numbers(coded.indices)
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
     words = Ragged.of_lengths(hashes[codes], numbers(pc.list_value_length(lists)))
     # White space at either end of a text leaves an empty piece.
