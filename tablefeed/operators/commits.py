@@ -128,4 +128,5 @@ def batch_window_spans(batch_log: DataFrame, puts: DataFrame) -> DataFrame:
 
 
 def _with_highest_before(commits: DataFrame) -> DataFrame:
-    return with_preceding(commits.distinct(), CONSUMER, "commit_seq", "_before", F.max, F.col("committed_offset"))
+    offset = F.col("committed_offset")
+    return with_preceding(commits.distinct(), CONSUMER, "commit_seq", "_before", F.max, offset, is_sparse=True)

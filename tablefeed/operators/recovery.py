@@ -88,7 +88,7 @@ def offset_gaps(ranges: DataFrame, present: DataFrame) -> DataFrame:
     marks = _inside(present.select(*OFFSET), wanted).unionByName(fences)
     length = F.col("row_offset") - F.col("_before") - 1
     return (
-        with_preceding(marks, CONSUMER, "row_offset", "_before", F.max, F.col("row_offset"))
+        with_preceding(marks, CONSUMER, "row_offset", "_before", F.max, F.col("row_offset"), is_sparse=True)
         .where(length > 0)
         .select(
             *CONSUMER,

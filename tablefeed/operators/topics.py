@@ -86,7 +86,7 @@ def order_audit(records: DataFrame, time_name: str) -> DataFrame:
     timed = pin(parsed.select(*lane, "topic_offset", to_micros(F.col("_time")).alias("_at")).dropna())
     step_back = F.greatest(F.col("_latest") - F.col("_at"), F.lit(0))
     return (
-        with_preceding(timed, lane, "topic_offset", "_latest", F.max, F.col("_at"))
+        with_preceding(timed, lane, "topic_offset", "_latest", F.max, F.col("_at"), is_sparse=True)
         .groupBy(*lane)
         .agg(
             F.count("*").alias("records"),

@@ -2,7 +2,8 @@
 
 A plain ``Window.partitionBy(consumer)`` gives a consumer's whole history to one task. Here each
 group is cut into blocks along its order. Blocks are processed in parallel, and only one summary
-row per block is carried along the group.
+row per block is carried along the group. A sparse order can leave as many blocks as rows, so its
+summaries are cut into blocks in turn until they are few.
 """
 
 from __future__ import annotations
@@ -13,12 +14,15 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tablefeed.functions.instants import floor_div
+from tablefeed.plans.staging import pin_with_totals
 
 # An aggregate that can be applied to its own results: ``F.sum``, ``F.max`` or ``F.min``.
 Fold = Callable[[str], Column]
 
 # The block width for an order that counts up in steps of one, such as offsets and window ids.
 COUNTER_BLOCK = 4096
+# The most summaries of a sparse order that one task carries along a group.
+CARRIED_BLOCKS = 2**18
 
 
 def with_preceding(
@@ -29,14 +33,16 @@ def with_preceding(
     fold: Fold,
     value: Column,
     block_width: int = COUNTER_BLOCK,
+    is_sparse: bool = False,
 ) -> DataFrame:
     """Add the fold of ``value`` over all earlier rows of the group, or null if there are none.
 
     ``order`` is an integer column that is unique within a group, so that no block has more than
-    ``block_width`` rows.
+    ``block_width`` rows. ``is_sparse`` says that it may take steps of any size, as numbers that
+    another system gave can. The blocks are then counted first.
     """
     values = rows.withColumns({name: value, "_block": floor_div(F.col(order), block_width)})
-    return _fold_in_blocks(values, _blocks_before(values, by, name, fold), by, order, name, fold)
+    return _fold_in_blocks(values, _blocks_before(values, by, name, fold, is_sparse), by, order, name, fold)
 
 
 def with_previous(
@@ -69,14 +75,19 @@ def with_history(
     return probes.join(answers.where("_asked").drop("_asked"), [*by, at], "left")
 
 
-def _blocks_before(values: DataFrame, by: Sequence[str], name: str, fold: Fold) -> DataFrame:
+def _blocks_before(values: DataFrame, by: Sequence[str], name: str, fold: Fold, is_sparse: bool = False) -> DataFrame:
     """A seed for each block: one row that stands for all the blocks before it."""
-    return (
-        values.groupBy(*by, "_block")
-        .agg(fold(name).alias(name))
-        .withColumn(name, fold(name).over(_earlier(by, "_block")))
-        .where(F.col(name).isNotNull())
-    )
+    summaries, are_many = values.groupBy(*by, "_block").agg(fold(name).alias(name)), False
+    if is_sparse:
+        summaries, blocks = pin_with_totals(summaries, count=F.count("*"), low=F.min("_block"), high=F.max("_block"))
+        are_many = min(blocks["count"], blocks["high"] - blocks["low"]) > CARRIED_BLOCKS
+    if are_many:
+        inner = summaries.withColumnRenamed("_block", "_inner")
+        seeds = with_preceding(inner, by, "_inner", name, fold, F.col(name), CARRIED_BLOCKS, is_sparse)
+        seeds = seeds.withColumnRenamed("_inner", "_block")
+    else:
+        seeds = summaries.withColumn(name, fold(name).over(_earlier(by, "_block")))
+    return seeds.where(F.col(name).isNotNull())
 
 
 def _fold_in_blocks(

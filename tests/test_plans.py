@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablefeed.operators.offsets import assign_offsets
-from tablefeed.plans import numbering, staging
+from tablefeed.plans import numbering, running, staging
 from tablefeed.plans.groups import highest_per
 from tablefeed.plans.joins import interval_join, lookup
 from tablefeed.plans.numbering import number_rows, number_within
@@ -91,6 +91,24 @@ def test_running_folds_do_not_depend_on_the_blocks(spark, block_width, fold, pla
     assert rows_of(found) == in_order((*row, before(*row[:2])) for row in rows)
 
 
+def test_a_sparse_order_is_folded_without_carrying_a_whole_group(spark, monkeypatch):
+    random, carried, earlier = Random(4), [], running._earlier
+    places = sorted(random.sample(range(-(10**9), 10**9), 400))
+    rows = [(random.choice(KEYS), n, random.choice([None, -4, 1, 9])) for n in places]
+    monkeypatch.setattr(running, "CARRIED_BLOCKS", 64)
+    monkeypatch.setattr(running, "_earlier", lambda by, order: carried.append(list(by)) or earlier(by, order))
+
+    def before(key: str, position: int) -> int | None:
+        values = [value for other, n, value in rows if other == key and n < position and value is not None]
+        return sum(values) if values else None
+
+    table = frame(spark, "key string, n bigint, value bigint", rows)
+    found = with_preceding(table, ["key"], "n", "before", F.sum, F.col("value"), is_sparse=True)
+    assert rows_of(found) == in_order((*row, before(*row[:2])) for row in rows)
+    # Only the top level runs along whole groups, and its blocks are so wide that two cover all rows.
+    assert carried == [["key"], *[["key", "_block"]] * 4]
+
+
 def test_the_previous_row_is_found_across_empty_blocks(spark):
     rows = [("a", -1, "x"), ("a", 10**9, None), ("a", 10**9 + 1, "z")]
     found = with_previous(frame(spark, "key string, n bigint, value string", rows), ["key"], "n", ["value"])
