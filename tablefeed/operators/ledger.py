@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tablefeed.functions.instants import as_long, floor_div, from_ms
 from tablefeed.plans.groups import highest_per
 from tablefeed.plans.joins import lookup
-from tablefeed.plans.running import with_preceding, with_previous
+from tablefeed.plans.running import COUNTER_BLOCK, with_history, with_preceding, with_previous
 
 CONSUMER = ("table_name", "group_name")
 RECORD = (*CONSUMER, "window_start_ms")
@@ -78,13 +78,13 @@ def latest_position(consumers: DataFrame, puts: DataFrame) -> DataFrame:
     )
 
 
-def continuity_breaks(puts: DataFrame, consumers: DataFrame) -> DataFrame:
+def continuity_breaks(puts: DataFrame, consumers: DataFrame, repairs: DataFrame | None = None) -> DataFrame:
     """The records that do not follow on from the one before, in offsets or in time.
 
-    A positive ``offset_gap`` means offsets that no record covers, a negative one an overlap.
+    A positive ``offset_gap`` means offsets that no record or repair covers, a negative one an overlap.
     ``time_gap_ms`` is null for a consumer whose settings are gone.
     """
-    records = current_records(puts).select(*RECORD, "start_offset", "end_offset")
+    records = _without_repairs(current_records(puts), repairs).select(*RECORD, "start_offset", "end_offset")
     chained = with_previous(records, CONSUMER, "window_start_ms", ["end_offset"], _BLOCK_MS)
     expected_ms = F.coalesce(F.col("previous.window_start_ms") + 1000 * as_long(F.col("jump_s")), "start_ms")
     return (
@@ -98,11 +98,12 @@ def continuity_breaks(puts: DataFrame, consumers: DataFrame) -> DataFrame:
     )
 
 
-def safe_resume_points(consumers: DataFrame, puts: DataFrame) -> DataFrame:
+def safe_resume_points(consumers: DataFrame, puts: DataFrame, repairs: DataFrame | None = None) -> DataFrame:
     """How far each consumer's ledger is an unbroken chain from its first window.
 
     The chain is not walked. Every link names the successor it needs, and the chain ends at the
     first link whose successor does not exist, which takes one anti join however long it is.
+    Repairs between two windows do not break it. ``safe_offset`` is the end of its last window.
     """
     settings = consumers.where(F.col("jump_s") >= 1).select(
         *CONSUMER, "start_ms", (1000 * as_long(F.col("jump_s"))).alias("jump_ms")
@@ -110,18 +111,21 @@ def safe_resume_points(consumers: DataFrame, puts: DataFrame) -> DataFrame:
     records = current_records(puts)
     since_start = F.col("window_start_ms") - F.col("start_ms")
     links = (
-        lookup(records, settings, CONSUMER, "window_start_ms")
+        lookup(_without_repairs(records, repairs), settings, CONSUMER, "window_start_ms")
         .where((since_start >= 0) & (F.try_mod(since_start, "jump_ms") == 0))
         .where(F.col("end_offset") >= F.col("start_offset"))
-        .select(*CONSUMER, floor_div(since_start, F.col("jump_ms")).alias("link"), "start_offset", "end_offset")
+        .withColumn("link", floor_div(since_start, F.col("jump_ms")))
     )
-    needed = links.select(*CONSUMER, (F.col("link") + 1).alias("link"), F.col("end_offset").alias("start_offset"))
-    first = settings.select(*CONSUMER, as_long(0).alias("link"), as_long(NO_OFFSET).alias("start_offset"))
+    step = [*CONSUMER, "link", "start_offset"]
+    needed = links.withColumns({"link": F.col("link") + 1, "start_offset": F.col("end_offset")})
+    first = settings.withColumns({"link": as_long(0), "start_offset": as_long(NO_OFFSET), "_repairs": as_long(0)})
+    safe_offset = F.min_by(F.col("start_offset") + F.col("_repairs"), "link")
     chains = (
-        needed.unionByName(first)
-        .join(links, [*CONSUMER, "link", "start_offset"], "left_anti")
+        needed.select(*step, "_repairs")
+        .unionByName(first.select(*step, "_repairs"))
+        .join(links.select(*step), step, "left_anti")
         .groupBy(*CONSUMER)
-        .agg(F.min("link").alias("chain_windows"), F.min_by("start_offset", "link").alias("safe_offset"))
+        .agg(F.min("link").alias("chain_windows"), safe_offset.alias("safe_offset"))
     )
     return (
         settings.join(chains, list(CONSUMER))
@@ -216,3 +220,14 @@ def rewound_commits(commits: DataFrame, cuts: DataFrame) -> DataFrame:
     """Each consumer's ``committed_offset`` after the cuts."""
     both = highest_commits(commits).join(cuts, list(CONSUMER), "full")
     return both.select(*CONSUMER, F.coalesce("new_commit", "commit").alias("committed_offset"))
+
+
+def _without_repairs(records: DataFrame, repairs: DataFrame | None) -> DataFrame:
+    """Records with the offsets that they would have had without the ``_repairs`` before them."""
+    if repairs is None:
+        return records.withColumn("_repairs", as_long(0))
+    marks = {"start_offset": F.col("row_offset") - 1, "_repairs": as_long(1)}
+    used = repairs.select(*OFFSET).distinct().withColumns(marks)
+    counted = with_history(records, used, CONSUMER, "start_offset", "_repairs", F.sum, COUNTER_BLOCK)
+    shifted = {name: F.col(name) - F.col("_repairs") for name in ("start_offset", "end_offset")}
+    return counted.fillna(0, "_repairs").withColumns(shifted)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablefeed.operators import cells, commits, ledger, recovery
-from tablefeed.operators.ledger import PUT_SCHEMA
+from tablefeed.operators.ledger import PUT_SCHEMA, REPAIR_SCHEMA
 from tablefeed.operators.rows import timed_rows
 from tablefeed.settings import Consumer
 from tablefeed.sources import ledger_store
@@ -194,3 +194,22 @@ def test_an_open_batch_leaves_out_what_a_changed_window_cannot_restore(spark, pu
     batch = recovery.recover_open_batches(log, commit_log(spark, 0), buffer(spark, 1), puts, rows)
     assert rows_of(batch.messages, "row_offset", "row_id") == [(1, None), (4, 5), (5, 6), (6, 7)]
     assert rows_of(recovery.offset_gaps(batch.wanted, batch.messages), "first_offset", "last_offset") == [(2, 3)]
+
+
+@pytest.mark.parametrize(
+    "repaired, gaps, chain",
+    [
+        ([4, 5, 5, 8, 9], [], (5, 11)),
+        ([4, 5, 8], [(ms(180), 1)], (3, 8)),
+        ([4, 5, 7, 8, 9], [(ms(120), -1)], (2, 7)),
+        ([], [(ms(60), 2), (ms(120), 1), (ms(180), 1)], (1, 3)),
+    ],
+)
+def test_repairs_fill_the_gaps_between_windows_and_no_others(spark, repaired, gaps, chain):
+    ranges = [(-1, 3), (5, 7), (8, 8), (9, 10), (10, 11)]
+    puts = frame(spark, PUT_SCHEMA, [put(window, window, *offsets) for window, offsets in enumerate(ranges)])
+    consumers = frame(spark, f"{CONSUMER_SCHEMA}, start_ms bigint, jump_s int", [(*G1, ms(0), 60)])
+    of_another_group = ("ticks", "g2", 9, 1, at(0))
+    repairs = frame(spark, REPAIR_SCHEMA, [*((*G1, offset, 1, at(0)) for offset in repaired), of_another_group])
+    assert rows_of(ledger.continuity_breaks(puts, consumers, repairs), "window_start_ms", "offset_gap") == gaps
+    assert rows_of(ledger.safe_resume_points(consumers, puts, repairs), "chain_windows", "safe_offset") == [chain]
