@@ -90,10 +90,19 @@ def similar_groups(
 def drop_near_duplicates(
     docs: DataFrame, words: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """The rows whose id is the smallest of its group by :func:`similar_groups`, with all their columns."""
+    """The rows whose id is the smallest of its group by :func:`similar_groups`, with all their columns.
+
+    Of rows that repeat both an id and its text, one stays. Rows without an id all stay.
+    """
     groups = similar_groups(docs, words, percent, id_column, text_column)
     later = groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias(id_column))
-    return join_by_id(docs, later, id_column, "left_anti")
+    kept = join_by_id(docs, later, id_column, "left_anti")
+    repeated = pin(docs.select(id_column).dropna().groupBy(id_column).count().where(F.col("count") > 1).drop("count"))
+    if repeated.isEmpty():
+        return kept
+    # Only the texts of repeated ids are shuffled.
+    once = join_by_id(kept, repeated, id_column).dropDuplicates([id_column, text_column])
+    return join_by_id(kept, repeated, id_column, "left_anti").unionByName(once)
 
 
 @dataclass(frozen=True)

@@ -16,7 +16,7 @@ from tablefeed.llm.jaccard import drop_near_duplicates, similar_groups
 from tablefeed.llm.statements import SHINGLE_GROUPS
 from tablefeed.llm.words import shingle_sets
 from tests.llm.corpora import NOTHING_IS_SMALL, ODD_TEXTS, documents, long_text, prose, smallest_reachable
-from tests.support import assert_matches_sql, configured, frame, rows_of
+from tests.support import assert_matches_sql, configured, frame, in_order, rows_of
 
 
 def shingles(text, width):
@@ -99,7 +99,13 @@ def test_the_threshold_itself_links_and_odd_rows_keep_their_columns(spark):
     docs = frame(spark, "doc_id long, text string", rows).withColumn("fingerprint", F.lit("own"))
     kept = drop_near_duplicates(docs, words=1, percent=85)
     assert kept.columns == docs.columns
-    assert rows_of(kept, "doc_id", "fingerprint") == [(doc_id, "own") for doc_id in (None, 1, 3, 4, 6, 6, 8, 9)]
+    assert rows_of(kept, "doc_id", "fingerprint") == [(doc_id, "own") for doc_id in (None, 1, 3, 4, 6, 8, 9)]
+
+
+def test_a_repeated_row_goes_but_another_text_under_the_same_id_stays(spark):
+    rows = [*[(1, "one text")] * 30, (1, "another"), (2, None), (2, None), (3, "third"), (None, "x"), (None, "x")]
+    kept = drop_near_duplicates(frame(spark, "doc_id long, text string", rows).repartition(3))
+    assert rows_of(kept) == in_order([*set(rows), (None, "x")])
 
 
 def test_an_empty_table_has_no_groups(spark):
