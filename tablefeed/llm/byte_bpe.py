@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from tablefeed.llm.frames import per_worker, read_vocabulary, replace_column
-from tablefeed.llm.pretokens import ENCODED_BYTES, ChunkEncoder, Splitter, id_rows
-from tablefeed.llm.ragged import SLICE_BYTES, Ragged
+from tablefeed.llm.pretokens import ChunkEncoder, Splitter, id_rows
+from tablefeed.llm.ragged import Ragged
 
 _TO_LETTERS = {byte: 0x100 + byte for byte in range(256)}
 _TO_BYTES = {letter: byte for byte, letter in _TO_LETTERS.items()}
@@ -49,7 +49,7 @@ def encode(
         return [encoded, _binary(codec().decode(ids))] if round_trip else [encoded]
 
     results = f"ids {'binary' if packed else 'array<int>'}{', decoded binary' if round_trip else ''}"
-    return replace_column(docs, text_column, to_ids, StructType.fromDDL(results), ENCODED_BYTES)
+    return replace_column(docs, text_column, to_ids, StructType.fromDDL(results))
 
 
 def decode(docs: DataFrame, rank_file: str, ids_column: str = "ids") -> DataFrame:
@@ -62,7 +62,7 @@ def decode(docs: DataFrame, rank_file: str, ids_column: str = "ids") -> DataFram
     def to_bytes(ids: pa.Array) -> list[pa.Array]:
         return [_binary(codec().decode(Ragged.of_lists(ids)))]
 
-    return replace_column(docs, ids_column, to_bytes, StructType.fromDDL("decoded binary"), SLICE_BYTES)
+    return replace_column(docs, ids_column, to_bytes, StructType.fromDDL("decoded binary"))
 
 
 def read_ranks(data: bytes) -> dict[bytes, int]:

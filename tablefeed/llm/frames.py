@@ -81,7 +81,7 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
 
 
 def replace_column(
-    rows: DataFrame, column: str, function: Callable[[pa.Array], list[pa.Array]], results: StructType, size: int
+    rows: DataFrame, column: str, function: Callable[[pa.Array], list[pa.Array]], results: StructType
 ) -> DataFrame:
     """Replace a column by some bulky results of it, which go back to Spark a slice at a time.
 
@@ -93,8 +93,9 @@ def replace_column(
 
     def apply(batches: Batches) -> Batches:
         for batch in batches:
-            for part in (batch[some] for some in slices(batch.column(0), size)):
+            for part in (batch[some] for some in slices(batch.column(0), SLICE_BYTES)):
                 yield pa.record_batch([*part.columns[1:], *function(part.column(0))], schema.names)
+                pa.default_memory_pool().release_unused()
 
     return map_batches(rows.select(named(column), *(named(field.name) for field in kept)), apply, schema)
 

@@ -23,7 +23,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # A worker remembers the ids of recent chunks in this many bytes, which hold over a million words.
 CACHE_BYTES = 64 * 2**20
-# Each call runs through the whole cache, so an encoder should get this much text at a time.
+# Each call runs through the whole cache, so an encoder is fastest with this much text at a time.
 ENCODED_BYTES = 2**22
 
 _IS_SPACE, _IS_PUNCTUATION, _IS_LETTER = (
