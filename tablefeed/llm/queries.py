@@ -6,21 +6,29 @@ Vocabulary files are looked up in the folder that ``TOKENIZER_DIR`` names.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablefeed.llm import byte_bpe
+from tablefeed.llm.clustering import cluster_vectors
 from tablefeed.llm.domains import DomainClassifier, train_classifier
 from tablefeed.llm.embedding_dedup import near_duplicate_vectors
 from tablefeed.llm.frames import join_by_id
 from tablefeed.llm.jaccard import similar_groups
 from tablefeed.llm.language import train_profiles, with_language
+from tablefeed.llm.licences import labels_of, scan_licences
 from tablefeed.llm.mixing import fit_mix
 from tablefeed.llm.neighbours import nearest_neighbours
+from tablefeed.llm.notices import BASE_NOTICES, NOTICES
 from tablefeed.llm.quality import assess_quality
 from tablefeed.llm.sharding import shuffle_into_shards
 from tablefeed.llm.token_counts import with_token_counts
 from tablefeed.llm.token_files import write_tokens
+from tablefeed.llm.vectors import on_grid
+from tablefeed.llm.whitening import whiten
+from tablefeed.plans.numbering import number_at
 from tablefeed.plans.staging import new_folder
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -119,6 +127,69 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def whitened_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's eight leading whitened components, after flooring to 1/1024 and a shift by 100,000 steps.
+
+    ``deviation`` is its squared distance from the mean times ``n`` squared, exactly. That outgrows a long at
+    a few million unit vectors, and is then null.
+    """
+    steps = F.transform(on_grid(F.col("embedding"), 1024), lambda step: step + 100_000)
+    points = table(spark, data_dir, "embeddings").select("vec_id", steps.alias("point"))
+    rows, model, identity_error = whiten(points, components=8, vector_column="point")
+
+    entries = points.where(F.size("point") == len(model.mean)).select(F.posexplode("point"))
+    sums = [total for _, total in sorted(entries.groupBy("pos").agg(F.try_sum("col")).collect())]
+    n = F.lit(model.weight).cast("long")
+    gaps = F.transform("point", lambda step, at: F.try_subtract(F.try_multiply(n, step), number_at(sums, at)))
+    deviation = F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+    return (
+        rows.select("vec_id", deviation.alias("deviation"), "whitened")
+        .select("vec_id", "deviation", F.posexplode("whitened").alias("index", "whitened"))
+        .select(
+            "vec_id",
+            (F.col("index") + 1).alias("component"),
+            n.alias("n"),
+            "deviation",
+            "whitened",
+            F.get(F.lit(model.explained.tolist()).cast("array<double>"), "index").alias("explained"),
+            F.lit(identity_error).alias("identity_error"),
+        )
+    )
+
+
+def licence_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document declares, and where the three base phrases stand in it."""
+    scanned = scan_licences(table(spark, data_dir, "documents").select("doc_id", "text"), NOTICES)
+    base = F.filter("notices", lambda notice: notice["template"] < len(BASE_NOTICES))
+    return scanned.withColumn("base", base).select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("long").alias("n_base"),
+        F.array_min("base.start").cast("long").alias("first_word"),
+        F.array_max("base.start").cast("long").alias("last_word"),
+        F.array_join(labels_of(F.col("base")), ",").alias("base_labels"),
+        F.array_join(labels_of(F.col("notices")), ",").alias("labels"),
+        F.coalesce(F.array_max("notices.score"), F.lit(0.0)).alias("score"),
+    )
+
+
+def centroid_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's cluster of 16 after three rounds, with the inertias and a checksum of its centroid."""
+    found = cluster_vectors(table(spark, data_dir, "embeddings"), clusters=16, length=64, rounds=3)
+    checksums = [hashlib.sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in found.centroids]
+
+    def of_cluster(values: list) -> Column:
+        return F.get(F.lit(list(map(str, values))).cast("array<string>"), "cluster")
+
+    return found.assignments.withColumns(
+        {
+            "cluster_inertia": of_cluster(found.inertias).try_cast("long"),
+            "inertia": F.lit(str(sum(found.inertias))).try_cast("long"),
+            "centroid_sha256": of_cluster(checksums),
+        }
+    )
+
+
 def _packed_count(ids: str) -> Column:
     return (F.length(ids) / 4).cast("long")
 

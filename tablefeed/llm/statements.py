@@ -1,4 +1,4 @@
-"""What three of the queries return, stated by brute force in DuckDB's SQL, for the tests to compare with."""
+"""What some of the queries return, stated by brute force in DuckDB's SQL, for the tests to compare with."""
 
 SHINGLE_GROUPS = r"""
 WITH RECURSIVE
@@ -61,3 +61,60 @@ WITH {_USABLE_VECTORS},
 SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
 FROM scored QUALIFY rank <= 20
 """
+
+BASE_LICENCE_PLACES = r"""
+WITH
+    texts AS (
+        SELECT doc_id, regexp_extract_all(
+            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
+        ) AS words
+        FROM documents
+    ),
+    phrases(label, phrase) AS (
+        VALUES ('mit', 'under the mit license '), ('apache-2', 'apache license version 2 '), ('cc-by-nc', 'cc by nc ')
+    ),
+    runs AS (
+        SELECT doc_id, start, string_agg(word || ' ', '') OVER (
+            PARTITION BY doc_id ORDER BY start ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING
+        ) AS run
+        FROM (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS start FROM texts)
+    ),
+    places AS (SELECT doc_id, start, label FROM runs JOIN phrases ON starts_with(run, phrase))
+SELECT doc_id, len(words) AS n_words, count(start) AS n_base, min(start) AS first_word, max(start) AS last_word,
+    coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
+FROM texts LEFT JOIN places USING (doc_id) GROUP BY doc_id, n_words
+"""
+
+_ASSIGNMENT = """
+    assigned_{0} AS (
+        SELECT vec_id, point, cluster,
+            list_sum(list_transform(point, lambda x, i: (x - centroid[i]) * (x - centroid[i])))::BIGINT AS distance
+        FROM points, centroids_{0} QUALIFY row_number() OVER (PARTITION BY vec_id ORDER BY distance, cluster) = 1
+    )"""
+
+_UPDATE = """,
+    means_{0} AS (
+        SELECT cluster, list(mean ORDER BY i) AS moved FROM (
+            SELECT cluster, i, floor(sum(point[i]) / count(*))::BIGINT AS mean
+            FROM assigned_{0}, range(1, 65) entries(i) GROUP BY ALL
+        ) GROUP BY cluster
+    ),
+    centroids_{1} AS (
+        SELECT cluster, coalesce(moved, centroid) AS centroid FROM centroids_{0} LEFT JOIN means_{0} USING (cluster)
+    ),"""
+
+CENTROID_CLUSTERS = f"""
+WITH
+    points AS (
+        SELECT vec_id, list_transform(embedding, lambda x: floor(64 * x::DOUBLE)::BIGINT) AS point FROM embeddings
+        WHERE len(embedding) = 64 AND len(list_filter(embedding, lambda x: isfinite(x))) = 64
+    ),
+    centroids_0 AS (
+        SELECT (row_number() OVER (ORDER BY sha256('1:' || vec_id)) - 1)::INT AS cluster, point AS centroid
+        FROM points QUALIFY cluster < 16
+    ),{''.join((_ASSIGNMENT + _UPDATE).format(number, number + 1) for number in range(3))}{_ASSIGNMENT.format(3)}
+SELECT vec_id, cluster, distance, (sum(distance) OVER (PARTITION BY cluster))::BIGINT AS cluster_inertia,
+    (sum(distance) OVER ())::BIGINT AS inertia, sha256(array_to_string(centroid, ',')) AS centroid_sha256
+FROM assigned_3 JOIN centroids_3 USING (cluster)
+"""

@@ -11,10 +11,26 @@ from pyspark.sql import functions as F
 from tablefeed.llm.ragged import numbers
 
 
+def is_finite(vector: Column, below: float = float("inf")) -> Column:
+    """Whether a vector is there, and all its components are numbers of a magnitude below a bound."""
+    is_small = F.forall(vector, lambda component: F.abs(component.cast("double")) < below)
+    return F.coalesce(is_small, F.lit(False))
+
+
 def is_usable(vector: Column) -> Column:
     """Whether a vector is there, is not zero, and has only finite components."""
-    is_finite = F.forall(vector, lambda component: F.coalesce(F.abs(component) < float("inf"), F.lit(False)))
-    return F.coalesce(is_finite & F.exists(vector, lambda component: component != 0), F.lit(False))
+    return is_finite(vector) & F.exists(vector, lambda component: component != 0)
+
+
+def on_grid(vector: Column, scale: int, largest: int = 2**53) -> Column:
+    """``floor(scale * component)`` as longs, or null if one is null, not finite or not below ``largest`` in size."""
+    floored = F.transform(vector, lambda component: F.floor(component.cast("double") * scale))
+    return F.when(is_finite(vector, largest / scale), floored)
+
+
+def digest_of(vector: Column) -> Column:
+    """128 bits that are equal for equal vectors. Null components do not count."""
+    return F.unhex(F.concat(*(F.lpad(F.hex(F.xxhash64(F.lit(half), vector)), 16, "0") for half in range(2))))
 
 
 def usable_vectors(rows: DataFrame, id_column: str, vector_column: str, *more: Column) -> DataFrame:
