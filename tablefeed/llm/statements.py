@@ -81,9 +81,9 @@ WITH
         FROM (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS start FROM texts)
     ),
     places AS (SELECT doc_id, start, label FROM runs JOIN phrases ON starts_with(run, phrase))
-SELECT doc_id, len(words) AS n_words, count(start) AS n_base, min(start) AS first_word, max(start) AS last_word,
+SELECT doc_id, n_words, count(start) AS n_base, min(start) AS first_word, max(start) AS last_word,
     coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
-FROM texts LEFT JOIN places USING (doc_id) GROUP BY doc_id, n_words
+FROM (SELECT doc_id, len(words) AS n_words FROM texts) LEFT JOIN places USING (doc_id) GROUP BY doc_id, n_words
 """
 
 _ASSIGNMENT = """
