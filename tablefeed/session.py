@@ -9,9 +9,11 @@ from pyspark.sql import SparkSession
 _REPEATED_MEMBERS = "spark.sql.variant.allowDuplicateKeys"
 _SETTINGS = {
     _REPEATED_MEMBERS: "true",
-    # Intermediate results are removed once no DataFrame uses them, which a feed without end relies on.
+    # Intermediate results are removed once no DataFrame uses them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",
+    # Noting the Python call site of every column costs several calls to the JVM, and a feed plans each batch anew.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The monitors drop nothing as late, so their state is kept on disk and not in the heap.
     "spark.sql.streaming.stateStore.providerClass": (
