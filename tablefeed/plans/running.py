@@ -9,6 +9,7 @@ summaries are cut into blocks in turn until they are few.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -25,6 +26,23 @@ COUNTER_BLOCK = 4096
 CARRIED_BLOCKS = 2**18
 
 
+def fieldwise(**folds: Fold) -> Fold:
+    """The fold of a struct whose fields each have their own, so that several totals share one pass."""
+    return lambda name: _Fields({field: fold(f"{name}.{field}") for field, fold in folds.items()})
+
+
+class _Fields(NamedTuple):
+    """Aggregates that stand in for one column, in a group or over a window."""
+
+    aggregates: dict[str, Column]
+
+    def alias(self, name: str) -> Column:
+        return F.struct(*(total.alias(field) for field, total in self.aggregates.items())).alias(name)
+
+    def over(self, window: WindowSpec) -> Column:
+        return F.struct(*(total.over(window).alias(field) for field, total in self.aggregates.items()))
+
+
 def with_preceding(
     rows: DataFrame,
     by: Sequence[str],

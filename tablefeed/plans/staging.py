@@ -4,10 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tablefeed.files import discard, mark_temporary
+
+_scratch_folders: ContextVar[list[str] | None] = ContextVar("scratch_folders", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -34,7 +41,24 @@ def new_folder(spark: SparkSession, label: str) -> str:
 def pin(rows: DataFrame) -> DataFrame:
     """Compute rows once and keep them, with their partitions and order, in the shared folder."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    pinned, folders = rows.checkpoint(), _scratch_folders.get()
+    if folders is not None:
+        folders.append(pinned._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+        mark_temporary(folders[-1])
+    return pinned
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Free what this thread pins in a block as soon as the block ends, and not at some later garbage collection."""
+    folders: list[str] = []
+    outer = _scratch_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scratch_folders.reset(outer)
+        for folder in folders:
+            discard(spark, folder)
 
 
 def pin_with_totals(rows: DataFrame, /, **totals: Column) -> tuple[DataFrame, dict[str, int]]:

@@ -15,9 +15,9 @@ from tablefeed.functions.instants import MICROS_PER_SECOND, as_long, floor_div,
 from tablefeed.operators.rows import time_of, whole_row
 from tablefeed.plans.groups import highest_per
 from tablefeed.plans.joins import lookup
-from tablefeed.plans.running import with_history
+from tablefeed.plans.running import fieldwise, with_history
 from tablefeed.plans.spans import any_of, covering_spans
-from tablefeed.plans.staging import pin
+from tablefeed.plans.staging import pin, scratch
 from tablefeed.sources.upsert_table import UpsertTable
 from tablefeed.streaming.live_table import LiveTable, apply_load, each_batch
 
@@ -45,6 +45,7 @@ def latest_matches(probes: Side, events: Side, on: str, lookback_s: int, path: s
     schema = columns.add("latest", sides["event"].schema["event"].dataType).add("batch_id", "long")
     results = UpsertTable(spark, path, schema, lambda rows: highest_per(rows, ["key"], ["batch_id"]))
 
+    @scratch(spark)
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch = pin(batch)
         new = {name: batch.where(F.col(name).isNotNull()).select(*side.columns) for name, side in sides.items()}
@@ -79,15 +80,11 @@ def _near(stored: DataFrame, others: DataFrame, before_s: int, after_s: int) ->
 
 def _match(probes: DataFrame, events: DataFrame, lookback_s: int) -> DataFrame:
     """Running totals along each value of ``on`` give the matches, so a busy value makes no pairs."""
-    earliest, just_after = F.col("time") - lookback_s * MICROS_PER_SECOND, F.col("time") + 1
-    totals = {
-        "too_early": (earliest, F.sum, F.lit(1)),
-        "so_far": (just_after, F.sum, F.lit(1)),
-        "last": (just_after, F.max, F.struct("at", "key", "event")),
-    }
-    rows = probes.withColumnRenamed("at", "time")
-    for name, (at, fold, value) in totals.items():
-        counted = events.withColumn(name, value)
-        rows = pin(with_history(rows.withColumn("at", at), counted, ["on"], "at", name, fold, _BLOCK_US))
-    rows = rows.withColumn("matches", F.coalesce("so_far", F.lit(0)) - F.coalesce("too_early", F.lit(0)))
-    return rows.select("key", "probe", "matches", F.when(F.col("matches") > 0, F.col("last.event")).alias("latest"))
+    ends = F.array(F.col("at") - lookback_s * MICROS_PER_SECOND, F.col("at") + 1)
+    marks = probes.select("key", "on", "probe", F.posexplode(ends).alias("is_end", "at"))
+    last = F.struct("at", "key", "event").alias("last")
+    counted = events.withColumn("so_far", F.struct(as_long(1).alias("rows"), last))
+    marked = with_history(marks, counted, ["on"], "at", "so_far", fieldwise(rows=F.sum, last=F.max), _BLOCK_US)
+    matches = F.coalesce(F.sum((2 * F.col("is_end") - 1) * F.col("so_far.rows")), F.lit(0))
+    latest = F.when(matches > 0, F.max_by("so_far.last.event", "is_end"))
+    return marked.groupBy("key").agg(F.first("probe").alias("probe"), matches.alias("matches"), latest.alias("latest"))
