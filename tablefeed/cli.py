@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from tablefeed.jobs import audits, feeds, ledger, recovery, streams, topics, tuning, windows
 from tablefeed.operators.ledger import CONSUMER, newest_puts
 from tablefeed.session import build_session
-from tablefeed.settings import DEFAULT_GROUP, Consumer, InvalidOption, SettingsChanged, epoch_ms, now_ms
+from tablefeed.settings import DEFAULT_GROUP, Consumer, InvalidOption, SettingsChanged, epoch_ms, now_ms, second_text
+from tablefeed.sources.buffer import CommitRefused, MessageBuffer
 from tablefeed.sources.folders import save
 from tablefeed.sources.ledger_store import Ledger, LedgerConflict
 from tablefeed.streaming.config import feeds_from_config
@@ -31,7 +32,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("tablefeed").setLevel(logging.INFO)
     try:
         arguments.run(arguments)
-    except (InvalidOption, LedgerConflict, SettingsChanged, SourceChanged) as refusal:
+    except (CommitRefused, InvalidOption, LedgerConflict, SettingsChanged, SourceChanged) as refusal:
         parser.exit(2, f"{parser.prog}: {refusal}\n")
 
 
@@ -67,12 +68,25 @@ def _parser() -> argparse.ArgumentParser:
     catching_up.add_argument("config", type=Path, help="a TOML file with the feeds' options")
     catching_up.add_argument("--clock", type=epoch_ms, help="an ISO time, UTC unless it names a zone; by default now")
 
-    replaying = command("replay", _replay)
-    replaying.add_argument("config", type=Path, help="a TOML file with the feeds' options")
-    replaying.add_argument("table", help="the feed's tableName")
+    def feed_command(name: str, run: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
+        added = command(name, run)
+        added.add_argument("config", type=Path, help="a TOML file with the feeds' options")
+        added.add_argument("table", help="the feed's tableName")
+        added.add_argument("--group", default=DEFAULT_GROUP, help="the feed's groupName")
+        return added
+
+    replaying = feed_command("replay", _replay)
     replaying.add_argument("start", type=int, help="the last offset that is not wanted; -1 for the beginning")
     replaying.add_argument("end", type=int, help="the last offset that is wanted")
-    replaying.add_argument("--group", default=DEFAULT_GROUP, help="the feed's groupName")
+    replaying.add_argument("--report", help="send what is intact, and list the rest in this new folder")
+
+    repairing = feed_command("repair", _repair)
+    repairing.add_argument("received", help="a Parquet table with the key columns of the rows that did arrive")
+    repairing.add_argument("--since", type=epoch_ms, default=0, help="an ISO time before which rows are left alone")
+
+    feed_command("commit", _commit).add_argument("offset", type=int, help="the last offset that is done")
+    feed_command("change-windows", _change_windows)
+    command("expired", _list_expired).add_argument("config", type=Path, help="a TOML file with the feeds' options")
 
     positions = command("positions", _show_positions)
     positions.add_argument("ledger", help="the ledger's folder")
@@ -100,11 +114,39 @@ def _catch_up(arguments: argparse.Namespace) -> None:
 
 def _replay(arguments: argparse.Namespace) -> None:
     """Send a range of one feed's offsets again, read anew from its table."""
-    consumer = Consumer(arguments.table, arguments.group)
-    feed = next((feed for feed in _configured_feeds(arguments.config) if feed.spec.consumer == consumer), None)
-    if feed is None:
-        raise InvalidOption(f"{consumer} is not configured in {arguments.config}")
-    feed.sink.publish(feed.replay(arguments.start, arguments.end), f"replay-{consumer.label}-{now_ms()}")
+    feed = _chosen_feed(arguments)
+    if arguments.report:
+        messages, damage = feed.verified_replay(arguments.start, arguments.end)
+        save(damage, arguments.report)
+    else:
+        messages = feed.replay(arguments.start, arguments.end)
+    feed.sink.publish(messages, f"replay-{feed.spec.consumer.label}-{now_ms()}")
+
+
+def _repair(arguments: argparse.Namespace) -> None:
+    """Send the rows that one feed's windows have missed, under new offsets."""
+    feed = _chosen_feed(arguments)
+    feed.repair(feed.spark.read.parquet(arguments.received), arguments.since)
+
+
+def _commit(arguments: argparse.Namespace) -> None:
+    """Commit an offset of a feed that writes to a buffer."""
+    buffer = _chosen_feed(arguments).sink
+    if not isinstance(buffer, MessageBuffer):
+        raise InvalidOption("only a feed with a bufferFolder takes commits")
+    buffer.commit(arguments.offset)
+
+
+def _change_windows(arguments: argparse.Namespace) -> None:
+    """Move one feed to the window size and jump that its configuration now has."""
+    print(f"the new windows start at {second_text(_chosen_feed(arguments).change_windows().start_ms)} UTC")
+
+
+def _list_expired(arguments: argparse.Namespace) -> None:
+    """Print the folders that earlier runs have left behind and that may be removed."""
+    for feed in _configured_feeds(arguments.config):
+        for folder in feed.expired():
+            print(folder)
 
 
 def _show_positions(arguments: argparse.Namespace) -> None:
@@ -133,5 +175,13 @@ def _run_job(arguments: argparse.Namespace) -> None:
         result.show()
 
 
+def _chosen_feed(arguments: argparse.Namespace) -> Feed:
+    consumer = Consumer(arguments.table, arguments.group)
+    feed = next((feed for feed in _configured_feeds(arguments.config) if feed.spec.consumer == consumer), None)
+    if feed is None:
+        raise InvalidOption(f"{consumer} is not configured in {arguments.config}")
+    return feed
+
+
 def _configured_feeds(path: Path) -> list[Feed]:
     return feeds_from_config(build_session(), tomllib.loads(path.read_text(encoding="utf-8")))

@@ -9,6 +9,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablefeed.functions.json_rows import decode_row
 from tablefeed.jobs.carrier import CLOCK_MS, HOURS, WEEK_END_MS, WEEK_START_MS, Carrier, output_folder
 from tablefeed.operators.messages import feed_messages
 from tablefeed.operators.offsets import slice_feed
@@ -21,8 +22,8 @@ from tablefeed.sources.folders import publish_once
 from tablefeed.sources.ledger_store import Ledger
 from tablefeed.sources.sinks import KafkaTopics, TopicFolder
 from tablefeed.streaming import fleet
-from tablefeed.streaming.config import feeds_from_config
-from tablefeed.streaming.feed import Feed, drain
+from tablefeed.streaming.config import feeds_from_config, sharing_reads
+from tablefeed.streaming.feed import Feed, catch_up_all, drain
 from tablefeed.streaming.landing import Replica
 
 # The time column and the key of each source table.
@@ -113,6 +114,44 @@ def consumer_groups(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return sent.select("group_name", "row_offset", "window_id", F.col("row_id").alias("scan_id"))
 
 
+def shared_group_reads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Serve three groups with different windows and delays from one read of the invoices."""
+    groups = {
+        "billing": HOURLY,
+        "audit": {"windowSize": "24 hours", "windowJump": "12 hours", "delay": "6 hours"},
+        "sample": {"windowSize": "10 minutes", "windowJump": "1 hour", "startTime": epoch_ms("2019-04-20 00:30")},
+    }
+    entries = ({"tableName": "freight_invoices", "groupName": name, "topic": name, **groups[name]} for name in groups)
+    feeds = sharing_reads(carrier_feeds(spark, data_dir, output_folder(spark, out_dir, "shared_group_reads"), *entries))
+    catch_up_all(feeds, CLOCK_MS)
+    sent = reduce(DataFrame.unionByName, map(sent_messages, feeds))
+    return sent.select("group_name", "row_offset", "window_id", F.col("row_id").alias("invoice_id"))
+
+
+def change_feed_windows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Backfill the gate readings in coarse windows, and move their consumer to finer ones twice."""
+    out_dir = output_folder(spark, out_dir, "change_feed_windows")
+    runs = [
+        ("6 hours", "6 hours", epoch_ms("2019-04-21 03:00")),
+        ("10 minutes", "5 minutes", epoch_ms("2019-04-23 12:00")),
+        ("1 minute", "1 minute", CLOCK_MS),
+    ]
+    changes_ms = []
+    for run, (size, jump, clock_ms) in enumerate(runs):
+        options = {"tableName": "gate_readings", "startTime": 1555545600555, "windowSize": size, "windowJump": jump}
+        (feed,) = carrier_feeds(spark, data_dir, out_dir, options)
+        if run:
+            changes_ms.append(feed.change_windows().start_ms)
+        feed.catch_up(clock_ms)
+
+    sent = feed.sink.read(spark, "row_offset bigint, window_start_ms bigint, window_end_ms bigint, value string")
+    run_no = sum(((F.col("window_start_ms") >= start_ms).cast("int") for start_ms in changes_ms), F.lit(1))
+    reading = decode_row(F.col("value"), Carrier(spark, data_dir).read("gate_readings").schema)
+    return sent.withColumn("reading", reading).select(
+        "row_offset", run_no.alias("run_no"), "window_start_ms", "window_end_ms", "reading.*"
+    )
+
+
 def multi_table_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Feed invoices, gate readings and orders from one job, each to a topic of its own name."""
     daily = {"windowSize": "24 hours", "windowJump": "24 hours"}

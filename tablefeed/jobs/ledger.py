@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablefeed.files import list_names
 from tablefeed.jobs.carrier import Carrier, output_folder
 from tablefeed.operators import cells, ledger
 from tablefeed.operators.ledger import RECORD
 from tablefeed.plans.tasks import together
 from tablefeed.settings import epoch_ms
-from tablefeed.sources.folders import list_names, load, save
+from tablefeed.sources.folders import load, save
 from tablefeed.sources.ledger_store import Ledger
 
 

@@ -7,9 +7,10 @@ record the messages that were published. ``rows`` is always a DataFrame from
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablefeed.functions.digests import digest_term
 from tablefeed.functions.grid import Grid
 from tablefeed.functions.instants import as_long, from_ms
 from tablefeed.operators.ledger import CONSUMER, RECORD, current_records, offset_or_none, with_commit
@@ -41,14 +42,18 @@ def restart_points(consumers: DataFrame, puts: DataFrame, repairs: DataFrame, cl
     return with_due_windows(restarted.drop("newest", "_repaired"), clock_ms).where(F.col("due_windows") > 0)
 
 
-def catch_up_messages(restarts: DataFrame, rows: DataFrame, clock_ms: int) -> DataFrame:
-    """The messages of every due window after the restart points, from which ``window_id`` counts."""
+def catch_up_messages(restarts: DataFrame, rows: DataFrame, clock_ms: int, where: Column | None = None) -> DataFrame:
+    """The messages of every due window after the restart points, from which ``window_id`` counts.
+
+    ``where`` may leave out pairs of a row and a window, by their columns and the consumer's.
+    """
     grid = Grid.from_columns()
     span_end = grid.end_of(F.col("due_windows") - 1).alias("window_end_ms")
     due = rows_near(rows, restarts.select("table_name", F.col("start_ms").alias("window_start_ms"), span_end))
     candidates = lookup(due, restarts, ["table_name"], "row_id")
     windowed = with_bounds(explode_windows(candidates, F.col("row_time"), grid, F.lit(0), F.col("due_windows")), grid)
-    return _numbered_messages(windowed, ["window_id", "window_start_ms"], clock_ms)
+    chosen = windowed if where is None else windowed.where(where)
+    return _numbered_messages(chosen, ["window_id", "window_start_ms"], clock_ms)
 
 
 def catch_up_puts(restarts: DataFrame, messages: DataFrame, clock_ms: int) -> DataFrame:
@@ -57,7 +62,9 @@ def catch_up_puts(restarts: DataFrame, messages: DataFrame, clock_ms: int) -> Da
     Only the windows with rows are put in order. The empty ones before each of them, and those
     after the last, share its start offset and are filled in at the end.
     """
-    filled = messages.groupBy(*CONSUMER, "window_id").agg(F.max("row_offset").alias("end_offset"))
+    filled = messages.groupBy(*CONSUMER, "window_id").agg(
+        F.max("row_offset").alias("end_offset"), F.sum(digest_term()).alias("digest")
+    )
     past_the_last = restarts.select(*CONSUMER, F.col("due_windows").alias("window_id"))
     marks = filled.unionByName(past_the_last, allowMissingColumns=True)
     totals = messages.groupBy(*CONSUMER).agg(F.max("row_offset").alias("_batch_end"))
@@ -67,12 +74,14 @@ def catch_up_puts(restarts: DataFrame, messages: DataFrame, clock_ms: int) -> Da
     first, window_id = F.coalesce(F.col("previous.window_id") + 1, F.lit(0)), F.col("window_id")
     length = F.least(window_id + 1, "due_windows") - first
     start_offset, batch_end = F.coalesce("previous.end_offset", "after"), F.coalesce("_batch_end", "after")
+    is_filled = first + F.col("_step") == window_id
     puts = count_up(runs, [*CONSUMER, "window_id"], length, "_step").withColumns(
         {
             "window_id": first + F.col("_step"),
             "put_id": F.col("last_put_id") + 1 + first + F.col("_step"),
             "start_offset": start_offset,
-            "end_offset": F.when(first + F.col("_step") == window_id, F.col("end_offset")).otherwise(start_offset),
+            "end_offset": F.when(is_filled, F.col("end_offset")).otherwise(start_offset),
+            "digest": F.when(is_filled, F.col("digest")).otherwise(0),
             "batch_start_offset": F.col("after"),
             "batch_end_offset": batch_end,
             "committed_offset": batch_end,
@@ -101,13 +110,25 @@ def missed_rows(
     owed = lookup(done.select(*RECORD, "window_end_ms"), points, CONSUMER, "window_start_ms")
     arrived = delivered.select("topic", "row_id").distinct()
     missed = rows_in_windows(rows, owed).join(arrived, ["topic", "row_id"], "left_anti")
-    kept = [*RECORD, "topic", "after", "row_time", "row_id", "row"]
+    kept = [*RECORD, "window_end_ms", "topic", "after", "row_time", "row_id", "row"]
     return highest_per(missed.select(*kept), [*CONSUMER, "row_id"], ["window_start_ms"])
 
 
 def repair_messages(missed: DataFrame, repairs: DataFrame, clock_ms: int) -> DataFrame:
     """Under new offsets, the missed rows that no earlier repair has sent."""
-    return _numbered_messages(missed.join(repairs, [*CONSUMER, "row_id"], "left_anti"), [], clock_ms)
+    unsent = missed.join(repairs, [*CONSUMER, "row_id"], "left_anti")
+    return _numbered_messages(unsent, [], clock_ms, "window_start_ms", "window_end_ms")
+
+
+def late_messages(points: DataFrame, puts: DataFrame, rows: DataFrame, sent: DataFrame, clock_ms: int) -> DataFrame:
+    """Under new offsets, one message for each recorded window and row of it that is not among those ``sent``.
+
+    ``sent`` has the consumer, ``window_start_ms`` and ``row_id`` of earlier messages and repairs.
+    """
+    windows = current_records(puts.select(*RECORD, "window_end_ms", "put_id")).drop("put_id")
+    held = rows_in_windows(rows, lookup(windows, points, CONSUMER, "window_start_ms"))
+    late = held.join(sent, [*RECORD, "row_id"], "left_anti")
+    return _numbered_messages(late, ["window_start_ms"], clock_ms, "window_end_ms")
 
 
 def _with_repaired(consumers: DataFrame, repairs: DataFrame) -> DataFrame:
@@ -115,7 +136,8 @@ def _with_repaired(consumers: DataFrame, repairs: DataFrame) -> DataFrame:
     return consumers.join(ends, list(CONSUMER), "left")
 
 
-def _numbered_messages(rows: DataFrame, leading: list[str], clock_ms: int) -> DataFrame:
+def _numbered_messages(rows: DataFrame, leading: list[str], clock_ms: int, *keep: str) -> DataFrame:
     order = [*leading, "row_time", "row_id"]
-    numbered = number_within(rows.select(*CONSUMER, *order, "topic", "after", "row"), CONSUMER, order, "_rank")
-    return as_messages(numbered.withColumn("row_offset", F.col("after") + F.col("_rank")), clock_ms, *leading, "row_id")
+    numbered = number_within(rows.select(*CONSUMER, *order, *keep, "topic", "after", "row"), CONSUMER, order, "_rank")
+    numbered = numbered.withColumn("row_offset", F.col("after") + F.col("_rank"))
+    return as_messages(numbered, clock_ms, *leading, *keep, "row_id")

@@ -2,7 +2,7 @@
 
 A *put* is one write to the ledger. A window may be written more than once; its *record* is the
 put with the highest ``put_id``. A *repair* is an offset that was given to a row which had been
-missed. It belongs to no window, and the next window's offsets come after it.
+missed. It lies outside its window's range, and the next window's offsets come after it.
 """
 
 from __future__ import annotations
@@ -25,7 +25,12 @@ PUT_SCHEMA = (
     "start_offset bigint, end_offset bigint, batch_start_offset bigint, batch_end_offset bigint, "
     "committed_offset bigint, written_at timestamp_ntz"
 )
-REPAIR_SCHEMA = "table_name string, group_name string, row_offset bigint, row_id bigint, sent_at timestamp_ntz"
+REPAIR_SCHEMA = (
+    "table_name string, group_name string, row_offset bigint, row_id bigint, sent_at timestamp_ntz, "
+    "window_id bigint, window_start_ms bigint, window_end_ms bigint, row_digest bigint, receipt string"
+)
+# The ``window_id`` and ``window_start_ms`` of the record of a snapshot, which ends where the first window starts.
+SNAPSHOT = -1
 
 # Windows start at least a second apart, so a block of six hours has at most 21,600 records.
 _BLOCK_MS = 6 * 3600 * 1000

@@ -5,17 +5,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablefeed.functions.digests import digest_term, message_digest
 from tablefeed.functions.grid import Grid
-from tablefeed.functions.instants import as_long, from_ms
-from tablefeed.functions.json_rows import encode_row, named
-from tablefeed.operators.ledger import CONSUMER, NO_OFFSET, OFFSET
+from tablefeed.functions.instants import as_long, floor_div, from_ms
+from tablefeed.functions.json_rows import encode_row
+from tablefeed.operators.ledger import CONSUMER, NO_OFFSET, OFFSET, SNAPSHOT
 from tablefeed.operators.offsets import assign_offsets, count_per_window, with_offset_range
 from tablefeed.operators.rows import whole_row
 from tablefeed.operators.windows import assign_windows, with_bounds
-from tablefeed.plans.joins import lookup
+from tablefeed.plans.groups import count_up
+from tablefeed.plans.spans import any_of
 from tablefeed.plans.staging import pin
 from tablefeed.settings import FeedSpec
 
+WINDOW = ("window_id", "window_start_ms", "window_end_ms")
+# What has to be remembered of a message so that its row is not sent again.
+SIGHTING = ("row_key", "row_time", "row_digest")
+
 
 def as_messages(numbered: DataFrame, clock_ms: int, *keep: str) -> DataFrame:
     """Keyless JSON messages from rows with a consumer, ``row_offset``, ``topic`` and the struct ``row``."""
@@ -26,7 +32,24 @@ def as_messages(numbered: DataFrame, clock_ms: int, *keep: str) -> DataFrame:
         F.lit(None).cast("binary").alias("key"),
         encode_row(F.col("row")).alias("value"),
         from_ms(clock_ms).alias("sent_at"),
-    )
+    ).withColumn("row_digest", message_digest(F.col("value")))
+
+
+def packed(rows: DataFrame, spec: FeedSpec) -> DataFrame:
+    """A table's columns as one struct ``row``, so that their names cannot clash with the feed's own.
+
+    Next to it stand ``row_time`` and, if there are key columns, the struct ``row_key``.
+    """
+    return _with_time_and_key(rows.select(whole_row(rows).alias("row")), spec)
+
+
+def addressed(numbered: DataFrame, spec: FeedSpec, clock_ms: int, *keep: str) -> DataFrame:
+    """A feed's messages from packed rows with their windows and offsets.
+
+    Rows become JSON last, which keeps the member names out of the shuffles.
+    """
+    numbered = numbered.withColumns({**consumer_columns(spec), "topic": F.lit(spec.topic)})
+    return as_messages(numbered, clock_ms, *WINDOW, "row_time", *key_names(spec), *keep)
 
 
 def feed_messages(
@@ -34,38 +57,61 @@ def feed_messages(
 ) -> DataFrame:
     """The messages of the windows ``ids``, in offset order, continuing after an offset.
 
-    A message also has its row's ``row_time`` and, if there are key columns, the struct ``row_key``.
-    The table's columns travel as one struct, so their names cannot clash with the feed's own. They
-    become JSON last, which keeps the member names out of the shuffle. If ``sent`` gives the ``row_key``
-    of earlier messages, those keys are left out, and every other key goes with its first window alone.
+    If ``sent`` has the :data:`SIGHTING` of earlier messages, only :func:`first_sightings` become messages.
     """
-    keys = {"row_key": F.struct(*map(named, spec.key_columns))} if spec.key_columns else {}
-    packed = rows.select(
-        named(spec.time_column).alias("row_time"),
-        *(key.alias(name) for name, key in keys.items()),
-        whole_row(rows).alias("row"),
-    )
-    windowed = assign_windows(packed, "row_time", spec.windows, ids)
+    windowed = assign_windows(packed(rows, spec), "row_time", spec.windows, ids)
     if sent is not None:
-        first = F.min_by(F.struct("window_id", "row_time", "row"), F.struct("window_id", "row_time")).alias("first")
-        windowed = pin(windowed.groupBy("row_key").agg(first).join(sent, "row_key", "left_anti"))
-        windowed = windowed.select("row_key", "first.*")
-    numbered = assign_offsets(windowed, "row_time", list(keys), after)
-    addressed = numbered.withColumns({**_consumer(spec), "topic": F.lit(spec.topic)})
-    return as_messages(addressed, clock_ms, "window_id", "row_time", *keys)
+        windowed = first_sightings(windowed, sent)
+    numbered = assign_offsets(windowed, "row_time", key_names(spec), after)
+    return addressed(with_bounds(numbered, Grid.of(spec.windows)), spec, clock_ms)
+
+
+def snapshot_messages(history: DataFrame, spec: FeedSpec, clock_ms: int) -> DataFrame:
+    """A feed's first messages, from the ``slice_no`` and ``row`` of all that its windows cannot hold.
+
+    They are in no window, and numbered by time and key with nulls first.
+    """
+    rows = _with_time_and_key(history.select("row", "slice_no"), spec).withColumns(dict.fromkeys(WINDOW, as_long(None)))
+    return addressed(assign_offsets(rows, "row_time", key_names(spec)), spec, clock_ms, "slice_no")
+
+
+def first_sightings(windowed: DataFrame, sent: DataFrame) -> DataFrame:
+    """Each key that was not ``sent`` before, in the first window that holds it.
+
+    A key with a null in it names no row. Such a row is known by its whole content instead, and goes
+    out as many times as the table has more copies of it than were sent.
+    """
+    has_no_key = any_of(F.col("row_key")[name].isNull() for name in windowed.schema["row_key"].dataType.names)
+
+    def identity(digest: Column) -> Column:
+        content = F.struct("row_time", digest.alias("row_digest"))
+        return F.struct("row_key", F.when(has_no_key, content).alias("content")).alias("identity")
+
+    seen = windowed.groupBy(identity(message_digest(encode_row(F.col("row"))))).agg(
+        F.min_by(F.struct(*windowed.columns), F.struct("window_id", "row_time")).alias("first"),
+        floor_div(F.count("*"), F.max("window_id") - F.min("window_id") + 1).alias("copies"),
+    )
+    copies = F.when(F.col("identity.content").isNull(), 1).otherwise(F.col("copies"))
+    unsent = pin(
+        seen.join(sent.groupBy(identity(F.col("row_digest"))).count(), "identity", "left")
+        .select("first.*", (copies - F.coalesce("count", F.lit(0))).alias("_owed"))
+        .where(F.col("_owed") > 0)
+    )
+    further = count_up(unsent, ["row_time"], F.col("_owed") - 1, "_copy")
+    return unsent.select(*windowed.columns).union(further.select(*windowed.columns))
 
 
 def batch_puts(
     messages: DataFrame, spec: FeedSpec, ids: range, clock_ms: int, after: int, first_put_id: int
 ) -> DataFrame:
-    """One put for each window of a published batch, empty windows too.
+    """One put for each window of a published batch, empty windows too, with the ``digest`` of its messages.
 
     One task adds up the windows' counts, of which a batch has at most ``windows_per_batch``.
     """
-    counts = count_per_window(messages, ids).coalesce(1)
+    counts = count_per_window(messages, ids, digest=digest_term()).coalesce(1)
     batch = Window.partitionBy(*CONSUMER)
     batch_end = after + F.sum("row_count").over(batch)
-    puts = counts.withColumns(_consumer(spec)).withColumns(
+    puts = counts.withColumns(consumer_columns(spec)).withColumns(
         {
             "put_id": F.col("window_id") + (first_put_id - ids.start),
             "rows_before": F.sum("row_count").over(batch.orderBy("window_id")) - F.col("row_count"),
@@ -79,25 +125,23 @@ def batch_puts(
     return with_offset_range(with_bounds(puts, Grid.of(spec.windows)), after)
 
 
-def with_recorded_offsets(messages: DataFrame, records: DataFrame) -> DataFrame:
-    """Re-read messages, with each window's offsets moved to where its record starts. Repairs may lie in between."""
-    firsts = messages.groupBy("window_id").agg(F.min("row_offset").alias("_first")).join(records, "window_id")
-    shifts = firsts.select("window_id", (F.col("start_offset") + 1 - F.col("_first")).alias("_shift"))
-    moved = lookup(messages, shifts, ["window_id"], "row_offset", "left")
-    return moved.withColumn("row_offset", F.col("row_offset") + F.col("_shift")).select(*messages.columns)
+def snapshot_put(messages: DataFrame, spec: FeedSpec, clock_ms: int) -> DataFrame:
+    """The one put of a published snapshot."""
+    ids, bounds = range(SNAPSHOT, SNAPSHOT + 1), {"window_start_ms": SNAPSHOT, "window_end_ms": spec.windows.start_ms}
+    put = batch_puts(messages.fillna(SNAPSHOT, "window_id"), spec, ids, clock_ms, NO_OFFSET, 0)
+    return put.withColumns({name: as_long(bound) for name, bound in bounds.items()})
 
 
-def renumbered_windows(messages: DataFrame, records: DataFrame) -> DataFrame:
-    """The windows that have another number of re-read messages than their records say."""
-    found = messages.groupBy("window_id").agg(F.count("*").alias("present_rows"))
-    return (
-        records.withColumn("recorded_rows", F.col("end_offset") - F.col("start_offset"))
-        .join(found, "window_id", "full")
-        .fillna(0, ["recorded_rows", "present_rows"])
-        .where(F.col("present_rows") != F.col("recorded_rows"))
-        .select("window_id", "recorded_rows", "present_rows")
-    )
+def consumer_columns(spec: FeedSpec) -> dict[str, Column]:
+    """A feed's consumer as constant columns."""
+    return dict(zip(CONSUMER, map(F.lit, spec.consumer)))
 
 
-def _consumer(spec: FeedSpec) -> dict[str, Column]:
-    return dict(zip(CONSUMER, map(F.lit, spec.consumer)))
+def key_names(spec: FeedSpec) -> list[str]:
+    """``row_key``, if the feed's packed rows have one."""
+    return ["row_key"] if spec.key_columns else []
+
+
+def _with_time_and_key(rows: DataFrame, spec: FeedSpec) -> DataFrame:
+    key = F.struct(*(F.col("row")[name].alias(name) for name in spec.key_columns))
+    return rows.withColumns({"row_time": F.col("row")[spec.time_column], **dict.fromkeys(key_names(spec), key)})

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType, VariantType
 
 from tablefeed.functions.grid import Grid
 from tablefeed.functions.instants import floor_div
@@ -31,26 +31,27 @@ def assign_offsets(
     divided among tasks by window, time and key alone, so the range sample holds no whole row.
     """
     leading = ["window_id", time_column, *key_columns]
-    others = [
-        named(field.name) if _is_sortable(field.dataType) else encode_row(F.struct(named(field.name)))
-        for field in windowed.schema
-        if field.name not in leading
-    ]
+    others = [sortable(field) for field in windowed.schema if field.name not in leading]
     order = list(map(named, leading))
     if key_columns:
         return number_rows(windowed, order, "row_offset", after + 1, ties=others)
     return number_rows(windowed, [*order, *others], "row_offset", after + 1)
 
 
-def count_per_window(windowed: DataFrame, ids: range) -> DataFrame:
-    """The ``row_count`` of each of the windows ``ids``, empty ones too."""
-    tasks = 1 + len(ids) // _WINDOWS_PER_TASK
-    listed = windowed.sparkSession.range(ids.start, ids.stop, numPartitions=tasks).select("id", F.lit(0))
+def sortable(field: StructField) -> Column:
+    """A column, or its JSON if its type has no order."""
+    return named(field.name) if _is_sortable(field.dataType) else encode_row(F.struct(named(field.name)))
+
+
+def count_per_window(windowed: DataFrame, ids: range, **terms: Column) -> DataFrame:
+    """The ``row_count`` of each of the windows ``ids``, empty ones too, and the sums of some other ``terms``."""
+    terms = {"row_count": F.lit(1), **terms}
+    listed = windowed.sparkSession.range(ids.start, ids.stop, numPartitions=1 + len(ids) // _WINDOWS_PER_TASK)
     return (
-        windowed.select("window_id", F.lit(1).alias("row_count"))
-        .union(listed)
+        windowed.select("window_id", *(term.alias(name) for name, term in terms.items()))
+        .union(listed.select("id", *(F.lit(0).alias(name) for name in terms)))
         .groupBy("window_id")
-        .agg(F.sum("row_count").alias("row_count"))
+        .agg(*(F.sum(name).alias(name) for name in terms))
     )
 
 

@@ -31,6 +31,15 @@ def time_range_filter(rows: DataFrame, time_column: str, low_ms: int, high_ms: i
     return rows.where(time_of(rows, time_column).between(*(from_ms(1000 * s) for s in seconds)))
 
 
+def before_or_untimed(rows: DataFrame, time_column: str, cut_ms: int) -> DataFrame:
+    """The rows that no window from an instant on can hold: those before its whole second, and those without a time."""
+    if isinstance(_type_of(rows, time_column), TimestampType):
+        is_before = named(time_column) < F.timestamp_seconds(F.lit(cut_ms // 1000))
+    else:
+        is_before = time_of(rows, time_column) < from_ms(cut_ms // 1000 * 1000)
+    return rows.where(named(time_column).isNull() | is_before)
+
+
 def whole_row(rows: DataFrame) -> Column:
     """All of a table's columns as one struct."""
     return F.struct(*map(named, rows.columns))

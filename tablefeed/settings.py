@@ -63,6 +63,12 @@ def second_text(instant_ms: int) -> str:
     return f"{_EPOCH + timedelta(seconds=instant_ms // 1000):%Y-%m-%d %H:%M:%S}"
 
 
+def dates_between(low_ms: int, high_ms: int) -> list[str]:
+    """The UTC dates from that of one instant to that of another, as ``yyyy-MM-dd``."""
+    day_ms = 24 * 3600 * 1000
+    return [second_text(day * day_ms)[:10] for day in range(low_ms // day_ms, high_ms // day_ms + 1)]
+
+
 def checked(option: str, text: str | None, pattern: str) -> re.Match[str]:
     """Match the whole of an option's text, or say what is wrong with it."""
     if text is None:
@@ -194,7 +200,7 @@ class Windows:
             if value != saved[option]:
                 raise SettingsChanged(
                     f"the saved position has {option} {saved[option]}, not {value}; "
-                    "use a new group and checkpoint to change the windows"
+                    "ask for a change of windows first, or use a new group and checkpoint"
                 )
 
 
@@ -218,7 +224,8 @@ class FeedSpec:
     are the same on every re-read. ``topic`` defaults to the table's name. A batch has at most
     ``windows_per_batch`` windows, and is cut between windows to stay within ``rows_per_batch``. With
     ``once_per_key``, only the first window that sees a key sends it, so overlapping windows catch late
-    inserts without repeating anything.
+    inserts without repeating anything. With ``snapshot_slices``, a new consumer first gets all rows from
+    before its start, which are read in so many slices.
     """
 
     table: str
@@ -230,6 +237,7 @@ class FeedSpec:
     windows_per_batch: int = DEFAULT_WINDOWS_PER_BATCH
     rows_per_batch: int | None = None
     once_per_key: bool = False
+    snapshot_slices: int | None = None
 
     def __post_init__(self) -> None:
         if self.topic is None:
@@ -243,6 +251,8 @@ class FeedSpec:
         check_at_least("windowsPerBatch", self.windows_per_batch, 1)
         if self.rows_per_batch is not None:
             check_at_least("rowsPerBatch", self.rows_per_batch, 1)
+        if self.snapshot_slices is not None:
+            check_at_least("snapshotSlices", self.snapshot_slices, 1)
         if self.once_per_key and not self.key_columns:
             raise InvalidOption("oncePerKey needs keyColumns")
 
@@ -264,4 +274,5 @@ class FeedSpec:
             windows_per_batch=options.number("windowsPerBatch", DEFAULT_WINDOWS_PER_BATCH),
             rows_per_batch=options.number("rowsPerBatch"),
             once_per_key=options.flag("oncePerKey"),
+            snapshot_slices=options.number("snapshotSlices"),
         )

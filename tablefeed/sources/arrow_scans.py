@@ -1,28 +1,36 @@
 """Reading a time range of a table as Arrow batches, inside the tasks of the streaming source.
 
 Python workers cannot use the JVM's readers, so files are read with PyArrow, and databases with
-any DB-API module. Planning looks at file sizes or at the range alone; only tasks read rows.
+any DB-API module. Planning looks at file sizes and counts; only tasks read rows.
 """
 
 from __future__ import annotations
 
-import base64
 import importlib
 import json
-import math
 import re
 from collections.abc import Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
-from dataclasses import dataclass, field
-from datetime import UTC, datetime
+from dataclasses import dataclass, field, replace
 from decimal import Decimal
 from itertools import pairwise
 from typing import NamedTuple
+from urllib.parse import unquote
 
 import pyarrow as pa
 
-from tablefeed.settings import IDENTIFIER, QUALIFIED_NAME, InvalidOption, Options, check_at_least, checked, second_text
+from tablefeed.settings import (
+    IDENTIFIER,
+    QUALIFIED_NAME,
+    InvalidOption,
+    Options,
+    check_at_least,
+    checked,
+    dates_between,
+    second_text,
+)
+from tablefeed.sources.arrow_json import json_objects
+from tablefeed.sources.slices import balanced_slices
 
 DEFAULT_SPLIT_BYTES = 128 * 2**20
 DEFAULT_CONNECTIONS = 8
@@ -62,6 +70,7 @@ def scan_from_options(options: Options) -> ParquetScan | DatabaseScan:
             table=checked("tableName", options.text("tableName"), QUALIFIED_NAME)[0],
             time_column=time_column,
             connections=options.number("connections", DEFAULT_CONNECTIONS),
+            key_columns=options.names("keyColumns"),
         )
     raise InvalidOption("give either path, for Parquet files, or module and connect, for a database")
 
@@ -70,7 +79,7 @@ class FileShare(NamedTuple):
     """Every ``step``-th row group of a file from ``first``, and the column values in its folders' names."""
 
     path: str
-    partition: dict[str, object]
+    partition: dict[str, str | None]
     first: int
     step: int
 
@@ -80,7 +89,7 @@ class ParquetScan:
     """A Parquet file or folder. Each task skips the row groups whose statistics rule them out.
 
     ``date_column`` names a partition column that holds the UTC date of each row's time, so that a
-    batch opens only the files of its own days.
+    batch lists only the folders of its own days.
     """
 
     path: str
@@ -93,30 +102,20 @@ class ParquetScan:
         check_at_least("splitBytes", self.split_bytes, 1)
         check_at_least("minTasks", self.min_tasks, 1)
 
-    def schema(self) -> pa.Schema:
-        """The columns of all files, from their footers."""
-        dataset = self._dataset()
-        with ThreadPoolExecutor() as pool:
-            schemas = set(pool.map(lambda file: file.physical_schema.remove_metadata(), dataset.get_fragments()))
-        return pa.unify_schemas([dataset.schema, *sorted(schemas, key=str)], promote_options="permissive")
-
     def splits(self, low_s: int, high_s: int) -> list[list[FileShare]]:
         """Tasks of about ``split_bytes``, or smaller ones if these would be fewer than ``min_tasks``."""
-        from pyarrow.dataset import get_partition_keys
-
-        dataset = self._dataset()
-        fragments = list(dataset.get_fragments(self._on_days(low_s, high_s)))
-        files = dataset.filesystem.get_file_info([fragment.path for fragment in fragments])
+        _, filesystem, root = self._locate()
+        files = list(self._files(filesystem, root.rstrip("/"), dates_between(1000 * low_s, 1000 * high_s)))
         even_bytes = -(-sum(file.size for file in files) // self.min_tasks)
         task_bytes = min(self.split_bytes, max(even_bytes, _SMALLEST_SPLIT_BYTES))
         tasks, room = [], 0
-        for fragment, file in zip(fragments, files):
+        for file in sorted(files, key=lambda file: file.path):
             shares = -(-file.size // task_bytes)
             for share in range(shares):
                 if room < file.size // shares:
                     tasks.append([])
                     room = task_bytes
-                tasks[-1].append(FileShare(file.path, get_partition_keys(fragment.partition_expression), share, shares))
+                tasks[-1].append(FileShare(file.path, _partition(file.path.removeprefix(root)), share, shares))
                 room -= file.size // shares
         return tasks
 
@@ -128,7 +127,7 @@ class ParquetScan:
             for row_group in file.split_by_row_group(in_range):
                 if row_group.row_groups[0].id % share.step == share.first:
                     for batch in row_group.to_batches(filter=in_range):
-                        columns = {name: pa.repeat(value, len(batch)) for name, value in share.partition.items()}
+                        columns = {name: pa.repeat(text, len(batch)) for name, text in share.partition.items()}
                         yield _conform(columns | dict(zip(batch.schema.names, batch.columns)), len(batch), schema)
 
     def _between(self, low_s: int, high_s: int, time_type: pa.DataType):
@@ -137,20 +136,24 @@ class ParquetScan:
         low, high = (pa.scalar(second, pa.timestamp("s")).cast(time_type) for second in (low_s, high_s))
         return (compute.field(self.time_column) >= low) & (compute.field(self.time_column) <= high)
 
-    def _on_days(self, low_s: int, high_s: int):
-        from pyarrow import compute
-
-        if self.date_column is None:
-            return None
-        first, last = (second_text(1000 * second).split()[0] for second in (low_s, high_s))
-        day = compute.field(self.date_column).cast(pa.string())
-        return (day >= first) & (day <= last)
-
-    def _dataset(self):
-        from pyarrow import dataset
-
-        parquet, filesystem, root = self._locate()
-        return dataset.dataset(root, format=parquet, filesystem=filesystem, partitioning="hive")
+    def _files(self, filesystem, root: str, dates: list[str]) -> Iterator:
+        """The data files under a path. Below the level of the date column, only the given dates are listed."""
+        from pyarrow.fs import FileSelector, FileType
+
+        if (found := filesystem.get_file_info(root)).is_file:
+            yield found
+        elif self.date_column is None:
+            entries = filesystem.get_file_info(FileSelector(root, recursive=True))
+            yield from (each for each in entries if each.is_file and not _is_hidden(each.path.removeprefix(root)))
+        else:
+            asked = filesystem.get_file_info([f"{root}/{self.date_column}={date}" for date in dates])
+            days = [each.path for each in asked if each.type == FileType.Directory]
+            for day in days:
+                yield from replace(self, date_column=None)._files(filesystem, day, dates)
+            # Without any of them, the dates may lie below another partition column.
+            for each in () if days else filesystem.get_file_info(FileSelector(root)):
+                if not each.base_name.startswith(f"{self.date_column}=") and not _is_hidden(f"/{each.base_name}"):
+                    yield from self._files(filesystem, each.path, dates)
 
     def _locate(self):
         from pyarrow import dataset, fs
@@ -160,8 +163,9 @@ class ParquetScan:
 
 @dataclass(frozen=True)
 class DatabaseScan:
-    """A table behind a DB-API module, read in disjoint time slices with a connection each.
+    """A table behind a DB-API module, read in disjoint slices with a connection each.
 
+    With ``key_columns`` the slices hold equally many rows, and otherwise equal spans of time.
     ``connect`` holds the arguments of the module's ``connect``, as a list or by name.
     """
 
@@ -170,6 +174,7 @@ class DatabaseScan:
     table: str
     time_column: str
     connections: int
+    key_columns: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         check_at_least("connections", self.connections, 1)
@@ -183,20 +188,36 @@ class DatabaseScan:
             declared = self._declared_types(cursor)
         return pa.schema([(name, self._column_type(name, declared.get(name, ""))) for name in names])
 
-    def splits(self, low_s: int, high_s: int) -> list[tuple[int, int]]:
-        seconds = high_s + 1 - low_s
-        cuts = {low_s + seconds * part // self.connections for part in range(self.connections + 1)}
-        return list(pairwise(sorted(cuts)))
+    def splits(self, low_s: int, high_s: int) -> list[str]:
+        """One condition for each connection."""
+        if not self.key_columns:
+            seconds = high_s + 1 - low_s
+            cuts = {low_s + seconds * part // self.connections for part in range(self.connections + 1)}
+            return [self._during(*span) for span in pairwise(sorted(cuts))]
+        with closing(self._connection()) as connection:
 
-    def read(self, split: tuple[int, int], low_s: int, high_s: int, schema: pa.Schema) -> Iterator[pa.Table]:
-        time, (start, end) = self._quoted(self.time_column), (second_text(1000 * second) for second in split)
+            def fetch(statement: str) -> list[Sequence]:
+                cursor = connection.cursor()
+                cursor.execute(statement)
+                return cursor.fetchall()
+
+            in_range = self._during(low_s, high_s + 1)
+            order = [self._quoted(name) for name in dict.fromkeys([self.time_column, *self.key_columns])]
+            slices = balanced_slices(fetch, self.table, in_range, order, self.connections)
+        return [f"{in_range} AND {condition}" for condition in slices]
+
+    def read(self, split: str, low_s: int, high_s: int, schema: pa.Schema) -> Iterator[pa.Table]:
         with closing(self._connection()) as connection:
             cursor = connection.cursor()
-            cursor.execute(f"SELECT * FROM {self.table} WHERE {time} >= '{start}' AND {time} < '{end}'")
+            cursor.execute(f"SELECT * FROM {self.table} WHERE {split}")
             while rows := cursor.fetchmany(_FETCH_ROWS):
                 columns = {column[0]: values for column, values in zip(cursor.description, zip(*rows))}
                 yield _conform(columns, len(rows), schema)
 
+    def _during(self, start_s: int, stop_s: int) -> str:
+        time = self._quoted(self.time_column)
+        return f"{time} >= '{second_text(1000 * start_s)}' AND {time} < '{second_text(1000 * stop_s)}'"
+
     def _declared_types(self, cursor) -> dict[str, str]:
         *qualifiers, table = self.table.split(".")
         if "sqlite" in self.module:
@@ -237,8 +258,7 @@ class DatabaseScan:
 def _conform(columns: dict[str, pa.Array | Sequence], length: int, schema: pa.Schema) -> pa.Table:
     """Columns in the stream's types. Those that the table has lost are null, and new ones go to :data:`GAINED`."""
     if gained := {name: values for name, values in columns.items() if name not in schema.names}:
-        lists = [values.to_pylist() if isinstance(values, pa.Array) else values for values in gained.values()]
-        columns = {**columns, GAINED: [_json_object(dict(zip(gained, row))) for row in zip(*lists)]}
+        columns = {**columns, GAINED: json_objects({name: _inferred(values) for name, values in gained.items()})}
     return pa.Table.from_arrays([_typed(columns.get(f.name, pa.nulls(length)), f.type) for f in schema], schema=schema)
 
 
@@ -253,23 +273,20 @@ def _typed(values: pa.Array | Sequence, data_type: pa.DataType) -> pa.Array:
     return pa.array(values).cast(data_type)
 
 
-def _json_object(row: dict) -> str | None:
-    members = [f"{_json(str(name))}:{_json(value)}" for name, value in row.items() if value is not None]
-    return f"{{{','.join(members)}}}" if members else None
-
-
-def _json(value: object) -> str:
-    """A value as :func:`tablefeed.functions.json_rows.encode_row` writes it."""
-    if isinstance(value, dict):
-        return _json_object(value) or "{}"
-    if isinstance(value, (list, tuple)):
-        return f"[{','.join(map(_json, value))}]"
-    if isinstance(value, Decimal) and value.is_finite():
-        return str(value)
-    if isinstance(value, float) and not math.isfinite(value):
-        value = json.dumps(value)
-    elif isinstance(value, datetime):
-        value = f"{value.astimezone(UTC) if value.tzinfo else value:%Y-%m-%d %H:%M:%S.%f}"
-    elif isinstance(value, (bytes, memoryview)):
-        value = base64.b64encode(value).decode()
-    return json.dumps(value, ensure_ascii=False, default=str)
+def _inferred(values: pa.Array | Sequence) -> pa.Array:
+    """A column of no declared type. One that mixes kinds of values becomes text."""
+    try:
+        return values if isinstance(values, pa.Array) else pa.array(values)
+    except (pa.ArrowInvalid, pa.ArrowTypeError):
+        return _typed(values, pa.string())
+
+
+def _partition(path: str) -> dict[str, str | None]:
+    """The columns in the folder names of a path."""
+    texts = {unquote(name): unquote(text) for name, text in re.findall("([^/=]+)=([^/]*)/", path)}
+    return {name: None if text == "__HIVE_DEFAULT_PARTITION__" else text for name, text in texts.items()}
+
+
+def _is_hidden(path: str) -> bool:
+    """Whether Spark would pass over a file or one of its folders."""
+    return bool(re.search(r"/(\.|_[^/=]*(/|$))", path))

@@ -1,39 +1,101 @@
 """Parquet folders on any file system that Spark can reach.
 
-Nothing here overwrites or deletes. A result goes to a path that does not exist yet, and a batch
-that may be retried appears under its name in one rename, or not at all. Like Spark's streaming
-checkpoints, this needs a file system that renames atomically.
+Nothing here overwrites. A result goes to a path that does not exist yet, and a batch that may be
+retried appears under its name all at once or not at all.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tablefeed.files import create, discard, exists, list_names, mark_temporary, put_note, read_note, rename
 from tablefeed.plans.joins import lookup
 
+# Called between writing a batch and showing it. It raises to keep the batch from showing.
+Check = Callable[[], object]
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder is there."""
-    files, location = _locate(spark, path)
-    return files.exists(location)
+ATTEMPTS = "_attempts"
 
 
-def list_names(spark: SparkSession, path: str) -> list[str]:
-    """The sorted names in a folder, without those that Spark treats as hidden."""
-    files, location = _locate(spark, path)
-    names = [entry.getPath().getName() for entry in files.listStatus(location)] if files.exists(location) else []
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+@dataclass(frozen=True)
+class Loads:
+    """Named batches of rows under a folder. A name is taken once, and never shows a part of its rows.
 
+    With ``renames`` a load is a subfolder that is renamed into place, which any Parquet reader understands.
+    Object stores move a folder file by file. There the rows stay where they were written, and the load
+    begins to exist with one atomic put of the note ``<name>@``, which names that attempt. The empty file
+    ``<name>@<attempt>`` repeats it, to spare a listing the reading of notes. Readers take both forms.
+    """
 
-def make_folder(spark: SparkSession, path: str) -> None:
-    """Make an empty folder, unless it is there."""
-    files, location = _locate(spark, path)
-    files.mkdirs(location)
+    spark: SparkSession
+    path: str
+    renames: bool = True
+
+    def publish(
+        self,
+        rows: DataFrame,
+        name: str,
+        check: Check | None = None,
+        partition_by: Sequence[str] = (),
+        is_temporary: bool = False,
+    ) -> bool:
+        """Store rows under a name, which may lie in a subfolder. If it is taken, leave it and return False."""
+        path, attempt = f"{self.path}/{name}", uuid.uuid4().hex
+        if self.renames:
+            made = [path] if publish_once(rows, path, check, partition_by) else []
+        elif self.find(name):
+            made = []
+        else:
+            _write(rows, self._attempt(attempt), check, partition_by)
+            is_first = put_note(self.spark, f"{path}@", attempt, is_temporary) == attempt
+            made = [f"{path}@{attempt}", self._attempt(attempt)] if is_first else []
+            if is_first:
+                create(self.spark, made[0])
+        for each in made if is_temporary else ():
+            mark_temporary(each)
+        return bool(made)
+
+    def find(self, name: str) -> str | None:
+        """The folder with a load's rows, if there is such a load."""
+        path = f"{self.path}/{name}"
+        if exists(self.spark, path):
+            return path
+        attempt = read_note(self.spark, f"{path}@")
+        return attempt and self._attempt(attempt)
+
+    def listed(self, subfolder: str | None = None) -> dict[str, str]:
+        """The names of the loads in a subfolder or at the top, sorted, with the folders that hold their rows."""
+        prefix, folders = f"{subfolder}/" if subfolder else "", {}
+        for entry in list_names(self.spark, f"{self.path}/{prefix}"):
+            name, is_noted, attempt = entry.partition("@")
+            if not is_noted:
+                folders[name] = f"{self.path}/{prefix}{name}"
+            else:
+                folders[name] = self._attempt(attempt) if attempt.isalnum() else None
+        return {name: found for name in sorted(folders) if (found := folders[name] or self.find(prefix + name))}
+
+    def shelved(self, subfolder: str) -> list[str]:
+        """Folders that together hold the loads in all subfolders of a subfolder."""
+        if not exists(self.spark, f"{self.path}/{ATTEMPTS}"):
+            return [f"{self.path}/{subfolder}"] if exists(self.spark, f"{self.path}/{subfolder}") else []
+        shelves = list_names(self.spark, f"{self.path}/{subfolder}")
+        return [folder for shelf in shelves for folder in self.listed(f"{subfolder}/{shelf}").values()]
+
+    def discard(self, name: str) -> None:
+        """Remove a load if this run has published it as temporary."""
+        if folder := self.find(name):
+            note = f"{self.path}/{name}@"
+            for path in (note + folder.rpartition("/")[2], note, folder):
+                discard(self.spark, path)
+
+    def _attempt(self, attempt: str) -> str:
+        return f"{self.path}/{ATTEMPTS}/{attempt}"
 
 
 def load(spark: SparkSession, paths: Sequence[str], schema: StructType | str) -> DataFrame:
@@ -47,16 +109,15 @@ def save(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFr
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
-def publish_once(rows: DataFrame, path: str) -> bool:
-    """Make rows appear at a path all at once. If it is taken, leave it as it is and return False."""
+def publish_once(rows: DataFrame, path: str, check: Check | None = None, partition_by: Sequence[str] = ()) -> bool:
+    """Make rows appear at a path in one atomic rename. If it is taken, leave it as it is and return False."""
     spark = rows.sparkSession
     if exists(spark, path):
         return False
     draft_name = f"_draft-{uuid.uuid4().hex}"
     draft = f"{path.rpartition('/')[0]}/{draft_name}"
-    rows.write.parquet(draft)
-    files, location = _locate(spark, path)
-    if not files.rename(_locate(spark, draft)[1], location) and not files.exists(location):
+    _write(rows, draft, check, partition_by)
+    if not rename(spark, draft, path) and not exists(spark, path):
         raise OSError(f"could not rename {draft} to {path}")
     # If another writer came first, the draft has stayed, or has moved inside that writer's folder.
     return not (exists(spark, draft) or exists(spark, f"{path}/{draft_name}"))
@@ -85,6 +146,7 @@ def with_file_positions(spark: SparkSession, path: str, schema: StructType) -> D
     )
 
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+def _write(rows: DataFrame, path: str, check: Check | None, partition_by: Sequence[str]) -> None:
+    rows.write.partitionBy(*partition_by).parquet(path)
+    if check:
+        check()

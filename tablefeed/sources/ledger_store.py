@@ -12,14 +12,15 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tablefeed.files import exists, list_names, make_folder
 from tablefeed.operators.ledger import CONSUMER, NO_OFFSET, PUT_SCHEMA, REPAIR_SCHEMA, current_records, ledger_key
 from tablefeed.settings import Consumer
-from tablefeed.sources.folders import exists, list_names, load, make_folder, publish_once
+from tablefeed.sources.folders import Loads, load
 
-# Only a feed knows its window numbers and its jump. Both are null in puts from elsewhere.
-_FEED_COLUMNS = {"window_id": "bigint", "jump_s": "bigint"}
-_SCHEMA = ", ".join([PUT_SCHEMA, *map(" ".join, _FEED_COLUMNS.items()), "ledger_key string"])
+# Only a feed knows its window numbers, its jump, what it sent and what its sink answered. Other puts have nulls.
+_SCHEMA = f"{PUT_SCHEMA}, window_id bigint, jump_s bigint, digest decimal(38,0), receipt string, ledger_key string"
 _SHARED, _MERGED, _REPAIRS = "shared", "_merged", "_repairs"
 # How many shared loads a reader may have to open before an upsert merges them.
 OPEN_LOADS = 16
@@ -39,9 +40,21 @@ class Position(NamedTuple):
     end_offset: int
     window_id: int | None
     jump_s: int | None
+    receipt: str | None
     last_put_id: int
 
 
+def next_numbers(position: Position | None) -> tuple[int, int]:
+    """The offset after which a consumer goes on, and its next ``put_id``."""
+    return (position.end_offset, position.last_put_id + 1) if position else (NO_OFFSET, 0)
+
+
+def next_batch(consumer: Consumer, position: Position | None) -> str:
+    """How the name of the batch after a position begins. The consumer's recorded batches all sort before it."""
+    after, put_id = next_numbers(position)
+    return f"{consumer.label}-{after + 1:020d}-{put_id:020d}"
+
+
 @dataclass(frozen=True)
 class Ledger:
     """A Parquet table of puts, in which a window's put with the highest ``put_id`` is its record.
@@ -49,11 +62,13 @@ class Ledger:
     An upsert adds a load and rewrites nothing, so loads may come in any order or twice. A feed's
     loads lie in its consumer's own subfolder, named for their first put and offset. Loads for many
     consumers lie in a shared one, and are merged from time to time. Offsets that were given to rows
-    outside of any window's turn are *repairs*, which lie apart from the puts.
+    outside of any window's turn are *repairs*, which lie apart from the puts. Turn ``renames`` off to
+    write to an object store; reading is the same either way.
     """
 
     spark: SparkSession
     path: str
+    renames: bool = True
 
     def upsert(self, puts: DataFrame) -> None:
         """Store puts of any consumers. Each replaces a record with a lower ``put_id``."""
@@ -64,58 +79,55 @@ class Ledger:
     def compact(self) -> None:
         """Merge the shared loads into one. They are marked as merged, and may be removed once nobody reads them."""
         loads = self._shared_loads()
-        self._add_shared(self._load(*loads).distinct())
-        for folder in loads:
-            make_folder(self.spark, f"{self.path}/{_MERGED}/{folder.rpartition('/')[2]}")
+        self._add_shared(self._load(*loads.values()).distinct())
+        for name in loads:
+            make_folder(self.spark, f"{self.path}/{_MERGED}/{name}")
 
     def advance(self, consumer: Consumer, puts: DataFrame, first_put_id: int, after: int = NO_OFFSET) -> Position:
         """Store the puts of one batch of a feed, which continues ``after`` an offset, and return its new position.
 
         Two copies of a job would both use the same ``first_put_id``, and the second is refused.
         """
-        shelf = f"{self.path}/{consumer.label}/{first_put_id // _PUTS_PER_SHELF:016d}"
-        folder = f"{shelf}/{first_put_id:020d}-{after + 1:020d}"
-        if not publish_once(self._stored_form(puts), folder):
+        name = f"{consumer.label}/{first_put_id // _PUTS_PER_SHELF:016d}/{first_put_id:020d}-{after + 1:020d}"
+        if not self._loads.publish(self._stored_form(puts), name):
             raise LedgerConflict(f"another job has moved {consumer} on in {self.path}")
-        return _position(self._load(folder))
+        return _position(self._load(self._loads.find(name)))
 
     def add_repairs(self, repairs: DataFrame, name: str) -> None:
-        """Store the ``row_offset`` and ``row_id`` of resent rows. A name that was stored before changes nothing."""
-        publish_once(repairs.to(self.repairs().schema), f"{self.path}/{_REPAIRS}/{name}")
+        """Store the offset, key, window and digest of resent rows. A name that was stored before changes nothing."""
+        self._loads.publish(_in_form(repairs, REPAIR_SCHEMA), f"{_REPAIRS}/{name}")
 
-    def repairs(self) -> DataFrame:
-        """Every offset that a repair has used."""
-        folder = f"{self.path}/{_REPAIRS}"
-        return load(self.spark, [f"{folder}/{name}" for name in list_names(self.spark, folder)], REPAIR_SCHEMA)
+    def repairs(self, consumer: Consumer | None = None) -> DataFrame:
+        """Every offset that a repair has used, of one consumer or of all."""
+        repairs = load(self.spark, list(self._loads.listed(_REPAIRS).values()), REPAIR_SCHEMA)
+        return repairs.where(_is_of(consumer)) if consumer else repairs
 
     def puts(self) -> DataFrame:
         """Every put, the replaced ones too."""
-        own = [f"{self.path}/{name}" for name in list_names(self.spark, self.path) if name != _SHARED]
-        return self._load(*own, *self._shared_loads())
+        labels = [name for name in list_names(self.spark, self.path) if name != _SHARED]
+        own = [folder for label in labels for folder in self._loads.shelved(label)]
+        return self._load(*own, *self._shared_loads().values())
 
     def records(self, consumer: Consumer | None = None) -> DataFrame:
         """One row for each window, of one consumer or of all."""
-        return current_records(self._puts_of(consumer, f"{self.path}/{consumer.label}") if consumer else self.puts())
+        if consumer is None:
+            return current_records(self.puts())
+        return current_records(self._puts_of(consumer, *self._loads.shelved(consumer.label)))
 
     def records_between(self, consumer: Consumer, start: int, end: int) -> DataFrame:
         """A consumer's records, from only those of its loads that can hold offsets above ``start`` up to ``end``."""
-        folder = f"{self.path}/{consumer.label}"
-        shelves = [f"{folder}/{name}" for name in list_names(self.spark, folder)]
-
-        def loads_on(shelf: str) -> list[str]:
-            return [f"{shelf}/{name}" for name in list_names(self.spark, shelf)]
-
+        shelves, listed = self._shelves(consumer), self._loads.listed
         # Loads that are named for their first put alone, as they once were, all have to be read.
-        if shelves and not all("-" in name for name in list_names(self.spark, shelves[0])):
+        if shelves and not all("-" in name for name in listed(shelves[0])):
             return self.records(consumer)
 
         def covering(places: list[str], first_offset: Callable[[str], float]) -> list[str]:
             first = bisect_right(places, start + 1, key=first_offset)
             return places[max(first - 1, 0) : bisect_right(places, end, key=first_offset)]
 
-        shelves = covering(shelves, lambda shelf: min(map(_first_offset, loads_on(shelf)), default=math.inf))
-        loads = covering([each for shelf in shelves for each in loads_on(shelf)], _first_offset)
-        return current_records(self._puts_of(consumer, *loads))
+        shelves = covering(shelves, lambda shelf: min(map(_first_offset, listed(shelf)), default=math.inf))
+        folders = {name: folder for shelf in shelves for name, folder in listed(shelf).items()}
+        return current_records(self._puts_of(consumer, *map(folders.get, covering(list(folders), _first_offset))))
 
     def position(self, consumer: Consumer) -> Position | None:
         """Where a consumer stands, or None if it never ran. Its ``end_offset`` is past any repairs.
@@ -128,33 +140,43 @@ class Ledger:
         position = _position(self._puts_of(consumer, *last_load))
         if position is None or not exists(self.spark, f"{self.path}/{_REPAIRS}"):
             return position
-        used = self.repairs().where(_is_of(consumer)).agg(F.greatest(F.max("row_offset"), F.lit(position.end_offset)))
+        used = self.repairs(consumer).agg(F.greatest(F.max("row_offset"), F.lit(position.end_offset)))
         return position._replace(end_offset=used.first()[0])
 
+    @property
+    def _loads(self) -> Loads:
+        return Loads(self.spark, self.path, self.renames)
+
+    def _shelves(self, consumer: Consumer) -> list[str]:
+        return [f"{consumer.label}/{name}" for name in list_names(self.spark, f"{self.path}/{consumer.label}")]
+
     def _newest_loads(self, consumer: Consumer) -> Iterator[str]:
-        folder = f"{self.path}/{consumer.label}"
-        for shelf in reversed(list_names(self.spark, folder)):
-            for name in reversed(list_names(self.spark, f"{folder}/{shelf}")):
-                yield f"{folder}/{shelf}/{name}"
+        for shelf in reversed(self._shelves(consumer)):
+            yield from reversed(self._loads.listed(shelf).values())
 
-    def _shared_loads(self) -> list[str]:
+    def _shared_loads(self) -> dict[str, str]:
         merged = set(list_names(self.spark, f"{self.path}/{_MERGED}"))
-        folder = f"{self.path}/{_SHARED}"
-        return [f"{folder}/{name}" for name in list_names(self.spark, folder) if name not in merged]
+        return {name: folder for name, folder in self._loads.listed(_SHARED).items() if name not in merged}
 
     def _add_shared(self, puts: DataFrame) -> None:
         """Sorting lets a reader of one consumer skip the others' pages."""
-        publish_once(puts.sortWithinPartitions(*CONSUMER), f"{self.path}/{_SHARED}/{uuid.uuid4().hex}")
+        self._loads.publish(puts.sortWithinPartitions(*CONSUMER), f"{_SHARED}/{uuid.uuid4().hex}")
 
     def _puts_of(self, consumer: Consumer, *own_folders: str) -> DataFrame:
-        return self._load(*own_folders, *self._shared_loads()).where(_is_of(consumer))
+        return self._load(*own_folders, *self._shared_loads().values()).where(_is_of(consumer))
 
     def _load(self, *folders: str) -> DataFrame:
-        return load(self.spark, [folder for folder in folders if exists(self.spark, folder)], _SCHEMA)
+        return load(self.spark, folders, _SCHEMA)
 
     def _stored_form(self, puts: DataFrame) -> DataFrame:
-        absent = {name: F.lit(None).cast(kind) for name, kind in _FEED_COLUMNS.items() if name not in puts.columns}
-        return puts.withColumns({**absent, "ledger_key": ledger_key()}).to(self._load().schema)
+        return _in_form(puts.withColumn("ledger_key", ledger_key()), _SCHEMA)
+
+
+def _in_form(rows: DataFrame, schema: str) -> DataFrame:
+    """Exactly the columns of a schema, with nulls for those that the rows lack."""
+    fields, present = StructType.fromDDL(schema), rows.columns
+    absent = {field.name: F.lit(None).cast(field.dataType) for field in fields if field.name not in present}
+    return rows.withColumns(absent).to(fields)
 
 
 def _is_of(consumer: Consumer) -> Column:

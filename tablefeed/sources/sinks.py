@@ -5,32 +5,68 @@ A message has its consumer, ``row_offset``, ``topic``, ``key`` and ``value``.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import uuid
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field
-from typing import Protocol
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tablefeed.files import list_names
 from tablefeed.operators.ledger import OFFSET
 from tablefeed.operators.offsets import chunk_of
-from tablefeed.settings import DEFAULT_ROWS_PER_CHUNK, check_at_least
-from tablefeed.sources.folders import list_names, load, publish_once
+from tablefeed.plans.joins import lookup
+from tablefeed.settings import DEFAULT_ROWS_PER_CHUNK, InvalidOption, check_at_least
+from tablefeed.sources.folders import ATTEMPTS, Check, Loads, load
+from tablefeed.sources.ledger_store import Ledger
+
+# Tells by its name whether a batch is one that the asking consumer has recorded.
+IsRecorded = Callable[[str], bool]
 
 _RETRY = ".retry-"
+_RECORDS = "topic string, partition int, key binary, value string, headers array<struct<key string, value binary>>"
+
+
+class Delivery(NamedTuple):
+    """The messages that a sink holds for a batch, and what the ledger is to keep with their records.
+
+    ``committed`` is the receiver's offset, if it commits later than it receives.
+    """
+
+    messages: DataFrame
+    receipt: str | None = None
+    committed: int | None = None
 
 
-class Sink(Protocol):
+class Sink(ABC):
     """Anything that can take a batch of messages."""
 
+    @abstractmethod
     def publish(self, messages: DataFrame, batch: str) -> DataFrame:
         """Append messages, and return those that the sink now holds for this batch."""
 
+    @contextmanager
+    def deliver(self, messages: DataFrame, batch: str, claim: Check) -> Iterator[Delivery]:
+        """Publish a feed's batch, which the feed records inside the block.
+
+        ``claim`` raises if another copy of the job has taken over. It must be called before anything is
+        stored, and should be called again right before the step that cannot be undone.
+        """
+        claim()
+        yield Delivery(self.publish(messages, batch))
+
+    def expired(self, spark: SparkSession, is_recorded: IsRecorded) -> list[str]:
+        """Folders that earlier runs have left, and that nothing will read again."""
+        return []
+
 
 @dataclass(frozen=True)
-class TopicFolder:
-    """A folder with one Parquet subfolder for each attempt at a batch. :meth:`read` takes the newest of each.
+class TopicFolder(Sink):
+    """A folder with one Parquet load for each attempt at a batch. :meth:`read` takes the newest of each.
 
     So a retried batch replaces its own rows, and nothing is deleted. With ``keep_first`` a retry adds
     nothing, which is safer for readers that follow the folder and may have seen the first attempt.
@@ -39,29 +75,84 @@ class TopicFolder:
 
     path: str
     keep_first: bool = False
+    renames: bool = True
 
-    def publish(self, messages: DataFrame, batch: str) -> DataFrame:
-        folder, retries = f"{self.path}/{batch}", 0
-        while not publish_once(messages, folder) and not self.keep_first:
+    def publish(
+        self, messages: DataFrame, batch: str, check: Check | None = None, is_temporary: bool = False
+    ) -> DataFrame:
+        loads, name, retries = self.loads(messages.sparkSession), batch, 0
+        while not loads.publish(messages, name, check, is_temporary=is_temporary) and not self.keep_first:
             retries += 1
-            folder = f"{self.path}/{batch}{_RETRY}{retries:06d}"
-        return load(messages.sparkSession, [folder], messages.schema)
+            name = f"{batch}{_RETRY}{retries:06d}"
+        return load(messages.sparkSession, [loads.find(name)], messages.schema)
+
+    @contextmanager
+    def deliver(self, messages: DataFrame, batch: str, claim: Check) -> Iterator[Delivery]:
+        claim()
+        yield Delivery(self.publish(messages, batch, claim))
 
     def read(self, spark: SparkSession, schema: StructType | str, batch: str | None = None) -> DataFrame:
         """The messages that were published and not replaced, of all batches or one, with the columns in ``schema``."""
-        newest = {name.partition(_RETRY)[0]: name for name in list_names(spark, self.path)}
-        return load(spark, [f"{self.path}/{name}" for each, name in newest.items() if batch in (None, each)], schema)
+        return load(spark, [folder for name, folder in self.batches(spark).items() if batch in (None, name)], schema)
+
+    def batches(self, spark: SparkSession) -> dict[str, str]:
+        """The folder of each batch's newest attempt."""
+        return {name.partition(_RETRY)[0]: folder for name, folder in self.loads(spark).listed().items()}
+
+    def loads(self, spark: SparkSession) -> Loads:
+        """All attempts, the replaced ones too."""
+        return Loads(spark, self.path, self.renames)
+
+
+@dataclass(frozen=True, kw_only=True)
+class RecordedTopic(TopicFolder):
+    """A topic folder for object stores, in which a feed's batch shows exactly when its ledger records do.
+
+    Each attempt is written once, to a folder of its own that is never moved. The ledger's records name
+    the attempt that they count, and :meth:`read` takes no other. So the ledger's one atomic put commits
+    both, and a retry is free to read the table anew.
+    """
+
+    ledger: Ledger
+    renames: bool = False
+
+    @contextmanager
+    def deliver(self, messages: DataFrame, batch: str, claim: Check) -> Iterator[Delivery]:
+        claim()
+        attempt = f"{batch}@{uuid.uuid4().hex}"
+        messages.write.parquet(self._folder(attempt))
+        yield Delivery(load(messages.sparkSession, [self._folder(attempt)], messages.schema), self._prefix + attempt)
+
+    def batches(self, spark: SparkSession) -> dict[str, str]:
+        receipts = self.ledger.puts().select("receipt").union(self.ledger.repairs().select("receipt"))
+        own = receipts.where(F.col("receipt").startswith(self._prefix)).distinct().collect()
+        attempts = sorted(receipt.removeprefix(self._prefix) for (receipt,) in own)
+        return super().batches(spark) | {attempt.partition("@")[0]: self._folder(attempt) for attempt in attempts}
+
+    def expired(self, spark: SparkSession, is_recorded: IsRecorded) -> list[str]:
+        """The attempts that broke off, of batches that another attempt has completed."""
+        attempts = filter(is_recorded, list_names(spark, f"{self.path}/{ATTEMPTS}"))
+        return sorted(set(map(self._folder, attempts)) - set(self.batches(spark).values()))
+
+    @property
+    def _prefix(self) -> str:
+        """Tells this topic's receipts from those of others in the same ledger."""
+        return f"{self.path.rstrip('/').rpartition('/')[2]}/"
+
+    def _folder(self, attempt: str) -> str:
+        return f"{self.path}/{ATTEMPTS}/{attempt}"
 
 
 @dataclass(frozen=True)
-class KafkaTopics:
+class KafkaTopics(Sink):
     """Kafka topics with at least ``partitions`` partitions, which get every message at least once.
 
     Blocks of ``rows_per_chunk`` consecutive offsets go to the partitions in turn. Each partition
     has one writer, so its messages are in offset order; with one partition the whole topic is.
-    Headers carry the consumer and the offset, by which readers can drop the repeats of a retry.
-    A batch is sent from a copy in the folder ``outbox``, so a retry gives each offset the same row
-    even if the table has changed. A copy is not needed once the ledger has its batch.
+    ``headers`` chooses among the consumer, the offset, by which readers can drop the repeats of a
+    retry, and ``sender``, a name for this copy of the job. A batch is sent from a copy in the folder
+    ``outbox``, so a retry gives each offset the same row even if the table has changed. All copies of
+    a job should share that folder. A feed frees a batch's copy once the ledger has the batch.
     ``options`` go to Spark's Kafka writer; they may hold credentials, so they are never shown.
     """
 
@@ -70,26 +161,80 @@ class KafkaTopics:
     outbox: str
     rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK
     format: str = "kafka"
+    headers: tuple[str, ...] = OFFSET
+    sender: str | None = None
+    renames: bool = True
 
     def __post_init__(self) -> None:
         check_at_least("partitions", self.partitions, 1)
         check_at_least("rowsPerChunk", self.rows_per_chunk, 1)
+        known = (*OFFSET, "sender") if self.sender else OFFSET
+        if not self.headers or not set(self.headers) <= set(known):
+            raise InvalidOption(f"headers must be some of {known}, got {self.headers}")
 
     def records(self, messages: DataFrame) -> DataFrame:
         """Messages in the columns and the order in which Spark's Kafka writer takes them."""
         partition = F.pmod(chunk_of(0, self.rows_per_chunk), self.partitions).cast("int")
         headers = [
             F.struct(F.lit(name).alias("key"), F.col(name).cast("string").cast("binary").alias("value"))
-            for name in OFFSET
+            for name in self.headers
         ]
         return (
             messages.withColumn("partition", partition)
             .repartitionById(self.partitions, "partition")
             .sortWithinPartitions(*OFFSET)
+            .withColumn("sender", F.lit(self.sender))
             .select("topic", "partition", "key", "value", F.array(*headers).alias("headers"))
         )
 
     def publish(self, messages: DataFrame, batch: str) -> DataFrame:
-        staged = TopicFolder(self.outbox, keep_first=True).publish(messages, batch)
-        self.records(staged).write.format(self.format).options(**self.options).mode("append").save()
+        staged = self._copies.publish(messages, batch)
+        self.send(self.records(staged))
         return staged
+
+    @contextmanager
+    def deliver(self, messages: DataFrame, batch: str, claim: Check) -> Iterator[Delivery]:
+        claim()
+        staged = self._copies.publish(messages, batch, is_temporary=True)
+        claim()
+        self.send(self.records(staged))
+        yield Delivery(staged)
+        self._copies.loads(messages.sparkSession).discard(batch)
+
+    def send(self, records: DataFrame) -> None:
+        """Hand records to the broker."""
+        records.write.format(self.format).options(**self.options).mode("append").save()
+
+    def expired(self, spark: SparkSession, is_recorded: IsRecorded) -> list[str]:
+        """The copies in the outbox whose batches are recorded."""
+        return [folder for batch, folder in self._copies.batches(spark).items() if is_recorded(batch)]
+
+    @property
+    def _copies(self) -> TopicFolder:
+        return TopicFolder(self.outbox, keep_first=True, renames=self.renames)
+
+
+@dataclass(frozen=True)
+class BrokerFolder(KafkaTopics):
+    """One Kafka topic in the folder that the option ``path`` names. Like a broker, it appends whatever it is sent."""
+
+    def send(self, records: DataFrame) -> None:
+        appends = self._appends(records.sparkSession)
+        while not appends.publish(records, f"{len(appends.listed()):012d}"):
+            continue
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All records, each with its ``position`` in its partition, to which every append has added one file."""
+        appends = self._appends(spark).listed()
+        numbers = [(folder.rpartition("/")[2], number) for number, folder in appends.items()]
+        records = load(spark, list(appends.values()), _RECORDS).select(
+            "*", F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2)).alias("_folder"), "_metadata.row_index"
+        )
+        key, order = ["partition", "_folder"], spark.createDataFrame(numbers, "_folder string, append string")
+        files = records.groupBy(*key).count().join(order, "_folder")
+        first = F.sum("count").over(Window.partitionBy("partition").orderBy("append")) - F.col("count")
+        placed = lookup(records, files.select(*key, first.alias("position")), key, "row_index")
+        return placed.withColumn("position", F.col("position") + F.col("row_index")).drop("_folder", "row_index")
+
+    def _appends(self, spark: SparkSession) -> Loads:
+        return Loads(spark, self.options["path"], self.renames)

@@ -6,6 +6,8 @@ planning a batch reads no rows, and a batch always consists of whole windows.
 
 from __future__ import annotations
 
+import json
+import re
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import replace
@@ -16,12 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import IntegralType, LongType, StringType, StructField, StructType
 
 from tablefeed.functions.json_rows import encode_row, named
 from tablefeed.plans.tasks import ship_package
-from tablefeed.settings import DEFAULT_WINDOWS_PER_BATCH, InvalidOption, Options, Windows, check_at_least, now_ms
+from tablefeed.settings import InvalidOption, Options, Windows, now_ms
 from tablefeed.sources.arrow_scans import GAINED, scan_from_options
+from tablefeed.sources.tables import FileTable
 
 
 def table_stream(
@@ -30,13 +33,17 @@ def table_stream(
     """A table as an append stream of ``window_id``, its columns, and the row as JSON under ``name``.
 
     The columns come from the table unless ``schema`` gives them. A stream's columns are fixed, so one
-    that the table gains later appears in the JSON alone. :class:`TableSource` lists the options.
+    that the table gains later appears in the JSON alone, which Python then has to encode until the next
+    restart. A batch takes all windows that are due, so a run with the trigger ``availableNow`` ends only
+    once it is caught up. :class:`TableSource` lists the options.
     """
     reader = spark.readStream.format(register(spark, TableSource))
     reader = reader.option("minTasks", spark.sparkContext.defaultParallelism).options(**options)
+    if schema is None and Options(options).text("path"):
+        schema = _file_columns(spark, Options(options))
     if schema is not None:
         columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        reader = reader.schema(_stream_columns(columns, Options(options)))
+        reader = reader.option("columns", columns.json())
     rows = reader.load()
     known = encode_row(F.struct(*map(named, rows.columns[1:-1])))
     # The time is never null, so there is always a member to put a comma after.
@@ -61,9 +68,12 @@ class TableSource(DataSource):
 
     The table is ``path`` with an optional ``dateColumn`` (Parquet), or ``module``, ``connect`` and
     ``tableName`` (DB-API), timed by ``timeColumn``. The windows are ``startTime``, ``windowSize``,
-    ``windowJump``, ``delay`` and ``bounds``. ``windowsPerBatch`` limits a batch, and ``asOf`` stops
-    the clock at an epoch ms. ``splitBytes`` and ``minTasks``, or ``connections``, divide the reading.
-    ``windowColumn`` renames ``window_id``, for a table that has a column of that name.
+    ``windowJump``, ``delay`` and ``bounds``. ``asOf`` stops the clock at an epoch ms, and raising it from
+    run to run divides a long backfill. ``splitBytes`` and ``minTasks``, or ``connections`` and ``keyColumns``,
+    divide the reading. ``windowColumn`` renames ``window_id``, for a table that has a column of that name.
+
+    A feed's ``windowsPerBatch`` does not apply. Spark does not tell a Python source its trigger and gives
+    a bounded run a single batch, so any limit would end such a run early.
     """
 
     @classmethod
@@ -73,7 +83,11 @@ class TableSource(DataSource):
     def schema(self) -> StructType:
         options = Options(self.options)
         Windows.from_options(options)
-        columns = from_arrow_schema(scan_from_options(options).schema(), prefer_timestamp_ntz=True)
+        scan = scan_from_options(options)
+        if given := options.text("columns"):
+            columns = StructType.fromJson(json.loads(given))
+        else:
+            columns = from_arrow_schema(scan.schema(), prefer_timestamp_ntz=True)
         if options.text("timeColumn") not in columns.names:
             raise InvalidOption(f"timeColumn must be one of {columns.names}")
         return _stream_columns(columns, options)
@@ -86,8 +100,8 @@ class DueWindowsSource(DataSource):
     """One row for each batch, which names its windows and leaves the reading to ``foreachBatch``.
 
     That way a feed uses Spark's own JDBC and file readers, and finds the columns anew each time.
-    It takes the window options of :class:`TableSource`, and ``resumeTime``: without a checkpoint,
-    the windows that start before that instant are passed over.
+    It takes the window options of :class:`TableSource`, ``windowsPerBatch``, and ``resumeTime``: without
+    a checkpoint, the windows that start before that instant are passed over.
     """
 
     @classmethod
@@ -98,16 +112,16 @@ class DueWindowsSource(DataSource):
         return "start_ms bigint, first_window bigint, stop_window bigint"
 
     def streamReader(self, schema: StructType) -> DataSourceStreamReader:
-        return _WindowReader(Options(self.options))
+        options = Options(self.options)
+        return _WindowReader(options, options.number("windowsPerBatch"))
 
 
 class _WindowReader(DataSourceStreamReader):
-    def __init__(self, options: Options):
+    def __init__(self, options: Options, windows_per_batch: int | None = None):
         self.windows = Windows.from_options(options)
         self.clock_ms = options.number("asOf")
         self.resume_ms = options.number("resumeTime")
-        self.windows_per_batch = options.number("windowsPerBatch", DEFAULT_WINDOWS_PER_BATCH)
-        check_at_least("windowsPerBatch", self.windows_per_batch, 1)
+        self.windows_per_batch = windows_per_batch
         self.planned: int | None = None
 
     def initialOffset(self) -> dict:
@@ -116,8 +130,10 @@ class _WindowReader(DataSourceStreamReader):
     def latestOffset(self) -> dict:
         planned = self._first_window() if self.planned is None else self.planned
         due = self.windows.due(now_ms() if self.clock_ms is None else self.clock_ms).stop
+        if self.windows_per_batch:
+            due = min(due, planned + self.windows_per_batch)
         # Spark would accept a lower offset and repeat windows, so a clock that steps back must not lower it.
-        return self._offset(max(planned, min(due, planned + self.windows_per_batch)))
+        return self._offset(max(planned, due))
 
     def partitions(self, start: dict, end: dict) -> Sequence[InputPartition]:
         # A restarted query calls this with its saved offset before it asks for a new one.
@@ -173,6 +189,15 @@ def memberships(micros: np.ndarray, windows: Windows, ids: range) -> tuple[np.nd
     return positions, (first - counts.cumsum() + counts)[positions] + np.arange(len(positions))
 
 
+def _file_columns(spark: SparkSession, options: Options) -> StructType:
+    """The columns of the files from the start on, which executors merge. Folder names give integers or text."""
+    table = FileTable(options.text("path"), date_column=options.text("dateColumn"))
+    rows = table.days(spark, options.number("startTime", now_ms()), options.number("asOf", now_ms()))
+    in_names = {name for file in rows.inputFiles()[:1] for name in re.findall("/([^/=]+)=", file)}
+    as_text = {field.name for field in rows.schema if not isinstance(field.dataType, IntegralType)} & in_names
+    return rows.withColumns({name: named(name).cast("string") for name in as_text}).schema
+
+
 def _stream_columns(columns: StructType, options: Options) -> StructType:
     name = options.text("windowColumn", "window_id")
     if name.lower() in map(str.lower, columns.names):

@@ -6,19 +6,23 @@ A table is looked up anew for every scan, so new files and changed columns are s
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from functools import reduce
 from itertools import pairwise
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampNTZType
+from pyspark.sql.types import StructType, TimestampNTZType
 
-from tablefeed.functions.instants import from_ms
-from tablefeed.operators.rows import time_range_filter
-from tablefeed.settings import IDENTIFIER, QUALIFIED_NAME, check_at_least, checked, second_text
-from tablefeed.sources.folders import list_names
+from tablefeed.files import exists, list_names
+from tablefeed.functions.instants import floor_div, from_ms, to_micros
+from tablefeed.functions.json_rows import decode_row, encode_row, named
+from tablefeed.operators.rows import before_or_untimed, time_of, time_range_filter, whole_row
+from tablefeed.plans.numbering import number_rows
+from tablefeed.settings import IDENTIFIER, QUALIFIED_NAME, check_at_least, checked, dates_between, second_text
+from tablefeed.sources.slices import balanced_slices
 
 
 class Table(Protocol):
@@ -27,6 +31,14 @@ class Table(Protocol):
     def scan(self, spark: SparkSession, time_column: str, low_ms: int, high_ms: int) -> DataFrame:
         """All columns of the rows between two instants, each floored to a whole second and included."""
 
+    def history(
+        self, spark: SparkSession, time_column: str, key_columns: Sequence[str], cut_ms: int, slices: int
+    ) -> DataFrame:
+        """``slice_no`` and the struct ``row`` for the rows without a time or before an instant's whole second.
+
+        Each slice is a read of its own, and holds a like share of the rows in the order of time and key.
+        """
+
 
 def check_scan(time_column: str, low_ms: int, high_ms: int) -> None:
     """Refuse an unsafe column name or a negative bound, before anything is read."""
@@ -42,34 +54,56 @@ class FileTable:
     A scan has the columns of all files that it lists, and skips the Parquet row groups and pages
     that are out of range. ``date_column`` names a partition column that holds the UTC date of each
     row's time. Set it for a large table, so that a scan lists only the folders of its own days.
+    With ``hides_date`` that column only names the folders, and is no part of the rows.
     """
 
     path: str
     format: str = "parquet"
     date_column: str | None = None
     options: Mapping[str, str] = field(default_factory=dict)
+    hides_date: bool = False
+    schema: StructType | None = None
 
     def scan(self, spark: SparkSession, time_column: str, low_ms: int, high_ms: int) -> DataFrame:
         check_scan(time_column, low_ms, high_ms)
-        reader = spark.read.format(self.format).options(**{"mergeSchema": "true", **self.options})
-        if paths := self._day_folders(spark, low_ms, high_ms):
-            reader.option("basePath", self.path)
-        rows = reader.load(paths or self.path)
+        rows = self.days(spark, low_ms, high_ms)
         time = next((each for each in rows.schema if each.name.lower() == time_column.lower()), None)
         if self.format == "parquet" and time and isinstance(time.dataType, TimestampNTZType):
-            skipping = _parquet_range(spark, time.name, low_ms // 1000, high_ms // 1000)
-            rows = reader.schema(rows.schema).options(**skipping).load(paths or self.path)
+            skipping = {**self.options, **_parquet_range(spark, time.name, low_ms // 1000, high_ms // 1000)}
+            rows = replace(self, options=skipping, schema=rows.schema).days(spark, low_ms, high_ms)
         if self.date_column:
             rows = rows.where(F.col(self.date_column).between(*(F.to_date(from_ms(ms)) for ms in (low_ms, high_ms))))
-        return time_range_filter(rows, time_column, low_ms, high_ms)
+        return time_range_filter(self._shown(rows), time_column, low_ms, high_ms)
+
+    def days(self, spark: SparkSession, low_ms: int, high_ms: int) -> DataFrame:
+        """The whole files of the days from one instant to another, or all files if there is no date column."""
+        if paths := self._day_folders(spark, low_ms, high_ms):
+            return self._reader(spark).option("basePath", self.path).load(paths)
+        return self._reader(spark).load(self.path)
+
+    def history(
+        self, spark: SparkSession, time_column: str, key_columns: Sequence[str], cut_ms: int, slices: int
+    ) -> DataFrame:
+        """Slices skip what lies outside their times. Files in no order of time are best read as one slice."""
+        rows = self._reader(spark).load(self.path)
+        return _history(replace(self, schema=rows.schema), self._shown(rows), time_column, key_columns, cut_ms, slices)
+
+    def _reader(self, spark: SparkSession) -> DataFrameReader:
+        reader = spark.read.format(self.format).options(**{"mergeSchema": "true", **self.options})
+        return reader.schema(self.schema) if self.schema else reader
+
+    def _shown(self, rows: DataFrame) -> DataFrame:
+        return rows.drop(self.date_column) if self.hides_date and self.date_column else rows
 
     def _day_folders(self, spark: SparkSession, low_ms: int, high_ms: int) -> list[str]:
         """The top-level folders of the days in range. If there are none, the newest one still gives the columns."""
         if not self.date_column:
             return []
+        wanted = (f"{self.path}/{self.date_column}={day}" for day in dates_between(low_ms, high_ms))
+        if found := [folder for folder in wanted if exists(spark, folder)]:
+            return found
         days = [name for name in list_names(spark, self.path) if re.fullmatch(f"{self.date_column}=[0-9-]+", name)]
-        first, last = (f"{self.date_column}={second_text(ms)[:10]}" for ms in (low_ms, high_ms))
-        return [f"{self.path}/{name}" for name in [name for name in days if first <= name <= last] or days[-1:]]
+        return [f"{self.path}/{name}" for name in days[-1:]]
 
 
 @dataclass(frozen=True)
@@ -86,13 +120,20 @@ class CatalogTable:
         spark.catalog.refreshTable(self.name)
         return time_range_filter(spark.table(self.name), time_column, low_ms, high_ms)
 
+    def history(
+        self, spark: SparkSession, time_column: str, key_columns: Sequence[str], cut_ms: int, slices: int
+    ) -> DataFrame:
+        spark.catalog.refreshTable(self.name)
+        return _history(self, spark.table(self.name), time_column, key_columns, cut_ms, slices)
+
 
 @dataclass(frozen=True)
 class JdbcTable:
     """A database table, read by the executors over at most ``connections`` connections.
 
-    Each connection reads one slice of the time range. Where a bulk load puts many rows at one
-    instant, name an integer ``split_column``, such as the primary key, to slice on that instead.
+    With ``key_columns``, the database ranks the range's rows by time and key, and every connection gets an
+    equal share even of one busy instant. Without them each reads an equal span of time. An integer
+    ``split_column`` overrides both, for equal spans of its values, which spares the database the sort.
     ``properties`` are Spark's JDBC options; they may hold credentials, so they are never shown.
     """
 
@@ -101,6 +142,7 @@ class JdbcTable:
     connections: int = 8
     split_column: str | None = None
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
+    key_columns: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         checked("tableName", self.name, QUALIFIED_NAME)
@@ -110,20 +152,47 @@ class JdbcTable:
 
     def scan(self, spark: SparkSession, time_column: str, low_ms: int, high_ms: int) -> DataFrame:
         check_scan(time_column, low_ms, high_ms)
-        columns = self._read(spark, self.name).columns
-        time = self._quoted(time_column, columns)
+        schema = self._read(spark, self.name).schema
+        time = self._quoted(time_column, schema.names)
+        in_range = f"{time} >= '{second_text(low_ms)}' AND {time} <= '{second_text(high_ms)}'"
         if self.split_column:
-            key = self._quoted(self.split_column, columns)
-            in_range = f"{time} >= '{second_text(low_ms)}' AND {time} < '{second_text(high_ms + 1000)}'"
+            key = self._quoted(self.split_column, schema.names)
             extremes = f"(SELECT MIN({key}) AS low, MAX({key}) AS high FROM {self.name} WHERE {in_range}) extremes"
             low, high = (int(extreme or 0) for extreme in self._read(spark, extremes).first())
             predicates = _slices(key, [str(cut) for cut in self._cuts(low, high)])
+        elif self.key_columns and self.connections > 1:
+            predicates = self._balanced(spark, schema, in_range, [time_column, *self.key_columns], self.connections)
         else:
             cuts = self._cuts(low_ms // 1000, high_ms // 1000)
             predicates = _slices(time, [f"'{second_text(1000 * cut)}'" for cut in cuts])
         # The slices only divide the rows. Spark sends the range itself along, in the database's dialect.
         return time_range_filter(self._read(spark, self.name, predicates), time_column, low_ms, high_ms)
 
+    def history(
+        self, spark: SparkSession, time_column: str, key_columns: Sequence[str], cut_ms: int, slices: int
+    ) -> DataFrame:
+        """The slices take turns on the table's ``connections``."""
+        check_scan(time_column, 0, cut_ms)
+        schema = self._read(spark, self.name).schema
+        time = self._quoted(time_column, schema.names)
+        is_old = f"({time} IS NULL OR {time} < '{second_text(cut_ms)}')"
+        rows = self._read(spark, self.name, self._balanced(spark, schema, is_old, [time_column, *key_columns], slices))
+        # After a coalesce a task has several slices, but each still knows the partition that it was.
+        sliced = _as_slice(before_or_untimed(rows, time_column, cut_ms), F.spark_partition_id())
+        return sliced.coalesce(self.connections)
+
+    def _balanced(
+        self, spark: SparkSession, schema: StructType, condition: str, order: Sequence[str], slices: int
+    ) -> list[str]:
+        def fetch(statement: str) -> list[Sequence]:
+            return [list(row.values()) for row in self._read(spark, f"({statement}) answer").toArrow().to_pylist()]
+
+        # Large objects cannot be sorted.
+        unsortable = {each.name.lower() for each in schema if "LOB" in each.metadata.get("jdbcClientType", "").upper()}
+        names = [checked("keyColumns", name, IDENTIFIER)[0] for name in order if name.lower() not in unsortable]
+        columns = list(dict.fromkeys(self._quoted(name, schema.names) for name in names))
+        return balanced_slices(fetch, self.name, condition, columns, slices, not self.url.startswith("jdbc:derby:"))
+
     def _read(self, spark: SparkSession, table: str, predicates: list[str] | None = None) -> DataFrame:
         properties = {"preferTimestampNTZ": "true", "fetchsize": "10000", **self.properties}
         return spark.read.jdbc(self.url, table, predicates=predicates, properties=properties)
@@ -138,6 +207,34 @@ class JdbcTable:
         return f"{quote}{spelled}{quote}"
 
 
+def _history(
+    table: Table, rows: DataFrame, time_column: str, key_columns: Sequence[str], cut_ms: int, slices: int
+) -> DataFrame:
+    """:meth:`Table.history` of a table that Spark reads itself. The cuts come from its time and key columns alone."""
+    old = before_or_untimed(rows, time_column, cut_ms)
+    keys = (named(name).alias(f"key_{index}") for index, name in enumerate(key_columns))
+    place = F.struct(to_micros(time_of(old, time_column)).alias("micros"), *keys)
+    ranked = number_rows(old.select(place.alias("place")), ["place"], "rank")
+    total, kind = ranked.count(), ranked.schema["place"].dataType
+    firsts = ranked.where(F.col("rank").isin([total * part // slices for part in range(slices)]) & (F.col("rank") > 0))
+    cuts = sorted(firsts.select("rank", encode_row(F.col("place")), floor_div(F.col("place.micros"), 1000)).collect())
+
+    parts = []
+    for (_, low, low_ms), (_, high, high_ms) in pairwise([(0, None, None), *cuts, (total, None, cut_ms)]):
+        part = old
+        if low_ms is not None and low_ms >= 0:
+            near = table.scan(rows.sparkSession, time_column, low_ms, high_ms + 1000)
+            part = before_or_untimed(near, time_column, cut_ms)
+        part = part.where(place >= decode_row(F.lit(low), kind)) if low else part
+        part = part.where(place < decode_row(F.lit(high), kind)) if high else part
+        parts.append(_as_slice(part, F.lit(len(parts))))
+    return reduce(DataFrame.union, parts)
+
+
+def _as_slice(rows: DataFrame, number: Column) -> DataFrame:
+    return rows.select(number.alias("slice_no"), whole_row(rows).alias("row"))
+
+
 def _parquet_range(spark: SparkSession, column: str, low_s: int, high_s: int) -> dict[str, str]:
     """Reader options with which Parquet itself skips what lies outside a range of a ``timestamp_ntz`` column.
 

@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tablefeed.sources.folders import list_names, load, publish_once
+from tablefeed.files import list_names
+from tablefeed.sources.folders import load, publish_once
 
 # Reduces rows to one for each key. It must give the same result when applied to its own results.
 Merge = Callable[[DataFrame], DataFrame]

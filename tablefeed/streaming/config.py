@@ -3,61 +3,101 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+from tablefeed.operators.ledger import OFFSET
 from tablefeed.settings import DEFAULT_ROWS_PER_CHUNK, FeedSpec, InvalidOption, Options, checked
+from tablefeed.sources.buffer import DEFAULT_ROWS_PER_SEGMENT, MessageBuffer
 from tablefeed.sources.ledger_store import Ledger
-from tablefeed.sources.sinks import KafkaTopics, Sink, TopicFolder
+from tablefeed.sources.sinks import BrokerFolder, KafkaTopics, RecordedTopic, Sink, TopicFolder
 from tablefeed.sources.tables import CatalogTable, FileTable, JdbcTable, Table
 from tablefeed.streaming.feed import Feed
+from tablefeed.streaming.shared_reads import SharedReads
+
+# Hadoop's schemes for stores that move a folder file by file.
+OBJECT_STORES = ("s3", "s3a", "s3n", "gs", "wasb", "wasbs", "oss", "cosn", "obs", "swift")
 
 
 def feeds_from_config(spark: SparkSession, config: Mapping[str, Any]) -> list[Feed]:
     """One feed for each entry of ``config["feeds"]``, which inherits all top-level options.
 
-    Every entry is checked here, before any table is read.
+    Every entry is checked here, before any table is read. With ``shareReads`` at the top, the groups of a table
+    read it together.
     """
     shared = {name: value for name, value in config.items() if name != "feeds"}
     feeds = [feed_from_options(spark, {**shared, **entry}) for entry in config.get("feeds", [{}])]
     for consumer, count in Counter(feed.spec.consumer for feed in feeds).items():
         if count > 1:
             raise InvalidOption(f"{consumer} is configured {count} times")
-    return feeds
+    return sharing_reads(feeds) if Options(shared).flag("shareReads") else feeds
 
 
 def feed_from_options(spark: SparkSession, texts: Mapping[str, Any], sink: Sink | None = None) -> Feed:
     """A feed from its table, group, columns, windows, topic, ledger and checkpoint, and its sink unless given."""
     options, spec = Options(texts), FeedSpec.from_options(texts)
     checkpoint = options.text("checkpointLocation") or f"{options.required('checkpoints')}/{spec.consumer.label}"
-    ledger = Ledger(spark, options.required("ledger"))
-    return Feed(spark, spec, _table(options, spec), sink or _sink(options, spec, checkpoint), ledger, checkpoint)
+    ledger = Ledger(spark, options.required("ledger"), _renames(options, options.required("ledger")))
+    return Feed(spark, spec, _table(options, spec), sink or _sink(options, spec, ledger), ledger, checkpoint)
+
+
+def sharing_reads(feeds: Sequence[Feed]) -> list[Feed]:
+    """The same feeds, of which those with one table and time column read each span of time once for all."""
+    sources = [(feed.table, feed.spec.time_column) for feed in feeds]
+    reads: dict[int, SharedReads] = {}
+    for feed, source in zip(feeds, sources):
+        specs = [each.spec for each, other in zip(feeds, sources) if other == source]
+        if len(specs) > 1:
+            reads.setdefault(sources.index(source), SharedReads(feed.spark, feed.table, specs))
+    return [replace(feed, shared_reads=reads.get(sources.index(source))) for feed, source in zip(feeds, sources)]
+
+
+def _renames(options: Options, path: str) -> bool:
+    storage = options.text("storage", "objects" if path.partition("://")[0] in OBJECT_STORES else "files")
+    return checked("storage", storage, "files|objects")[0] == "files"
 
 
 def _table(options: Options, spec: FeedSpec) -> Table:
-    if options.text("path"):
+    reader = options.section("reader")
+    if path := options.text("path"):
         file_format = options.text("format", FileTable.format)
-        return FileTable(options.text("path"), file_format, options.text("dateColumn"), options.section("reader"))
+        return FileTable(path, file_format, options.text("dateColumn"), reader, options.flag("hideDateColumn"))
     name = ".".join(filter(None, [options.text("namespace"), spec.table]))
-    if options.text("url"):
+    if url := options.text("url"):
         connections = options.number("connections", JdbcTable.connections)
-        return JdbcTable(options.text("url"), name, connections, options.text("splitColumn"), options.section("reader"))
+        return JdbcTable(url, name, connections, options.text("splitColumn"), reader, spec.key_columns)
     return CatalogTable(name)
 
 
-def _sink(options: Options, spec: FeedSpec, checkpoint: str) -> Sink:
-    if options.text("topicFolder"):
+def _sink(options: Options, spec: FeedSpec, ledger: Ledger) -> Sink:
+    if folder := options.text("bufferFolder"):
+        rows_per_segment = options.number("rowsPerSegment", DEFAULT_ROWS_PER_SEGMENT)
+        return MessageBuffer(f"{folder}/{spec.consumer.label}", ledger, spec.consumer, rows_per_segment)
+    if folder := options.text("brokerFolder"):
+        return _broker(BrokerFolder, {"path": f"{folder}/{spec.topic}"}, options, ledger)
+    if folder := options.text("topicFolder"):
+        if not _renames(options, folder):
+            return RecordedTopic(f"{folder}/{spec.topic}", ledger=ledger)
         retries = checked("retries", options.text("retries", "replace"), "replace|keep_first")[0]
-        return TopicFolder(f"{options.text('topicFolder')}/{spec.topic}", keep_first=retries == "keep_first")
-    if not options.section("kafka"):
-        raise InvalidOption("give either topicFolder or a kafka section")
+        return TopicFolder(f"{folder}/{spec.topic}", keep_first=retries == "keep_first")
+    if not (kafka := options.section("kafka")):
+        raise InvalidOption("give a kafka section, or one of topicFolder, brokerFolder and bufferFolder")
+    return _broker(KafkaTopics, {f"kafka.{name}": value for name, value in kafka.items()}, options, ledger)
+
+
+def _broker(kind: type[KafkaTopics], writer: Mapping[str, str], options: Options, ledger: Ledger) -> KafkaTopics:
     # Each partition has one writer, so no default would suit both a small table and a backfill.
     options.required("topicPartitions")
-    return KafkaTopics(
-        {f"kafka.{name}": value for name, value in options.section("kafka").items()},
+    outbox, sender = options.text("outbox", f"{ledger.path}/_outbox"), options.text("sender")
+    return kind(
+        writer,
         options.number("topicPartitions"),
-        options.text("outbox", f"{checkpoint}/outbox"),
+        outbox,
         options.number("rowsPerChunk", DEFAULT_ROWS_PER_CHUNK),
+        headers=options.names("headers") or (*OFFSET, *(["sender"] if sender else [])),
+        sender=sender,
+        renames=_renames(options, outbox),
     )

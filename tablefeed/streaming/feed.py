@@ -1,14 +1,15 @@
 """The feed: a streaming query that sends a table's due windows to a topic and records them.
 
-Spark's checkpoint holds which windows each batch consists of, and the ledger which offsets they
-were given. A batch is published first and recorded second. After a crash between the two, Spark
-runs the same windows again, and the ledger gives them the same offsets.
+A batch is claimed first, published second and recorded third. After a crash in between, whichever
+copy of the job comes next finds the claim and sends the same windows under the same offsets. All of
+that is kept with the ledger, so Spark's checkpoint only paces the feed and may be lost.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import pairwise
@@ -17,35 +18,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tablefeed.functions.instants import floor_div, from_ms
+from tablefeed.functions.instants import as_long
 from tablefeed.functions.json_rows import named
-from tablefeed.operators.ledger import NO_OFFSET
-from tablefeed.operators.messages import batch_puts, feed_messages, renumbered_windows, with_recorded_offsets
-from tablefeed.operators.offsets import count_per_window, slice_feed
-from tablefeed.operators.rows import time_of
+from tablefeed.operators.messages import SIGHTING, batch_puts, feed_messages, packed, snapshot_messages, snapshot_put
+from tablefeed.operators.offsets import count_per_window
+from tablefeed.operators.verified import VerifiedReplay
 from tablefeed.operators.windows import assign_windows
-from tablefeed.plans.staging import pin
+from tablefeed.plans.staging import pin, scratch, shuffle_tasks
 from tablefeed.plans.tasks import together
 from tablefeed.settings import FeedSpec, InvalidOption, Windows, now_ms
-from tablefeed.sources.folders import publish_once
-from tablefeed.sources.ledger_store import Ledger, LedgerConflict, Position
-from tablefeed.sources.sinks import Sink, TopicFolder
+from tablefeed.sources.ledger_store import Ledger, LedgerConflict, Position, next_batch, next_numbers
+from tablefeed.sources.sinks import Delivery, Sink, TopicFolder
 from tablefeed.sources.stream import DueWindowsSource, register
 from tablefeed.sources.tables import JdbcTable, Table
+from tablefeed.streaming.lease import Claim, Lease
+from tablefeed.streaming.rereading import Rereader
+from tablefeed.streaming.sent_keys import SentKeys
+from tablefeed.streaming.series import change_series, find_restart
+from tablefeed.streaming.shared_reads import SharedReads
 
 log = logging.getLogger(__name__)
 
 
 class SourceChanged(RuntimeError):
-    """A window has gained or lost rows since it was sent, so its offsets cannot be restored."""
+    """The table no longer holds what was sent under some offsets, so they cannot be restored."""
 
 
 @dataclass(frozen=True)
 class Feed:
     """One consumer's way from a table to a sink. ``on_batch`` hears of each new position.
 
-    The start time counts only on the very first run. Later runs continue from the checkpoint or,
-    if that is gone, from the ledger.
+    The start time counts only on the very first run. Later runs continue from the ledger. Whatever sends
+    for the consumer takes it over, and a copy of the job that is still running fails before its next send.
     """
 
     spark: SparkSession
@@ -55,24 +59,23 @@ class Feed:
     ledger: Ledger
     checkpoint: str
     on_batch: Callable[[Position], None] | None = None
+    shared_reads: SharedReads | None = None
 
     def start(self, clock_ms: int | None = None, poll: str = "1 second") -> StreamingQuery:
         """Start following the wall clock, or a clock that stands still at ``clock_ms``.
 
         Raises :class:`~tablefeed.settings.SettingsChanged` if the ledger has another size or jump.
         """
-        position = self.ledger.position(self.spec.consumer)
-        options = {"asOf": clock_ms, "windowsPerBatch": self.spec.windows_per_batch}
-        windows = self.spec.windows
-        if position:
-            windows = _continued(windows, position)
-            options["resumeTime"] = _next_start(windows, position)
+        run = _Run(self, clock_ms)
+        options = {"asOf": clock_ms, "windowsPerBatch": self.spec.windows_per_batch, "resumeTime": run.next_start_ms}
+        options = run.spec.windows.as_options() | {name: value for name, value in options.items() if value is not None}
+        # A checkpoint counts the windows of one series.
+        checkpoint = f"{self.checkpoint}/series-{run.changes}" if run.changes else self.checkpoint
         return (
             self.spark.readStream.format(register(self.spark, DueWindowsSource))
-            .options(**windows.as_options(), **{name: value for name, value in options.items() if value is not None})
-            .load()
-            .writeStream.foreachBatch(_Run(self, position, clock_ms).send)
-            .option("checkpointLocation", self.checkpoint)
+            .load(**options)
+            .writeStream.foreachBatch(run.send)
+            .option("checkpointLocation", checkpoint)
             .trigger(processingTime=poll)
             .start()
         )
@@ -81,35 +84,71 @@ class Feed:
         """Send all windows that are due at a clock, by default now, without pausing. Then stop."""
         drain(self.start(now_ms() if clock_ms is None else clock_ms, poll="0 seconds"))
 
-    def read(self, low_ms: int, high_ms: int) -> DataFrame:
-        """The table's rows in a time range. Sorting reads its input twice, which a database is spared."""
-        rows = self.table.scan(self.spark, self.spec.time_column, low_ms, high_ms)
-        return pin(rows) if isinstance(self.table, JdbcTable) else rows
+    def snapshot(self, slices: int, clock_ms: int | None = None) -> None:
+        """Give a new consumer the rows that lie before its start or have no time, read in equal slices.
+
+        The windows follow under the next offsets. A consumer that has a position gets nothing, so a
+        snapshot is never sent twice. The option ``snapshotSlices`` has a feed do this by itself.
+        """
+        run = _Run(replace(self, spec=replace(self.spec, snapshot_slices=slices)), clock_ms)
+        run.prepare()
+        if run.position is None:
+            raise InvalidOption(f"the snapshot of {self.spec.consumer} is not due until the delay after its start")
+
+    def change_windows(self) -> Windows:
+        """Move the consumer to this feed's size and jump, and return its new windows, which count from 0 again.
+
+        The first starts where the last one read has ended, so no time is skipped, and offsets go on. Earlier
+        records stay as they are. From now on it is a start with the old windows that is refused.
+        """
+        return change_series(self.ledger, self.spec)
+
+    def repair(self, received: DataFrame, since_ms: int = 0, clock_ms: int | None = None) -> None:
+        """Send, under the next offsets, the rows from an instant on that their recorded windows have missed.
+
+        ``received`` has the key columns of the rows that did arrive. The ledger keeps each repair's window,
+        key and digest, so that it can be replayed.
+        """
+        run = _Run(self, clock_ms)
+        run.prepare()
+        run.repair(received, since_ms)
 
     def replay(self, start: int, end: int) -> DataFrame:
-        """The messages that were sent with ``start < row_offset <= end``, read again from the table.
+        """All messages that were sent with ``start < row_offset <= end``, repairs too, read again from the table.
 
-        Raises :class:`SourceChanged` rather than give an offset to another row than it had.
+        Raises :class:`SourceChanged` rather than leave an offset out or give it other content than it had.
         """
-        if self.spec.once_per_key:
-            raise InvalidOption("a feed with oncePerKey cannot be replayed, as the table does not tell when a row came")
-        covers = F.least("end_offset", F.lit(end)) > F.greatest("start_offset", F.lit(start))
-        records = pin(self.ledger.records_between(self.spec.consumer, start, end).where(covers))
-        first = F.min_by(F.struct("window_start_ms", "window_id"), "window_start_ms")
-        oldest, last_start_ms = records.agg(first, F.max("window_start_ms")).first()
-        if oldest is None:
+        messages, damage = self.verified_replay(start, end)
+        if first := damage.orderBy("first_offset").first():
+            what = f"the repair at offset {first.first_offset}" if first.repaired else f"window {first.window_id}"
+            sent_rows = first.last_offset - first.first_offset + 1
+            if sent_rows == first.present_rows:
+                raise SourceChanged(f"{what} has other content now than when it was sent")
+            raise SourceChanged(f"{what} had {sent_rows} rows when it was sent and has {first.present_rows} now")
+        wanted = min(end, next_numbers(self.ledger.position(self.spec.consumer))[0]) - max(start, -1)
+        if wanted <= 0:
             raise LedgerConflict(f"{self.spec.consumer} has sent no offset above {start} and up to {end}")
-        spec = replace(self.spec, windows=_series(self.spec.windows, oldest.window_start_ms, oldest.window_id or 0))
-        ids = range(oldest.window_id or 0, spec.windows.first_from(last_start_ms) + 1)
-        window_id = floor_div(F.col("window_start_ms") - spec.windows.start_ms, 1000 * spec.windows.jump_s)
-        records = records.withColumn("window_id", window_id)
-        reread = feed_messages(self.read(*spec.windows.span(ids)), spec, ids, now_ms())
-        messages = with_recorded_offsets(reread, records)
+        if (found := messages.count()) != wanted:
+            raise LedgerConflict(f"the ledger of {self.spec.consumer} accounts for {found} of the {wanted} offsets")
+        return messages.orderBy("row_offset")
+
+    def verified_replay(self, start: int, end: int) -> VerifiedReplay:
+        """Like :meth:`replay`, but return the messages that are intact and a report of the others."""
+        return Rereader(self.spec, self.table, self.ledger).replay(start, end, now_ms())
+
+    def expired(self) -> list[str]:
+        """The folders that earlier runs have left behind and that may be removed. A run frees only its own."""
+        consumer, restart = self.spec.consumer, find_restart(self.ledger, self.spec)
+
+        def is_recorded(batch: str) -> bool:
+            return consumer.label < batch < next_batch(consumer, restart.position)
 
-        changed = renumbered_windows(messages, records).orderBy("window_id").first()
-        if changed:
-            raise SourceChanged("window {} had {} rows when it was sent and has {} now".format(*changed))
-        return slice_feed(messages, start, end)
+        repairs = _repair_copies(self.ledger).loads(self.spark).listed()
+        return [
+            *self.sink.expired(self.spark, is_recorded),
+            *SentKeys(self.ledger, consumer).expired(restart.next_start_ms or 0),
+            *(folder for batch, folder in repairs.items() if is_recorded(batch)),
+        ]
 
 
 def drain(query: StreamingQuery) -> None:
@@ -121,7 +160,8 @@ def drain(query: StreamingQuery) -> None:
 
 
 def catch_up_all(feeds: Sequence[Feed], clock_ms: int | None = None) -> None:
-    """Catch several feeds up side by side. One that fails does not hold the others back."""
+    """Catch several feeds up side by side, to one clock. One that fails does not hold the others back."""
+    clock_ms = now_ms() if clock_ms is None else clock_ms
     together(feeds[0].spark, *(partial(feed.catch_up, clock_ms) for feed in feeds))
 
 
@@ -142,91 +182,160 @@ def follow(feeds: Sequence[Feed], poll: str = "1 second") -> None:
 
 
 class _Run:
-    """One run of a feed, which carries the ledger position from batch to batch."""
+    """One run of a feed, which holds the consumer's lease and carries its position from batch to batch."""
 
-    def __init__(self, feed: Feed, position: Position | None, clock_ms: int | None):
-        self.feed = feed
-        self.position = position
-        self.clock_ms = clock_ms
+    def __init__(self, feed: Feed, clock_ms: int | None):
+        # A start that is refused must not replace a running copy, and that copy may move on until it is replaced.
+        find_restart(feed.ledger, feed.spec)
+        self.lease = Lease.take(feed.ledger, feed.spec.consumer)
+        windows, self.position, self.next_start_ms, self.unfinished, self.changes = find_restart(feed.ledger, feed.spec)
+        self.feed, self.spec, self.clock_ms = feed, replace(feed.spec, windows=windows), clock_ms
+        if feed.shared_reads:
+            feed.shared_reads.advance(self.spec, windows.first_from(self.next_start_ms or 0))
 
     def send(self, batch: DataFrame, batch_id: int) -> None:
         """Take a batch of :class:`DueWindowsSource`, which is one row or none."""
+        ids = None
         for start_ms, first_window, stop_window in batch.collect():
-            spec = replace(self.feed.spec, windows=replace(self.feed.spec.windows, start_ms=start_ms))
-            for part in self._parts(spec, range(first_window, stop_window), batch_id):
-                if ids := self._unrecorded(spec, part):
-                    self._deliver(spec, ids)
-
-    def _parts(self, spec: FeedSpec, ids: range, batch_id: int) -> list[range]:
-        """A batch's windows, cut by their rows. The cuts are stored, since a retry must make the same ones."""
-        if spec.rows_per_batch is None or len(ids) == 1:
-            return [ids]
-        spark, path = self.feed.spark, f"{self.feed.checkpoint}/row_counts/{batch_id}"
-        rows = self.feed.table.scan(spark, spec.time_column, *spec.windows.span(ids)).select(named(spec.time_column))
-        publish_once(count_per_window(assign_windows(rows, spec.time_column, spec.windows, ids), ids), path)
+            self.spec = replace(self.spec, windows=replace(self.spec.windows, start_ms=start_ms))
+            ids = range(first_window, stop_window)
+        self.prepare()
+        for part in self._parts(self._unrecorded(ids)) if ids else ():
+            self._send_windows(self.spec, part)
+
+    def prepare(self) -> None:
+        """Send what comes before any new batch: one that an earlier run has claimed, or a snapshot that is due."""
+        claim, windows = self.unfinished, self.spec.windows
+        is_past_cut = self._now() >= windows.start_ms + 1000 * windows.delay_s
+        if claim:
+            spec = replace(self.spec, windows=replace(windows, start_ms=claim.start_ms))
+            if claim.kind == "windows":
+                self._send_windows(spec, range(claim.first_window, claim.stop_window))
+            elif claim.kind == "snapshot":
+                self._send_snapshot(spec)
+            else:
+                self._send_repairs(spec)
+            self.unfinished = None
+        elif self.spec.snapshot_slices and not self.position and is_past_cut:
+            self._send_snapshot(self.spec)
+
+    def repair(self, received: DataFrame, since_ms: int) -> None:
+        """The messages are stored before they are claimed, as a later run could not work them out again."""
+        feed, after = self.feed, next_numbers(self.position)[0]
+        with scratch(feed.spark):
+            messages = Rereader(self.spec, feed.table, feed.ledger).missed(received, since_ms, after, self._now())
+            if messages.isEmpty():
+                return
+            _repair_copies(feed.ledger).publish(messages, self._next_batch(), self.lease.check, is_temporary=True)
+        self._send_repairs(self.spec)
+
+    def _send_windows(self, spec: FeedSpec, ids: range) -> None:
+        feed, windows, clock_ms = self.feed, spec.windows, self._now()
+        (after, put_id), (low_ms, high_ms) = next_numbers(self.position), windows.span(ids)
+        keys, next_start_ms = SentKeys(feed.ledger, spec.consumer), windows.start_of(ids.stop)
+        with scratch(feed.spark):
+            rows, sent = self._read(spec, ids, clock_ms), None
+            if spec.once_per_key:
+                schema = packed(rows, spec).withColumn("row_digest", as_long(None)).select(*SIGHTING).schema
+                sent = keys.read(low_ms, self.position.window_end_ms if self.position else -1, schema)
+            messages = feed_messages(rows, spec, ids, clock_ms, after, sent)
+            with self._published(messages, _claim("windows", spec, ids), f"{low_ms}-{high_ms}") as delivery:
+                if spec.once_per_key:
+                    keys.add(delivery.messages, high_ms, next_start_ms)
+                self._record(batch_puts(delivery.messages, spec, ids, clock_ms, after, put_id), delivery)
+        if spec.once_per_key:
+            keys.forget(low_ms, next_start_ms)
+        if feed.shared_reads:
+            feed.shared_reads.advance(spec, ids.stop)
+        self._moved_on(next_start_ms, f"windows {ids[0]} to {ids[-1]}")
+
+    def _send_snapshot(self, spec: FeedSpec) -> None:
+        feed, cut_ms, clock_ms = self.feed, spec.windows.start_ms, self._now()
+        slices = spec.snapshot_slices or shuffle_tasks(feed.spark)
+        with scratch(feed.spark):
+            history = pin(feed.table.history(feed.spark, spec.time_column, spec.key_columns, cut_ms, slices))
+            messages = snapshot_messages(history, spec, clock_ms)
+            with self._published(messages, _claim("snapshot", spec), f"snapshot-{cut_ms}") as delivery:
+                self._record(snapshot_put(delivery.messages, spec, clock_ms), delivery)
+        self._moved_on(cut_ms, "its snapshot")
+
+    def _send_repairs(self, spec: FeedSpec) -> None:
+        spark, ledger, name = self.feed.spark, self.feed.ledger, self._next_batch()
+        copies = _repair_copies(ledger)
+        with self._published(spark.read.parquet(copies.batches(spark)[name]), _claim("repair", spec), "repair") as sent:
+            ledger.add_repairs(sent.messages.withColumn("receipt", F.lit(sent.receipt).cast("string")), name)
+            self.position = ledger.position(spec.consumer)
+        copies.loads(spark).discard(name)
+        self._moved_on(self.next_start_ms, "repairs")
+
+    @contextmanager
+    def _published(self, messages: DataFrame, claim: Claim, content: str) -> Iterator[Delivery]:
+        """Claim the next batch and publish it, for the block to record."""
+        claimed_at, name = self.position, f"{self._next_batch()}-{content}"
+        with self.feed.sink.deliver(messages, name, partial(self.lease.claim, claimed_at, claim)) as delivery:
+            self.lease.check()
+            yield delivery
+        self.lease.release(claimed_at)
+
+    def _record(self, puts: DataFrame, delivery: Delivery) -> None:
+        after, put_id = next_numbers(self.position)
+        answer = {
+            "receipt": F.lit(delivery.receipt).cast("string"),
+            "committed_offset": F.coalesce(as_long(delivery.committed), "committed_offset"),
+        }
+        self.position = self.feed.ledger.advance(self.spec.consumer, puts.withColumns(answer), put_id, after)
+
+    def _moved_on(self, next_start_ms: int, content: str) -> None:
+        self.next_start_ms = next_start_ms
+        log.info("%s sent %s, up to offset %d", self.spec.consumer, content, self.position.end_offset)
+        if self.feed.on_batch:
+            self.feed.on_batch(self.position)
+
+    def _read(self, spec: FeedSpec, ids: range, clock_ms: int) -> DataFrame:
+        """Sorting reads its input twice, which a database is spared."""
+        feed = self.feed
+        if feed.shared_reads:
+            return feed.shared_reads.rows(spec, ids, clock_ms)
+        rows = feed.table.scan(feed.spark, spec.time_column, *spec.windows.span(ids))
+        return pin(rows) if isinstance(feed.table, JdbcTable) else rows
+
+    def _parts(self, ids: range) -> list[range]:
+        """Some windows, cut so that no part has more rows than it may or than one window has."""
+        spec = self.spec
+        if spec.rows_per_batch is None or len(ids) <= 1:
+            return [ids] if ids else []
+        rows = self.feed.table.scan(self.feed.spark, spec.time_column, *spec.windows.span(ids))
+        windowed = assign_windows(rows.select(named(spec.time_column)), spec.time_column, spec.windows, ids)
         cuts, taken = [ids.start], 0
-        for window_id, count in sorted(spark.read.parquet(path).collect()):
+        for window_id, count in sorted(count_per_window(windowed, ids).collect()):
             if taken and count and taken + count > spec.rows_per_batch:
                 cuts.append(window_id)
                 taken = 0
             taken += count
         return [range(*bounds) for bounds in pairwise([*cuts, ids.stop])]
 
-    def _deliver(self, spec: FeedSpec, ids: range) -> None:
-        feed, clock_ms = self.feed, now_ms() if self.clock_ms is None else self.clock_ms
-        after, put_id = (self.position.end_offset, self.position.last_put_id + 1) if self.position else (NO_OFFSET, 0)
-        low_ms, high_ms = spec.windows.span(ids)
-        name = f"{spec.consumer.label}-{after + 1:020d}-{low_ms}-{high_ms}"
-        rows = feed.read(low_ms, high_ms)
-        sent = self._sent_keys(spec, rows, low_ms) if spec.once_per_key else None
-        published = feed.sink.publish(feed_messages(rows, spec, ids, clock_ms, after, sent), name)
-        if sent is not None:
-            self._keep_keys(sent.unionByName(published.select(*sent.columns)), spec.windows.start_of(ids.stop))
-        puts = batch_puts(published, spec, ids, clock_ms, after, put_id)
-        self.position = feed.ledger.advance(spec.consumer, puts, put_id, after)
-
-        log.info("%s sent windows %d to %d, up to offset %d", spec.consumer, ids[0], ids[-1], self.position.end_offset)
-        if feed.on_batch:
-            feed.on_batch(self.position)
-
-    def _sent_keys(self, spec: FeedSpec, rows: DataFrame, start_ms: int) -> DataFrame:
-        """The keys that were sent before the window with a given start, and that it or a later one can hold."""
-        key, time = F.struct(*map(named, spec.key_columns)), named(spec.time_column)
-        schema = rows.select(key.alias("row_key"), time.alias("row_time")).schema
-        return self._key_store().read(self.feed.spark, schema, f"{start_ms:020d}")
-
-    def _keep_keys(self, sent: DataFrame, start_ms: int) -> None:
-        """Leave the next batch the keys that it needs. The others are forgotten."""
-        can_return = time_of(sent, "row_time") >= from_ms(start_ms // 1000 * 1000)
-        self._key_store().publish(sent.where(can_return), f"{start_ms:020d}")
-
-    def _key_store(self) -> TopicFolder:
-        return TopicFolder(f"{self.feed.ledger.path}/_sent_keys/{self.feed.spec.consumer.label}")
-
-    def _unrecorded(self, spec: FeedSpec, ids: range) -> range:
+    def _unrecorded(self, ids: range) -> range:
         """The windows of a batch that the ledger lacks. A crash may have come after the ledger write."""
-        next_start_ms = _next_start(spec.windows, self.position) if self.position else spec.windows.start_ms
-        first = spec.windows.first_from(next_start_ms)
-        if first < ids.start or spec.windows.start_of(first) != next_start_ms:
+        consumer, windows = self.spec.consumer, self.spec.windows
+        next_start_ms = windows.start_ms if self.next_start_ms is None else self.next_start_ms
+        first = windows.first_from(next_start_ms)
+        if first < ids.start or windows.start_of(first) != next_start_ms:
             raise LedgerConflict(
-                f"the checkpoint of {spec.consumer} continues at {spec.windows.start_of(ids.start)} ms and its ledger "
+                f"the checkpoint of {consumer} continues at {windows.start_of(ids.start)} ms and its ledger "
                 f"at {next_start_ms} ms; start with a new checkpoint to continue from the ledger"
             )
         return range(first, ids.stop)
 
+    def _next_batch(self) -> str:
+        return next_batch(self.spec.consumer, self.position)
 
-def _next_start(windows: Windows, position: Position) -> int:
-    return position.window_start_ms + 1000 * windows.jump_s
+    def _now(self) -> int:
+        return now_ms() if self.clock_ms is None else self.clock_ms
 
 
-def _continued(windows: Windows, position: Position) -> Windows:
-    """The series of windows that a position lies on. One without a window number starts a new series."""
-    size_s = (position.window_end_ms - position.window_start_ms) // 1000
-    windows.check_continues(size_s, position.jump_s or windows.jump_s, windows.half_open)
-    recorded = 0 if position.window_id is None else position.window_id + 1
-    return _series(windows, _next_start(windows, position), recorded)
+def _claim(kind: str, spec: FeedSpec, ids: range = range(0)) -> Claim:
+    return Claim(kind, spec.windows.start_ms, spec.windows.size_s, spec.windows.jump_s, ids.start, ids.stop)
 
 
-def _series(windows: Windows, window_start_ms: int, window_id: int) -> Windows:
-    """Windows of the same shape, in which the one with a given start has a given number."""
-    return replace(windows, start_ms=window_start_ms - 1000 * windows.jump_s * window_id)
+def _repair_copies(ledger: Ledger) -> TopicFolder:
+    return TopicFolder(f"{ledger.path}/_repair_copies", renames=ledger.renames)

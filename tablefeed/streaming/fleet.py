@@ -1,4 +1,4 @@
-"""Restarting and repairing all configured consumers together, from the ledger alone.
+"""Restarting, repairing and replaying all configured consumers together, from the ledger alone.
 
 As in a single feed, messages go out first and the ledger follows. After a failure in between, run
 again with the same clock: a broker then gets the same messages again, and a folder, which must be
@@ -7,20 +7,36 @@ set to ``keep_first``, keeps those it has.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 
 from tablefeed.operators import fleet
+from tablefeed.operators.ledger import CONSUMER, RECORD
+from tablefeed.operators.messages import as_messages
+from tablefeed.operators.recovery import rows_in_windows
+from tablefeed.operators.verified import VerifiedReplay, verified_replay
+from tablefeed.plans.joins import lookup
 from tablefeed.plans.staging import pin
 from tablefeed.sources.ledger_store import Ledger
 from tablefeed.sources.sinks import Sink
 
 
 def resume_all(
-    consumers: DataFrame, puts: DataFrame, rows: DataFrame, sink: Sink, ledger: Ledger, clock_ms: int
+    consumers: DataFrame,
+    puts: DataFrame,
+    rows: DataFrame,
+    sink: Sink,
+    ledger: Ledger,
+    clock_ms: int,
+    where: Column | None = None,
 ) -> DataFrame:
-    """Catch every consumer up from its position in ``puts``, and return the messages sent."""
+    """Catch every consumer up from its position in ``puts``, and return the messages sent.
+
+    ``where`` is a condition on a row, its window's bounds and its consumer's settings, which a message must meet.
+    """
     restarts = pin(fleet.restart_points(consumers, puts, ledger.repairs(), clock_ms))
-    published = sink.publish(fleet.catch_up_messages(restarts, rows, clock_ms), f"resume-{clock_ms}")
+    published = sink.publish(fleet.catch_up_messages(restarts, rows, clock_ms, where), f"resume-{clock_ms}")
     ledger.upsert(fleet.catch_up_puts(restarts, published, clock_ms))
     return published
 
@@ -45,3 +61,30 @@ def resend_missed(
     published = sink.publish(fleet.repair_messages(missed, repairs, clock_ms), name)
     ledger.add_repairs(published, name)
     return published
+
+
+def resend_late(
+    consumers: DataFrame, rows: DataFrame, sent: DataFrame, sink: Sink, ledger: Ledger, clock_ms: int
+) -> DataFrame:
+    """Complete every recorded window with the rows that came after it was read, and return the messages sent.
+
+    ``sent`` is the windows' messages. Unlike :func:`resend_missed`, this sends a row once for each window that
+    lacks it, so that a replay can still verify all of them. Stop the consumers first.
+    """
+    puts, repairs, key = ledger.puts(), ledger.repairs(), [*RECORD, "row_id"]
+    points, known = pin(fleet.repair_points(consumers, puts, repairs)), sent.select(key).union(repairs.select(key))
+    published = sink.publish(fleet.late_messages(points, puts, rows, known, clock_ms), f"late-{clock_ms}")
+    ledger.add_repairs(published, f"late-{clock_ms}")
+    return published
+
+
+def replay_all(ranges: DataFrame, rows: DataFrame, sink: Sink, ledger: Ledger, clock_ms: int) -> VerifiedReplay:
+    """Send again what the source still holds unchanged, and return that with the report of what it does not.
+
+    ``ranges`` has consumers with their ``topic``, and the offsets wanted: above ``after`` and up to ``until``.
+    """
+    reread = partial(rows_in_windows, rows)
+    restored, damage = verified_replay(ranges, ledger.records(), ledger.repairs(), reread, ["row_time", "row_id"])
+    restored = lookup(restored, ranges.select(*CONSUMER, "topic").distinct(), CONSUMER, "row_offset")
+    messages = as_messages(restored, clock_ms, "window_start_ms", "repaired", "row_id")
+    return VerifiedReplay(sink.publish(messages, f"replay-{clock_ms}"), damage)

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tablefeed.plans.groups import highest_per
 from tablefeed.sources.upsert_table import UpsertTable
+from tablefeed.streaming.checkpoints import has_open_batch
 
 # How many loads a reader may have to merge before the stream compacts them.
 OPEN_LOADS = 16
@@ -33,10 +34,20 @@ class LiveTable:
 
     def catch_up(self) -> DataFrame:
         """Take in all input that is there now, stop, and return the table."""
-        self.writer.trigger(availableNow=True).start().awaitTermination()
+        run_until_caught_up(self.writer)
         return self.read()
 
 
+def run_until_caught_up(writer: DataStreamWriter) -> None:
+    """Run a query over all input that is there now.
+
+    With a table stream in it, Spark's ``availableNow`` runs one batch. After a crash that is only the batch
+    which broke off, so a second run has to follow.
+    """
+    for _ in range(1 + has_open_batch(writer)):
+        writer.trigger(availableNow=True).start().awaitTermination()
+
+
 def each_batch(stream: DataFrame, path: str, apply: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     """A writer that hands each batch and its number to a function, with its checkpoint under ``path``."""
     return stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{path}/_checkpoint")

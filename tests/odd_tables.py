@@ -101,6 +101,7 @@ def write_odd_tables(folder: Path, seed: int = 7) -> str:
         "offset_commits": _with_repeats(random, _commits(random)),
         "held_rows": list(_held(random, scans)),
         "topic_records": list(_records(random, scans)),
+        "lineitem": _with_repeats(Random(seed), _lines(Random(seed))),
     }
     for name, rows in tables.items():
         random.shuffle(rows)
@@ -115,6 +116,7 @@ _TYPES = {
     "amount": pa.decimal128(18, 4),
     "volume_m3": pa.float32(),
     "msg_key": pa.binary(),
+    "l_linenumber": pa.int32(),
     **dict.fromkeys(["pieces", "axle_kg", "size_s", "jump_s", "delay_s", "topic_partition"], pa.int32()),
 }
 
@@ -210,6 +212,19 @@ def _orders(random: Random) -> Iterator[dict]:
         }
 
 
+def _lines(random: Random) -> Iterator[dict]:
+    """Lines that are shipped on the bounds of an order's 120 days, or just outside of them."""
+    ordered = [datetime(1995, 1, 1), datetime(1998, 4, 5, 2, 30), datetime(2001, 8, 3)]
+    waits = [timedelta(days, microseconds=nudge) for days in (0, 120) for nudge in (0, 0, 1, -1)]
+    for line in range(400):
+        yield {
+            "l_orderkey": random.randrange(42),
+            "l_partkey": random.choice([None, 7]),
+            "l_linenumber": random.choice([None, line % 3]),
+            "l_shipdate": random.choice(ordered) + random.choice(waits) if line % 20 else None,
+        }
+
+
 def _consumers() -> Iterator[dict]:
     names = ["table_name", "group_name", "topic", "start_ms", "size_s", "jump_s", "delay_s"]
     for table, group, topic, start_ms, *durations in CONSUMERS:

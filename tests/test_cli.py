@@ -82,7 +82,7 @@ def test_a_database_and_a_broker_are_set_up_from_options_alone(spark):
     }
     (feed,) = feeds_from_config(spark, options)
     assert feed.table == JdbcTable(options["url"], "dbo.ticks", properties={"password": "secret"})
-    assert feed.sink == KafkaTopics({"kafka.bootstrap.servers": "broker.invalid:9092"}, 6, "checkpoint/outbox", 50)
+    assert feed.sink == KafkaTopics({"kafka.bootstrap.servers": "broker.invalid:9092"}, 6, "ledger/_outbox", 50)
     assert "secret" not in repr(feed)
     with pytest.raises(InvalidOption, match="topicPartitions is required"):
         feeds_from_config(spark, {**options, "topicPartitions": None})

@@ -14,6 +14,7 @@ from tablefeed.sources.sinks import KafkaTopics, TopicFolder
 from tablefeed.sources.stream import DueWindowsSource, register
 from tablefeed.sources.tables import FileTable
 from tablefeed.streaming.feed import Feed, SourceChanged, catch_up_all, follow
+from tablefeed.streaming.sent_keys import SentKeys
 from tests.support import START_MS, TICK_FEED, TICK_SCHEMA, TICKS, at, frame, ms, rows_of
 
 MESSAGE_SCHEMA = "group_name string, row_offset bigint, window_id bigint, key binary, value string"
@@ -131,11 +132,14 @@ def test_a_batch_is_cut_between_windows_to_keep_its_row_limit(feed):
     assert [(position.window_id, position.end_offset) for position in positions] == [(0, 3), (3, 6), (4, 7)]
 
 
-def test_a_feed_goes_on_after_repaired_offsets_and_can_replay_across_them(feed):
+def test_a_feed_goes_on_after_repaired_offsets_and_a_replay_reports_one_that_it_cannot_restore(feed):
     feed.catch_up(ms(420))
     feed.ledger.add_repairs(frame(feed.spark, REPAIR_SCHEMA, [(*feed.spec.consumer, 6, 99, at(430))]), "repair")
     feed.catch_up(ms(600))
-    assert sent(feed) == summary(feed.replay(-1, 99)) == [*TICK_FEED[:6], (7, 3, 7), (8, 4, 9)]
+    assert sent(feed) == [*TICK_FEED[:6], (7, 3, 7), (8, 4, 9)]
+    assert summary(feed.verified_replay(-1, 99).messages) == sent(feed)
+    with pytest.raises(SourceChanged, match="the repair at offset 6"):
+        feed.replay(-1, 99)
 
 
 def test_overlapping_windows_catch_a_late_row_and_send_each_key_once_across_a_crash(feed):
@@ -148,7 +152,8 @@ def test_overlapping_windows_catch_a_late_row_and_send_each_key_once_across_a_cr
     lookback.catch_up(ms(600))
     first_seen = [(0, 2), (0, 3), (0, 4), (0, 5), (0, 6), (1, 11), (2, 7), (3, 9)]
     assert sent(feed) == [(offset, *message) for offset, message in enumerate(first_seen)]
-    remembered = feed.spark.read.parquet(f"{feed.ledger.path}/_sent_keys/{feed.spec.consumer.label}/{ms(240):020d}")
+    schema = "row_key struct<id: bigint>, row_time timestamp_ntz"
+    remembered = SentKeys(feed.ledger, feed.spec.consumer).read(ms(240), ms(300), schema)
     assert rows_of(remembered, "row_key.id") == [(9,)]
 
 

@@ -5,10 +5,11 @@ import pytest
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
+from tablefeed.files import list_names
 from tablefeed.operators.messages import feed_messages
 from tablefeed.plans.groups import highest_per
 from tablefeed.settings import FeedSpec, Windows
-from tablefeed.sources.folders import list_names, publish_once, save
+from tablefeed.sources.folders import publish_once, save
 from tablefeed.sources.sinks import KafkaTopics, TopicFolder
 from tablefeed.sources.upsert_table import UpsertTable
 from tablefeed.streaming.landing import Replica
