@@ -10,6 +10,7 @@ each domain, and a lost task simply runs again.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
@@ -18,24 +19,27 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablefeed.functions.json_rows import named
 from tablefeed.llm.domains import DomainClassifier, with_posteriors
 from tablefeed.llm.frames import array_function, join_by_id, map_batches, spare_name, stage, texts_of
 from tablefeed.llm.ragged import numbers
 from tablefeed.llm.vectors import matrix
 
-# Without a budget, the mix takes no more than this share of what its scarcest domain can give.
-HEADROOM = 0.95
+log = logging.getLogger(__name__)
 
 
 class Mix(NamedTuple):
-    """The fitted rates, and each domain's target and expected total in tokens.
+    """The fitted rates, each domain's target and expected total in tokens, and whether the fit came to rest.
 
     ``rates`` has ``doc_id``, ``tokens``, the likeliest ``domain``, ``posteriors``, ``rate`` and ``copies``.
+    ``shortfalls`` has the tokens that are missing, for each domain that is short by more than the tolerance.
     """
 
     rates: DataFrame
     targets: dict[str, float]
     expected: dict[str, float]
+    shortfalls: dict[str, float]
+    has_converged: bool
 
 
 def fit_mix(
@@ -49,39 +53,49 @@ def fit_mix(
     seed: int = 0,
     id_column: str = "doc_id",
     text_column: str = "text",
+    tokens_column: str | None = None,
 ) -> Mix:
     """Fit a rate from 0 to ``max_rate`` for each id, and round it at random to a number of ``copies``.
 
-    ``budget`` is the mix's size in words. By default it is the corpus's own, or less if a domain would
-    run out. A domain that has no weight, or is no document's likeliest, counts as 0, and the other
-    weights are scaled to add up to 1. The fit stops once every total is within ``tolerance`` of the
-    budget from its target, or after ``max_steps``. Targets that cannot be met get the nearest totals.
+    A domain's target is its share, by the weights of the classifier's domains, of ``budget`` tokens. Tokens are
+    words, unless ``tokens_column`` has a tokenizer's counts. Targets that cannot be met get the nearest totals.
+    Without a budget the mix is as large as the corpus: what a scarce or absent domain cannot give, the others
+    add by their weights. So to thin a corpus out, give a budget. The fit stops once every total is within
+    ``tolerance`` of the budget from its aim. Shortfalls are logged, and so is a fit that ``max_steps`` ends.
 
-    A null text, or one without words, has rate 0. Rows that share an id count as one document with
-    the tokens of all, and rows without an id are left out. Other columns are ignored. If no
-    domain is left with a weight, there is nothing to aim at and all other rates are 1.
+    A null text, or one without tokens, has rate 0. Texts are classified whole. Rows that share an id count
+    as one document with the tokens of all, and rows without an id are left out. Other columns are ignored.
+    If no domain has a weight there is nothing to aim at, and all other rates are 1. An empty table has no rates.
     """
     if max_rate <= 0 or min(weights.values(), default=0) < 0 or (budget or 0) < 0:
         raise ValueError("max_rate must be positive, and no weight or budget negative")
-    domains = classifier.domains
-    memberships = _memberships(texts_of(docs, id_column, text_column), classifier)
-    present = {domain for (domain,) in memberships.select("domain").distinct().collect()}
-    descent = _Descent(min(1.0, max_rate), max_rate, ())
+    domains, given = classifier.domains, [named(tokens_column).alias("given")] if tokens_column else []
+    memberships = _memberships(texts_of(docs, id_column, text_column, *given), classifier)
     available = _totals(memberships, _Descent(1.0, 1.0, ()), len(domains))
-    shares = np.array([weights.get(domain, 0) * (domain in present) for domain in domains], float)
-    targets = expected = descent.start * available
-    if shares.any():
-        shares /= shares.sum()
-        if budget is None:
-            budget = min(available.sum(), HEADROOM * max_rate * (available[shares > 0] / shares[shares > 0]).min())
-        targets, descent = budget * shares, descent._replace(start=min(budget / available.sum(), max_rate))
-        descent, expected = _descend(memberships, descent, available, targets, tolerance * budget, max_steps)
+    size = available.sum() if budget is None else budget
+    shares = np.array([weights.get(domain, 0) for domain in domains], float)
+    descent, has_converged = _Descent(min(1.0, max_rate), max_rate, ()), True
+    expected = descent.start * available
+    targets = size * shares / shares.sum() if shares.any() else expected
+    if shares.any() and available.any():
+        most = max_rate * available
+        aims = _fill(size, shares, most) if budget is None else np.minimum(targets, most)
+        descent = descent._replace(start=min(size / available.sum(), max_rate))
+        descent, expected, has_converged = _descend(memberships, descent, available, aims, tolerance * size, max_steps)
+
+    missing = dict(zip(domains, (targets - expected).tolist()))
+    shortfalls = {domain: tokens for domain, tokens in missing.items() if tokens > tolerance * size}
+    for domain, tokens in shortfalls.items():
+        log.warning("the mix lacks %.0f tokens of %s, which is %.1f%% of its size", tokens, domain, 100 * tokens / size)
+    if not has_converged:
+        log.warning("the mix's rates were still moving after %d steps", max_steps)
 
     to_rates = array_function(lambda posteriors: pa.array(descent.rates(matrix(posteriors))), "double")
     chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) / 2.0**53
     rates = memberships.withColumn("rate", to_rates("posteriors") * (F.col("tokens") > 0).cast("int"))
     rates = rates.withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))
-    return Mix(rates, dict(zip(domains, targets.tolist())), dict(zip(domains, expected.tolist())))
+    targets, expected = (dict(zip(domains, totals.tolist())) for totals in (targets, expected))
+    return Mix(rates, targets, expected, shortfalls, has_converged)
 
 
 def apply_mix(docs: DataFrame, mix: Mix, id_column: str = "doc_id") -> DataFrame:
@@ -89,14 +103,25 @@ def apply_mix(docs: DataFrame, mix: Mix, id_column: str = "doc_id") -> DataFrame
     copies = spare_name()
     taken = mix.rates.where(F.col("copies") > 0).select(F.col("doc_id").alias(id_column), F.col("copies").alias(copies))
     repeated = join_by_id(docs, taken, id_column, "inner").withColumn(copies, F.explode(F.sequence(F.lit(1), copies)))
-    return repeated.select(*docs.columns)
+    return repeated.select(*map(named, docs.columns))
+
+
+def _fill(size: float, shares: np.ndarray, most: np.ndarray) -> np.ndarray:
+    """Totals that add up to a size if they can, in proportion to the shares but for those that are at their most."""
+    totals, weighted = np.zeros(len(shares)), np.flatnonzero(shares)
+    scarcest_first = weighted[np.argsort(most[weighted] / shares[weighted])]
+    for done, domain in enumerate(scarcest_first):
+        totals[domain] = min(most[domain], (size - totals.sum()) * shares[domain] / shares[scarcest_first[done:]].sum())
+    return totals
 
 
 def _memberships(texts: DataFrame, classifier: DomainClassifier) -> DataFrame:
     parts = [F.sum(F.col("tokens") * F.col("posteriors")[index]) for index in range(len(classifier.domains))]
     means = F.array(*(part / F.greatest(F.sum("tokens"), F.lit(1)) for part in parts)).cast("array<double>")
-    by_id = with_posteriors(texts, classifier).groupBy("doc_id")
-    documents = by_id.agg(F.sum("tokens").alias("tokens"), means.alias("posteriors"))
+    rows = with_posteriors(texts, classifier)
+    if "given" in texts.columns:
+        rows = rows.withColumn("tokens", F.greatest(F.col("given").cast("long"), F.lit(0)))
+    documents = rows.groupBy("doc_id").agg(F.sum("tokens").alias("tokens"), means.alias("posteriors"))
     highest = F.array_position("posteriors", F.array_max("posteriors")).cast("int") - 1
     likeliest = F.when(F.col("tokens") > 0, F.get(F.lit(classifier.domains).cast("array<string>"), highest))
     return stage(documents.select("doc_id", "tokens", likeliest.alias("domain"), "posteriors"), "memberships")
@@ -119,8 +144,8 @@ class _Descent(NamedTuple):
 
 def _descend(
     memberships: DataFrame, descent: _Descent, available: np.ndarray, targets: np.ndarray, within: float, max_steps: int
-) -> tuple[_Descent, np.ndarray]:
-    """Nesterov's accelerated steps, and the totals that they end at.
+) -> tuple[_Descent, np.ndarray, bool]:
+    """Nesterov's accelerated steps, the totals that they end at, and whether these had stopped improving.
 
     Each residual is divided by its domain's available tokens, and each gradient by its document's
     tokens. The curvature is then at most 1, so a step of 1 is safe at any size.
@@ -136,8 +161,8 @@ def _descend(
         descent = descent._replace(steps=(*descent.steps, (residuals, momentum)))
         totals, earlier = _totals(memberships, descent, len(targets)), totals
         if np.abs(totals - earlier).max() <= within / 100:
-            break
-    return descent, totals
+            return descent, totals, True
+    return descent, totals, bool(np.abs(totals - targets).max() <= within)
 
 
 def _totals(memberships: DataFrame, descent: _Descent, domains: int) -> np.ndarray:

@@ -1,11 +1,14 @@
 """Fitted rates meet their targets, with soft memberships and with bounds in the way."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tablefeed.llm import queries
-from tablefeed.llm.domains import train_classifier, with_posteriors
+from tablefeed.llm.domains import FEATURES, SMOOTHING, train_classifier, with_posteriors
 from tablefeed.llm.mixing import apply_mix, fit_mix
 from tests.llm.corpora import LANGUAGES, documents, long_text, prose
 from tests.support import frame, rows_of
@@ -56,21 +59,37 @@ def test_expected_and_drawn_totals_match_the_targets(spark, classifier):
 def test_targets_beyond_the_bounds_get_the_nearest_totals(spark, classifier):
     mix = fit_mix(documents(spark, TEXTS[:900]), classifier, {"ka": 1, "zu": 1}, budget=30_000, max_rate=1)
     assert mix.expected == pytest.approx({"ka": 15_000, "ol": 0, "zu": 6000}, abs=60)
+    assert mix.shortfalls == pytest.approx({"zu": 9000}, abs=60) and mix.has_converged
+
+
+def test_one_stray_document_barely_changes_a_mix_and_the_shortfalls_are_reported(spark, classifier, caplog):
+    mixes = [fit_mix(documents(spark, TEXTS[:size]), classifier, dict.fromkeys(LANGUAGES, 1)) for size in (600, 601)]
+    assert [mix.rates.agg(F.sum("copies")).first()[0] for mix in mixes] == pytest.approx([600, 600], abs=6)
+    assert mixes[1].expected == pytest.approx({"ka": 29_880, "ol": 160, "zu": 0}, abs=31)
+    assert mixes[1].shortfalls == pytest.approx({"ol": 9853, "zu": 10_013}, abs=31) and "tokens of ol" in caplog.text
+
 
+def test_a_corpus_that_is_on_target_loses_nothing(spark, classifier):
+    mix = fit_mix(documents(spark, TEXTS[:900]), classifier, {"ka": 5, "ol": 1, "zu": 1})
+    assert (rows_of(mix.rates, "rate", "copies"), mix.shortfalls) == ([(1, 1)] * 900, {})
 
-def test_the_default_budget_is_what_the_scarcest_domain_allows(spark, classifier):
-    mix = fit_mix(documents(spark, TEXTS[:900]), classifier, dict.fromkeys(LANGUAGES, 1), max_rate=1)
-    assert mix.expected == pytest.approx(dict.fromkeys(LANGUAGES, 0.95 * 6000), abs=30)
 
+def test_a_fit_that_runs_out_of_steps_says_so(spark, classifier, caplog):
+    mix = fit_mix(documents(spark, TEXTS[900:]), classifier, {"ka": 1, "ol": 9}, max_steps=1)
+    assert not mix.has_converged and "still moving" in caplog.text
 
-def test_a_domain_that_the_corpus_lacks_does_not_shrink_the_mix(spark, classifier):
-    mix = fit_mix(documents(spark, TEXTS[:750]), classifier, dict.fromkeys(LANGUAGES, 1), max_rate=1)
-    assert mix.expected == pytest.approx({"ka": 0.95 * 6000, "ol": 0.95 * 6000, "zu": 0}, abs=30)
+
+def test_a_tokenizers_counts_can_take_the_place_of_words(spark, classifier):
+    rows = [(0, TEXTS[0], 300), (1, TEXTS[600], 100), (2, TEXTS[1], None)]
+    docs = frame(spark, "doc_id long, text string, n int", rows)
+    mix = fit_mix(docs, classifier, {"ka": 1, "ol": 1}, tokens_column="n")
+    assert dict(rows_of(mix.rates, "tokens", "rate")) == pytest.approx({0: 0, 100: 2, 300: 2 / 3}, abs=0.01)
 
 
 def test_odd_rows_and_tables(spark, classifier):
     rows = [(1, None), (2, " "), (3, "ka ki"), (3, "ka ki"), (4, long_text()), (None, "ka")]
-    docs = frame(spark, "doc_id long, text string", rows).withColumns({"copies": F.lit("own"), "tokens": F.lit("own")})
+    docs = frame(spark, "doc_id long, text string", rows)
+    docs = docs.withColumns(dict.fromkeys(["copies", "tokens", "meta.url"], F.lit("own")))
     mix = fit_mix(docs, classifier, {"unknown": 1})
     assert rows_of(mix.rates, "doc_id", "tokens", "domain", "copies") == [
         (1, 0, None, 0),
@@ -89,3 +108,24 @@ def test_the_query_gives_the_true_languages_their_weights(spark, sample_tables):
     words = dict(rates.groupBy("lang").agg(F.sum(F.col("rate") * F.col("tokens"))).collect())
     shares = {lang: count / sum(words.values()) for lang, count in words.items()}
     assert shares == pytest.approx(queries.MIX_WEIGHTS, abs=0.03)
+
+
+def test_the_query_matches_a_plain_classifier_and_a_dense_solver(spark, sample_tables):
+    docs = rows_of(queries.table(spark, sample_tables, "documents"), "doc_id", "lang", "text")
+    trusted, domains = set(rows_of(queries.trusted_ids(spark, sample_tables))), sorted(queries.MIX_WEIGHTS)
+    words = np.zeros((len(docs), FEATURES))
+    for row, (_, _, text) in zip(words, docs):
+        for word, count in Counter(text.encode().lower().split()).items():
+            row[xxhash.xxh3_64_intdigest(word) % FEATURES] += count
+    counts = np.array([words[[(i,) in trusted and lang == each for i, lang, _ in docs]].sum(axis=0) for each in domains])
+    likelihoods = (counts + SMOOTHING) / (counts + SMOOTHING).sum(axis=1, keepdims=True)
+    tokens = words.sum(axis=1)
+    logits = np.log(counts.sum(axis=1)) + words @ np.log(likelihoods).T / np.sqrt(tokens)[:, None]
+    posteriors = np.exp(logits - np.logaddexp.reduce(logits, axis=1, keepdims=True))
+
+    # No bound is reached here, so the rates are the nearest to 1, by tokens, of all that meet the targets.
+    given, targets = posteriors.T * tokens, tokens.sum() * np.array([queries.MIX_WEIGHTS[each] for each in domains])
+    rates = 1 + posteriors @ np.linalg.solve(given @ posteriors, targets - given.sum(axis=1))
+    _, *found = zip(*rows_of(queries.mixing_rates(spark, sample_tables), "doc_id", "tokens", "posteriors", "rate"))
+    assert list(found[0]) == tokens.tolist() and np.array(found[1]) == pytest.approx(posteriors, abs=1e-9)
+    assert list(found[2]) == pytest.approx(rates.tolist(), abs=0.02)
