@@ -4,7 +4,8 @@ Bytes need no vocabulary and no word boundaries, so one model serves every langu
 The counts stay in Spark. To score a corpus, its distinct n-grams are joined with them, order by
 order, and those probabilities are then added up for each document.
 
-An n-gram is a long with its first byte lowest, so ``gram >> 8`` is its suffix.
+An n-gram is a long with its first byte lowest, so ``gram >> 8`` is its suffix. One table can hold several
+independent models. The byte above an n-gram's last is the number of its model.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
@@ -23,8 +25,8 @@ from tablefeed.llm.frames import map_batches, per_worker, stage, texts_of
 from tablefeed.llm.ragged import Ragged, in_slices, numbers
 from tablefeed.llm.tallies import Tally
 
-# Bytes that UTF-8 never uses mark the ends of a text, and stand in for words that are repeated too often.
-END, BEGIN, REPEAT = 0xFD, 0xFE, 0xFF
+# Bytes that UTF-8 never uses mark the ends of a text.
+END, BEGIN = 0xFD, 0xFE
 SYMBOLS = 256
 # The discounts for counts of 1, 2 and more, if there is too little text to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
@@ -36,26 +38,37 @@ _FEWEST_FREQUENT = 8
 
 @dataclass(frozen=True)
 class KneserNey:
-    """``counts`` has ``n``, ``gram`` and ``count``: occurrences for the highest order, else distinct predecessors."""
+    """``counts`` has ``n``, ``gram`` and ``count``: occurrences for the highest order, else distinct predecessors.
+
+    ``discounts`` has three for each model and order.
+    """
 
     order: int
     counts: DataFrame
-    discounts: dict[int, tuple[float, float, float]]
+    discounts: list[list[tuple[float, float, float]]]
 
     @classmethod
-    def train(cls, trusted: DataFrame, order: int = 5, text_column: str = "text") -> KneserNey:
-        """Count every n-gram of every text that is not null. With no text, all bytes are equally likely."""
-        if not 1 <= order <= 7:
-            raise ValueError("order must be from 1 to 7")
-        texts = trusted.select(F.col(text_column).alias("text")).dropna()
-        highest = stage(_count_ngrams(texts, order, None).withColumn("n", F.lit(order)), "ngrams")
+    def train(
+        cls, trusted: DataFrame, order: int = 5, text_column: str = "text", model: Column | int = 0, models: int = 1
+    ) -> KneserNey:
+        """Count every n-gram of every text that is not null, for its ``model`` of so many ``models``.
+
+        To a model without any text, all bytes are equally likely.
+        """
+        if not (1 <= order <= 7 and 1 <= models <= 128):
+            raise ValueError("order must be from 1 to 7, and models from 1 to 128")
+        texts = trusted.select(F.col(text_column).alias("text"), F.lit(model).alias("model")).dropna()
+        highest = stage(_count_ngrams(texts, order).withColumn("n", F.lit(order)), "ngrams")
         suffixes = _with_suffixes(highest, order).where(F.col("n") > 1)
         lower = suffixes.groupBy((F.col("n") - 1).alias("n"), F.shiftright("gram", 8).alias("gram")).count()
         counts = highest.unionByName(stage(lower, "continuations"))
 
-        rare = counts.where(F.col("count") <= 4).groupBy("n", F.col("count").alias("times")).count().collect()
-        types = {(n, times): number for n, times, number in rare}
-        discounts = {n: _discounts([types.get((n, times), 0) for times in (1, 2, 3, 4)]) for n in range(1, order + 1)}
+        kinds = [F.expr("shiftright(gram, 8 * n)"), "n", F.col("count").alias("times")]
+        types = {tuple(kind): number for *kind, number in counts.where("count <= 4").groupBy(*kinds).count().collect()}
+        discounts = [
+            [_discounts([types.get((each, n, times), 0) for times in (1, 2, 3, 4)]) for n in range(1, order + 1)]
+            for each in range(models)
+        ]
         return cls(order, counts, discounts)
 
     def probabilities(self, grams: DataFrame) -> DataFrame:
@@ -64,9 +77,10 @@ class KneserNey:
         A context or a suffix belongs to at most 256 n-grams, so none of these shuffles has a hot key.
         """
         wanted = _with_suffixes(grams, self.order).withColumn("is_wanted", F.lit(True))
-        table = F.lit([list(self.discounts[n]) for n in sorted(self.discounts)])
-        discount = F.when(F.col("count").isNotNull(), table[F.col("n") - 1][F.least("count", F.lit(3)).cast("int") - 1])
-        context = Window.partitionBy("n", F.col("gram") % F.expr("shiftleft(1L, 8 * (n - 1))"))
+        table = F.lit([list(map(list, orders)) for orders in self.discounts])
+        own_three = table[F.expr("int(shiftright(gram, 8 * n))")][F.col("n") - 1]
+        discount = F.when(F.col("count").isNotNull(), own_three[F.least("count", F.lit(3)).cast("int") - 1])
+        context = Window.partitionBy("n", F.expr("gram & ~shiftleft(255L, 8 * (n - 1))"))
         total = F.sum("count").over(context)
         terms = wanted.join(self.counts, ["n", "gram"], "full").select(
             "n",
@@ -87,31 +101,29 @@ class KneserNey:
         return known
 
     def perplexities(
-        self, docs: DataFrame, max_repeats: int | None = None, id_column: str = "doc_id", text_column: str = "text"
+        self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", model: Column | int = 0
     ) -> DataFrame:
-        """``doc_id`` and the ``perplexity`` for each byte of its whole text, the end mark included.
+        """``doc_id`` and the ``perplexity``, under its ``model``, for each byte of its whole text and the end mark.
 
-        An n-gram model sees nothing wrong in one word said over and over. So after ``max_repeats`` equal
-        words in a row, the rest count as unknown bytes. Rows that share an id are scored together, and
-        rows without an id or a text are left out.
+        Rows that share an id are scored together, and rows without an id or a text are left out.
 
         The frequent n-grams are broadcast and added up where the text is. Only the others are joined,
         and none of these can be hot.
         """
-        texts, order = texts_of(docs, id_column, text_column).dropna(), self.order
-        corpus = stage(_count_ngrams(texts, order, max_repeats), "corpus-ngrams")
+        texts, order = texts_of(docs, id_column, text_column, F.lit(model).alias("model")).dropna(), self.order
+        corpus = stage(_count_ngrams(texts, order), "corpus-ngrams")
         logs = stage(corpus.join(self.probabilities(corpus), "gram").withColumn("log", F.log("probability")), "logs")
         most = max((corpus.agg(F.sum("count")).first()[0] or 0) // FREQUENT_SHARE, _FEWEST_FREQUENT)
         frequent = logs.where(F.col("count") > most).select("gram", "log").toArrow()
-        shared = per_worker(docs.sparkSession, lambda *parts: parts, *map(numbers, frequent.columns))
+        shared = per_worker(docs.sparkSession, _lookup, *map(numbers, frequent.columns))
 
         def add_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            keys, values = pa.array(shared()[0]), np.append(shared()[1], 0.0)
+            keys, values = shared()
             for batch in in_slices(batches):
-                grams = ngrams(batch["text"], order, max_repeats)
-                found = numbers(pc.index_in(pa.array(grams.values), keys).fill_null(len(keys)))
+                grams = ngrams(batch, order)
+                found = keys.get_indexer(grams.values)
                 sums = {"symbols": grams.lengths, "log": grams.sums(values[found])}
-                rare = grams.where(found == len(keys)).to_lists()
+                rare = grams.where(found < 0).to_lists()
                 yield pa.record_batch({"doc_id": batch["doc_id"], **sums, "rare": rare})
 
         schema = "doc_id long, symbols long, log double, rare array<long>"
@@ -122,42 +134,29 @@ class KneserNey:
         return sums.agg(F.exp(-F.sum("log") / F.sum("symbols")).alias("perplexity"))
 
 
-def ngrams(texts: pa.Array, order: int, max_repeats: int | None) -> Ragged:
-    """For each text, the n-gram that ends at each of its bytes and at its end mark."""
-    data = Ragged.of_bytes(texts)
-    if max_repeats is not None:
-        data = _mask_repeats(data, max_repeats)
+def ngrams(texts: pa.RecordBatch, order: int) -> Ragged:
+    """For each ``text``, the n-gram of its ``model`` that ends at each of its bytes and at its end mark."""
+    data = Ragged.of_bytes(texts["text"])
     before, after = np.full(order - 1, BEGIN, np.uint8), np.full(1, END, np.uint8)
     padded = np.concatenate([*(part for row in data.rows() for part in (before, row, after)), np.zeros(8, np.uint8)])
     windows = np.ndarray(len(padded) - 7, "<i8", padded, strides=(1,))
     starts = data.offsets + order * np.arange(len(data.offsets))
     grams = np.concatenate([windows[:0], *(windows[start : stop - order + 1] for start, stop in pairwise(starts))])
     grams &= (1 << 8 * order) - 1
+    grams |= np.repeat(numbers(texts["model"]).astype(np.int64) << 8 * order, data.lengths + 1)
     return Ragged.of_lengths(grams, data.lengths + 1)
 
 
-def _mask_repeats(texts: Ragged, max_repeats: int) -> Ragged:
-    """Overwrite each word, with the white space before it, that comes after ``max_repeats`` equal ones."""
-    is_cut = np.append(texts.values <= 0x20, True)
-    is_cut[1:-1] &= texts.values[:-1] > 0x20
-    is_cut[texts.offsets] = True
-    cuts = np.flatnonzero(is_cut)
-    pieces, bounds = Ragged(texts.values, cuts).to_binary(), np.searchsorted(cuts, texts.offsets)
-    index = np.arange(len(pieces))
-    starts_run = np.ones(len(pieces) + 1, bool)
-    starts_run[1:-1] = numbers(pc.not_equal(pieces[1:], pieces[:-1]))
-    starts_run[bounds] = True
-    is_excess = index - np.maximum.accumulate(index * starts_run[:-1]) >= max_repeats
-    masked = texts.values.copy()
-    masked[np.repeat(is_excess, np.diff(cuts))] = REPEAT
-    return Ragged(masked, texts.offsets)
-
-
-def _count_ngrams(texts: DataFrame, order: int, max_repeats: int | None) -> DataFrame:
+def _lookup(grams: np.ndarray, logs: np.ndarray) -> tuple[pd.Index, np.ndarray]:
+    """An index keeps its hash table between lookups. It gives -1 for a stranger, which finds the 0 at the end."""
+    return pd.Index(grams), np.append(logs, 0.0)
+
+
+def _count_ngrams(texts: DataFrame, order: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tally = Tally(["gram"])
         for batch in in_slices(batches):
-            counted = pc.value_counts(pa.array(ngrams(batch["text"], order, max_repeats).values))
+            counted = pc.value_counts(pa.array(ngrams(batch, order).values))
             yield from tally.add({"gram": counted.field("values"), "count": counted.field("counts")})
         yield from tally.flush()
 

@@ -1,27 +1,28 @@
 """A quality filter: documents that a language model of trusted text finds too surprising are rejected.
 
-How surprising good text is depends on its language. So each language's limit is a high quantile of
-the perplexities of its trusted documents, among those that the model was not trained on. Unlike a
-quantile of the whole corpus, that limit does not move with the share of junk.
+How surprising good text is depends on its language. So each language's limit comes from a high quantile
+of the perplexities of its trusted documents. Unlike a quantile of the whole corpus, that does not move
+with the share of junk.
+
+The models are cross-fitted. Texts fall into two folds by their hash, each fold's trusted texts train a
+model, and every document is scored by that of the other fold. So no text is scored by a model that has
+seen it or a copy of it, and every trusted document counts towards its language's quantile.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablefeed.llm.frames import join_by_id, texts_of
+from tablefeed.llm.frames import join_by_id, text_function, texts_of
 from tablefeed.llm.kneser_ney import KneserNey
+from tablefeed.llm.words import word_hashes
 from tablefeed.plans.joins import lookup
+from tablefeed.plans.numbering import number_within
 from tablefeed.plans.staging import pin
 
-# One in so many trusted texts sets the limits and is kept out of the training.
-HELD_OUT = 5
-# A language with fewer held-out documents gets the limit of all languages together, if that is higher.
-FEWEST_HELD_OUT = 50
-# Quantiles are read from a histogram of the log perplexities with this many bins for each unit.
-_BINS = 100
-
 
 def assess_quality(
     docs: DataFrame,
@@ -29,57 +30,58 @@ def assess_quality(
     order: int = 5,
     quantile: float = 0.99,
     tolerance: float = 1.5,
-    max_repeats: int | None = 3,
+    max_repetition: float = 0.25,
     id_column: str = "doc_id",
     text_column: str = "text",
     lang_column: str = "lang",
 ) -> DataFrame:
-    """One row for each id: ``doc_id``, ``lang``, ``perplexity``, its language's ``limit``, and ``kept``.
+    """One row for each id: ``doc_id``, ``lang``, ``perplexity``, ``limit``, ``is_fluent``, ``repetition`` and ``kept``.
 
-    ``trusted_ids`` has the ids of good documents in ``id_column``. A limit is ``tolerance`` times the
-    quantile. A null language, or one without held-out text, gets the limit of all languages, and with
-    no held-out text at all there is no limit. A null or empty text is never kept, and the former has
-    no perplexity. Rows that share an id are assessed together under their first language in sort order.
-    Rows without an id are left out, and other columns are ignored.
+    ``trusted_ids`` has the ids of good documents in ``id_column``. A language's limit is ``tolerance`` times the
+    exact quantile of its trusted documents, however few they are. A null language, or one without trusted text,
+    gets the limit of all languages together, and with no trusted text at all there is no limit. A document is
+    fluent if its perplexity is within its limit. An n-gram model sees nothing wrong in one word said over
+    and over, so ``repetition`` is the share of the words that equal the one before. A fluent document is kept
+    unless that exceeds ``max_repetition``.
+
+    A null or empty text is never fluent, and the former has no perplexity. Texts are scored whole. Rows that
+    share an id are assessed together, under their first language in sort order and their highest repetition.
+    Rows without an id are left out, other columns are ignored, and an empty table gives no rows.
     """
+    if not 0 < quantile <= 1 or tolerance <= 0:
+        raise ValueError("quantile must be above 0 and at most 1, and tolerance positive")
     texts = texts_of(docs, id_column, text_column, F.col(lang_column).cast("string").alias("lang"))
     trusted_ids = trusted_ids.select(F.col(id_column).cast("long").alias("doc_id")).distinct()
-    # Texts and not ids are held out, so that no exact copy of a held-out text is trained on.
-    is_held_out = F.pmod(F.xxhash64("text"), F.lit(HELD_OUT)) == 0
-    model = KneserNey.train(join_by_id(texts, trusted_ids).where(~is_held_out), order)
+    fold = F.pmod(F.xxhash64("text"), F.lit(2))
+    models = KneserNey.train(join_by_id(texts, trusted_ids), order, model=fold, models=2)
 
-    has_text = F.coalesce(F.col("text") != "", F.lit(False))
-    facts = texts.groupBy("doc_id").agg(
-        F.min("lang").alias("lang"), F.max(has_text).alias("has_text"), F.min(is_held_out).alias("is_held_out")
-    )
-    scored = pin(facts.join(model.perplexities(texts, max_repeats), "doc_id", "left"))
-    held_out = scored.where(F.col("is_held_out") & F.col("has_text")).join(trusted_ids, "doc_id", "left_semi")
-    quantiles = pin(_quantiles(held_out, quantile))
+    repetition = text_function(_repetition, "double")(F.col("text")).alias("repetition")
+    has_text = F.coalesce(F.col("text") != "", F.lit(False)).alias("has_text")
+    facts = texts.select("doc_id", "lang", has_text, repetition).groupBy("doc_id")
+    facts = facts.agg(F.min("lang").alias("lang"), *(F.max(name).alias(name) for name in ("has_text", "repetition")))
+    scored = pin(facts.join(models.perplexities(texts, model=1 - fold), "doc_id", "left"))
+    quantiles = pin(_quantiles(scored.where("has_text").join(trusted_ids, "doc_id", "left_semi"), quantile))
     overall = quantiles.where("is_overall").agg(F.max("quantile")).first()[0]
 
-    overall = F.lit(overall).cast("double")
-    is_sure = F.col("documents") >= FEWEST_HELD_OUT
-    limit = tolerance * F.when(is_sure, F.col("quantile")).otherwise(F.greatest("quantile", overall))
-    kept = F.col("has_text") & F.coalesce(F.col("perplexity") <= limit, F.lit(True))
-    assessed = lookup(scored, quantiles.where(~F.col("is_overall")), ["lang"], "doc_id", "left")
-    return assessed.select("doc_id", "lang", "perplexity", limit.alias("limit"), kept.alias("kept"))
+    limit = tolerance * F.coalesce("quantile", F.lit(overall).cast("double"))
+    is_fluent = F.col("has_text") & F.coalesce(F.col("perplexity") <= limit, F.lit(True))
+    kept = (is_fluent & (F.col("repetition") <= max_repetition)).alias("kept")
+    return lookup(scored, quantiles.where(~F.col("is_overall")), ["lang"], "doc_id", "left").select(
+        "doc_id", "lang", "perplexity", limit.alias("limit"), is_fluent.alias("is_fluent"), "repetition", kept
+    )
 
 
 def _quantiles(scored: DataFrame, quantile: float) -> DataFrame:
-    """A ``quantile`` of the perplexities and the number of ``documents``, for each language and for all."""
-    histogram = (
-        scored.withColumn("bin", F.ceil(_BINS * F.log("perplexity")))
-        .groupingSets([["lang", "bin"], ["bin"]], "lang", "bin")
-        .agg(F.count("*").alias("count"), (F.grouping("lang") == 1).alias("is_overall"))
-    )
-    language = Window.partitionBy("is_overall", "lang")
+    """The lowest perplexity that a share of the documents does not exceed, for each language and for all."""
+    own = scored.where(F.col("lang").isNotNull()).select(F.lit(False).alias("is_overall"), "lang", "perplexity")
+    both = own.union(scored.select(F.lit(True), F.lit(""), "perplexity"))
+    ranked = number_within(both, ["is_overall", "lang"], ["perplexity"], "rank")
+    wanted = F.ceil(F.lit(quantile).cast("decimal(16,15)") * F.col("group_size"))
+    return ranked.where(F.col("rank") == wanted).select("is_overall", "lang", F.col("perplexity").alias("quantile"))
 
-    def documents(window: Window) -> Column:
-        return F.sum("count").over(window)
 
-    return (
-        histogram.withColumns({"documents": documents(language), "so_far": documents(language.orderBy("bin"))})
-        .where(F.col("so_far") >= quantile * F.col("documents"))
-        .groupBy("is_overall", "lang", "documents")
-        .agg(F.exp(F.min("bin") / _BINS).alias("quantile"))
-    )
+def _repetition(texts: pa.Array) -> pa.Array:
+    words = word_hashes(texts)
+    repeats = words.values == np.roll(words.values, 1)
+    repeats[words.offsets[:-1][words.lengths > 0]] = False
+    return pa.array(words.sums(repeats) / np.maximum(words.lengths, 1))

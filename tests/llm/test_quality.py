@@ -1,7 +1,8 @@
 """The Kneser-Ney model against its textbook definition, and the filter against labels."""
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
+from functools import cache
 
 import pytest
 from pyspark.sql import functions as F
@@ -30,11 +31,16 @@ def textbook_model(texts, order):
         found = [k - (k + 1) * t[1] / (t[1] + 2 * t[2]) * t[k + 1] / t[k] for k in (1, 2, 3) if t[k] and t[k + 1]]
         discounts[n] = [0, *(found if len(found) == 3 and min(found) > 0 else FALLBACK_DISCOUNTS)]
 
+    after = defaultdict(list)
+    for gram, count in (entry for table in counts.values() for entry in table.items()):
+        after[gram[:-1]].append(count)
+
+    @cache
     def probability(gram):
         if not gram:
             return 1 / 256
         table, discount = counts[len(gram)], discounts[len(gram)]
-        followers = [count for other, count in table.items() if other[:-1] == gram[:-1]]
+        followers = after[gram[:-1]]
         if not followers:
             return probability(gram[1:])
         spared = sum(discount[min(count, 3)] for count in followers)
@@ -46,7 +52,7 @@ def textbook_model(texts, order):
 @pytest.mark.parametrize("order", [1, 3, 7])
 def test_perplexities_are_the_textbooks(spark, monkeypatch, order):
     monkeypatch.setattr(kneser_ney, "_FEWEST_FREQUENT", 2)
-    texts = [prose("ka", 30, 100), prose("ol", 10, 100), TRUSTED[0], *ODD_TEXTS]
+    texts = [prose("ka", 30, 100), prose("ol", 10, 100), TRUSTED[0], "kami " * 40, *ODD_TEXTS]
     probability = textbook_model(TRUSTED, order)
     logs = {i: [math.log(probability(g)) for g in grams_of(t, order)] for i, t in enumerate(texts) if t is not None}
     with configured(spark, NOTHING_IS_SMALL):
@@ -77,14 +83,35 @@ def test_junk_goes_and_good_text_stays_whatever_is_odd_about_its_row(spark):
 def test_without_trusted_text_there_is_no_limit(spark):
     docs, nobody = documents(spark, ["a text", None]).withColumn("lang", F.lit("ka")), frame(spark, "doc_id long", [])
     assert rows_of(assess_quality(docs, nobody, order=2)) == [
-        (0, "ka", pytest.approx(256), None, True),
-        (1, "ka", None, None, False),
+        (0, "ka", pytest.approx(256), None, True, 0, True),
+        (1, "ka", None, None, False, 0, False),
     ]
     assert rows_of(assess_quality(docs.limit(0), nobody, order=2)) == []
 
 
-def test_the_query_agrees_with_the_labels(spark, sample_tables):
-    labels = queries.table(spark, sample_tables, "labels")
-    rows = queries.quality_decisions(spark, sample_tables).join(labels, "doc_id").collect()
+def test_the_query_has_textbook_perplexities_and_exact_quantiles_and_agrees_with_the_labels(spark, sample_tables):
+    docs, labels = (queries.table(spark, sample_tables, name) for name in ("documents", "labels"))
+    texts = docs.select("doc_id", "text", F.pmod(F.xxhash64("text"), F.lit(2)).alias("fold"))
+    known = texts.join(labels, "doc_id", "left")
+    rows = queries.quality_decisions(spark, sample_tables).join(known, "doc_id").collect()
+    trusted = [row for row in rows if (row.quality, row.toxic) == (1, 0)]
+    models = [textbook_model([row.text for row in trusted if row.fold != fold], 5) for fold in range(2)]
+    for row in rows:
+        logs = [math.log(models[row.fold](gram)) for gram in grams_of(row.text, 5)]
+        words = row.text.encode().lower().split()
+        own = sorted(other.perplexity for other in trusted if other.lang == row.lang)
+        assert row.perplexity == pytest.approx(math.exp(-sum(logs) / len(logs)))
+        assert row.limit == 1.5 * own[-(-99 * len(own) // 100) - 1]
+        assert row.repetition == sum(a == b == c for a, b, c in zip(words, words[1:], words[2:])) / len(words)
+    assert len({row.limit for row in rows}) == len({row.lang for row in rows})
     assert not any(row.kept for row in rows if row.quality == 0)
-    assert sum(row.kept for row in rows) >= 0.95 * sum(row.quality for row in rows)
+    assert sum(row.kept for row in rows if row.quality) >= 0.95 * sum(row.quality or 0 for row in rows)
+
+
+def test_labels_that_the_filter_never_saw_are_predicted(spark, sample_tables):
+    folder = sample_tables.replace("sf0.001", "sf0.01")
+    docs, labels = (queries.table(spark, folder, name) for name in ("documents", "labels"))
+    assessed = assess_quality(docs, labels.where("quality = 1 AND toxic = 0 AND doc_id % 2 = 0"))
+    unseen = assessed.join(labels.where("doc_id % 2 = 1"), "doc_id")
+    kept = dict(unseen.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
+    assert kept[1] >= 0.97 and kept[0] <= 0.05
