@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablefeed.llm.components import LINKS, connected_components
-from tablefeed.llm.frames import join_by_id, map_batches, map_groups, release_shuffles, stage, texts_of
+from tablefeed.llm.frames import join_by_id, map_batches, map_groups, releasing_shuffles, stage, texts_of
 from tablefeed.llm.ragged import Ragged, in_slices, numbers
 from tablefeed.llm.words import shingle_sets
 from tablefeed.plans.joins import lookup, salted_join
@@ -50,7 +50,8 @@ def similar_groups(
     Two documents link if their sets of shingles of ``words`` words have a Jaccard similarity of at
     least ``percent``. A shorter text is one shingle. A null text, or one without words, links with
     nothing. Of rows that share an id one text counts, the same in every run, and rows without an id
-    are left out. Other columns are ignored. Shingles and sets are compared by hashes of 64 bits or more.
+    are left out. Other columns are ignored, and an empty table gives no rows. A task holds a whole text, in
+    some 40 times its size. Shingles and sets are compared by hashes of 64 bits or more.
     """
     if words < 1 or not 0 < percent <= 100:
         raise ValueError("words must be positive, and percent from 1 to 100")
@@ -77,9 +78,9 @@ def similar_groups(
         .select(F.col("original").alias("doc_id"), "tag", "texts")
     )
     schema = "doc_id long, shingles array<long>, texts long"
-    sets = stage(map_batches(join_by_id(texts, suspects, how="inner"), rule.sets, schema), "shingles")
+    with releasing_shuffles(docs.sparkSession):
+        sets = stage(map_batches(join_by_id(texts, suspects, how="inner"), rule.sets, schema), "shingles")
     sets = sets.where(F.col("texts") == 1).union(sets.where(F.col("texts") > 1).dropDuplicates(["doc_id"]))
-    release_shuffles(docs.sparkSession)
     links = _links(_with_prefixes(sets, rule), rule)
     components = connected_components(links.union(copies)).withColumnRenamed("node", "doc_id")
     return summaries.join(components, "doc_id", "left").select(
