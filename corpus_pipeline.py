@@ -4,6 +4,9 @@ Each stage takes the documents that the one before it kept. Its result is writte
 read again, so a lost executor costs a few tasks of one stage and never an earlier stage. Every
 stage sets the session to small Arrow batches, so that it fits small executors even when run alone.
 
+The stages need ``doc_id``, ``text`` and ``lang``, hand all other columns on, and take an empty table. They
+read texts of any length whole, for which a task needs some 40 times the size of the longest.
+
     spark-submit --conf spark.checkpoint.dir=hdfs:///scratch corpus_pipeline.py DATA_DIR OUT_DIR
 """
 
@@ -32,7 +35,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """Keep the documents in a known language, with the predicted one as their ``lang``.
 
     The profiles are learned from the documents' own ``lang``. Null texts and those without a letter
-    go, and so does everything if no document has a language.
+    go, and so does everything if no document has a language. Each row is judged alone, whatever its id.
     """
     use_small_batches(spark)
     name = spare_name()
@@ -42,28 +45,42 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents whose perplexity is within their language's limit. Empty texts and null ids go."""
+    """Keep the documents whose perplexity is within their language's limit, and that do not just repeat a word.
+
+    Null and empty texts go, and so do rows without an id. Rows that share an id stay or go together.
+    """
     use_small_batches(spark)
     decisions = assess_quality(docs, trusted_ids(spark, sf_dir))
     return join_by_id(docs, decisions.where("kept").select("doc_id"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group whose 5-word shingles are at least 80% alike. Texts without words stay."""
+    """Keep the smallest id of each group whose 5-word shingles are at least 80% alike.
+
+    Null texts, texts without words and rows without an id stay. Of rows that repeat an id and its text, one stays.
+    """
     use_small_batches(spark)
     return drop_near_duplicates(docs, words=5, percent=80)
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin the documents out to the target weights. None is repeated, and texts without words go."""
+    """Give the domains their target weights in a mix of the corpus's size, by thinning out and by repeating.
+
+    A document comes at most four times, and what a domain still lacks then is logged and made up by the others.
+    Null texts, texts without words and rows without an id go. Rows that share an id come equally often.
+    """
     use_small_batches(spark)
-    return apply_mix(docs, fit_mix(docs, domain_classifier(spark, sf_dir), MIX_WEIGHTS, max_rate=1.0))
+    return apply_mix(docs, fit_mix(docs, domain_classifier(spark, sf_dir), MIX_WEIGHTS))
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``ids``, with ``n_tokens`` and whether decoding them gives the text back."""
+    """Replace each text by its ``ids``, with ``n_tokens``, its ``sha256``, and whether it ``round_trips``.
+
+    A null text counts as empty. Every row is encoded, whatever its id. Other columns stay, but for those of
+    these names and ``decoded``.
+    """
     use_small_batches(spark)
-    texts = docs.select("doc_id", "lang", "source", "text", F.sha2(F.coalesce("text", F.lit("")), 256).alias("sha256"))
+    texts = docs.withColumn("sha256", F.sha2(F.coalesce("text", F.lit("")), 256))
     encoded = byte_bpe.encode(texts, MULTILINGUAL_RANKS, round_trip=True)
     checks = {"n_tokens": F.size("ids").cast("long"), "round_trips": F.sha2("decoded", 256) == F.col("sha256")}
     return encoded.withColumns(checks).drop("decoded")
