@@ -1,12 +1,13 @@
 """The pipeline's stages each take effect, on the sample documents with some odd ones added."""
 
+import random
 import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tablefeed.llm.queries import table
+from tablefeed.llm.queries import table, trusted_ids
 from tests.support import frame, rows_of
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -46,3 +47,24 @@ def test_every_stage_removes_what_it_is_for(spark, sample_tables, tmp_path):
 def test_an_empty_table_passes_through_all_stages(spark, sample_tables, tmp_path):
     stages = run_on(spark, frame(spark, SCHEMA, []), sample_tables, tmp_path)
     assert [result.count() for result in stages.values()] == [0] * 5
+
+
+def test_repeated_rows_a_null_id_a_very_long_text_and_other_columns_pass_every_stage(spark, sample_tables):
+    docs = table(spark, sample_tables, "documents").select("doc_id", "text", "lang")
+    clean = rows_of(docs.join(trusted_ids(spark, sample_tables), "doc_id").where("lang = 'de'"), "text")
+    # Both texts are made up, from the words of the good German documents.
+    words, dice = " ".join(text for (text,) in clean).split(), random.Random(0)
+    short, long = (" ".join(dice.choices(words, k=count)) for count in (300, 200_000))
+    odd = frame(spark, "doc_id long, text string", [(9000, short), (9000, short), (None, short), (9001, long)])
+    docs = docs.union(odd.withColumn("lang", F.lit("de"))).withColumn("meta.url", F.lit("own"))
+    expected = {
+        "language": [None, 9000, 9000, 9001],
+        "quality": [9000, 9000, 9001],
+        "near_duplicates": [None, 9000, 9001],
+        "tokens": [None, 9000, 9000, 9001],
+    }
+    for name, apply in corpus_pipeline.STAGES:
+        found = rows_of(apply(spark, docs, sample_tables), "doc_id", "`meta.url`")
+        ids = [doc_id for doc_id, _ in found if doc_id is None or doc_id >= 9000]
+        assert {url for _, url in found} == {"own"}
+        assert ids == expected[name] if name in expected else None not in ids and ids.count(9000) % 2 == 0
