@@ -109,7 +109,8 @@ def test_the_query_has_textbook_perplexities_and_exact_quantiles_and_agrees_with
 
 
 def test_labels_that_the_filter_never_saw_are_predicted(spark, sample_tables):
-    folder = sample_tables.replace("sf0.001", "sf0.01")
+    # The smaller tables have too few junk documents to tell a rate of 5%.
+    folder = sample_tables.replace("sf0.001", "sf0.1")
     docs, labels = (queries.table(spark, folder, name) for name in ("documents", "labels"))
     assessed = assess_quality(docs, labels.where("quality = 1 AND toxic = 0 AND doc_id % 2 = 0"))
     unseen = assessed.join(labels.where("doc_id % 2 = 1"), "doc_id")
