@@ -1,7 +1,7 @@
 """A feed sends every window once, with the same offsets, across stops, crashes and odd clocks."""
 
 import json
-from dataclasses import dataclass, replace
+from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 
 import pytest
@@ -15,10 +15,20 @@ from tablefeed.sources.stream import DueWindowsSource, register
 from tablefeed.sources.tables import FileTable
 from tablefeed.streaming.feed import Feed, SourceChanged, catch_up_all, follow
 from tablefeed.streaming.sent_keys import SentKeys
-from tests.support import START_MS, TICK_FEED, TICK_SCHEMA, TICKS, at, frame, ms, rows_of
-
-MESSAGE_SCHEMA = "group_name string, row_offset bigint, window_id bigint, key binary, value string"
-LEDGER = [(0, -1, 3), (1, 3, 5), (2, 5, 5), (3, 5, 6), (4, 6, 7)]
+from tests.feeds import (
+    LEDGER,
+    MESSAGE_SCHEMA,
+    crash,
+    fail_before_the_ledger,
+    insert,
+    recorded,
+    sent,
+    summary,
+    with_spec,
+    with_windows,
+    without_checkpoint,
+)
+from tests.support import START_MS, TICK_FEED, TICKS, at, frame, ms, rows_of
 
 
 @pytest.fixture
@@ -30,47 +40,6 @@ def feed(spark, tmp_path):
     return made
 
 
-def insert(feed: Feed, *rows: tuple) -> None:
-    frame(feed.spark, TICK_SCHEMA, rows).write.mode("append").parquet(feed.table.path)
-
-
-def with_spec(feed: Feed, **changes) -> Feed:
-    return replace(feed, spec=replace(feed.spec, **changes))
-
-
-def with_windows(feed: Feed, **changes) -> Feed:
-    return with_spec(feed, windows=replace(feed.spec.windows, **changes))
-
-
-def without_checkpoint(feed: Feed) -> Feed:
-    return replace(feed, checkpoint=f"{feed.checkpoint}-new")
-
-
-def summary(messages) -> list[tuple]:
-    found = rows_of(messages, "row_offset", "window_id", "value")
-    return [(offset, window_id, json.loads(value)["id"]) for offset, window_id, value in found]
-
-
-def sent(feed: Feed) -> list[tuple]:
-    messages = feed.sink.read(feed.spark, MESSAGE_SCHEMA)
-    return summary(messages.where(messages.group_name == feed.spec.group))
-
-
-def recorded(feed: Feed) -> list[tuple]:
-    puts = feed.ledger.puts()
-    return rows_of(puts.where(puts.group_name == feed.spec.group), "window_id", "start_offset", "end_offset")
-
-
-@dataclass(frozen=True)
-class BrokenLedger(Ledger):
-    def advance(self, *arguments):
-        raise OSError("the ledger is out")
-
-
-def crash(position) -> None:
-    raise OSError("the job is killed")
-
-
 def test_a_backfill_sends_and_records_every_due_window_in_limited_batches(feed):
     positions = []
     limited = replace(with_spec(feed, windows_per_batch=2), on_batch=positions.append)
@@ -100,11 +69,6 @@ def test_without_its_checkpoint_a_sliding_feed_goes_on_one_jump_after_its_last_w
     assert recorded(feed) == [(0, -1, 4), (1, 4, 6), (2, 6, 7), (3, 7, 9)]
 
 
-def fail_before_the_ledger(feed: Feed, clock_ms: int) -> None:
-    with pytest.raises(StreamingQueryException, match="the ledger is out"):
-        replace(feed, ledger=BrokenLedger(feed.spark, feed.ledger.path)).catch_up(clock_ms)
-
-
 def test_a_retried_batch_replaces_its_rows(feed):
     fail_before_the_ledger(feed, ms(420))
     insert(feed, (10, at(45)))
