@@ -1,13 +1,20 @@
 """Near-duplicate embeddings by random-hyperplane sign hashing (Charikar, 2002).
 
-Each table hashes a vector to the signs of its products with some random hyperplanes. Vectors with
-the same hash are compared exactly, in tiles of a bounded size, and a pair counts in the first table
-where it meets. A tile returns only each vector's number of links and a spanning forest of them.
+A vector's *sketch* is the signs of its products with 256 random hyperplanes, and each table hashes it to
+some of those signs. Only sketches travel to every table. Within a bucket they are screened by their
+Hamming distance, and a pair counts in the first table where it meets. Vectors are fetched only for the
+tables in which they have such a pair, and compared exactly.
+
+Both steps work on tiles of a bounded size, and pairs never become rows. A tile returns only who is
+suspected, or each vector's number of links and a spanning forest of them.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
+from itertools import count, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,12 +23,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablefeed.llm.components import connected_components, stars
-from tablefeed.llm.frames import array_function, map_groups, stage
+from tablefeed.llm.frames import Batches, array_function, map_batches, stage
 from tablefeed.llm.ragged import Ragged, numbers
-from tablefeed.llm.vectors import matrix, usable_vectors
+from tablefeed.llm.vectors import digest_of, matrix, usable_vectors
 from tablefeed.plans.joins import lookup
-from tablefeed.plans.staging import pin
+from tablefeed.plans.numbering import number_at
+from tablefeed.plans.staging import pin, pin_with_totals, shuffle_tasks
 
+SKETCH_BITS = 256
 # Hashes get enough bits that a bucket of the largest group holds about this many unrelated vectors.
 BUCKET_VECTORS = 128
 # A fuller bucket is cut into pieces of about this many vectors, and a tile compares two pieces.
@@ -30,7 +39,9 @@ PIECE_VECTORS = 256
 FEW_PIECES = 16
 
 _FEWEST_BITS, _MOST_BITS = 4, 30
-_BUCKET = ["group", "table", "signs"]
+_WORDS = [f"signs_{word}" for word in range(SKETCH_BITS // 64)]
+_BUCKET = ["group_id", "table", "bucket"]
+_TILE = [*_BUCKET, "low", "high"]
 
 
 def near_duplicate_vectors(
@@ -47,25 +58,28 @@ def near_duplicate_vectors(
     Vectors of equal length and equal ``group_column`` link if their cosine is at least ``threshold``.
     No pair below it links, and one right at it is missed with a chance of ``miss_rate``. A null group,
     or a vector that is null, zero or has a null or non-finite component, links with nothing. Of rows
-    that share an id the smallest usable vector counts, and rows without an id are left out.
+    that share an id the smallest usable vector counts, and rows without an id are left out. Other columns are
+    ignored, and an empty table gives no rows.
     """
     if not 0 < threshold <= 1 or not 0 < miss_rate < 1:
         raise ValueError("threshold must be above 0 and at most 1, and miss_rate between 0 and 1")
     label = F.lit(0) if group_column is None else F.col(group_column)
     vectors = usable_vectors(rows.where(label.isNotNull()), id_column, vector_column, label.alias("label"))
-    digest = F.struct(*(F.xxhash64(F.lit(half), "vector").alias(f"half_{half}") for half in range(2)))
-    group = F.struct("label", F.size("vector").alias("length"))
+    digest, group = digest_of(F.col("vector")), F.struct("label", F.size("vector").alias("length"))
     vectors = stage(vectors.select("vec_id", "vector", group.alias("group"), digest.alias("digest")), "vectors")
 
     # Exact copies are hashed once, with their number as a weight.
-    originals = pin(
-        vectors.groupBy("group", "digest").agg(
-            F.min("vec_id").alias("original"), F.count("*").alias("weight"), F.any_value("vector").alias("vector")
-        )
+    originals = vectors.groupBy("group", "digest").agg(
+        F.min("vec_id").alias("original"), F.count("*").alias("weight"), F.any_value("vector").alias("vector")
     )
-    largest = originals.groupBy("group").count().agg(F.max("count")).first()[0] or 1
-    bits, tables = hash_shape(largest, threshold, miss_rate)
-    found = pin(_compare_buckets(originals, bits, tables, threshold, seed))
+    originals = stage(originals, "originals")
+    groups = originals.groupBy("group").agg(F.min("original").alias("group_id"), F.count("*").alias("size"))
+    groups, totals = pin_with_totals(groups, largest=F.max("size"))
+    tables = _Tables.of(max(totals["largest"], 1), threshold, miss_rate, seed)
+    entries = _entries(lookup(originals, groups, ["group"], "original"), tables)
+    suspects = pin(_in_tiles(entries, tables.screen, entries.schema.toDDL()).distinct())
+    fetched = originals.select("original", "weight", "vector")
+    found = pin(_in_tiles(suspects, tables.compare, "original long, links long, parent long", fetched))
 
     links = found.groupBy("original").agg(F.sum("links").alias("links"))
     components = connected_components(found.where(F.col("parent").isNotNull()).select("original", "parent"))
@@ -92,60 +106,163 @@ def near_duplicate_vectors(
 
 
 def hash_shape(vectors: int, threshold: float, miss_rate: float) -> tuple[int, int]:
-    """The bits of a hash for a group of so many vectors, and the tables that keep the miss rate."""
+    """The bits of a hash for a group of so many vectors, and the tables that use up half of the miss rate.
+
+    The tables draw on one sketch, so they are independent only for a given distance of two sketches.
+    """
     bits = min(max(math.ceil(math.log2(vectors / BUCKET_VECTORS)), _FEWEST_BITS), _MOST_BITS)
-    meets = (1 - math.acos(threshold) / math.pi) ** bits
-    return bits, 1 if meets == 1 else math.ceil(math.log(miss_rate) / math.log1p(-meets))
+    agreeing = range(SKETCH_BITS, -1, -1)
+    apart = np.array([1 - math.comb(signs, bits) / math.comb(SKETCH_BITS, bits) for signs in agreeing])
+    chances = _distance_chances(threshold)
+    return bits, next(tables for tables in count(1) if chances @ (apart**tables * (apart < 1)) <= miss_rate / 2)
+
+
+def _distance_chances(cosine: float) -> np.ndarray:
+    """How likely the sketches of two vectors are to differ in 0, 1, 2 and more signs."""
+    differs, bits = math.acos(cosine) / math.pi, SKETCH_BITS
+    return np.array([math.comb(bits, n) * differs**n * (1 - differs) ** (bits - n) for n in range(bits + 1)])
+
+
+class _Tile(NamedTuple):
+    """Two pieces of a bucket, or one twice, as ranges of a batch's rows."""
+
+    table: int
+    left: slice
+    right: slice
+
+    def pairs(self, is_near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The batch's rows for each pair that a matrix of the left by the right piece marks."""
+        first, second = np.nonzero(is_near)
+        first, second = first + self.left.start, second + self.right.start
+        return first[first < second], second[first < second]
+
+
+class _Tables(NamedTuple):
+    """Which signs each table takes, and in how many signs the sketches of a pair may differ."""
+
+    masks: np.ndarray
+    most_apart: int
+    threshold: float
+    seed: int
+
+    @classmethod
+    def of(cls, vectors: int, threshold: float, miss_rate: float, seed: int) -> _Tables:
+        bits, tables = hash_shape(vectors, threshold, miss_rate)
+        taken = np.random.default_rng(seed).permuted(np.tile(np.arange(SKETCH_BITS) < bits, (tables, 1)), axis=1)
+        at_least = np.cumsum(_distance_chances(threshold)[::-1])[::-1]
+        return cls(_as_words(taken), int((at_least > miss_rate / 2).sum()) - 1, threshold, seed)
+
+    def screen(self, batch: pa.RecordBatch, tiles: list[_Tile]) -> pa.RecordBatch:
+        """The entries that meet a near sketch for the first time."""
+        sketches, is_suspect = _sketches_of(batch), np.zeros(len(batch), bool)
+        for tile in tiles:
+            differing = (np.bitwise_count(word[tile.left, None] ^ word[tile.right]) for word in sketches)
+            pairs = tile.pairs(sum(differing, np.uint16(0)) <= self.most_apart)
+            is_suspect[np.concatenate(self._first_met(sketches, tile.table, *pairs))] = True
+        return batch.select(["original", "group_id", *_WORDS, "table", "bucket"]).filter(is_suspect)
+
+    def compare(self, batch: pa.RecordBatch, tiles: list[_Tile]) -> pa.RecordBatch:
+        """Rows of ``original``, some of its ``links``, and perhaps a ``parent`` that it is connected to."""
+        sketches, ids, weights = _sketches_of(batch), numbers(batch["original"]), numbers(batch["weight"])
+        links, parents = np.zeros(len(batch), np.int64), np.full(len(batch), -1)
+        for tile in tiles:
+            left, right = (_unit(matrix(batch["vector"][rows])) for rows in (tile.left, tile.right))
+            first, second = self._first_met(sketches, tile.table, *tile.pairs(left @ right.T >= self.threshold))
+            np.add.at(links, np.append(first, second), weights[np.append(second, first)])
+            leaves, roots = stars(first, second)
+            parents[leaves] = roots
+        found = pa.record_batch({"original": ids, "links": links, "parent": pa.array(ids[parents], mask=parents < 0)})
+        return found.filter(links > 0)
 
+    def _first_met(
+        self, sketches: np.ndarray, table: int, first: np.ndarray, second: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs that agree in a table's signs, and in those of no earlier table."""
+        for earlier, mask in enumerate(self.masks[: table + 1]):
+            if not len(first):
+                break
+            meet = ~((sketches[:, first] ^ sketches[:, second]) & mask[:, None]).any(axis=0)
+            first, second = (rows[meet == (earlier == table)] for rows in (first, second))
+        return first, second
 
-def _compare_buckets(originals: DataFrame, bits: int, tables: int, threshold: float, seed: int) -> DataFrame:
-    """Rows of ``original``, some of its ``links``, and perhaps a ``parent`` that it is connected to."""
-    hash_all = array_function(lambda vectors: _sign_hashes(vectors, bits, tables, seed), "array<int>")
-    hashed = stage(originals.drop("digest").withColumn("hashes", hash_all("vector")), "hashes")
-    entries = hashed.select("*", F.posexplode("hashes").alias("table", "signs"))
+    def sketches(self, vectors: pa.Array) -> pa.Array:
+        """Each vector's signs, as a list of longs."""
+        lengths, signs = numbers(pc.list_value_length(vectors)), np.zeros((len(vectors), SKETCH_BITS), bool)
+        for length in np.unique(lengths):
+            planes = np.random.default_rng([self.seed, length]).standard_normal((length, SKETCH_BITS))
+            signs[lengths == length] = _unit(matrix(vectors.filter(lengths == length))) @ planes >= 0
+        return Ragged.of_lengths(_as_words(signs).view(np.int64).ravel(), np.full(len(vectors), len(_WORDS))).to_lists()
+
+
+def _entries(originals: DataFrame, tables: _Tables) -> DataFrame:
+    """Each vector's id and sketch, once for every table, with its bucket there."""
+    sketch = array_function(tables.sketches, "array<long>")("vector").alias("sketch")
+    sketched = stage(originals.select("original", "group_id", sketch), "sketches")
+    words = (F.col("sketch")[index].alias(name) for index, name in enumerate(_WORDS))
+    table = F.explode(F.sequence(F.lit(0), F.lit(len(tables.masks) - 1))).alias("table")
+    masks = [number_at(word, F.col("table")) for word in tables.masks.view(np.int64).T.tolist()]
+    bucket = F.hash(*(F.col(name).bitwiseAND(mask) for name, mask in zip(_WORDS, masks)))
+    return sketched.select("original", "group_id", *words, table).withColumn("bucket", bucket)
+
+
+def _in_tiles(
+    entries: DataFrame,
+    work: Callable[[pa.RecordBatch, list[_Tile]], pa.RecordBatch],
+    schema: str,
+    details: DataFrame | None = None,
+) -> DataFrame:
+    """Cut the buckets into tiles, join the ``details`` of each original, and work on many tiles in one call."""
     small_pieces = F.count("*") / PIECE_VECTORS
     wanted = F.least(small_pieces, F.greatest(small_pieces / 4, F.lit(FEW_PIECES)))
-    crowded = entries.groupBy(*_BUCKET).agg(F.ceil(wanted).cast("int").alias("pieces"))
+    crowded = entries.groupBy(*_BUCKET).agg(F.ceil(wanted).cast("int").alias("pieces")).where(F.col("pieces") > 1)
+    rows = entries if details is None else lookup(details, entries, ["original"], "original")
     pieces = F.coalesce("pieces", F.lit(1))
-    tiles = (
-        lookup(entries, crowded.where(F.col("pieces") > 1), _BUCKET, "original", "left")
+    tiled = (
+        lookup(rows, crowded, _BUCKET, "original", "left")
         .withColumn("piece", F.pmod(F.hash("original"), pieces))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), pieces - 1)))
         .withColumns({"low": F.least("piece", "partner"), "high": F.greatest("piece", "partner")})
-        .withColumn("hashes", F.slice("hashes", 1, F.col("table")))
         .drop("pieces", "partner")
+        .repartition(shuffle_tasks(entries.sparkSession), *_TILE)
+        .sortWithinPartitions("bucket", *_TILE, "piece")
     )
-    schema = "original long, links long, parent long"
-    return map_groups(tiles, [*_BUCKET, "low", "high"], lambda tile: _compare(tile, threshold), schema)
-
-
-def _sign_hashes(vectors: pa.Array, bits: int, tables: int, seed: int) -> pa.Array:
-    lengths, hashes = numbers(pc.list_value_length(vectors)), np.zeros((len(vectors), tables), np.int32)
-    for length in np.unique(lengths):
-        planes = np.random.default_rng(seed).standard_normal((tables, length, bits))
-        unit = _unit(matrix(vectors.filter(lengths == length)))
-        for table in range(tables):
-            hashes[lengths == length, table] = (unit @ planes[table] >= 0) @ (1 << np.arange(bits))
-    return Ragged.of_lengths(hashes.ravel(), np.full(len(vectors), tables)).to_lists()
-
-
-def _compare(tile: pa.Table, threshold: float) -> pa.Table:
-    ids, weights, pieces = (numbers(tile[name]) for name in ("original", "weight", "piece"))
-    left, right = (np.flatnonzero(pieces == tile[end][0].as_py()) for end in ("low", "high"))
-    unit = _unit(matrix(tile["vector"]))
-    is_near = unit[left] @ unit[right].T >= threshold
-    first, second = np.nonzero(np.triu(is_near, 1) if tile["low"][0] == tile["high"][0] else is_near)
-    first, second = left[first], right[second]
-    for earlier in matrix(tile["hashes"], np.int32).T if len(first) else ():
-        is_new = earlier[first] != earlier[second]
-        first, second = first[is_new], second[is_new]
-
-    links = np.bincount(np.append(first, second), weights[np.append(second, first)], len(ids)).astype(np.int64)
-    parents = np.full(len(ids), -1)
-    leaves, roots = stars(first, second)
-    parents[leaves] = roots
-    found = pa.table({"original": ids, "links": links, "parent": pa.array(ids[parents], mask=parents < 0)})
-    return found.filter(links > 0)
+    return map_batches(tiled, lambda batches: (work(each, _tiles_of(each)) for each in _whole_tiles(batches)), schema)
+
+
+def _whole_tiles(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Sorted batches, cut anew so that no tile lies in two."""
+    rest = []
+    for batch in filter(len, batches):
+        (batch,) = pa.Table.from_batches([*rest, batch]).combine_chunks().to_batches()
+        last = _tile_starts(batch)[-1]
+        rest = [batch[last:]]
+        if last:
+            yield batch[:last]
+    yield from rest
+
+
+def _tile_starts(batch: pa.RecordBatch) -> list[int]:
+    keys = np.array([numbers(batch[name]) for name in _TILE])
+    return [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1).tolist()]
+
+
+def _tiles_of(batch: pa.RecordBatch) -> list[_Tile]:
+    table, piece, low, high = (numbers(batch[name]) for name in ("table", "piece", "low", "high"))
+    starts = _tile_starts(batch)
+    lefts, rights = (np.add.reduceat(piece == end, starts, dtype=np.int64).tolist() for end in (low, high))
+    return [
+        _Tile(int(table[start]), slice(start, start + left), slice(stop - right, stop))
+        for (start, stop), left, right in zip(pairwise([*starts, len(batch)]), lefts, rights)
+        if left and right
+    ]
+
+
+def _sketches_of(batch: pa.RecordBatch) -> np.ndarray:
+    return np.array([numbers(batch[name]) for name in _WORDS]).view(np.uint64)
+
+
+def _as_words(signs: np.ndarray) -> np.ndarray:
+    return np.packbits(signs, axis=1).view(np.uint64)
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:

@@ -86,8 +86,11 @@ def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the embeddings of one label that have a cosine of at least 0.93."""
-    return near_duplicate_vectors(table(spark, data_dir, "embeddings"), threshold=0.93, group_column="label")
+    """Group the embeddings of one label that have a cosine of at least 0.93.
+
+    A pair right at that cosine is missed once in a thousand times, and a closer one far more rarely.
+    """
+    return near_duplicate_vectors(table(spark, data_dir, "embeddings"), 0.93, group_column="label", miss_rate=1e-3)
 
 
 def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
