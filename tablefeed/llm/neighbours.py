@@ -1,9 +1,12 @@
 """The largest inner products for a set of queries, by a block matrix join on int8 codes.
 
-Queries and candidates are cut into blocks, and a task multiplies the 8-bit codes of one block of
-each. The rounding errors bound how far every product can be from the true one. Only candidates
-that could be among a query's best are recomputed in double precision, so none is missed, and a
-heap for each query merges the best of all tiles.
+Every vector is quantised once, and only its 8-bit codes go to the tiles. A task holds a block of queries and
+streams a block of candidates past it. The rounding errors bound how far each product can be from the
+true one, so a query keeps only a shortlist of the candidates that may still be among its best. Floats are
+fetched for those that survive all tiles, and a heap for each query merges their exact scores.
+
+Among very many near copies the bounds rule nobody out, and a shortlist overflows. Those queries alone are
+searched again in tiles that carry the floats, where survivors are scored on the spot. So none is missed.
 """
 
 from __future__ import annotations
@@ -17,19 +20,28 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablefeed.llm.frames import map_batches, map_groups, stage
+from tablefeed.llm.frames import Batches, map_batches, map_groups, stage
 from tablefeed.llm.ragged import Ragged, numbers
-from tablefeed.llm.vectors import matrix, usable_vectors
-from tablefeed.plans.staging import shuffle_tasks
+from tablefeed.llm.vectors import digest_of, matrix, usable_vectors
+from tablefeed.plans.joins import lookup, salted_join
+from tablefeed.plans.staging import pin_with_totals, shuffle_tasks
 
-# A block holds at most about this many components.
+# A block of queries takes about this much of a task's memory, with its shortlists.
+QUERY_BLOCK_BYTES = 2**27
+# A shortlist has room for this many candidates for each one that is wanted.
+SHORTLIST = 4
+# A block of floats holds at most about this many components.
 BLOCK_COMPONENTS = 2**20
 
+_PACK_VECTORS = 2048
+_QUERIES_AT_ONCE = 128
 _PRODUCTS_AT_ONCE = 2**19
 _TILE = ["length", "query_block", "candidate_block"]
+_BOUNDS = "query_id long, vec_id long, lower double, upper double, fills_list boolean"
 _LISTS = "query_id long, ids array<long>, scores array<double>"
 _NEIGHBOURS = "query_id long, rank int, vec_id long, score double"
 
@@ -42,27 +54,28 @@ def nearest_neighbours(
     Ties go to the smaller id. A candidate with the query's own id or of another length is passed
     over, so a query may get fewer than ``k`` rows or none. A vector that is null, zero or has a null
     or non-finite component takes no part, and neither does a row without an id. Of rows that share
-    an id the smallest usable vector counts. Other columns are ignored.
+    an id the smallest usable vector counts. Other columns are ignored, and an empty side gives no rows.
     """
     if k < 1:
         raise ValueError("k must be positive")
-    sides = [stage(usable_vectors(side, id_column, vector_column), "vectors") for side in (queries, candidates)]
-    sizes = [side.agg(F.sum(F.size("vector"))).first()[0] or 1 for side in sides]
-    # Blocks are made smaller than they may be until every task has a tile.
-    components = min(BLOCK_COMPONENTS, math.sqrt(sizes[0] * sizes[1] / shuffle_tasks(queries.sparkSession)))
-    blocks = [math.ceil(size / max(components, 1024)) for size in sizes]
+    asked, known = (stage(usable_vectors(side, id_column, vector_column), "vectors") for side in (queries, candidates))
+    known = _without_spare_copies(known, k + 1)
 
-    def dealt(own: int) -> DataFrame:
-        return sides[own].select(
-            "*",
-            F.lit(own == 0).alias("is_query"),
-            F.size("vector").alias("length"),
-            F.pmod(F.hash("vec_id"), F.lit(blocks[own])).alias(_TILE[1 + own]),
-            F.explode(F.sequence(F.lit(0), F.lit(blocks[1 - own] - 1))).alias(_TILE[2 - own]),
-        )
-
-    tiles = dealt(0).unionByName(dealt(1))
-    best = map_groups(tiles, _TILE, lambda tile: _search(tile, k), _LISTS)
+    all_tiles = Window.partitionBy("query_id")
+    by_lower = all_tiles.orderBy(F.desc("lower")).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    survivors, totals = pin_with_totals(
+        _shortlists(asked, known, k)
+        .withColumn("cut", F.nth_value("lower", k).over(by_lower))
+        .where(F.coalesce(F.col("upper") >= F.col("cut"), F.lit(True)))
+        .select("query_id", "vec_id", F.max("fills_list").over(all_tiles).alias("overflows")),
+        overflowing=F.count_if("overflows"),
+    )
+    # A long vector can be a survivor for nearly every query.
+    fetched = salted_join(survivors.where(~F.col("overflows")), known, ["vec_id"], "query_id")
+    best = map_batches(fetched.join(asked.toDF("query_id", "query"), "query_id"), _rescore, _LISTS)
+    if totals["overflowing"]:
+        crowded = survivors.where("overflows").select(F.col("query_id").alias("vec_id")).distinct()
+        best = best.union(_search_floats(stage(asked.join(crowded, "vec_id", "left_semi"), "crowded"), known, k))
     by_query = best.repartition("query_id").sortWithinPartitions("query_id")
     return map_batches(by_query, lambda batches: _merge(batches, k), _NEIGHBOURS)
 
@@ -84,18 +97,168 @@ class Quantised(NamedTuple):
         # The second term covers the rounding of double arithmetic itself.
         return cls(codes, scales, norms, errors + 1e-12 * norms)
 
-    def rows(self, chosen: slice) -> Quantised:
+    def rows(self, chosen: slice | np.ndarray) -> Quantised:
         return Quantised(*(part[chosen] for part in self))
 
+    def code_products(self, others: Quantised) -> np.ndarray:
+        """NumPy has fast products only for floats, which hold these sums of integers exactly."""
+        exact = np.float32 if self.codes.shape[1] * 127**2 < 2**24 else np.float64
+        return self.codes.astype(exact, copy=False) @ others.codes.astype(exact, copy=False).T
+
+    def may_reach(self, others: Quantised, cuts: np.ndarray) -> np.ndarray:
+        """A quick test, with the others' largest errors, which every product passes whose upper bound reaches a cut."""
+        products, widest = self.code_products(others), others.scales.max()
+        products *= (others.scales / widest).astype(products.dtype)
+        longest = others.norms.max()
+        # The last term covers the rounding to single precision.
+        errors = self.errors * longest + (self.norms + self.errors) * (others.errors.max() + 1e-6 * longest)
+        with np.errstate(over="ignore"):
+            return products >= ((cuts - errors) / self.scales / widest).astype(products.dtype)[:, None]
+
     def bounds(self, others: Quantised) -> tuple[np.ndarray, np.ndarray]:
         """Lower and upper bounds of all inner products with other vectors, by the Cauchy-Schwarz inequality."""
-        # NumPy has fast products only for floats, which hold these sums of integers exactly.
-        exact = np.float32 if self.codes.shape[1] * 127**2 < 2**24 else np.float64
-        products = (self.codes.astype(exact) @ others.codes.astype(exact).T) * np.outer(self.scales, others.scales)
+        products = self.code_products(others) * np.outer(self.scales, others.scales)
         errors = np.outer(self.errors, others.norms) + np.outer(self.norms + self.errors, others.errors)
         return products - errors, products + errors
 
 
+class _Shortlists:
+    """For each query of a block, the candidates with the highest upper bounds so far, and the cut they must reach."""
+
+    def __init__(self, query_ids: np.ndarray, queries: Quantised, k: int):
+        self.query_ids, self.queries, self.k, self.width = query_ids, queries, k, _shortlist_width(k)
+        self.cuts = np.full(len(query_ids), -np.inf)
+        self.lower, self.upper = np.full((2, len(query_ids), self.width), -np.inf)
+        self.ids = np.zeros((len(query_ids), self.width), np.int64)
+
+    def offer(self, ids: np.ndarray, candidates: Quantised) -> None:
+        candidates = candidates._replace(codes=candidates.codes.astype(np.float32))
+        for start in range(0, len(self.query_ids), _QUERIES_AT_ONCE):
+            some = slice(start, start + _QUERIES_AT_ONCE)
+            passes = self.queries.rows(some).may_reach(candidates, self.cuts[some])
+            rows, columns = start + np.flatnonzero(passes.any(axis=1)), np.flatnonzero(passes.any(axis=0))
+            lower, upper = self.queries.rows(rows).bounds(candidates.rows(columns))
+            is_own = self.query_ids[rows, None] == ids[columns]
+            lower[is_own] = upper[is_own] = -np.inf
+            highest = np.argpartition(np.hstack([self.upper[rows], upper]), -self.width, axis=1)[:, -self.width :]
+            offered = (lower, upper, np.broadcast_to(ids[columns], lower.shape))
+            for kept, new in zip((self.lower, self.upper, self.ids), offered):
+                kept[rows] = np.take_along_axis(np.hstack([kept[rows], new]), highest, axis=1)
+            self.cuts[rows] = np.maximum(self.cuts[rows], np.partition(self.lower[rows], -self.k, axis=1)[:, -self.k])
+
+    def survivors(self) -> list[pa.RecordBatch]:
+        """Whoever was pushed off a full list has no higher bound than its last entry, which ``fills_list`` marks."""
+        rows, columns = np.nonzero((self.upper >= self.cuts[:, None]) & (self.upper > -np.inf))
+        ids, lower, upper = (part[rows, columns] for part in (self.ids, self.lower, self.upper))
+        found = [self.query_ids[rows], ids, lower, upper, upper == self.upper.min(axis=1)[rows]]
+        return pa.table(found, ["query_id", "vec_id", "lower", "upper", "fills_list"]).to_batches(2**16)
+
+
+def _shortlist_width(k: int) -> int:
+    return SHORTLIST * (k + 1)
+
+
+def _without_spare_copies(vectors: DataFrame, copies: int) -> DataFrame:
+    """Ties go to the smaller id, so only the first few copies of a vector can be anyone's neighbours.
+
+    Spark applies the limit on the map side too, so a group of copies does not meet in one task.
+    """
+    digested = vectors.select("vec_id", digest_of(F.col("vector")).alias("digest"))
+    place = F.row_number().over(Window.partitionBy("digest").orderBy("vec_id"))
+    lasts = digested.withColumn("place", place).where(F.col("place") == copies).selectExpr("digest", "vec_id AS last")
+    marked = lookup(vectors.withColumn("digest", digest_of(F.col("vector"))), lasts, ["digest"], "vec_id", "left")
+    return stage(marked.where(F.coalesce(F.col("vec_id") <= F.col("last"), F.lit(True)))["vec_id", "vector"], "known")
+
+
+def _shortlists(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
+    """The bounds of each query's survivors in each tile. There are no more tiles than memory and tasks call for."""
+    tasks, (rows, components) = shuffle_tasks(queries.sparkSession), _sizes(queries)
+    query_bytes = components + 24 * _shortlist_width(k) * rows
+    query_blocks = math.ceil(max(query_bytes / QUERY_BLOCK_BYTES, min(math.sqrt(tasks), rows / _QUERIES_AT_ONCE), 1))
+    blocks = [query_blocks, math.ceil(min(tasks / query_blocks, 1 + candidates.count() // (8 * _PACK_VECTORS)))]
+
+    def packs(side: DataFrame, size: int) -> DataFrame:
+        return map_batches(side, lambda batches: _pack(batches, size), "vec_id long, length int, pack binary")
+
+    tiles = _dealt([packs(queries, _QUERIES_AT_ONCE), packs(candidates, _PACK_VECTORS)], blocks, F.col("length"))
+    tiles = tiles.repartitionById(math.prod(blocks), F.col("query_block") * blocks[1] + F.col("candidate_block"))
+    return map_batches(tiles.sortWithinPartitions(*_TILE, F.desc("is_query")), lambda rows: _scan(rows, k), _BOUNDS)
+
+
+def _search_floats(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
+    sizes = [max(_sizes(side)[1], 1) for side in (queries, candidates)]
+    # Blocks are made smaller than they may be until every task has a tile.
+    components = min(BLOCK_COMPONENTS, math.sqrt(sizes[0] * sizes[1] / shuffle_tasks(queries.sparkSession)))
+    blocks = [math.ceil(size / max(components, 1024)) for size in sizes]
+    tiles = _dealt([queries, candidates], blocks, F.size("vector"))
+    return map_groups(tiles, _TILE, lambda tile: _search(tile, k), _LISTS)
+
+
+def _sizes(vectors: DataFrame) -> tuple[int, int]:
+    return vectors.agg(F.count("*"), F.coalesce(F.sum(F.size("vector")), F.lit(0))).first()
+
+
+def _dealt(sides: list[DataFrame], blocks: list[int], length: Column) -> DataFrame:
+    """Each row of the queries and of the candidates in its own block, once for every block of the other side."""
+
+    def deal(own: int) -> DataFrame:
+        return sides[own].withColumn("length", length).select(
+            "*",
+            F.lit(own == 0).alias("is_query"),
+            F.pmod(F.hash("vec_id"), F.lit(blocks[own])).alias(_TILE[1 + own]),
+            F.explode(F.sequence(F.lit(0), F.lit(blocks[1 - own] - 1))).alias(_TILE[2 - own]),
+        )
+
+    return deal(0).unionByName(deal(1))
+
+
+def _layout(length: int) -> np.dtype:
+    return np.dtype([("id", "<i8"), ("codes", "i1", (length,)), *((name, "<f8") for name in Quantised._fields[1:])])
+
+
+def _by_length(batches: Batches) -> Iterator[tuple[int, pa.RecordBatch]]:
+    for batch in batches:
+        lengths = numbers(pc.list_value_length(batch["vector"]))
+        yield from ((length, batch.filter(lengths == length)) for length in np.unique(lengths).tolist())
+
+
+def _pack(batches: Batches, size: int) -> Batches:
+    """Quantised vectors, so many to a row, which goes by the id of its first."""
+    for length, batch in _by_length(batches):
+        parts = [numbers(batch["vec_id"]), *Quantised.of(matrix(batch["vector"]))]
+        records = np.rec.fromarrays(parts, _layout(length))
+        packs = [records[start : start + size].tobytes() for start in range(0, len(records), size)]
+        lengths = np.full(len(packs), length, np.int32)
+        yield pa.record_batch({"vec_id": parts[0][::size], "length": lengths, "pack": packs})
+
+
+def _unpack(packed: bytes, length: int) -> tuple[np.ndarray, Quantised]:
+    records = np.frombuffer(packed, _layout(length))
+    return records["id"].copy(), Quantised(*(records[name].copy() for name in Quantised._fields))
+
+
+def _scan(batches: Batches, k: int) -> Batches:
+    """Work through tiles, each of which comes with its queries first."""
+    rows = (batch[row : row + 1].to_pylist()[0] for batch in batches for row in range(len(batch)))
+    for (length, *_), tile in groupby(rows, itemgetter(*_TILE)):
+        shortlists = None
+        for is_query, packs in groupby(tile, itemgetter("is_query")):
+            if is_query:
+                shortlists = _Shortlists(*_unpack(b"".join(row["pack"] for row in packs), length), k)
+            elif shortlists:
+                for row in packs:
+                    shortlists.offer(*_unpack(row["pack"], length))
+                yield from shortlists.survivors()
+
+
+def _rescore(batches: Batches) -> Batches:
+    """The exact score of each pair of a query and a survivor, as a list of one."""
+    for _, pairs in _by_length(batches):
+        columns = numbers(pairs["vec_id"]), (matrix(pairs["vector"]) * matrix(pairs["query"])).sum(axis=1)
+        lists = (Ragged(values, np.arange(len(pairs) + 1)).to_lists() for values in columns)
+        yield pa.record_batch([pairs["query_id"], *lists], ["query_id", "ids", "scores"])
+
+
 def _search(tile: pa.Table, k: int) -> pa.Table:
     """Each query's best candidates in a tile, best first."""
     ids, vectors, is_query = numbers(tile["vec_id"]), matrix(tile["vector"]), numbers(tile["is_query"])

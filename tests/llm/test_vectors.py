@@ -73,6 +73,37 @@ def test_neighbours_are_those_of_scoring_all_pairs(spark, monkeypatch, component
     assert rows_of(nearest_neighbours(table.where(F.col("vec_id") % 2 == 0), table, 20)) == expected
 
 
+@pytest.fixture(scope="module")
+def planted(spark, tmp_path_factory):
+    """A table with pairs on both sides of 0.93, more near copies than a shortlist holds, and as many exact ones."""
+    dice, folder = np.random.default_rng(1), tmp_path_factory.mktemp("planted")
+    lone = dice.standard_normal((2500, 64))
+    near = [lone[:1000] + 0.38 * dice.standard_normal((1000, 64)), lone[0] + 1e-4 * dice.standard_normal((300, 64))]
+    vectors = dice.permutation(np.concatenate([lone, *near, [lone[1]] * 300])).astype(np.float32)
+    rows = frame(spark, SCHEMA, [(index, vector, 0) for index, vector in enumerate(vectors.tolist())])
+    rows.write.parquet(f"{folder}/embeddings.parquet")
+    return str(folder), vectors.astype(float)
+
+
+def test_the_query_finds_nearly_all_planted_links_and_no_other(spark, planted):
+    unit = planted[1] / np.linalg.norm(planted[1], axis=1, keepdims=True)
+    expected = (unit @ unit.T >= 0.93).sum(axis=1) - 1
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
+        found = np.array(rows_of(queries.embedding_groups(spark, planted[0]), "vec_id", "n_links"))[:, 1]
+    assert (found <= expected).all() and (found == expected)[expected > 1].all()
+    assert found[expected == 1].mean() >= 0.99 and (expected == 1).sum() > 1000
+
+
+def test_queries_among_many_copies_get_exact_neighbours_across_tiles(spark, planted, monkeypatch):
+    monkeypatch.setattr(neighbours, "_PACK_VECTORS", 100)
+    vectors, expected = planted[1], []
+    for query in range(0, len(vectors), 20):
+        scores = (vectors * vectors[query]).sum(axis=1)
+        best = [other for other in np.argsort(-scores, kind="stable")[:21].tolist() if other != query][:20]
+        expected += [(query, rank, other, scores[other]) for rank, other in enumerate(best, 1)]
+    assert rows_of(queries.top_inner_products(spark, planted[0])) == expected
+
+
 def test_empty_tables_give_no_rows(spark):
     empty, one = frame(spark, SCHEMA, []), frame(spark, SCHEMA, [(1, [1.0], 0)])
     assert rows_of(near_duplicate_vectors(empty, 0.9)) == []
