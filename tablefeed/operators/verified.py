@@ -55,7 +55,8 @@ def verified_replay(
         return lookup(rows, wanted, CONSUMER, first).where(overlaps).drop("_ranges")
 
     sent = pin(asked_for(_as_runs(records, repairs), "first_offset", "last_offset"))
-    found = reread(sent.select(*CONSUMER, *WINDOW).distinct())
+    windows = sent.groupBy(*RECORD).agg(*(F.max(name).alias(name) for name in ("window_id", "window_end_ms")))
+    found = reread(windows)
     keys = repairs.select(*RECORD, "row_id", F.col("row_offset").alias("_repair"))
     marked = lookup(found, keys, [*RECORD, "row_id"], "row_id", "left").withColumns(
         {"repaired": F.col("_repair").isNotNull(), "row_digest": message_digest(encode_row(F.col("row")))}

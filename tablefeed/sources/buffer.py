@@ -74,9 +74,9 @@ class MessageBuffer(Sink):
         discard(spark, self._commit_file(committed))
 
         segments = self._segments()
-        if offset not in segments:
-            cut = segments[min(last for last in segments if last > offset)]
-            rest = slice_feed(spark.read.parquet(cut), offset)
+        cut = min((last for last in segments if last >= offset), default=offset)
+        if cut > offset:
+            rest = slice_feed(spark.read.parquet(segments[cut]), offset)
             self._store(rest, f"{self.consumer.label}-{offset + 1:020d}-rest")
         for folder in self._spent(offset):
             discard(spark, folder)

@@ -44,7 +44,11 @@ def balanced_slices(
         ranked = f"SELECT ROW_NUMBER() OVER () AS row_rank, {listed} FROM {in_order}"
     found = fetch(f"SELECT * FROM ({ranked}) ranked WHERE row_rank IN ({', '.join(map(str, ranks))})")
 
-    cuts = [[_literal(value) for value in row[1:]] for row in sorted(found, key=lambda row: row[0])]
+    values = [row[1:] for row in sorted(found, key=lambda row: row[0])]
+    # Times that are finer than a microsecond arrive cut, which can swap two rows. Only the database can order text.
+    if not any(isinstance(value, str) for row in values for value in row):
+        values.sort(key=lambda row: [(value is not None, value) for value in row])
+    cuts = [list(map(_literal, row)) for row in values]
     depth = min((len(list(takewhile(bool, cut))) for cut in cuts), default=0)
     cuts = list(dict.fromkeys(tuple(zip(columns, cut[:depth])) for cut in cuts if depth))
     lower, upper = ["1 = 1", *map(_from, cuts)], [*map(_before, cuts), "1 = 1"]

@@ -24,6 +24,9 @@ from tablefeed.plans.numbering import number_rows
 from tablefeed.settings import IDENTIFIER, QUALIFIED_NAME, check_at_least, checked, dates_between, second_text
 from tablefeed.sources.slices import balanced_slices
 
+# Up to so many days are asked for by name. For more, one listing of the table's folder is cheaper.
+FEW_DAYS = 32
+
 
 class Table(Protocol):
     """Anything that can return its rows of a time range."""
@@ -99,11 +102,12 @@ class FileTable:
         """The top-level folders of the days in range. If there are none, the newest one still gives the columns."""
         if not self.date_column:
             return []
-        wanted = (f"{self.path}/{self.date_column}={day}" for day in dates_between(low_ms, high_ms))
-        if found := [folder for folder in wanted if exists(spark, folder)]:
-            return found
-        days = [name for name in list_names(spark, self.path) if re.fullmatch(f"{self.date_column}=[0-9-]+", name)]
-        return [f"{self.path}/{name}" for name in days[-1:]]
+        wanted = [f"{self.date_column}={day}" for day in dates_between(low_ms, high_ms)]
+        found = [name for name in wanted if exists(spark, f"{self.path}/{name}")] if len(wanted) <= FEW_DAYS else []
+        if not found:
+            days = [name for name in list_names(spark, self.path) if re.fullmatch(f"{self.date_column}=[0-9-]+", name)]
+            found = sorted(set(days) & set(wanted)) or days[-1:]
+        return [f"{self.path}/{name}" for name in found]
 
 
 @dataclass(frozen=True)

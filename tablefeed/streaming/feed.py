@@ -99,7 +99,7 @@ class Feed:
         """Move the consumer to this feed's size and jump, and return its new windows, which count from 0 again.
 
         The first starts where the last one read has ended, so no time is skipped, and offsets go on. Earlier
-        records stay as they are. From now on it is a start with the old windows that is refused.
+        records stay as they are. From now on it is a start with the old windows that is refused. Stop the feed first.
         """
         return change_series(self.ledger, self.spec)
 

@@ -58,6 +58,19 @@ def test_configured_feeds_catch_up_report_their_positions_and_replay(spark, conf
     assert offsets("some") == [0, 1, 1, 2, 2]
 
 
+def test_a_buffer_is_committed_and_its_windows_are_changed(spark, config, tmp_path, capsys):
+    config.write_text(config.read_text().replace("topicFolder", "bufferFolder").partition("[[feeds]]")[0])
+    cli.main(["catch-up", str(config), "--clock", "2024-01-01 00:07"])
+    cli.main(["commit", str(config), "ticks", "3"])
+    assert rows_of(load(spark, [f"{tmp_path}/topics"], "row_offset bigint")) == [(4,), (5,)]
+    with pytest.raises(SystemExit, match="2"):
+        cli.main(["commit", str(config), "ticks", "2"])
+    config.write_text(f'{config.read_text()}windowSize = "1 hour"')
+    cli.main(["change-windows", str(config), "ticks"])
+    cli.main(["expired", str(config)])
+    assert capsys.readouterr().out == "the new windows start at 2024-01-01 00:02:00 UTC\n"
+
+
 def test_one_bad_entry_stops_all_feeds_before_anything_is_read(config, tmp_path, capsys):
     config.write_text(config.read_text().replace("2 minutes", "2 days"))
     with pytest.raises(SystemExit, match="2"):
