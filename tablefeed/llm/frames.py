@@ -105,7 +105,9 @@ def replace_column(
                 yield pa.record_batch([*part.columns[1:], *function(part.column(0))], schema.names)
                 pa.default_memory_pool().release_unused()
 
-    return map_batches(rows.select(named(column), *(named(field.name) for field in kept)), apply, schema)
+    # PySpark looks the input columns up by name, and would take a dot in one for a field.
+    others = (named(field.name).alias(spare_name()) for field in kept)
+    return map_batches(rows.select(named(column).alias("replaced"), *others), apply, schema)
 
 
 def map_groups(rows: DataFrame, key: list[str], function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:

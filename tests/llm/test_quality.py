@@ -102,7 +102,7 @@ def test_the_query_has_textbook_perplexities_and_exact_quantiles_and_agrees_with
         own = sorted(other.perplexity for other in trusted if other.lang == row.lang)
         assert row.perplexity == pytest.approx(math.exp(-sum(logs) / len(logs)))
         assert row.limit == 1.5 * own[-(-99 * len(own) // 100) - 1]
-        assert row.repetition == sum(a == b == c for a, b, c in zip(words, words[1:], words[2:])) / len(words)
+        assert row.repetition == sum(word == before for word, before in zip(words[1:], words)) / len(words)
     assert len({row.limit for row in rows}) == len({row.lang for row in rows})
     assert not any(row.kept for row in rows if row.quality == 0)
     assert sum(row.kept for row in rows if row.quality) >= 0.95 * sum(row.quality or 0 for row in rows)
