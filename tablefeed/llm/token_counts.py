@@ -27,7 +27,8 @@ def with_token_counts(docs: DataFrame, tokenizer_file: str, text_column: str = "
 
     Nothing is added, cut off or padded, and an added token's string inside a text counts as one.
     A null or empty text has 0 tokens. Every row stays, repeated ones too, and an earlier
-    ``n_tokens`` is replaced. Nothing is shuffled.
+    ``n_tokens`` is replaced. Nothing is shuffled. Each rank that applies takes a pass over its pre-token, so
+    a single one of 400 KB, such as a blob without spaces, costs some eight seconds.
     """
     vocabulary = read_vocabulary(tokenizer_file)
     _check(json.loads(vocabulary))
