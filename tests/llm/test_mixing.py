@@ -117,7 +117,7 @@ def test_the_query_matches_a_plain_classifier_and_a_dense_solver(spark, sample_t
     for row, (_, _, text) in zip(words, docs):
         for word, count in Counter(text.encode().lower().split()).items():
             row[xxhash.xxh3_64_intdigest(word) % FEATURES] += count
-    counts = np.array([words[[(i,) in trusted and lang == each for i, lang, _ in docs]].sum(axis=0) for each in domains])
+    counts = np.array([[(doc_id,) in trusted and lang == each for doc_id, lang, _ in docs] for each in domains]) @ words
     likelihoods = (counts + SMOOTHING) / (counts + SMOOTHING).sum(axis=1, keepdims=True)
     tokens = words.sum(axis=1)
     logits = np.log(counts.sum(axis=1)) + words @ np.log(likelihoods).T / np.sqrt(tokens)[:, None]
