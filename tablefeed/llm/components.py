@@ -7,6 +7,7 @@ and then moves every link on to the smallest parent of its parent. Chains shorte
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,15 +22,17 @@ from tablefeed.plans.staging import pin, pin_with_totals
 LINKS = "node long, parent long"
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, links_at_once: int = 2**19) -> DataFrame:
     """``node`` and ``component_id``, the smallest node that it reaches, for all but those smallest nodes.
 
-    ``links`` has two columns of ids, in any order and with any repeats. Each pass is checkpointed.
+    ``links`` has two columns of ids, in any order and with any repeats. Each pass is checkpointed. A task
+    holds about ``links_at_once`` links, however large its partition is.
     """
-    links = pin(links.toDF("node", "parent"))
+    links, contract = pin(links.toDF("node", "parent")), partial(_contract, most=links_at_once)
     while True:
-        # The first contraction leaves a node one link from each task, so a hub cannot crowd the second.
-        links = pin(map_batches(map_batches(links, _contract, LINKS).repartition("node"), _contract, LINKS))
+        # The first contraction leaves a node one link from each portion, so a hub cannot crowd the second.
+        by_node = map_batches(links, contract, LINKS).repartition("node").sortWithinPartitions("node")
+        links = pin(map_batches(by_node, contract, LINKS))
         lowest = links.groupBy(F.col("node").alias("parent")).agg(F.min(links.parent).alias("grandparent"))
         links, totals = pin_with_totals(lookup(links, lowest, ["parent"], "node", "left"), deep=F.count("grandparent"))
         if not totals["deep"] and links.groupBy("node").count().where(F.col("count") > 1).isEmpty():
@@ -51,8 +54,20 @@ def stars(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return nodes[is_leaf], nodes[root[is_leaf]]
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if found := list(batches):
-        links = pa.Table.from_batches(found)
+def portions(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.Table]:
+    """Links in tables of about ``most`` rows. A table ends only where ``node`` changes."""
+    held, size = [], 0
+    for batch in (each[start : start + most] for each in batches for start in range(0, len(each), most)):
+        if size >= most and (others := np.flatnonzero(numbers(batch["node"]) != held[-1]["node"][-1].as_py())).size:
+            yield pa.Table.from_batches([*held, batch[: others[0]]])
+            held, size, batch = [], 0, batch[others[0] :]
+        held.append(batch)
+        size += len(batch)
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _contract(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
+    for links in portions(batches, most):
         nodes, parents = stars(numbers(links["node"]), numbers(links["parent"]))
         yield from pa.table({"node": nodes, "parent": parents}).to_batches(2**16)
