@@ -19,9 +19,12 @@ from pyspark.sql.types import StructType, TimestampNTZType
 from tablefeed.files import exists, list_names
 from tablefeed.functions.instants import floor_div, from_ms, to_micros
 from tablefeed.functions.json_rows import decode_row, encode_row, named
+from tablefeed.operators.offsets import count_per_window
 from tablefeed.operators.rows import before_or_untimed, time_of, time_range_filter, whole_row
+from tablefeed.operators.windows import assign_windows
 from tablefeed.plans.numbering import number_rows
-from tablefeed.settings import IDENTIFIER, QUALIFIED_NAME, check_at_least, checked, dates_between, second_text
+from tablefeed.settings import IDENTIFIER, QUALIFIED_NAME, Windows, check_at_least, checked, dates_between, second_text
+from tablefeed.sources.counts import count_windows
 from tablefeed.sources.slices import balanced_slices
 
 # Up to so many days are asked for by name. For more, one listing of the table's folder is cheaper.
@@ -42,6 +45,9 @@ class Table(Protocol):
         Each slice is a read of its own, and holds a like share of the rows in the order of time and key.
         """
 
+    def window_counts(self, spark: SparkSession, time_column: str, windows: Windows, ids: range) -> list[int]:
+        """The number of rows in each of the windows ``ids``, in their order."""
+
 
 def check_scan(time_column: str, low_ms: int, high_ms: int) -> None:
     """Refuse an unsafe column name or a negative bound, before anything is read."""
@@ -91,6 +97,9 @@ class FileTable:
         rows = self._reader(spark).load(self.path)
         return _history(replace(self, schema=rows.schema), self._shown(rows), time_column, key_columns, cut_ms, slices)
 
+    def window_counts(self, spark: SparkSession, time_column: str, windows: Windows, ids: range) -> list[int]:
+        return _counted_by_spark(self, spark, time_column, windows, ids)
+
     def _reader(self, spark: SparkSession) -> DataFrameReader:
         reader = spark.read.format(self.format).options(**{"mergeSchema": "true", **self.options})
         return reader.schema(self.schema) if self.schema else reader
@@ -130,6 +139,9 @@ class CatalogTable:
         spark.catalog.refreshTable(self.name)
         return _history(self, spark.table(self.name), time_column, key_columns, cut_ms, slices)
 
+    def window_counts(self, spark: SparkSession, time_column: str, windows: Windows, ids: range) -> list[int]:
+        return _counted_by_spark(self, spark, time_column, windows, ids)
+
 
 @dataclass(frozen=True)
 class JdbcTable:
@@ -185,6 +197,19 @@ class JdbcTable:
         sliced = _as_slice(before_or_untimed(rows, time_column, cut_ms), F.spark_partition_id())
         return sliced.coalesce(self.connections)
 
+    def window_counts(self, spark: SparkSession, time_column: str, windows: Windows, ids: range) -> list[int]:
+        """The database counts, unless the times are dates or have a zone, which databases compare with text unalike."""
+        check_scan(time_column, *windows.span(ids))
+        table = self._read(spark, self.name)
+        if not isinstance(table.select(named(time_column)).schema[0].dataType, TimestampNTZType):
+            return _counted_by_spark(self, spark, time_column, windows, ids)
+
+        def fetch_all(statements: list[str]) -> list[Sequence]:
+            answers = (self._read(spark, f"({statement}) answer") for statement in statements)
+            return reduce(DataFrame.union, answers).coalesce(self.connections).collect()
+
+        return count_windows(fetch_all, self.name, self._quoted(time_column, table.columns), windows, ids)
+
     def _balanced(
         self, spark: SparkSession, schema: StructType, condition: str, order: Sequence[str], slices: int
     ) -> list[str]:
@@ -211,6 +236,13 @@ class JdbcTable:
         return f"{quote}{spelled}{quote}"
 
 
+def _counted_by_spark(table: Table, spark: SparkSession, time_column: str, windows: Windows, ids: range) -> list[int]:
+    """:meth:`Table.window_counts` from a scan of the time column alone."""
+    times = table.scan(spark, time_column, *windows.span(ids)).select(named(time_column))
+    counts = count_per_window(assign_windows(times, time_column, windows, ids), ids)
+    return [count for _, count in sorted(counts.collect())]
+
+
 def _history(
     table: Table, rows: DataFrame, time_column: str, key_columns: Sequence[str], cut_ms: int, slices: int
 ) -> DataFrame:

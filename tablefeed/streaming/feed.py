@@ -19,11 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablefeed.functions.instants import as_long
-from tablefeed.functions.json_rows import named
 from tablefeed.operators.messages import SIGHTING, batch_puts, feed_messages, packed, snapshot_messages, snapshot_put
-from tablefeed.operators.offsets import count_per_window
 from tablefeed.operators.verified import VerifiedReplay
-from tablefeed.operators.windows import assign_windows
 from tablefeed.plans.staging import pin, scratch, shuffle_tasks
 from tablefeed.plans.tasks import together
 from tablefeed.settings import FeedSpec, InvalidOption, Windows, now_ms
@@ -304,10 +301,9 @@ class _Run:
         spec = self.spec
         if spec.rows_per_batch is None or len(ids) <= 1:
             return [ids] if ids else []
-        rows = self.feed.table.scan(self.feed.spark, spec.time_column, *spec.windows.span(ids))
-        windowed = assign_windows(rows.select(named(spec.time_column)), spec.time_column, spec.windows, ids)
+        counts = self.feed.table.window_counts(self.feed.spark, spec.time_column, spec.windows, ids)
         cuts, taken = [ids.start], 0
-        for window_id, count in sorted(count_per_window(windowed, ids).collect()):
+        for window_id, count in zip(ids, counts):
             if taken and count and taken + count > spec.rows_per_batch:
                 cuts.append(window_id)
                 taken = 0

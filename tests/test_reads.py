@@ -23,6 +23,7 @@ from tablefeed.operators.rows import rows_to_json
 from tablefeed.settings import FeedSpec, Options, Windows
 from tablefeed.sources.arrow_json import json_objects
 from tablefeed.sources.arrow_scans import ParquetScan, scan_from_options
+from tablefeed.sources.counts import BRANCHES, count_windows
 from tablefeed.sources.slices import balanced_slices
 from tablefeed.sources.stream import table_stream
 from tablefeed.sources.tables import FileTable, JdbcTable
@@ -30,8 +31,8 @@ from tablefeed.streaming.config import sharing_reads
 from tablefeed.streaming.feed import catch_up_all
 from tablefeed.streaming.live_table import run_until_caught_up
 from tablefeed.streaming.shared_reads import SharedReads
-from tests.feeds import insert, sent, tick_feed
-from tests.support import START_MS, TICK_FEED, TICK_SCHEMA, at, frame, in_order, ms, rows_of
+from tests.feeds import LEDGER, insert, recorded, sent, tick_feed
+from tests.support import START_MS, TICK_FEED, TICK_SCHEMA, TICKS, at, frame, in_order, ms, rows_of
 
 # A third of the rows are on one instant and a sixth have no time. The keys are far from evenly spread.
 BULK = [(n**3, at(30.25) if n % 3 == 0 else None if n % 6 == 1 else at(n / 7)) for n in range(240)]
@@ -79,6 +80,56 @@ def test_a_database_and_files_cut_their_history_into_the_same_even_slices(spark,
         assert rows_of(table.history(spark, "ts", ["id"], ms(31.9), 12), "slice_no", "row.ts", "row.id") == expected
 
 
+def plain_counts(times: list, windows: Windows, ids: range) -> list[int]:
+    bounds = [[at((edge(each) - START_MS) // 1000) for edge in (windows.start_of, windows.end_of)] for each in ids]
+    timed = [time for time in times if time]
+    return [sum(low <= time < high or time == high and not windows.half_open for time in timed) for low, high in bounds]
+
+
+@settings(deadline=None, max_examples=60, database=None)
+@given(
+    st.lists(st.none() | st.integers(-4, 900).map(lambda halves: at(halves / 2))),
+    st.builds(Windows, st.integers(ms(0), ms(3)), st.integers(1, 5), st.integers(1, 5), half_open=st.booleans()),
+    st.builds(range, st.integers(0, 3), st.integers(0, 400)),
+)
+def test_a_database_counts_windows_of_any_shape_in_few_statements(times, windows, ids):
+    with closing(sqlite3.connect(":memory:")) as database:
+        database.execute("CREATE TABLE t (ts TEXT)")
+        database.executemany("INSERT INTO t VALUES (?)", [(time and str(time),) for time in times])
+
+        def fetch_all(statements):
+            assert len(statements) <= 1 + 2 * len(ids) // BRANCHES**2
+            return [row for statement in statements for row in database.execute(statement)]
+
+        assert count_windows(fetch_all, "t", "ts", windows, ids) == plain_counts(times, windows, ids)
+
+
+@pytest.mark.parametrize(("size_s", "jump_s", "half_open"), [(1, 1, False), (7, 2, True), (1, 3, False)])
+def test_a_database_counts_as_files_do_and_hands_over_no_row(
+    spark, bulk_table, tmp_path, monkeypatch, size_s, jump_s, half_open
+):
+    frame(spark, TICK_SCHEMA, BULK).write.parquet(f"{tmp_path}/t")
+    monkeypatch.delattr(JdbcTable, "scan")
+    windows, ids = Windows(ms(0.4), size_s, jump_s, half_open=half_open), range(1, 300)
+    for table in (bulk_table, FileTable(f"{tmp_path}/t")):
+        assert table.window_counts(spark, "TS", windows, ids) == plain_counts([time for _, time in BULK], windows, ids)
+
+
+def test_a_database_of_dates_is_counted_by_their_midnights(spark, bulk_table):
+    days = frame(spark, "due date", [(date(2024, 1, day),) for day in (1, 2, 2)])
+    days.write.jdbc(bulk_table.url, "dues")
+    halves = Windows(START_MS, size_s=43_200, jump_s=43_200)
+    assert JdbcTable(bulk_table.url, "dues", 1).window_counts(spark, "due", halves, range(4)) == [1, 2, 2, 0]
+
+
+def test_a_database_feed_keeps_its_row_limit_by_the_databases_counts(spark, bulk_table, tmp_path):
+    frame(spark, TICK_SCHEMA, TICKS).write.option("preferTimestampNTZ", True).jdbc(bulk_table.url, "ticks")
+    feed, positions = tick_feed(spark, tmp_path, path=None, url=bulk_table.url, connections=1, rowsPerBatch=3), []
+    replace(feed, on_batch=positions.append).catch_up(ms(600))
+    assert (sent(feed), recorded(feed)) == (TICK_FEED, LEDGER)
+    assert [(position.window_id, position.end_offset) for position in positions] == [(0, 3), (3, 6), (4, 7)]
+
+
 def test_three_groups_read_each_row_of_the_source_once_and_keep_their_offsets(spark, tmp_path):
     rows_read = spark.sparkContext.accumulator(0)
 
