@@ -114,15 +114,14 @@ class TokenStore:
         return _map_shards(self._shards(), unpack, f"doc_id long, start long, ids {ids_type}")
 
     def access(self, start: int, stop: int) -> DataFrame:
-        """``position`` and ``token`` from ``start`` up to ``stop``. Only shards in that range are decoded."""
+        """``position`` and ``token`` from ``start`` up to ``stop``. No other shard's planes are read."""
 
         def read(shard: Shard) -> Iterator[dict]:
             positions = np.arange(max(start - shard.start, 0), min(stop - shard.start, shard.matrix.length))
             for part in np.array_split(positions, len(positions) // 2**16 + 1):
                 yield {"position": shard.start + part, "token": shard.matrix.access(part).astype(np.int32)}
 
-        shards = self._shards().where((F.col("start") < stop) & (F.col("start") + F.col("n_tokens") > start))
-        return _map_shards(shards, read, "position long, token int")
+        return _map_shards(self._shards_between(start, stop), read, "position long, token int")
 
     def counts(self, tokens: Sequence[int]) -> DataFrame:
         """``token`` and its number of ``occurrences``, from two ranks on each plane of each shard."""
@@ -151,6 +150,19 @@ class TokenStore:
         shards = self.spark.read.schema(_SHARD).parquet(f"{self.path}/shards").join(F.broadcast(starts), "writer")
         return shards.withColumn("start", F.col("writer_start") + F.col("start"))
 
+    def _shards_between(self, start: int, stop: int) -> DataFrame:
+        """The shards that hold some positions. The first and last are found from narrow columns, and bound the scan."""
+        stored = self.spark.read.schema(_SHARD).parquet(f"{self.path}/shards")
+        starts = F.broadcast(self.spark.read.schema(_STARTS).parquet(f"{self.path}/starts"))
+        writer, own_start, position = F.col("writer"), F.col("start"), F.col("writer_start") + F.col("start")
+        places = stored.join(starts, "writer").where((position < stop) & (position + F.col("n_tokens") > start))
+        first, last = places.agg(F.min(F.struct(writer, own_start)), F.max(F.struct(writer, own_start))).first()
+        if first is None or stop <= start:
+            return stored.limit(0)
+        from_first = (writer > first.writer) | ((writer == first.writer) & (own_start >= first.start))
+        up_to_last = (writer < last.writer) | ((writer == last.writer) & (own_start <= last.start))
+        return stored.where(from_first & up_to_last).join(starts, "writer").withColumn("start", position)
+
 
 def _map_shards(shards: DataFrame, function: Callable[[Shard], Iterator[dict]], schema: str) -> DataFrame:
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -9,6 +9,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -151,6 +152,27 @@ def test_token_files_hold_every_document_in_id_order_and_can_be_searched(spark,
     assert len(shards) > 8 and sum(shard.matrix.length for shard in shards) == len(whole.values)
 
 
+def test_access_reads_the_planes_of_no_shard_outside_its_range(spark, tmp_path, library):
+    texts = [prose("ka", 40, seed) for seed in range(24)]
+    store = write_tokens(documents(spark, texts), str(tmp_path), queries.TOKENIZER, end_id=2, shard_tokens=1)
+    whole = list(enumerate(token for text in texts for token in [*library(text), 2]))
+    assert rows_of(store.access(-5, 2**40)) == whole
+    assert rows_of(store.access(9, 3)) == rows_of(store.access(len(whole), 2**40)) == []
+
+    # The damage is made up for the test: reading these planes would fail.
+    for file in (tmp_path / "shards").glob("*.parquet"):
+        if Shard.open(str(file)).doc_ids[0] not in (5, 6, 7):
+            planes, content = pq.read_metadata(file).row_group(0).column(5), bytearray(file.read_bytes())
+            begin = planes.dictionary_page_offset or planes.data_page_offset
+            content[begin : begin + 16] = b"\xff" * 16
+            file.write_bytes(content)
+            file.with_name(f".{file.name}.crc").unlink(missing_ok=True)
+    start, stop = (sum(len(library(text)) + 1 for text in texts[:before]) for before in (5, 8))
+    assert rows_of(store.access(start, stop)) == whole[start:stop]
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        store.access(start, stop + 1).collect()
+
+
 def test_token_files_of_no_rows_and_of_repeated_and_null_ids(spark, tmp_path, library):
     empty = write_tokens(documents(spark, []), str(tmp_path / "empty"), queries.TOKENIZER, 2)
     assert rows_of(empty.documents()) == []
