@@ -19,12 +19,22 @@ FetchAll = Callable[[list[str]], Iterable[Sequence]]
 # A statement finds a row's segment by two choices among this many. Databases limit its size and its depth.
 BRANCHES = 16
 
+_SLOTS_PER_DAY = 2 * 86_400
 
-def count_windows(fetch_all: FetchAll, table: str, time: str, windows: Windows, ids: range) -> list[int]:
-    """The number of rows in each of the windows ``ids``, by the quoted column ``time``."""
+
+def count_windows(
+    fetch_all: FetchAll, table: str, time: str, windows: Windows, ids: range, is_date: bool = False
+) -> list[int]:
+    """The number of rows in each of the windows ``ids``, by the quoted column ``time``.
+
+    A date stands for its midnight. Databases differ on comparing one with a time of day, so the bounds
+    move up to the next midnight and are written as dates. That leaves at most one segment for each day.
+    """
     spans = [_slots(windows, window_id) for window_id in ids]
+    if is_date:
+        spans = [tuple(edge + -edge % _SLOTS_PER_DAY for edge in span) for span in spans]
     edges = sorted({edge for span in spans for edge in span})
-    statements = [_statement(table, time, edges, part) for part in _cut(range(len(edges) - 1), BRANCHES**2)]
+    statements = [_statement(table, time, edges, part, is_date) for part in _cut(range(len(edges) - 1), BRANCHES**2)]
     counts = Counter({int(segment): int(rows) for segment, rows in fetch_all(statements)} if statements else {})
     rows_before = dict(zip(edges, accumulate((counts[segment] for segment in range(len(edges))), initial=0)))
     return [rows_before[stop] - rows_before[start] for start, stop in spans]
@@ -36,11 +46,12 @@ def _slots(windows: Windows, window_id: int) -> tuple[int, int]:
     return 2 * start_s, 2 * end_s + (not windows.half_open)
 
 
-def _statement(table: str, time: str, edges: Sequence[int], segments: range) -> str:
+def _statement(table: str, time: str, edges: Sequence[int], segments: range, is_date: bool) -> str:
     """Counts some consecutive segments, of which each lasts from the edge of its number to the next."""
 
     def compared(edge: int, on_second: str, past_second: str) -> str:
-        return f"{time} {past_second if edge % 2 else on_second} '{second_text(edge // 2 * 1000)}'"
+        second = second_text(edge // 2 * 1000)
+        return f"{time} {past_second if edge % 2 else on_second} '{second.split()[0] if is_date else second}'"
 
     def number_among(some: range, step: int) -> str:
         if len(some) == 1:

@@ -14,7 +14,7 @@ from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, TimestampNTZType
+from pyspark.sql.types import DateType, StructType, TimestampNTZType
 
 from tablefeed.files import exists, list_names
 from tablefeed.functions.instants import floor_div, from_ms, to_micros
@@ -198,17 +198,19 @@ class JdbcTable:
         return sliced.coalesce(self.connections)
 
     def window_counts(self, spark: SparkSession, time_column: str, windows: Windows, ids: range) -> list[int]:
-        """The database counts, unless the times are dates or have a zone, which databases compare with text unalike."""
+        """The database counts, unless the times have a zone, which databases compare with text unalike."""
         check_scan(time_column, *windows.span(ids))
         table = self._read(spark, self.name)
-        if not isinstance(table.select(named(time_column)).schema[0].dataType, TimestampNTZType):
+        kind = table.select(named(time_column)).schema[0].dataType
+        if not isinstance(kind, (TimestampNTZType, DateType)):
             return _counted_by_spark(self, spark, time_column, windows, ids)
 
         def fetch_all(statements: list[str]) -> list[Sequence]:
             answers = (self._read(spark, f"({statement}) answer") for statement in statements)
             return reduce(DataFrame.union, answers).coalesce(self.connections).collect()
 
-        return count_windows(fetch_all, self.name, self._quoted(time_column, table.columns), windows, ids)
+        time = self._quoted(time_column, table.columns)
+        return count_windows(fetch_all, self.name, time, windows, ids, isinstance(kind, DateType))
 
     def _balanced(
         self, spark: SparkSession, schema: StructType, condition: str, order: Sequence[str], slices: int
