@@ -8,7 +8,9 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
+from tablefeed.functions.instants import as_long
 from tablefeed.functions.json_rows import decode_row
 from tablefeed.jobs.carrier import CLOCK_MS, HOURS, WEEK_END_MS, WEEK_START_MS, Carrier, output_folder
 from tablefeed.operators.messages import feed_messages
@@ -25,6 +27,7 @@ from tablefeed.streaming import fleet
 from tablefeed.streaming.config import feeds_from_config, sharing_reads
 from tablefeed.streaming.feed import Feed, catch_up_all, drain
 from tablefeed.streaming.landing import Replica
+from tablefeed.streaming.live_table import each_batch
 
 # The time column and the key of each source table.
 SOURCE_COLUMNS = {
@@ -87,6 +90,23 @@ def table_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return spark.read.schema(readings.schema).parquet(f"{out_dir}/readings")
 
 
+def stream_backfill_batches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Backfill a stream of the gate readings a day at a time, with a stop in mid-week, and tell each row's batch."""
+    out_dir = output_folder(spark, out_dir, "stream_backfill_batches")
+    path, landed = Carrier(spark, data_dir).path("gate_readings"), TopicFolder(f"{out_dir}/readings", keep_first=True)
+    options = {"path": path, "timeColumn": "read_at", "startTime": WEEK_START_MS, "windowsPerBatch": 24 * 60}
+
+    def land(rows: DataFrame, batch_no: int) -> None:
+        landed.publish(rows.select(as_long(batch_no).alias("batch_no"), "*"), f"{batch_no:012d}")
+
+    def write(readings: DataFrame) -> DataStreamWriter:
+        return each_batch(readings, out_dir, land)
+
+    for clock_ms in (epoch_ms("2019-04-21 00:05"), CLOCK_MS):
+        drain(stream.start_in_batches(spark, {**options, "asOf": clock_ms}, write, poll="0 seconds"))
+    return spark.read.parquet(*landed.batches(spark).values())
+
+
 def backfill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Send January's events in hourly windows without pausing. A live run can continue from there."""
     options = {"tableName": "events", "startTime": epoch_ms("2024-01-01"), **HOURLY}

@@ -9,7 +9,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import replace
 
 import numpy as np
@@ -18,11 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import IntegralType, LongType, StringType, StructField, StructType
 
 from tablefeed.functions.json_rows import encode_row, named
 from tablefeed.plans.tasks import ship_package
-from tablefeed.settings import InvalidOption, Options, Windows, now_ms
+from tablefeed.settings import DEFAULT_WINDOWS_PER_BATCH, InvalidOption, Options, Windows, check_at_least, now_ms
 from tablefeed.sources.arrow_scans import GAINED, scan_from_options
 from tablefeed.sources.tables import FileTable
 
@@ -35,9 +36,39 @@ def table_stream(
     The columns come from the table unless ``schema`` gives them. A stream's columns are fixed, so one
     that the table gains later appears in the JSON alone, which Python then has to encode until the next
     restart. A batch takes all windows that are due, so a run with the trigger ``availableNow`` ends only
-    once it is caught up. :class:`TableSource` lists the options.
+    once it is caught up. :func:`start_in_batches` divides a long backfill. :class:`TableSource` lists the options.
     """
-    reader = spark.readStream.format(register(spark, TableSource))
+    return _load(spark, TableSource, options, schema, name)
+
+
+def start_in_batches(
+    spark: SparkSession,
+    options: Mapping[str, object],
+    write: Callable[[DataFrame], DataStreamWriter],
+    schema: StructType | str | None = None,
+    name: str = "value",
+    poll: str = "1 second",
+) -> StreamingQuery:
+    """Start the query that ``write`` builds on a :func:`table_stream`, with at most ``windowsPerBatch`` in a batch.
+
+    Each batch is committed on its own, so a failure late in a long backfill costs that batch alone. Batches follow
+    each other until no window is due, and then the query polls. That trigger replaces the writer's, since a bounded
+    one would end after the first batch. For a bounded run give ``asOf``, and stop after ``processAllAvailable``.
+    The limit may change from run to run, and a checkpoint may pass between this function and a plain stream.
+    """
+    limit = Options(options).number("windowsPerBatch", DEFAULT_WINDOWS_PER_BATCH)
+    check_at_least("windowsPerBatch", limit, 1)
+    return write(_load(spark, _LimitedTableSource, options, schema, name)).trigger(processingTime=poll).start()
+
+
+def _load(
+    spark: SparkSession,
+    source: type[TableSource],
+    options: Mapping[str, object],
+    schema: StructType | str | None,
+    name: str,
+) -> DataFrame:
+    reader = spark.readStream.format(register(spark, source))
     reader = reader.option("minTasks", spark.sparkContext.defaultParallelism).options(**options)
     if schema is None and Options(options).text("path"):
         schema = _file_columns(spark, Options(options))
@@ -68,12 +99,12 @@ class TableSource(DataSource):
 
     The table is ``path`` with an optional ``dateColumn`` (Parquet), or ``module``, ``connect`` and
     ``tableName`` (DB-API), timed by ``timeColumn``. The windows are ``startTime``, ``windowSize``,
-    ``windowJump``, ``delay`` and ``bounds``. ``asOf`` stops the clock at an epoch ms, and raising it from
-    run to run divides a long backfill. ``splitBytes`` and ``minTasks``, or ``connections`` and ``keyColumns``,
-    divide the reading. ``windowColumn`` renames ``window_id``, for a table that has a column of that name.
+    ``windowJump``, ``delay`` and ``bounds``. ``asOf`` stops the clock at an epoch ms. ``splitBytes`` and
+    ``minTasks``, or ``connections`` and ``keyColumns``, divide the reading. ``windowColumn`` renames ``window_id``,
+    for a table that has a column of that name.
 
-    A feed's ``windowsPerBatch`` does not apply. Spark does not tell a Python source its trigger and gives
-    a bounded run a single batch, so any limit would end such a run early.
+    ``windowsPerBatch`` applies only under :func:`start_in_batches`, which chooses the trigger. Spark does not tell
+    a Python source its trigger and gives a bounded run a single batch, so any limit would end such a run early.
     """
 
     @classmethod
@@ -96,6 +127,12 @@ class TableSource(DataSource):
         return _RowReader(Options(self.options), schema)
 
 
+class _LimitedTableSource(TableSource):
+    def streamReader(self, schema: StructType) -> DataSourceStreamReader:
+        options = Options(self.options)
+        return _RowReader(options, schema, options.number("windowsPerBatch", DEFAULT_WINDOWS_PER_BATCH))
+
+
 class DueWindowsSource(DataSource):
     """One row for each batch, which names its windows and leaves the reading to ``foreachBatch``.
 
@@ -160,8 +197,8 @@ class _WindowReader(DataSourceStreamReader):
 
 
 class _RowReader(_WindowReader):
-    def __init__(self, options: Options, schema: StructType):
-        super().__init__(options)
+    def __init__(self, options: Options, schema: StructType, windows_per_batch: int | None = None):
+        super().__init__(options, windows_per_batch)
         self.scan = scan_from_options(options)
         self.window_column = schema.names[0]
         self.columns = StructType(schema.fields[1:])

@@ -20,15 +20,15 @@ from pyspark.sql import functions as F
 
 from tablefeed.files import exists
 from tablefeed.operators.rows import rows_to_json
-from tablefeed.settings import FeedSpec, Options, Windows
+from tablefeed.settings import FeedSpec, InvalidOption, Options, Windows
 from tablefeed.sources.arrow_json import json_objects
 from tablefeed.sources.arrow_scans import ParquetScan, scan_from_options
 from tablefeed.sources.counts import BRANCHES, count_windows
 from tablefeed.sources.slices import balanced_slices
-from tablefeed.sources.stream import table_stream
+from tablefeed.sources.stream import start_in_batches, table_stream
 from tablefeed.sources.tables import FileTable, JdbcTable
 from tablefeed.streaming.config import sharing_reads
-from tablefeed.streaming.feed import catch_up_all
+from tablefeed.streaming.feed import catch_up_all, drain
 from tablefeed.streaming.live_table import run_until_caught_up
 from tablefeed.streaming.shared_reads import SharedReads
 from tests.feeds import LEDGER, insert, recorded, sent, tick_feed
@@ -36,6 +36,7 @@ from tests.support import START_MS, TICK_FEED, TICK_SCHEMA, TICKS, at, frame, in
 
 # A third of the rows are on one instant and a sixth have no time. The keys are far from evenly spread.
 BULK = [(n**3, at(30.25) if n % 3 == 0 else None if n % 6 == 1 else at(n / 7)) for n in range(240)]
+QUARTER_DAYS = st.integers(1, 9).map(lambda quarters: 21_600 * quarters)
 
 
 @pytest.fixture(scope="module")
@@ -115,9 +116,27 @@ def test_a_database_counts_as_files_do_and_hands_over_no_row(
         assert table.window_counts(spark, "TS", windows, ids) == plain_counts([time for _, time in BULK], windows, ids)
 
 
-def test_a_database_of_dates_is_counted_by_their_midnights(spark, bulk_table):
+@settings(deadline=None, max_examples=60, database=None)
+@given(
+    st.lists(st.none() | st.integers(-1, 40).map(lambda days: at(86_400 * days))),
+    st.builds(Windows, st.integers(ms(-2), ms(2)), QUARTER_DAYS, QUARTER_DAYS, half_open=st.booleans()),
+    st.builds(range, st.integers(0, 3), st.integers(0, 150)),
+)
+def test_a_database_counts_dates_in_windows_of_any_shape(midnights, windows, ids):
+    with closing(sqlite3.connect(":memory:")) as database:
+        database.execute("CREATE TABLE t (due TEXT)")
+        database.executemany("INSERT INTO t VALUES (?)", [(time and str(time.date()),) for time in midnights])
+
+        def fetch_all(statements):
+            return [row for statement in statements for row in database.execute(statement)]
+
+        assert count_windows(fetch_all, "t", "due", windows, ids, True) == plain_counts(midnights, windows, ids)
+
+
+def test_a_database_of_dates_is_counted_by_their_midnights(spark, bulk_table, monkeypatch):
     days = frame(spark, "due date", [(date(2024, 1, day),) for day in (1, 2, 2)])
     days.write.jdbc(bulk_table.url, "dues")
+    monkeypatch.delattr(JdbcTable, "scan")
     halves = Windows(START_MS, size_s=43_200, jump_s=43_200)
     assert JdbcTable(bulk_table.url, "dues", 1).window_counts(spark, "due", halves, range(4)) == [1, 2, 2, 0]
 
@@ -185,6 +204,36 @@ def test_a_bounded_run_delivers_a_whole_month_also_after_a_crash(spark, tmp_path
     assert spark.read.parquet(f"{tmp_path}/out").count() == 31
 
 
+def test_a_backfill_in_batches_keeps_those_before_a_crash_and_ends_only_when_caught_up(spark, tmp_path):
+    pq.write_table(pa.table({"ts": [at(86_400 * day + 1) for day in range(31)]}), tmp_path / "t.parquet")
+    table = {"path": f"{tmp_path}/t.parquet", "timeColumn": "ts", "startTime": START_MS, "delay": "0 seconds"}
+    daily = {**table, "windowSize": "24 hours", "windowJump": "24 hours"}
+
+    def writer(rows, check: str = "true"):
+        checked = rows.where(f"assert_true({check}) IS NULL").writeStream.trigger(availableNow=True)
+        return checked.options(checkpointLocation=f"{tmp_path}/checkpoint", path=f"{tmp_path}/out")
+
+    def run(days: int, limit: int, check: str = "true") -> list[int]:
+        options = {**daily, "asOf": ms(86_400 * days), "windowsPerBatch": limit}
+        query = start_in_batches(spark, options, lambda rows: writer(rows, check), poll="0 seconds")
+        drain(query)
+        return [batch.numInputRows for batch in query.recentProgress if batch.numInputRows]
+
+    def delivered() -> list[int]:
+        return [window_id for (window_id,) in rows_of(spark.read.parquet(f"{tmp_path}/out"), "window_id")]
+
+    with pytest.raises(StreamingQueryException):
+        run(20, limit=4, check="window_id != 9")
+    assert delivered() == list(range(8))
+    assert run(20, limit=5) == [4, 5, 3]
+    assert run(10, limit=5) == []
+    run_until_caught_up(writer(table_stream(spark, {**daily, "asOf": ms(86_400 * 27)})))
+    assert run(31, limit=3) == [3, 1]
+    assert delivered() == list(range(31))
+    with pytest.raises(InvalidOption):
+        run(31, limit=0)
+
+
 @pytest.mark.parametrize(("above", "listings"), [("", 2), ("depot=a%2Fb/", 3)])
 def test_a_batch_lists_only_its_days_however_long_the_history(tmp_path, monkeypatch, above, listings):
     for day in range(-400, 5):
