@@ -37,6 +37,8 @@ LIGHTEST_DOCUMENT = 2**11
 # The screen counts shingles in buckets of about this many, and a task sends them after gathering this many.
 _BUCKET_SHINGLES = 2**16
 _GATHERED_SHINGLES = 2**19
+# Their owners are added up in shares that are as large as this many buckets.
+_TALLIED_BUCKETS = 2**5
 _CELLS = ["family", "pieces"]
 _COMPARED = ["doc_id", "side", "matches", "shingles", "prefix"]
 _TILE = ["family_0", "piece_0", "family_1", "piece_1"]
@@ -175,6 +177,8 @@ def _own_shingles(texts: DataFrame, rule: _Rule, summaries: DataFrame) -> DataFr
 
     Only one range of hashes is counted, twice as wide as a prefix needs. A document that falls short
     in that range is not lost, but goes on to the full count.
+
+    In a large corpus hardly two shingles of a bucket have the same owner, so owners travel in parcels too.
     """
     share = min(2 * (100 - rule.percent) + 4, 100) / 100
     buckets = int(share * (summaries.agg(F.sum("size")).first()[0] or 0)) // _BUCKET_SHINGLES + 1
@@ -196,11 +200,25 @@ def _own_shingles(texts: DataFrame, rule: _Rule, summaries: DataFrame) -> DataFr
         packed = (Ragged.of_bytes(parcels[name].combine_chunks()) for name in ("lone", "owners", "repeated"))
         lone, owners, repeated = (column.values.view(np.int64) for column in packed)
         _, owners, _ = _by_owners(lone, owners, repeated)
-        return pa.table({"tag": owners}).group_by("tag", use_threads=False).aggregate([([], "count_all")])
+        return _tag_parcels(owners, buckets // _TALLIED_BUCKETS + 1)
+
+    def tally(parcels: pa.Table) -> pa.Table:
+        owners = Ragged.of_bytes(parcels["tags"].combine_chunks()).values.view(np.int64)
+        tags, own = np.unique(owners, return_counts=True)
+        return pa.table({"tag": tags, "own": own})
 
     parcels = map_batches(texts, deal, "bucket long, lone binary, owners binary, repeated binary")
-    counts = map_groups(parcels, ["bucket"], count, "tag long, count_all long")
-    return counts.groupBy("tag").agg(F.sum("count_all").alias("own"))
+    owned = map_groups(parcels, ["bucket"], count, "share long, tags binary")
+    return map_groups(owned, ["share"], tally, "tag long, own long")
+
+
+def _tag_parcels(tags: np.ndarray, shares: int) -> pa.Table:
+    """A row for each share of some tags, with all their repeats."""
+    share_of = tags % shares
+    order = np.argsort(share_of.astype(np.min_scalar_type(shares)), kind="stable")
+    starts = np.flatnonzero(np.diff(share_of[order], prepend=-1))
+    packed = Ragged(tags[order], np.append(starts, len(order))).to_binary().cast(pa.binary())
+    return pa.table({"share": share_of[order[starts]], "tags": packed})
 
 
 def _parcels(shingles: np.ndarray, owners: np.ndarray, buckets: int) -> pa.RecordBatch:

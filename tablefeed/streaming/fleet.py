@@ -12,11 +12,10 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 
 from tablefeed.operators import fleet
-from tablefeed.operators.ledger import CONSUMER, RECORD
+from tablefeed.operators.ledger import RECORD
 from tablefeed.operators.messages import as_messages
 from tablefeed.operators.recovery import rows_in_windows
 from tablefeed.operators.verified import VerifiedReplay, verified_replay
-from tablefeed.plans.joins import lookup
 from tablefeed.plans.staging import pin
 from tablefeed.sources.ledger_store import Ledger
 from tablefeed.sources.sinks import Sink
@@ -83,8 +82,7 @@ def replay_all(ranges: DataFrame, rows: DataFrame, sink: Sink, ledger: Ledger, c
 
     ``ranges`` has consumers with their ``topic``, and the offsets wanted: above ``after`` and up to ``until``.
     """
-    reread = partial(rows_in_windows, rows)
-    restored, damage = verified_replay(ranges, ledger.records(), ledger.repairs(), reread, ["row_time", "row_id"])
-    restored = lookup(restored, ranges.select(*CONSUMER, "topic").distinct(), CONSUMER, "row_offset")
+    reread, order = partial(rows_in_windows, rows.drop("inserted_at")), ["row_time", "row_id"]
+    restored, damage = verified_replay(ranges, ledger.records(), ledger.repairs(), reread, order, ["topic"])
     messages = as_messages(restored, clock_ms, "window_start_ms", "repaired", "row_id")
     return VerifiedReplay(sink.publish(messages, f"replay-{clock_ms}"), damage)

@@ -123,3 +123,23 @@ def test_components_of_a_long_chain_and_of_hubs(spark):
         found = rows_of(connected_components(frame(spark, "a long, b long", links).repartition(4)))
     smallest = smallest_reachable({node for link in links for node in link}, links)
     assert found == sorted((node, root) for node, root in smallest.items() if node != root)
+
+
+def test_own_shingles_are_counted_without_a_row_for_each_owner_and_bucket(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "_BUCKET_SHINGLES", 200)
+    rows_made = spark.sparkContext.accumulator(0)
+
+    def counting(rows, key, function, schema):
+        def counted(group):
+            made = function(group)
+            rows_made.add(len(made))
+            return made
+
+        return frames.map_groups(rows, key, counted, schema)
+
+    monkeypatch.setattr(jaccard, "map_groups", counting)
+    texts = [" ".join(["common", *(f"w{doc}x{word}" for word in range(40))]) for doc in range(200)]
+    sizes = frame(spark, "size long", [(41,)] * len(texts))
+    own = jaccard._own_shingles(documents(spark, texts), jaccard._Rule(1, 50), sizes)
+    assert rows_of(own, "own") == [(40,)] * len(texts)
+    assert rows_made.value < 2 * len(texts)
