@@ -252,7 +252,9 @@ def _with_prefixes(sets: DataFrame, rule: _Rule) -> DataFrame:
     """The documents that can have a partner, with the shared part of their prefix and the ``matches`` it asks for.
 
     A partner of at least the same size has its matches among the first ``core`` shingles of the prefix.
-    ``anchor`` is a min-hash of the shared shingles, on which near copies mostly agree.
+    ``anchors`` are the lowest and the highest hash of the shingles that are about as frequent as the document's
+    median one, so near copies mostly agree on them. The ``rare`` shingles below these do not count: among very many
+    copies even edits are shared, and each such edit could found a family that is compared with all the others.
     """
     entries = sets.select("doc_id", F.explode("shingles").alias("shingle"))
     frequencies = stage(entries.groupBy("shingle").count().where(F.col("count") > 1), "frequencies")
@@ -284,15 +286,22 @@ def _with_prefixes(sets: DataFrame, rule: _Rule) -> DataFrame:
     chosen = ordered.where(own <= rule.slack(size)).withColumn("matches", cheapest)
     prefix = F.slice(F.col("shared.shingle"), 1, length(rule.slack(size), F.col("matches")))
     core = F.when(own <= rule.core_slack(size), length(rule.core_slack(size), F.col("matches"))).otherwise(0)
-    columns = {"prefix": prefix, "core": core, "own": own, "weight": F.greatest(size, F.lit(LIGHTEST_DOCUMENT))}
-    anchored = chosen.withColumn("anchor", F.array_min("shared.shingle"))
-    return stage(anchored.withColumns(columns).drop("shared"), "prefixes")
+    median = F.get("shared", (F.size("shared") / 2).cast("int"))["count"]
+    typical = F.filter("shared", lambda each: each["count"].between(median / 2, median * 2))["shingle"]
+    columns = {
+        "prefix": prefix,
+        "core": core,
+        "rare": own + F.size(F.filter("shared", lambda each: each["count"] < median / 2)),
+        "weight": F.greatest(size, F.lit(LIGHTEST_DOCUMENT)),
+        "anchors": F.array_distinct(F.array(F.array_min(typical), F.array_max(typical))),
+    }
+    return stage(chosen.withColumns(columns).drop("shared"), "prefixes")
 
 
 def _links(docs: DataFrame, rule: _Rule) -> DataFrame:
     """Links that connect all similar documents.
 
-    A family is the documents of one anchor, or a large group that is known to be connected already.
+    A family is the documents of one first anchor, or a large group that is known to be connected already.
     Such a group needs no comparisons within itself, so many near copies cost no more than a few each.
     """
     known = _links_to_hubs(docs, rule)
@@ -300,7 +309,7 @@ def _links(docs: DataFrame, rule: _Rule) -> DataFrame:
     keyed = join_by_id(docs, known, how="left").withColumns(
         {
             "kind": F.when(is_linked, "linked").when(F.col("core") > 0, "core").otherwise("loose"),
-            "key": F.coalesce("hub", "anchor"),
+            "key": F.coalesce("hub", F.col("anchors")[0]),
         }
     )
     families = pin(
@@ -325,9 +334,15 @@ def _links(docs: DataFrame, rule: _Rule) -> DataFrame:
 
 
 def _links_to_hubs(docs: DataFrame, rule: _Rule) -> DataFrame:
-    """``doc_id`` and ``hub`` for documents of a crowded anchor that are connected to its most typical document."""
-    anchors = docs.groupBy("anchor").agg(F.min_by("doc_id", F.struct("own", "doc_id")).alias("hub"), _pieces())
+    """``doc_id`` and ``hub`` for documents of a crowded anchor that are connected to its most typical document.
+
+    A copy that has lost one anchor to an edit mostly has the other. Groups that meet in such a copy get one hub.
+    """
+    docs = docs.withColumn("anchor", F.explode("anchors"))
+    anchors = docs.groupBy("anchor").agg(F.min_by("doc_id", F.struct("rare", "doc_id")).alias("hub"), _pieces())
     anchors = pin(anchors.where(F.col("pieces") > 1))
+    if anchors.isEmpty():
+        return anchors.select(F.col("hub").alias("doc_id"), "hub")
     every_piece = F.sequence(F.lit(0), F.col("pieces") - 1)
     pieces = F.when(F.col("doc_id") == F.col("hub"), every_piece).otherwise(F.array(_piece()))
     tiles = lookup(docs, anchors, ["anchor"], "doc_id").withColumns({"piece": F.explode(pieces), "side": F.lit(0)})
@@ -337,10 +352,11 @@ def _links_to_hubs(docs: DataFrame, rule: _Rule) -> DataFrame:
         nodes, parents = numbers(links["node"]), numbers(links["parent"])
         root = np.append(parents[nodes == hub], hub)[0]
         found = np.append(nodes[parents == root], root)
-        return pa.table({"doc_id": found, "hub": np.full(len(found), hub)})
+        return pa.table({"node": found, "parent": np.full(len(found), hub)})
 
     tiles = tiles.select("anchor", "piece", "hub", *_COMPARED)
-    return pin(map_groups(tiles, ["anchor", "piece"], link_to_hub, "doc_id long, hub long").distinct())
+    groups = connected_components(map_groups(tiles, ["anchor", "piece"], link_to_hub, LINKS)).toDF("doc_id", "hub")
+    return pin(groups.union(groups.select("hub", "hub").distinct()))
 
 
 def _family_pairs(members: DataFrame) -> DataFrame:

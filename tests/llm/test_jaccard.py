@@ -143,3 +143,24 @@ def test_own_shingles_are_counted_without_a_row_for_each_owner_and_bucket(spark,
     own = jaccard._own_shingles(documents(spark, texts), jaccard._Rule(1, 50), sizes)
     assert rows_of(own, "own") == [(40,)] * len(texts)
     assert rows_made.value < 2 * len(texts)
+
+
+def test_many_near_copies_with_shared_edits_are_not_compared_in_pairs_of_families(spark, monkeypatch):
+    tiles = spark.sparkContext.accumulator(0)
+
+    def counting(rows, key, function, schema):
+        def counted(group):
+            tiles.add(1)
+            return function(group)
+
+        return frames.map_groups(rows, key, counted if key == jaccard._TILE else function, schema)
+
+    def copy(number):
+        edits = {number // 2 % 300: f"shared{number // 2}", number * 7 % 300: f"own{number}"}
+        return " ".join(edits.get(at, f"w{at}") for at in range(300))
+
+    monkeypatch.setattr(jaccard, "map_groups", counting)
+    groups = similar_groups(documents(spark, [copy(number) for number in range(1200)]), 4, 85)
+    assert rows_of(groups) == [(number, 297, 0) for number in range(1200)]
+    # That is room for one stray copy against each of the group's ten pieces.
+    assert tiles.value <= 10
