@@ -76,7 +76,7 @@ def interval_join(
 ) -> DataFrame:
     """Pair each point with the intervals of its key where ``low <= at <= high``.
 
-    Every interval is filed in at most three bins of about its own length, the nearest power of
+    Every interval is filed in one or two bins of about four times its length, the nearest power of
     four. A point visits one bin for each width that its key uses, so minute-long and year-long
     intervals mix without either multiplying the other. Points outside all of a key's intervals
     leave before the second join, whose crowded bins are salted by ``spread_by``. If the keys are too
@@ -86,7 +86,7 @@ def interval_join(
     bins, are_small = measured(
         intervals.withColumns({"_low": low, "_high": high})
         .where(F.col("_low") <= F.col("_high"))
-        .withColumn("_bits", F.least(2 * F.round(F.log(4.0, length)), F.lit(62)).cast("int"))
+        .withColumn("_bits", F.least(2 * F.round(F.log(4.0, length)) + 2, F.lit(62)).cast("int"))
         .withColumn("_bin", F.explode(F.sequence(_bin_of("_low"), _bin_of("_high"))))
     )
     reach = F.min("_low").alias("_from"), F.max("_high").alias("_to")

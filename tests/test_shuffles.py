@@ -7,6 +7,7 @@ from tablefeed.functions.json_rows import encode_row
 from tablefeed.operators.ledger import CONSUMER
 from tablefeed.operators.messages import WINDOW
 from tablefeed.operators.verified import verified_replay
+from tablefeed.plans import joins
 from tablefeed.plans.joins import interval_join
 from tests.support import configured, rows_of
 
@@ -46,3 +47,18 @@ def test_points_are_shuffled_once_for_intervals_of_one_width(spark):
         pairs = interval_join(points, intervals, ["key"], F.col("id"), F.col("low"), F.col("high"), "id")
         assert rows_of(pairs, "id") == [(each,) for each in (0, 4, 8, 12, 13, 17, 21, 22, 26, 30)]
         assert shuffles_of(pairs, "payload") == 1
+
+
+def test_most_intervals_are_stored_and_shuffled_once(spark, monkeypatch):
+    stored, measured = [], joins.measured
+
+    def counting(rows):
+        stored.append(rows.count())
+        return measured(rows)
+
+    monkeypatch.setattr(joins, "measured", counting)
+    points = spark.range(101).selectExpr("0 AS key", "7200 * id AS id")
+    intervals = spark.range(100).selectExpr("0 AS key", "7200 * id AS low", "7200 * (id + 1) AS high")
+    pairs = interval_join(points, intervals, ["key"], F.col("id"), F.col("low"), F.col("high"), "id")
+    assert rows_of(pairs, "low", "id") == [(7200 * each, 7200 * (each + end)) for each in range(100) for end in (0, 1)]
+    assert max(stored) < 150
