@@ -34,8 +34,13 @@ FEW_DAYS = 32
 class Table(Protocol):
     """Anything that can return its rows of a time range."""
 
-    def scan(self, spark: SparkSession, time_column: str, low_ms: int, high_ms: int) -> DataFrame:
-        """All columns of the rows between two instants, each floored to a whole second and included."""
+    def scan(
+        self, spark: SparkSession, time_column: str, low_ms: int, high_ms: int, open_end: bool = False
+    ) -> DataFrame:
+        """All columns of the rows between two instants, each floored to a whole second and included.
+
+        With ``open_end`` the last instant is left out, so that scans of adjoining ranges share no row.
+        """
 
     def history(
         self, spark: SparkSession, time_column: str, key_columns: Sequence[str], cut_ms: int, slices: int
@@ -73,7 +78,9 @@ class FileTable:
     hides_date: bool = False
     schema: StructType | None = None
 
-    def scan(self, spark: SparkSession, time_column: str, low_ms: int, high_ms: int) -> DataFrame:
+    def scan(
+        self, spark: SparkSession, time_column: str, low_ms: int, high_ms: int, open_end: bool = False
+    ) -> DataFrame:
         check_scan(time_column, low_ms, high_ms)
         rows = self.days(spark, low_ms, high_ms)
         time = next((each for each in rows.schema if each.name.lower() == time_column.lower()), None)
@@ -82,7 +89,7 @@ class FileTable:
             rows = replace(self, options=skipping, schema=rows.schema).days(spark, low_ms, high_ms)
         if self.date_column:
             rows = rows.where(F.col(self.date_column).between(*(F.to_date(from_ms(ms)) for ms in (low_ms, high_ms))))
-        return time_range_filter(self._shown(rows), time_column, low_ms, high_ms)
+        return _in_range(self._shown(rows), time_column, low_ms, high_ms, open_end)
 
     def days(self, spark: SparkSession, low_ms: int, high_ms: int) -> DataFrame:
         """The whole files of the days from one instant to another, or all files if there is no date column."""
@@ -128,10 +135,12 @@ class CatalogTable:
     def __post_init__(self) -> None:
         checked("tableName", self.name, QUALIFIED_NAME)
 
-    def scan(self, spark: SparkSession, time_column: str, low_ms: int, high_ms: int) -> DataFrame:
+    def scan(
+        self, spark: SparkSession, time_column: str, low_ms: int, high_ms: int, open_end: bool = False
+    ) -> DataFrame:
         check_scan(time_column, low_ms, high_ms)
         spark.catalog.refreshTable(self.name)
-        return time_range_filter(spark.table(self.name), time_column, low_ms, high_ms)
+        return _in_range(spark.table(self.name), time_column, low_ms, high_ms, open_end)
 
     def history(
         self, spark: SparkSession, time_column: str, key_columns: Sequence[str], cut_ms: int, slices: int
@@ -166,7 +175,9 @@ class JdbcTable:
         if self.split_column is not None:
             checked("splitColumn", self.split_column, IDENTIFIER)
 
-    def scan(self, spark: SparkSession, time_column: str, low_ms: int, high_ms: int) -> DataFrame:
+    def scan(
+        self, spark: SparkSession, time_column: str, low_ms: int, high_ms: int, open_end: bool = False
+    ) -> DataFrame:
         check_scan(time_column, low_ms, high_ms)
         schema = self._read(spark, self.name).schema
         time = self._quoted(time_column, schema.names)
@@ -182,7 +193,7 @@ class JdbcTable:
             cuts = self._cuts(low_ms // 1000, high_ms // 1000)
             predicates = _slices(time, [f"'{second_text(1000 * cut)}'" for cut in cuts])
         # The slices only divide the rows. Spark sends the range itself along, in the database's dialect.
-        return time_range_filter(self._read(spark, self.name, predicates), time_column, low_ms, high_ms)
+        return _in_range(self._read(spark, self.name, predicates), time_column, low_ms, high_ms, open_end)
 
     def history(
         self, spark: SparkSession, time_column: str, key_columns: Sequence[str], cut_ms: int, slices: int
@@ -238,6 +249,11 @@ class JdbcTable:
         return f"{quote}{spelled}{quote}"
 
 
+def _in_range(rows: DataFrame, time_column: str, low_ms: int, high_ms: int, open_end: bool) -> DataFrame:
+    rows = time_range_filter(rows, time_column, low_ms, high_ms)
+    return before_or_untimed(rows, time_column, high_ms) if open_end else rows
+
+
 def _counted_by_spark(table: Table, spark: SparkSession, time_column: str, windows: Windows, ids: range) -> list[int]:
     """:meth:`Table.window_counts` from a scan of the time column alone."""
     times = table.scan(spark, time_column, *windows.span(ids)).select(named(time_column))

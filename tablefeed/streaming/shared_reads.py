@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from tablefeed.files import discard, mark_temporary
-from tablefeed.operators.rows import before_or_untimed, time_range_filter
+from tablefeed.operators.rows import time_range_filter
 from tablefeed.plans.staging import new_folder
 from tablefeed.settings import FeedSpec, Windows
 from tablefeed.sources.folders import save
@@ -77,7 +77,8 @@ class SharedReads:
         )
 
     def _read(self, time_column: str, start_ms: int, stop_ms: int, clock_ms: int) -> _Copy:
-        rows = before_or_untimed(self.table.scan(self.spark, time_column, start_ms, stop_ms), time_column, stop_ms)
+        open_end = True
+        rows = self.table.scan(self.spark, time_column, start_ms, stop_ms, open_end)
         folder = new_folder(self.spark, "shared-read")
         self._copies.append(_Copy(start_ms, stop_ms, clock_ms, folder, save(rows, folder)))
         mark_temporary(folder)

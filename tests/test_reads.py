@@ -172,6 +172,26 @@ def test_three_groups_read_each_row_of_the_source_once_and_keep_their_offsets(sp
     assert rows_read.value == len({row for _, _, row in TICK_FEED})
 
 
+def test_a_row_between_two_shared_reads_is_read_once_when_the_later_span_comes_first(spark, tmp_path):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    class CountedTable(FileTable):
+        def scan(self, *arguments):
+            rows = super().scan(*arguments)
+            return rows.mapInArrow(counted, rows.schema)
+
+    early, late = (FeedSpec("ticks", "ts", Windows(ms(start_s)), group=str(start_s)) for start_s in (0, 60))
+    reads = SharedReads(spark, CountedTable(tick_feed(spark, tmp_path).table.path), [early, late])
+    assert rows_of(reads.rows(late, range(1), ms(600)), "id") == [(5,), (6,)]
+    assert rows_of(reads.rows(early, range(1), ms(600)), "id") == [(2,), (3,), (4,), (5,)]
+    assert rows_read.value == 5
+
+
 def test_a_group_with_a_longer_delay_is_not_served_an_earlier_read(spark, tmp_path):
     feed = tick_feed(spark, tmp_path)
     quick, also_quick, slow = (
